@@ -1,7 +1,7 @@
 """Wall-clock times and time zones. No result depends on the session's time zone.
 
-``date_trunc`` and ``date_format`` are avoided on purpose: they route a wall-clock time through
-the session's zone, which moves times that fall into a daylight-saving gap.
+``date_trunc``, ``date_format`` and ``timestamp_diff`` are avoided on purpose: they route a
+wall-clock time through the session's zone, which moves times that fall into a daylight-saving gap.
 """
 
 from datetime import datetime
@@ -38,6 +38,10 @@ _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR_ZERO = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
+def _seconds_since(origin: str, time: Column | str) -> Column:
+    return (column(time) - F.expr(origin)).cast("long")
+
+
 def parse_iso_timestamp(text: Column | str) -> Column:
     """ISO 8601 text as a wall-clock time, or null. A zone suffix is dropped, not applied."""
     return F.regexp_extract(text, _ISO_TIMESTAMP, 1).try_cast("timestamp_ntz")
@@ -57,7 +61,7 @@ def parse_zoned_timestamp(text: Column | str) -> Column:
     written = F.regexp_extract(text, r"([+-][0-9]{2}:?[0-9]{2})(?: [0-9]{4})?\z", 1)
     hhmm = F.coalesce(F.replace(written, F.lit(":")).try_cast("int"), F.lit(0))
     offset = (hhmm / 100).cast("int") * 60 + hhmm % 100
-    seconds = F.timestamp_diff("SECOND", F.expr(_UNIX_EPOCH), parse_post_timestamp(text))
+    seconds = _seconds_since(_UNIX_EPOCH, parse_post_timestamp(text))
     instant = F.timestamp_seconds(seconds - offset * 60)
     zoned = F.struct(instant.alias("ts"), offset.alias("offset_minutes"))
     return F.when(seconds.isNotNull(), zoned)
@@ -87,7 +91,7 @@ def to_local_time(utc_time: Column | str, zone: Column | str) -> Column:
 
 def minute_number(time: Column | str) -> Column:
     """A number for the minute in which a wall-clock time falls; minutes count up by one."""
-    return F.timestamp_diff("MINUTE", F.expr(_YEAR_ZERO), time)
+    return F.floor(_seconds_since(_YEAR_ZERO, time) / 60)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
@@ -97,8 +101,8 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 
 def floor_to_hour(time: Column | str) -> Column:
     """A wall-clock time cut down to its hour."""
-    origin = F.expr(_YEAR_ZERO)
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", origin, time), origin)
+    hours = F.floor(_seconds_since(_YEAR_ZERO, time) / 3600)
+    return F.timestamp_add("HOUR", hours, F.expr(_YEAR_ZERO))
 
 
 def format_millis(time: Column | str) -> Column:
