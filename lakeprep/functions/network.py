@@ -13,12 +13,12 @@ _ADDRESS = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 def ip_to_int(address: Column | str) -> Column:
     """A dotted IPv4 address as a number; null for anything else. Leading zeros are decimal."""
-    address = column(address)
-    number = F.lit(0)
-    for count in (1, 2, 3, 4):
-        octet = F.substring_index(F.substring_index(address, ".", count), ".", -1)
-        number = number * 256 + octet.cast("long")
-    return F.when(address.rlike(_ADDRESS), number)
+    halves = (F.substring_index(address, ".", count) for count in (2, -2))
+    octets = (F.substring_index(half, ".", count) for half in halves for count in (1, -1))
+    number = F.lit(0).cast("long")
+    for octet in octets:
+        number = number * 256 + octet.try_cast("int")
+    return F.when(column(address).rlike(_ADDRESS), number)
 
 
 def ip_join_key(number: Column | str) -> Column:

@@ -6,6 +6,7 @@ poles need no special cases.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ from lakeprep.functions.expressions import column
 
 # The mean radius of the Earth.
 EARTH_RADIUS_M = 6_371_008.8
+GREATEST_DISTANCE_M = math.pi * EARTH_RADIUS_M
 
 # Angles below this, a few dozen nanometres on the ground, are floating-point noise.
 NOISE = 5e-15

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_LEAST_BYTES_TO_SPREAD = 2 << 20
+_ROW_GROUP_BYTES = 64 << 20
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan, so reading it starts no Python worker."""
@@ -34,3 +37,30 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, computed once per row, and keep the rows where it is not null."""
     return with_computed(rows, name, value).where(F.col(name).isNotNull())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from; huge where Spark does not know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
+
+
+def spread_over_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Share an input between all cores if it may have fewer Parquet row groups than that.
+
+    A row group cannot be split, so costly parsing would leave cores idle. Large inputs have enough
+    row groups and tiny ones are not worth a shuffle; both are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _LEAST_BYTES_TO_SPREAD < input_bytes(rows) < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(cores, unique_key)
+    return rows
+
+
+def sort_computed(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for narrow rows that are costly to compute.
+
+    A sort reads its input twice, first to choose its ranges. A shuffle in between means that the
+    second reading does not compute the rows again.
+    """
+    return rows.repartition(*rows.columns).orderBy(*order)

@@ -148,16 +148,16 @@ def ordered_list(
     ``section`` is a coarse version of the order, such as the date of a time. Sections are sorted
     and written out by different tasks, which leaves only gluing them together to a key's own task.
     """
-    sections = (
-        rows.groupBy(*key, section.alias("_section"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order, text.alias("_text")))).alias("_items"))
-        .select(
-            *key,
-            F.array_size("_items").alias("items"),
-            F.struct("_section", F.array_join("_items._text", separator).alias("text")).alias("part"),
-        )
-    )
-    return sections.groupBy(*key).agg(
-        F.sum("items").alias("items"),
-        F.array_join(F.sort_array(F.collect_list("part"))["text"], separator).alias("list"),
+    items = F.sort_array(F.collect_list(F.struct(*order, text.alias("_text"))))
+    written = F.struct("_section", F.array_join("_items._text", separator).alias("text"))
+    in_order = F.sort_array(F.collect_list(written))["text"]
+    return (
+        rows.withColumn("_section", section)
+        # Collecting before the shuffle would save nothing, and would send text instead of values.
+        .repartition(*key, "_section")
+        .groupBy(*key, "_section")
+        .agg(items.alias("_items"))
+        .groupBy(*key)
+        .agg(F.sum(F.array_size("_items")).alias("items"), F.array_join(in_order, separator))
+        .toDF(*key, "items", "list")
     )

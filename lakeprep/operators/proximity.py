@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from lakeprep.functions.expressions import all_of, neighbours
 from lakeprep.functions.sphere import (
     EARTH_RADIUS_M,
+    GREATEST_DISTANCE_M,
     Arc,
     Vector,
     arc_distance,
     chord_angle,
 )
 from lakeprep.operators.ordering import top_per_group
-from lakeprep.operators.skew import salted_join
+from lakeprep.operators.skew import find_hot_keys, salted_join
 from lakeprep.scratch import materialize
 
 # Bounds are widened by this angle, about 6 mm, so that floating-point error loses no candidate.
@@ -30,60 +31,169 @@ _ROWS_PER_CELL_SHARE = 2_000
 
 _SHORTEST_PIECE_M = 100.0
 
-# The nested grids of the nearest-neighbour search: 2**bits cells per Earth radius, down to 5 cm.
-_GRID_BITS = (0, 3, 6, 9, 12, 15, 18, 21, 24, 27)
+# Each grid of a nearest-neighbour search has cells an eighth as wide as the last, down to 1 cm.
+_ZOOM = 8
+_FINEST_CELL = 0.01 / EARTH_RADIUS_M
 _TARGETS_PER_LEAF = 64
 
 
-def _with_position(rows: DataFrame, name: str) -> DataFrame:
-    position = Vector.from_degrees(F.col("lng").cast("double"), F.col("lat").cast("double"))
-    return rows.select("*", *position.columns(name)).drop("lng", "lat")
-
-
 def _axes(name: str) -> list[str]:
     return [f"{name}_{axis}" for axis in "xyz"]
 
 
-def _metres_between(first: str, second: str) -> Column:
-    squared_chord = (Vector.named(first) - Vector.named(second)).squared_length()
-    return chord_angle(squared_chord) * EARTH_RADIUS_M
+def _other_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in ("lng", "lat")]
+
+
+def _with_position(rows: DataFrame, name: str) -> DataFrame:
+    position = Vector.from_degrees(F.col("lng").cast("double"), F.col("lat").cast("double"))
+    return rows.select(*_other_columns(rows), *position.columns(name))
+
 
+def _cell_of(position: str, width: Column | float, name: str = "_cell") -> dict[str, Column]:
+    return dict(zip(_axes(name), (F.floor(axis / width) for axis in Vector.named(position))))
 
-def _in_cells(rows: DataFrame, centre: str, reach: Column | float, cell: float) -> DataFrame:
+
+def _in_cells(rows: DataFrame, centre: str, reach: Column | float, width: float) -> DataFrame:
     """Repeat each row for the cells that come within ``reach`` of its centre along every axis."""
     for index, middle in zip(_axes("_cell"), Vector.named(centre)):
-        touched = F.sequence(F.floor((middle - reach) / cell), F.floor((middle + reach) / cell))
+        low, high = F.greatest(middle - reach, F.lit(-1.0)), F.least(middle + reach, F.lit(1.0))
+        touched = F.sequence(F.floor(low / width), F.floor(high / width))
         rows = rows.withColumn(index, F.explode(touched))
     return rows
 
 
-def points_within(points: DataFrame, targets: DataFrame, limit_m: float) -> DataFrame:
-    """Join points to the targets at most ``limit_m`` metres away, adding ``distance_m``.
+def _measured(pairs: DataFrame, limit_m: float) -> DataFrame:
+    """The pairs of a point and a target that are within a limit, with their ``distance_m``."""
+    squared_chord = (Vector.named("_point") - Vector.named("_target")).squared_length()
+    if limit_m < GREATEST_DISTANCE_M:
+        pairs = pairs.where(squared_chord <= (2 * math.sin(limit_m / EARTH_RADIUS_M / 2)) ** 2)
+    return pairs.withColumn("distance_m", chord_angle(squared_chord) * EARTH_RADIUS_M)
 
-    Both sides have ``lng`` and ``lat``, which are dropped. Each target is listed in up to eight
-    cells and each point in one, so ``points`` should be the larger side.
-    """
-    reach = min(limit_m / EARTH_RADIUS_M, 2.0) + _SLACK
-    cell = 2 * reach
-    own_cell = {
-        index: F.floor(coordinate / cell)
-        for index, coordinate in zip(_axes("_cell"), Vector.named("_point"))
-    }
-    candidates = salted_join(
-        _with_position(points, "_point").withColumns(own_cell),
-        _in_cells(_with_position(targets, "_target"), "_target", reach, cell),
-        _axes("_cell"),
-        rows_per_share=_ROWS_PER_CELL_SHARE,
+
+def _reach_and_width(limit_m: float) -> tuple[float, float]:
+    """A limit as an angle, and a cell width with which it spans at most two cells each way."""
+    reach = limit_m / EARTH_RADIUS_M + _SLACK
+    return reach, min(2 * reach, 2.0)
+
+
+def _prune_cells(candidates: DataFrame, key: Sequence[str], count: int, reach: float) -> DataFrame:
+    """Keep the cells that can still hold one of a point's nearest ``count`` targets."""
+    point, low, high = (Vector.named(name) for name in ("_point", "_low", "_high"))
+    gaps = list(zip(low - point, point - high))
+    to_box = Vector(*(F.greatest(below, above, F.lit(0.0)) for below, above in gaps))
+    to_far_corner = Vector(*(F.least(below, above) for below, above in gaps))
+
+    by_far_corner = Window.partitionBy(*key).orderBy("_far")
+    closer = by_far_corner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = by_far_corner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = [*key, *_axes("_point"), *_axes("_cell")]
+    return (
+        candidates.select(
+            *kept,
+            "_targets",
+            F.sqrt(to_box.squared_length()).alias("_near"),
+            F.sqrt(to_far_corner.squared_length()).alias("_far"),
+        )
+        .where(F.col("_near") <= reach)
+        .withColumn("_enough", F.when(F.sum("_targets").over(closer) >= count, F.col("_far")))
+        .withColumn("_bound", F.min("_enough").over(everything))
+        .where(F.col("_bound").isNull() | (F.col("_near") <= F.col("_bound") + _SLACK))
+        .select(*kept)
     )
-    chord = 2 * math.sin(min(limit_m / EARTH_RADIUS_M, math.pi) / 2)
-    is_near = (Vector.named("_point") - Vector.named("_target")).squared_length() <= chord**2
+
+
+def _nested_grids(targets: DataFrame, per: Sequence[str], widths: Sequence[float]) -> DataFrame:
+    """Count and bound the targets in the cells of each width, noting each cell's wider parent."""
+    width = F.col("_width")
+    parent_width = F.least(width * _ZOOM, F.lit(widths[0]))
     return (
-        candidates.where(is_near)
-        .withColumn("distance_m", _metres_between("_point", "_target"))
-        .drop(*_axes("_cell"), *_axes("_point"), *_axes("_target"))
+        targets.withColumn("_width", F.explode(F.lit(list(widths))))
+        .withColumns(_cell_of("_target", width) | _cell_of("_target", parent_width, "_parent"))
+        .groupBy(*per, "_width", *_axes("_cell"), *_axes("_parent"))
+        .agg(
+            F.count("*").alias("_targets"),
+            *Vector(*map(F.min, _axes("_target"))).columns("_low"),
+            *Vector(*map(F.max, _axes("_target"))).columns("_high"),
+        )
     )
 
 
+def nearest_targets(
+    points: DataFrame,
+    targets: DataFrame,
+    count: int,
+    ties: Sequence[str],
+    per: Sequence[str] = (),
+    limit_m: float = GREATEST_DISTANCE_M,
+    targets_per_leaf: int = _TARGETS_PER_LEAF,
+) -> DataFrame:
+    """The ``count`` targets nearest to each point, with their ``distance_m`` and ``rank``.
+
+    Both sides have ``lng`` and ``lat``, which are dropped; the other columns of ``points`` must
+    identify a point. Equal distances are ordered by the target columns ``ties``. With ``per``,
+    each group of targets is searched on its own.
+
+    Targets are counted in nested grids. Each point descends from coarse cells to fine ones and
+    drops every cell that lies beyond the distance within which it is sure of ``count`` targets.
+    It is measured against the few small cells that remain, however crowded the map is.
+    """
+    key, columns = [*_other_columns(points), *per], _other_columns(points) + _other_columns(targets)
+    # Of several targets on one spot, only the first few can be among anybody's nearest.
+    targets = top_per_group(targets, [*per, "lng", "lat"], ties, count, "_tie").drop("_tie")
+    targets = materialize(_with_position(targets, "_target"))
+
+    reach, widest = _reach_and_width(limit_m)
+    widths = [widest / _ZOOM**n for n in range(1 + int(math.log(widest / _FINEST_CELL, _ZOOM)))]
+    cells = materialize(_nested_grids(targets, per, widths))
+    fullest = dict(cells.groupBy("_width").agg(F.max("_targets")).collect())
+
+    search = _in_cells(_with_position(points, "_point"), "_point", reach, widest)
+    for width in widths:
+        parents = search.withColumnsRenamed(dict(zip(_axes("_cell"), _axes("_parent"))))
+        shared = [name for name in (*per, *_axes("_parent")) if name in parents.columns]
+        children = parents.join(cells.where(F.col("_width") == width), shared)
+        search = _prune_cells(children, key, count, reach)
+        if fullest.get(width, 0) <= targets_per_leaf:
+            break
+
+    pairs = search.join(targets.withColumns(_cell_of("_target", width)), [*per, *_axes("_cell")])
+    measured = _measured(pairs, limit_m).select(*columns, "distance_m")
+    return top_per_group(measured, key, ["distance_m", *ties], count, "rank")
+
+
+def groups_within(
+    points: DataFrame,
+    members: DataFrame,
+    group: str,
+    limit_m: float,
+    crowded_above: int = _ROWS_PER_CELL_SHARE,
+) -> DataFrame:
+    """For each point, the groups that have a member within a limit, and the least ``distance_m``.
+
+    ``members`` has ``group``, never null, ``lng`` and ``lat``. A point is listed in up to eight
+    cells and measured against the members in them. Where one group crowds a cell that would
+    compare all with all, so those members are searched with ``nearest_targets`` instead.
+    """
+    key, cell = [*_other_columns(points), group], _axes("_cell")
+    reach, width = _reach_and_width(limit_m)
+    position = Vector.from_degrees(F.col("lng").cast("double"), F.col("lat").cast("double"))
+    placed = materialize(members.select("*", *position.columns("_target")))
+    placed = placed.withColumns(_cell_of("_target", width))
+    points = materialize(points)
+
+    crowds = find_hot_keys(placed, [group, *cell], crowded_above)
+    in_crowd = crowds.holds([group, *cell])
+    listed = _in_cells(_with_position(points, "_point"), "_point", reach, width).hint("merge")
+    pairs = salted_join(placed.where(~in_crowd), listed, cell, rows_per_share=_ROWS_PER_CELL_SHARE)
+    found = _measured(pairs, limit_m).select(*key, "distance_m")
+    if crowds:
+        crowded = placed.where(in_crowd).select(*members.columns)
+        nearest = nearest_targets(points, crowded, 1, [group], per=[group], limit_m=limit_m)
+        found = found.unionByName(nearest.drop("rank"))
+    return found.groupBy(*key).agg(F.min("distance_m").alias("distance_m"))
+
+
 def _edges(lines: DataFrame) -> DataFrame:
     """One row per edge of the lines ``(id, vertices)``, as ``id`` and the arc ``edge``."""
     ends = neighbours(F.col("vertices"), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
@@ -111,11 +221,11 @@ def lines_within(lines: DataFrame, limit_m: float) -> DataFrame:
     """
     limit = limit_m / EARTH_RADIUS_M
     piece = max(2 * limit_m, _SHORTEST_PIECE_M) / EARTH_RADIUS_M
-    cell = 2 * (piece + limit)
+    width = 2 * (piece + limit)
 
     edge = Arc.named("edge")
     balls = (
-        _edges(lines)
+        _edges(materialize(lines))
         .withColumn("_angle", chord_angle(edge.squared_chord))
         .withColumn("_pieces", F.floor(F.col("_angle") / piece) + 1)
         .withColumn("_step", F.col("_angle") / F.col("_pieces"))
@@ -127,7 +237,9 @@ def lines_within(lines: DataFrame, limit_m: float) -> DataFrame:
             ((F.col("_step") + limit) / 2 + _SLACK).alias("reach"),
         )
     )
-    listed = _in_cells(materialize(balls), "centre", F.col("reach"), cell)
+    # Nothing is null, and saying so keeps the generated code small enough for the JVM to compile.
+    balls = balls.fillna(0.0, subset=balls.columns[1:])
+    listed = _in_cells(balls, "centre", F.col("reach"), width)
     cells = _axes("_cell")
     candidates = salted_join(
         listed, _as_other(listed, cells).hint("merge"), cells, rows_per_share=_ROWS_PER_CELL_SHARE
@@ -137,7 +249,7 @@ def lines_within(lines: DataFrame, limit_m: float) -> DataFrame:
     reach, other_reach = F.col("reach"), F.col("other_reach")
     balls_touch = (centre - other_centre).squared_length() <= (reach + other_reach) ** 2
     in_first_shared_cell = all_of(
-        F.col(index) == F.floor(F.greatest(own - reach, other - other_reach) / cell)
+        F.col(index) == F.floor(F.greatest(own - reach, other - other_reach, F.lit(-1.0)) / width)
         for index, own, other in zip(cells, centre, other_centre)
     )
     return (
@@ -151,91 +263,3 @@ def lines_within(lines: DataFrame, limit_m: float) -> DataFrame:
         .agg(F.min("distance_m").alias("distance_m"))
         .where(F.col("distance_m") <= limit_m)
     )
-
-
-def _grid_cell(position: str, bits: Column) -> Column:
-    """A cell of the nested grids, as a struct. Negative ``bits`` stand for the whole globe."""
-    indexes = [
-        F.when(bits >= 0, F.floor(coordinate * F.pow(2.0, bits))).otherwise(0).alias(axis)
-        for axis, coordinate in zip("xyz", Vector.named(position))
-    ]
-    return F.struct(*indexes)
-
-
-def _prune_cells(candidates: DataFrame, point_key: Sequence[str], count: int) -> DataFrame:
-    """Keep the cells that can still hold one of a point's nearest ``count`` targets."""
-    point, low, high = (Vector.named(name) for name in ("_point", "_low", "_high"))
-    below, above = low - point, point - high
-    to_box = Vector(*(F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above)))
-    to_far_corner = Vector(*(F.least(b, a) for b, a in zip(below, above)))
-
-    by_far_corner = Window.partitionBy(*point_key).orderBy("_far")
-    closer = by_far_corner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = by_far_corner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        candidates.select(
-            *point_key,
-            *_axes("_point"),
-            "_cell",
-            "_targets",
-            F.sqrt(to_box.squared_length()).alias("_near"),
-            F.sqrt(to_far_corner.squared_length()).alias("_far"),
-        )
-        .withColumn("_enough", F.when(F.sum("_targets").over(closer) >= count, F.col("_far")))
-        .withColumn("_bound", F.min("_enough").over(everything))
-        .where(F.col("_bound").isNull() | (F.col("_near") <= F.col("_bound") + _SLACK))
-        .select(*point_key, *_axes("_point"), F.col("_cell").alias("_parent"))
-    )
-
-
-def nearest_targets(
-    points: DataFrame,
-    targets: DataFrame,
-    target_id: str,
-    count: int,
-    targets_per_leaf: int = _TARGETS_PER_LEAF,
-) -> DataFrame:
-    """The ``count`` targets nearest to each point, however far, with ``rank`` and ``distance_m``.
-
-    Both sides have ``lng`` and ``lat``, which are dropped; the other columns of ``points`` must
-    identify a point. Equal distances go to the smaller ``target_id``.
-
-    Targets are counted in nested grids. Each point descends from coarse cells to fine ones and
-    drops every cell that lies beyond the distance within which it is sure of ``count`` targets.
-    It is measured against the few small cells that remain, however crowded the map is.
-    """
-    point_key = [name for name in points.columns if name not in ("lng", "lat")]
-    # Of several targets on one spot, only the first by id can be among anybody's nearest.
-    targets = top_per_group(targets, ["lng", "lat"], [target_id], count, "_tie").drop("_tie")
-    targets = materialize(_with_position(targets, "_target"))
-
-    bits, step = F.col("_bits"), _GRID_BITS[1] - _GRID_BITS[0]
-    cells = materialize(
-        targets.withColumn("_bits", F.explode(F.lit(list(_GRID_BITS))))
-        .groupBy(
-            "_bits",
-            _grid_cell("_target", bits - step).alias("_parent"),
-            _grid_cell("_target", bits).alias("_cell"),
-        )
-        .agg(
-            F.count("*").alias("_targets"),
-            *Vector(*map(F.min, _axes("_target"))).columns("_low"),
-            *Vector(*map(F.max, _axes("_target"))).columns("_high"),
-        )
-    )
-    fullest = dict(cells.groupBy("_bits").agg(F.max("_targets")).collect())
-
-    search = _with_position(points, "_point")
-    search = search.withColumn("_parent", _grid_cell("_point", F.lit(-step)))
-    for level in _GRID_BITS:
-        search = _prune_cells(search.join(cells.where(bits == level), "_parent"), point_key, count)
-        if fullest.get(level, 0) <= targets_per_leaf:
-            break
-
-    leaves = targets.withColumn("_parent", _grid_cell("_target", F.lit(level)))
-    measured = (
-        search.join(leaves, "_parent")
-        .withColumn("distance_m", _metres_between("_point", "_target"))
-        .drop("_parent", *_axes("_point"), *_axes("_target"))
-    )
-    return top_per_group(measured, point_key, ["distance_m", target_id], count, "rank")

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from lakeprep.operators.frames import input_bytes
+
 HOT_KEY_ROWS = 100_000
 
 # A key that is not among the hottest this many holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
 _MOST_SALTS = 2_000
 _SIGHTINGS_PER_HOT_KEY = 200
+_LEAST_BYTES_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,8 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], above: int = HOT_KEY_ROWS) -> HotKeys:
     """Estimate which keys have more than ``above`` rows, shuffling only a sliver of the keys."""
+    if input_bytes(rows) < above * _LEAST_BYTES_PER_ROW:
+        return HotKeys({})
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / above)
     hottest = (
         rows.select(*key)
@@ -73,14 +78,16 @@ def salted_join(
     key: Sequence[str],
     how: str = "inner",
     rows_per_share: int = HOT_KEY_ROWS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)``, with the left rows of each hot key divided into shares.
 
     The right rows of a hot key are repeated once per share. Other keys are joined as usual.
+    Finding the hot keys takes a pass over ``left``, unless they are given as ``hot``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = find_hot_keys(left, key, rows_per_share)
+    hot = find_hot_keys(left, key, rows_per_share) if hot is None else hot
     if not hot:
         return left.join(right, list(key), how)
 

@@ -7,14 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators.frames import publish_view
-from lakeprep.plans.countries import COUNTRIES, CURRENCIES, EXPECTED_COUNTRIES
-from lakeprep.plans.garden import PLANT_HEIGHTS, PLANT_SOIL, SOIL_TYPES
+from lakeprep.plans.countries import COUNTRIES, COUNTRY_CURRENCIES, CURRENCIES, EXPECTED_COUNTRIES
+from lakeprep.plans.garden import PLANT_DETAILS, PLANT_HEIGHTS, PLANT_SOIL, SOIL_TYPES
+from lakeprep.plans.library import AUTHOR_FILES, BOOK_FILES
+from lakeprep.plans.log_files import ARCHIVED_LOGS, RAW_LOGS
 from lakeprep.plans.smoothies import FRUIT_OPTIONS
+from lakeprep.plans.tweets import TWEET_FILES
 from lakeprep.sources.folders import Folder
 from lakeprep.sources.formats import Delimited
-from lakeprep.sources.loads import load_history, run_loads
+from lakeprep.sources.loads import load_history, rejected_files, run_loads
 from lakeprep.tables.warehouse import Warehouse, audit_namespaces, audit_tables
 
+# One load for each folder of the landing area that is loaded, and one for each lookup file.
+LANDING_LOADS = (
+    *(RAW_LOGS, ARCHIVED_LOGS, TWEET_FILES, AUTHOR_FILES, BOOK_FILES),
+    *(PLANT_SOIL, PLANT_HEIGHTS, PLANT_DETAILS, FRUIT_OPTIONS),
+)
+LOOKUP_LOADS = (COUNTRIES, CURRENCIES, COUNTRY_CURRENCIES, SOIL_TYPES)
+
 PREVIEW_FORMATS = {
     "default": Delimited(),
     "pipe": Delimited("|", header_records=1),
@@ -54,6 +64,16 @@ def preview_fields(
     return reduce(DataFrame.union, (preview(*named) for named in formats.items()))
 
 
+def load_landing_area(landing: Folder, warehouse: Warehouse) -> DataFrame:
+    """Load the new files of every folder, and list all files rejected so far with the reason."""
+    reports = run_loads([(load, landing) for load in LANDING_LOADS], warehouse)
+    rejected = (
+        rejected_files(report.table).withColumn("table_name", F.lit(load.table_name))
+        for load, report in zip(LANDING_LOADS, reports)
+    )
+    return reduce(DataFrame.union, rejected).select("table_name", "relative_path", "reason")
+
+
 def load_and_audit(
     landing: Folder,
     lookups: Folder,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions import geography as geo
 from lakeprep.functions.sites import Site, SiteDistance
+from lakeprep.functions.sphere import GREATEST_DISTANCE_M
 from lakeprep.functions.text import contains_any
 from lakeprep.operators.components import groups_by_sharing
-from lakeprep.operators.frames import publish_view, with_computed
+from lakeprep.operators.frames import publish_view, sort_computed, spread_over_cores, with_computed
 from lakeprep.operators.proximity import lines_within
 from lakeprep.operators.skew import salted_join
 from lakeprep.scratch import materialize
@@ -43,7 +44,7 @@ def bike_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_shapes(rows: DataFrame) -> DataFrame:
     """Add ``shape``, parsed from the WKT in ``coordinates``; null where that is invalid."""
-    return with_computed(rows, "shape", geo.from_wkt("coordinates"))
+    return with_computed(spread_over_cores(rows, "id"), "shape", geo.from_wkt("coordinates"))
 
 
 def point_places(rows: DataFrame) -> DataFrame:
@@ -88,6 +89,12 @@ def way_pair_distances(spark: SparkSession, data_dir: str, limit_m: float = 50.0
     return lines_within(_way_lines(spark, data_dir), limit_m)
 
 
+def distance_between_ways(spark: SparkSession, data_dir: str, one: int, other: int) -> DataFrame:
+    """The least distance between two ways, however far apart; no row if either is not a line."""
+    both = _way_lines(spark, data_dir).where(F.col("id").isin(one, other))
+    return lines_within(both, GREATEST_DISTANCE_M)
+
+
 def way_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network that each way belongs to through shared vertices, with its size and length."""
     lines = _way_lines(spark, data_dir)
@@ -139,11 +146,9 @@ def competitors_by_distance(spark: SparkSession, data_dir: str, site: Site = CAF
     by_name = F.col("amenity").isin(*COMPETING_AMENITIES) & has_name
     by_cuisine = contains_any("cuisine", COMPETING_CUISINES)
     competitors = features(spark, data_dir, "amenity_sustenance").where(by_name | by_cuisine)
-    return (
-        _with_site_distance(publish_view(competitors, "competition"), site)
-        .select("id", "name", "amenity", "cuisine", "distance_to_site")
-        .orderBy(F.asc_nulls_last("distance_to_site"), "id")
-    )
+    measured = _with_site_distance(publish_view(competitors, "competition"), site)
+    listed = measured.select("id", "name", "amenity", "cuisine", "distance_to_site")
+    return sort_computed(listed, F.asc_nulls_last("distance_to_site"), "id")
 
 
 def bike_shop_distances(spark: SparkSession, data_dir: str, site: Site = CAFE) -> DataFrame:

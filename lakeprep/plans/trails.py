@@ -11,7 +11,7 @@ from lakeprep.functions.expressions import array_sum, neighbours
 from lakeprep.functions.sites import Site, SiteDistance
 from lakeprep.operators.frames import publish_view
 from lakeprep.operators.ordering import first_per_group
-from lakeprep.operators.proximity import nearest_targets, points_within
+from lakeprep.operators.proximity import groups_within, nearest_targets
 from lakeprep.plans.maps import CAFE, bike_shops, features, point_places
 from lakeprep.sources.datasets import read_dataset
 from lakeprep.tables.changes import update_where
@@ -176,13 +176,12 @@ def export_trail_table(
 
 def places_near_trails(spark: SparkSession, data_dir: str, limit_m: float = 200.0) -> DataFrame:
     """The places to eat and drink within a limit of any recorded point of each named trail."""
-    points = placed_points(_recorded(spark, data_dir)).where(F.col("trail_name").isNotNull())
+    named = _recorded(spark, data_dir).where(F.col("trail_name").isNotNull())
+    points = placed_points(named.dropDuplicates(["trail_name", "latitude", "longitude"]))
     places = point_places(features(spark, data_dir, "amenity_sustenance"))
-    return (
-        points_within(points.select("trail_name", "lng", "lat").distinct(), places, limit_m)
-        .groupBy("trail_name", F.col("id").alias("place_id"), F.col("name").alias("place_name"))
-        .agg(F.min("distance_m").alias("distance_m"))
-    )
+    near = groups_within(places, points.select("trail_name", "lng", "lat"), "trail_name", limit_m)
+    listed = near.select("trail_name", "id", "name", "distance_m")
+    return listed.toDF("trail_name", "place_id", "place_name", "distance_m")
 
 
 def nearest_bike_shops(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
@@ -190,7 +189,7 @@ def nearest_bike_shops(spark: SparkSession, data_dir: str, count: int = 3) -> Da
     points = placed_points(_recorded(spark, data_dir)).dropna(subset=["trail_name", "point_id"])
     starts = first_per_group(points, ["trail_name"], ["point_id", "lng", "lat"])
     shops = point_places(bike_shops(spark, data_dir))
-    nearest = nearest_targets(starts.select("trail_name", "lng", "lat"), shops, "id", count)
+    nearest = nearest_targets(starts.select("trail_name", "lng", "lat"), shops, count, ["id"])
     ranked = nearest.select("trail_name", "rank", "id", "name", "distance_m")
     return ranked.toDF("trail_name", "shop_rank", "shop_id", "shop_name", "distance_m")
 

@@ -12,7 +12,7 @@ from lakeprep.functions.documents import (
     value_at,
 )
 from lakeprep.functions.temporal import parse_post_timestamp
-from lakeprep.operators.frames import publish_view, with_computed
+from lakeprep.operators.frames import publish_view, sort_computed, spread_over_cores, with_computed
 from lakeprep.operators.ordering import top_per_group
 from lakeprep.sources.datasets import read_dataset
 from lakeprep.sources.folders import Folder
@@ -26,7 +26,7 @@ _HASHTAGS, _URLS = "$.entities.hashtags", "$.entities.urls"
 
 def parsed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered text with its document, ``tweet``, which is null if it cannot be read."""
-    deliveries = read_dataset(spark, data_dir, "tweet_ingest")
+    deliveries = spread_over_cores(read_dataset(spark, data_dir, "tweet_ingest"), "ingest_id")
     return with_computed(deliveries, "tweet", parse_document("raw_status"))
 
 
@@ -103,7 +103,7 @@ def first_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet's date as it is written, earliest first and unreadable ones last."""
     dated = _with_created_date(readable_tweets(spark, data_dir)).select("ingest_id", "created_date")
-    return dated.orderBy(F.asc_nulls_last("created_date"), "ingest_id")
+    return sort_computed(dated, F.asc_nulls_last("created_date"), "ingest_id")
 
 
 def tweet_entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,12 @@ class ChangeFeed:
 
     def create(self, if_exists: str = "fail") -> ChangeFeed:
         """Start with nothing pending. ``if_exists`` is ``fail``, ``keep`` or ``replace``."""
-        position = {"position": self.table.version()}
-        self._bookmark.create(StructType(), properties=position, if_exists=if_exists)
+        self._move_to(self.table.version(), if_exists)
         return self
 
     def pending(self) -> DataFrame:
         """The rows not yet consumed. Reading them does not consume them."""
-        return self._pending_through(self.table.version())
+        return self.table.read_added(self._position(), self.table.version())
 
     def has_data(self) -> bool:
         return not self.pending().isEmpty()
@@ -38,15 +37,34 @@ class ChangeFeed:
     def consume(self, consumer: Callable[[DataFrame], object]) -> bool:
         """Hand the pending rows to ``consumer`` and move past them; false if there were none.
 
-        If the consumer fails the rows stay pending, so it should be safe to repeat, as a merge is.
+        If the consumer fails, the rows stay pending.
         """
+        return self._consume(lambda rows, _: consumer(rows))
+
+    def consume_into(
+        self, target: StoredTable, apply: Callable[[DataFrame, StoredTable], object]
+    ) -> bool:
+        """``consume`` with ``apply(rows, target)``, which changes the target once, exactly once.
+
+        The new position is stored with that change, so a crash right after it repeats nothing.
+        """
+        mark = f"feed.{self._bookmark.location}"
+        applied = target.state().properties.get(mark, 0)
+        if applied > self._position():
+            self._move_to(applied)
+        return self._consume(lambda rows, through: apply(rows, target.marked({mark: through})))
+
+    def _consume(self, consumer: Callable[[DataFrame, int], object]) -> bool:
         through = self.table.version()
-        rows = self._pending_through(through)
+        rows = self.table.read_added(self._position(), through)
         if rows.isEmpty():
             return False
-        consumer(rows)
-        self._bookmark.create(StructType(), properties={"position": through}, if_exists="replace")
+        consumer(rows, through)
+        self._move_to(through)
         return True
 
-    def _pending_through(self, version: int) -> DataFrame:
-        return self.table.read_added(self._bookmark.state().properties["position"], version)
+    def _position(self) -> int:
+        return self._bookmark.state().properties["position"]
+
+    def _move_to(self, version: int, if_exists: str = "replace") -> None:
+        self._bookmark.create(StructType(), properties={"position": version}, if_exists=if_exists)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep import paths
 from lakeprep.functions.temporal import now
+from lakeprep.scratch import materialize
 from lakeprep.sources.external import relative_path
 from lakeprep.sources.folders import Folder
 from lakeprep.sources.loads import Load, LoadReport, load_history
@@ -17,12 +18,17 @@ from lakeprep.tables.warehouse import Warehouse
 PATIENCE = timedelta(minutes=10)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATUSES = ("loaded", "rejected", "waiting")
 
 
 def arriving_files(folder: Folder, prefix: str) -> DataFrame:
     """The listing of ``Folder.files`` as a stream, less the files that Spark's sources skip."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    spark = folder.spark
+    if spark.conf.get(_LOOKUP_TASKS, None) is None:
+        # Left unset, Spark starts a task for every single file of a batch just to look it up.
+        spark.conf.set(_LOOKUP_TASKS, max(spark.sparkContext.defaultParallelism, 32))
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     pattern = paths.literal(f"{folder.location}/{prefix}") + "*"
     return reader.load(pattern, **WATCH_OPTIONS).select(
         relative_path(folder.uri).alias("relative_path"),
@@ -44,7 +50,7 @@ class FileIngest(StreamJob):
             "ingest",
             arriving_files(folder, load.prefix),
             load.table(warehouse),
-            lambda files, _: load.run(folder, warehouse, files=files),
+            lambda files, _: load.run(folder, warehouse, files=materialize(files.hint("rebalance"))),
         )
 
     def catch_up(self) -> None:

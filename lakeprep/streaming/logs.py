@@ -13,9 +13,10 @@ from lakeprep.plans.log_files import TYPED_LOGS
 from lakeprep.plans.sessions import SESSION_SCHEMA, sessions
 from lakeprep.scratch import materialize
 from lakeprep.sources.folders import Folder
+from lakeprep.streaming.feeds import ChangeFeed
 from lakeprep.streaming.ingest import FileIngest
 from lakeprep.streaming.jobs import StreamJob
-from lakeprep.tables.merges import merge_first_arrivals
+from lakeprep.tables.merges import MergeReport, merge_first_arrivals
 from lakeprep.tables.stored import StoredTable
 from lakeprep.tables.warehouse import Warehouse
 
@@ -24,19 +25,33 @@ LATE_AFTER_MINUTES = 10
 _HOURLY_SCHEMA = "hour_utc timestamp_ntz, user_event string, events bigint, late_events bigint"
 
 
-def enrichment_job(
-    logs: StoredTable, ranges: DataFrame, target: StoredTable, arrival: str = "load_ltz"
-) -> StreamJob:
-    """Enrich the rows appended to ``logs`` and insert each event as it first arrived.
+def merge_new_logs(
+    logs: DataFrame, ranges: DataFrame, target: StoredTable, arrival: str = "load_ltz"
+) -> MergeReport:
+    """Enrich newly loaded logs and insert each event as it first arrived.
 
     The target also keeps the ``arrival`` column, which makes it independent of batch boundaries.
     """
+    return merge_first_arrivals(target, enrich(logs, ranges, keep=[arrival]), EVENT_KEY, arrival)
 
-    def merge(batch: DataFrame, table: StoredTable) -> None:
-        merge_first_arrivals(table, enrich(batch, ranges, keep=[arrival]), EVENT_KEY, arrival)
 
+def enrichment_job(
+    logs: StoredTable, ranges: DataFrame, target: StoredTable, arrival: str = "load_ltz"
+) -> StreamJob:
+    """Run ``merge_new_logs`` on the rows appended to ``logs``, as a stream."""
     create_enriched_table(target, extra=f"{arrival} timestamp")
-    return StreamJob("enrichment", logs.stream_added(), target, merge)
+    return StreamJob(
+        "enrichment",
+        logs.stream_added(),
+        target,
+        lambda batch, table: merge_new_logs(batch, ranges, table, arrival),
+    )
+
+
+def merge_pending_logs(feed: ChangeFeed, ranges: DataFrame, target: StoredTable) -> bool:
+    """Run ``merge_new_logs`` on a feed's pending rows, for a scheduler; false if there are none."""
+    create_enriched_table(target, extra="load_ltz timestamp")
+    return feed.consume_into(target, lambda rows, table: merge_new_logs(rows, ranges, table))
 
 
 def extend_sessions(table: StoredTable, events: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """Merging a batch of rows into a stored table by key. As in SQL, a null key matches nothing.
 
-If the key includes the table's week column, only the weeks that the batch touches are read.
+If the key includes the table's week column, only the weeks that the batch touches are read. The
+inserting merges match on the key columns alone and read the source again for its whole rows, so
+the source must give the same rows each time.
 """
 
 import logging
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import BROADCAST_BYTES, row_bytes
 from lakeprep.operators.ordering import first_per_group
-from lakeprep.operators.skew import salted_join
+from lakeprep.operators.skew import find_hot_keys, salted_join
 from lakeprep.scratch import materialize
 from lakeprep.tables.changes import locate_rows
 from lakeprep.tables.stored import StoredTable
@@ -41,12 +43,11 @@ def _report(table: StoredTable, rows_before: int, updated: int = 0) -> MergeRepo
     return report
 
 
-def _possible_matches(table: StoredTable, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Stored rows, among them all that match. A small batch filters them without a shuffle."""
-    keys = source.select(*key)
+def _possible_matches(table: StoredTable, keys: DataFrame) -> DataFrame:
+    """Stored rows, among them all that have one of the keys. Few keys are used as a filter."""
     stored = table.read(table.folders_for(keys))
     if (keys.agg(F.sum(row_bytes(keys))).first()[0] or 0) <= BROADCAST_BYTES:
-        return stored.join(F.broadcast(keys), list(key), "left_semi")
+        return stored.join(F.broadcast(keys), keys.columns, "left_semi")
     return stored
 
 
@@ -54,9 +55,9 @@ def merge_insert(table: StoredTable, source: DataFrame, key: Sequence[str]) -> M
     """Insert the source rows whose key is not stored yet, with all their repeats."""
     rows_before = table.state().row_count
     if rows_before:
-        source = materialize(source)
-        stored_keys = _possible_matches(table, source, key).select(*key).distinct()
-        source = salted_join(source, stored_keys, key, "left_anti")
+        keys = materialize(source.select(*key))
+        stored_keys = materialize(_possible_matches(table, keys).select(*key).distinct())
+        source = salted_join(source, stored_keys, key, "left_anti", hot=find_hot_keys(keys, key))
     table.append(source)
     return _report(table, rows_before)
 
@@ -70,20 +71,20 @@ def merge_first_arrivals(
     ``merge_insert`` per delivery, however the deliveries are grouped or split into batches.
     """
     rows_before = table.state().row_count
-    source = materialize(source)
-    arrivals = source.select(*key, arrival, F.lit(False).alias("_stored"))
+    sent = materialize(source.select(*key, arrival))
+    arrivals = sent.withColumn("_stored", F.lit(False))
     if rows_before:
-        stored = _possible_matches(table, source, key)
+        stored = _possible_matches(table, sent.select(*key))
         arrivals = arrivals.union(stored.select(*key, arrival, F.lit(True)))
     first = F.coalesce(F.min(F.when(F.col("_stored"), F.col(arrival))), F.min(arrival))
-    # Most keys arrive once. Leaving those out keeps the other side of the join small.
-    repeated_keys = (
+    # Most keys arrive once. Without those, the other side of the join is usually tiny.
+    repeated_keys = materialize(
         arrivals.groupBy(*key)
         .agg(first.alias("_first"), (F.min(arrival) != F.max(arrival)).alias("_repeated"))
         .where("_repeated")
     )
     table.append(
-        salted_join(source, repeated_keys, key, "left")
+        salted_join(source, repeated_keys, key, "left", hot=find_hot_keys(sent, key))
         .where(F.col("_first").isNull() | (F.col(arrival) == F.col("_first")))
         .select(*source.columns)
     )

@@ -58,7 +58,7 @@ class TableState:
 
 
 def _week_of(time: str) -> Column:
-    return F.trunc(F.col(time).cast("date"), "week").cast("string")
+    return F.trunc(F.col(time).cast("date"), "week")
 
 
 def _week_label(folder: str) -> str:
@@ -123,8 +123,8 @@ class StoredTable:
         state = self.state()
         if state.week_column not in rows.columns or not state.folders:
             return list(state.folders)
-        weeks = rows.select(_week_of(state.week_column)).distinct().collect()
-        labels = {week or _NO_WEEK for (week,) in weeks}
+        weeks = rows.select(_week_of(state.week_column).alias("week")).distinct()
+        labels = {week or _NO_WEEK for (week,) in weeks.selectExpr("string(week)").collect()}
         return [folder for folder in state.folders if _week_label(folder) in labels]
 
     def folders_from(self, day: date) -> list[str]:
@@ -198,6 +198,19 @@ class StoredTable:
         """Empty the table and forget its history. The schema and the sequences stay."""
         self._publish(replace(self.state(), folders=(), history_folders=(), row_count=0))
 
+    def compact(self) -> None:
+        """Rewrite the small files of many appends as few large ones. No row changes."""
+        state, history = self.state(), None
+        if state.history_folders:
+            history = self.spark.read.parquet(*self._patterns(state.history_folders))
+            history = history.hint("rebalance")
+        rows = self.read().hint("rebalance")
+        if state.week_column:
+            weekly = self.read().withColumn("_week", _week_of(state.week_column))
+            rows = weekly.hint("rebalance", "_week").drop("_week")
+        emptied = replace(state, folders=(), history_folders=(), row_count=0)
+        self._publish(emptied, rows, history, kind="rewritten")
+
     def clone_to(self, target: StoredTable) -> StoredTable:
         """Make a new table with the current rows. It shares their files, so no row is copied."""
         state = self.state()
@@ -240,11 +253,13 @@ class StoredTable:
         return [f"{folder}/{week}" for week in paths.subfolders(self.spark, self._path(folder))]
 
     def _scan(self, folders: Sequence[str], schema: str | StructType) -> DataFrame:
-        locations = [paths.literal(self._path(folder)) for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*locations)
+        rows = self.spark.read.schema(schema).parquet(*self._patterns(folders))
         # An explicitly empty relation lets the optimizer drop the joins against it.
         return rows if folders else rows.where(F.lit(False))
 
+    def _patterns(self, folders: Sequence[str]) -> list[str]:
+        return [paths.literal(self._path(folder)) for folder in folders]
+
     def _has_version(self, version: int) -> bool:
         return paths.exists(self.spark, self._path(self._version_folder(version)))
 

@@ -98,3 +98,15 @@ def test_documents_are_stored_whole_with_their_nulls(land, warehouse):
     table = load.run(land({"f": '[null, "text", {"k": null}]'}), warehouse).table
     stored = table.read().orderBy("record_number").select(F.to_json("body"))
     assert rows_of(stored) == [("null",), ('"text"',), ('{"k":null}',)]
+
+
+def test_compacting_keeps_rows_and_history(land, warehouse):
+    for name in "abc":
+        folder = land({f"in/{name}": f"h\n{name},1"})
+        table = PLANTS.run(folder, warehouse).table
+    rows, history = table.read(), load_history(table)
+    table.compact()
+    assert len(table.read().inputFiles()) == len(load_history(table).inputFiles()) == 1
+    assert_rows(table.read(), rows)
+    assert_rows(load_history(table), history)
+    assert PLANTS.run(folder, warehouse).rows_added == 0

@@ -159,14 +159,21 @@ def point_frame(spark, points, key):
 
 
 @pytest.mark.parametrize("limit", [0, 150, 25_000_000])
-def test_points_within_a_limit(spark, many_tasks, limit):
+@pytest.mark.parametrize("crowd", [0, 400])
+def test_groups_within_a_limit(spark, many_tasks, limit, crowd):
     chance = random.Random(4)
     points = [scattered(chance, centre, 0.004) for centre in CENTRES for _ in range(25)]
-    targets = [scattered(chance, centre, 0.004) for centre in CENTRES for _ in range(25)] + points[:3]
-    distances = shapes.metres(shapes.vectors(points)[:, None], shapes.vectors(targets))
-    expected = [(int(i), int(j), float(distances[i, j])) for i, j in zip(*(distances <= limit).nonzero())]
-    sides = point_frame(spark, points, "p"), point_frame(spark, targets, "t")
-    assert_rows(proximity.points_within(*sides, limit), expected)
+    spread = [scattered(chance, centre, 0.004) for centre in CENTRES for _ in range(25)]
+    groups = {key: spread[key : key + 5] for key in range(0, 100, 5)} | {100: points[:3]}
+    groups[101] = [points[-1], *(scattered(chance, points[-1], 2e-4) for _ in range(crowd))]
+    expected = []
+    for key, members in groups.items():
+        distances = shapes.metres(shapes.vectors(points)[:, None], shapes.vectors(members))
+        nearest = enumerate(map(float, distances.min(axis=1)))
+        expected += [(index, key, metres) for index, metres in nearest if metres <= limit]
+    rows = [(key, *member) for key, members in groups.items() for member in members]
+    sides = point_frame(spark, points, "p"), frame(spark, rows, "g bigint, lng double, lat double")
+    assert_rows(proximity.groups_within(*sides, "g", limit, crowded_above=50), expected)
 
 
 @pytest.mark.parametrize("limit", [0, 50, 700])
@@ -199,4 +206,4 @@ def test_nearest_targets_however_far_or_crowded(spark, many_tasks, crowd):
         nearest = sorted((metres, key) for key, metres in enumerate(distances))[:3]
         expected += [(index, key, metres, rank) for rank, (metres, key) in enumerate(nearest, 1)]
     sides = point_frame(spark, points, "p"), point_frame(spark, targets, "t")
-    assert_rows(proximity.nearest_targets(*sides, "t", 3, targets_per_leaf=8), expected)
+    assert_rows(proximity.nearest_targets(*sides, 3, ["t"], targets_per_leaf=8), expected)

@@ -165,3 +165,19 @@ def test_files_reach_the_enriched_table_once_across_restarts(land, warehouse, ra
     expected = [(name, "Denver") for name in ("ann", "ann", None)]
     expected += [(name, "Auckland") for name in ("bo", None)]
     assert_rows(job.enrichment.target.read().select("gamer_name", "city"), expected)
+
+
+def test_a_feed_changes_its_target_exactly_once(spark, warehouse, numbers):
+    feed, target = ChangeFeed(numbers, "copy").create(), warehouse.table("a.b").create("id bigint")
+
+    def append_then_crash(rows, table):
+        table.append(rows)
+        raise RuntimeError("lost before the feed moved on")
+
+    numbers.append(spark.range(3))
+    with pytest.raises(RuntimeError):
+        feed.consume_into(target, append_then_crash)
+    numbers.append(spark.range(3, 5))
+    assert feed.consume_into(target, lambda rows, table: table.append(rows))
+    assert_rows(target.read(), spark.range(5))
+    assert not feed.has_data()
