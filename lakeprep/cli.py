@@ -104,9 +104,10 @@ def _trails(spark: SparkSession, data: str, landing: str) -> DataFrame:
     return trail_maps.all_trails(Folder(spark, landing), read_dataset(spark, data, "trail_points"))
 
 
-def _read(spark: SparkSession, table: str, warehouse: str) -> DataFrame:
-    """Read a stored table."""
-    return Warehouse(spark, warehouse).table(table).read()
+def _sql(spark: SparkSession, statement: str, warehouse: str, bind: list[list[str]]) -> DataFrame:
+    """Query the stored tables with Spark SQL, in which they are named namespace_table."""
+    Warehouse(spark, warehouse).publish_views()
+    return spark.sql(statement, args=dict(bind))
 
 
 def _compact(spark: SparkSession, table: str, warehouse: str) -> None:
@@ -125,7 +126,7 @@ COMMANDS = {
     "backlog": _backlog,
     "catalog": _catalog,
     "trails": _trails,
-    "read": _read,
+    "sql": _sql,
     "compact": _compact,
 }
 
@@ -136,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
         "report": {"choices": sorted(reports()), "metavar": "REPORT", "help": "%(choices)s"},
         "target": {"choices": sorted(LOADS), "metavar": "TABLE", "help": "%(choices)s"},
         "table": {"help": "namespace.table"},
+        "statement": {"help": "a query, which may have parameters such as :name"},
+        "--bind": {"nargs": 2, "metavar": ("NAME", "VALUE"), "action": "append", "default": []},
         "--data": {"required": True, "help": "folder of the source tables"},
         "--landing": {"required": True, "help": "folder that files arrive in"},
         "--lookups": {"required": True, "help": "folder of the lookup files"},

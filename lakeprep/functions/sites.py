@@ -63,7 +63,7 @@ _RING_HOLDS_SITE = (
     f"abs(aggregate({_over_edges(_TRIANGLE_AREA)}, 0D, (total, area) -> total + area)) > 2 * pi()"
 )
 
-_IN_FIRST_RING_ONLY = f"forall(transform(parts, (part, i) -> ({_RING_HOLDS_SITE}) = (i = 0)), t -> t)"
+_IN_FIRST_RING_ONLY = f"array_min(transform(parts, (part, i) -> ({_RING_HOLDS_SITE}) = (i = 0)))"
 
 _SHAPE_ANGLE = f"""
     CASE WHEN shape.kind = 'POLYGON' AND {_IN_FIRST_RING_ONLY} THEN 0D

@@ -72,21 +72,16 @@ def utc_wall_clock(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_UNIX_EPOCH))
 
 
-def is_iana_zone(spark: SparkSession, zone: str) -> Column:
-    """Whether the column ``zone`` holds an exact IANA name. Offsets and abbreviations are not."""
+def iana_zones(spark: SparkSession) -> dict[str, str]:
+    """Each exact IANA zone name, with the name that ``to_local_time`` knows its clock by."""
     listed = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds().toString()
     names = [name for name in listed[1:-1].split(", ") if not name.startswith("SystemV/")]
-    # One SQL list costs a single call into the JVM; isin() would make one for each name.
-    quoted = ", ".join(f"'{name}'" for name in sorted([*names, *_UNLISTED_ZONES]))
-    return F.expr(f"`{zone}` IN ({quoted})")
+    return {name: name for name in names} | _UNLISTED_ZONES
 
 
 def to_local_time(utc_time: Column | str, zone: Column | str) -> Column:
-    """A UTC wall-clock time on the clock of an IANA zone. An unknown zone raises."""
-    zone = listed = column(zone)
-    for name, same_clock in _UNLISTED_ZONES.items():
-        listed = F.when(zone == name, same_clock).otherwise(listed)
-    return F.convert_timezone(F.lit("UTC"), listed, utc_time)
+    """A UTC wall-clock time on the clock of a zone. An unknown zone raises."""
+    return F.convert_timezone(F.lit("UTC"), column(zone), utc_time)
 
 
 def minute_number(time: Column | str) -> Column:
@@ -115,8 +110,3 @@ def format_millis(time: Column | str) -> Column:
 def now(clock: datetime | None = None) -> Column:
     """The given instant or else the current one, so that a job can be rerun with a fixed clock."""
     return F.current_timestamp() if clock is None else F.lit(clock)
-
-
-def whole_seconds(instant: Column | str) -> Column:
-    """An instant without its fraction of a second."""
-    return F.timestamp_seconds(F.unix_seconds(instant))

@@ -36,7 +36,7 @@ def nearest_centre(features: str, centres: Centres) -> Column:
 def _regroup(
     rows: DataFrame, features: str, old: Column, new: Column
 ) -> tuple[dict[int, list[float]], float]:
-    """The means of the ``new`` clusters, and the share of rows whose cluster differs from ``old``."""
+    """The means of the ``new`` clusters, and the share of rows that left their ``old`` one."""
     totals = (
         rows.select(features, old.alias("old"), new.alias("new"))
         .select("old", "new", F.posexplode(features))

@@ -67,7 +67,7 @@ def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
-    """``node`` and ``leader`` for every end of the links ``(a, b)``; connected nodes share a leader.
+    """A ``leader`` for each ``node`` of the links ``(a, b)``; connected nodes share a leader.
 
     Each pass merges every node into the best-ranked node that some task could connect it to, and
     keeps only the links between different merged nodes. Random ranks remove a constant share of
@@ -97,12 +97,13 @@ def groups_by_sharing(memberships: DataFrame, member: str, shared: Sequence[str]
     to the least holder of each value rather than to each other, so a value held by n members
     costs n links. ``memberships`` is read several times and must hold no nulls.
     """
-    holders = memberships.groupBy(*shared).agg(F.min(member).alias("b"), F.max(member).alias("_last"))
+    first, last = F.min(member).alias("b"), F.max(member).alias("_last")
+    holders = memberships.groupBy(*shared).agg(first, last)
     contested = holders.where(F.col("b") != F.col("_last")).drop("_last")
     links = salted_join(memberships, contested, shared).select(F.col(member).alias("a"), "b")
     components = connected_components(links.where(F.col("a") != F.col("b")).distinct())
 
     least = components.groupBy("leader").agg(F.min("node").alias("group_id"))
-    linked = salted_join(components, least, ["leader"]).select(F.col("node").alias(member), "group_id")
+    linked = salted_join(components.toDF(member, "leader"), least, ["leader"]).drop("leader")
     everyone = memberships.select(member, F.col(member).alias("group_id"))
     return linked.unionByName(everyone).groupBy(member).agg(F.min("group_id").alias("group_id"))

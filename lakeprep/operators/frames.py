@@ -1,15 +1,20 @@
 """Small DataFrame conveniences shared by the jobs."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DatetimeType, NumericType, StructType
+
+from lakeprep import paths
+
+BROADCAST_BYTES = 64 << 20
 
 _LEAST_BYTES_TO_SPREAD = 2 << 20
-_ROW_GROUP_BYTES = 64 << 20
+_LARGEST_ROW_GROUP_BYTES = 128 << 20
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -45,16 +50,36 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
 
 
-def spread_over_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Share an input between all cores if it may have fewer Parquet row groups than that.
+def row_bytes(rows: DataFrame) -> Column:
+    """Roughly the memory that a row takes in a broadcast table."""
+    size = F.lit(32 + 16 * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType | DatetimeType):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
+
+
+def is_small(rows: DataFrame, most_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether rows fit into a number of bytes, by default few enough to broadcast."""
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= most_bytes
 
-    A row group cannot be split, so costly parsing would leave cores idle. Large inputs have enough
-    row groups and tiny ones are not worth a shuffle; both are left alone.
+
+def spread_over_cores(rows: DataFrame, varied_column: str) -> DataFrame:
+    """Share a Parquet input between all cores if it has too few row groups to keep half busy.
+
+    A row group cannot be split, so costly work on each row would leave cores idle. Large inputs
+    have enough row groups and tiny ones are not worth a shuffle; both are left alone.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _LEAST_BYTES_TO_SPREAD < input_bytes(rows) < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, unique_key)
-    return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not _LEAST_BYTES_TO_SPREAD < input_bytes(rows) < cores * _LARGEST_ROW_GROUP_BYTES:
+        return rows
+    tasks = 0
+    for file in rows.inputFiles():
+        tasks += paths.row_groups(spark, unquote(file)) if file.endswith(".parquet") else cores
+        if tasks >= cores / 2:
+            return rows
+    return rows.repartition(cores, varied_column) if tasks else rows
 
 
 def sort_computed(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
+from lakeprep.operators.frames import BROADCAST_BYTES, is_small, row_bytes
 from lakeprep.operators.skew import row_salt, salted_join
 
-BROADCAST_BYTES = 64 << 20
-
 # A range is listed in the narrowest of these bins of which it spans no more than about 1,024.
 _BIN_BITS = (8, 18, 28, 38, 48, 58)
 _MOST_BINS_PER_RANGE = 1 << 10
@@ -15,15 +13,6 @@ _MOST_BINS_PER_RANGE = 1 << 10
 _MOST_INLINE_BYTES = 64 << 10
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """Roughly the memory that a row takes in a broadcast table."""
-    size = F.lit(32 + 16 * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if not isinstance(field.dataType, NumericType):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
-
-
 def _bin(value: str) -> Column:
     return F.call_function("shiftright", F.col(value).cast("long"), F.col("_bin_bits"))
 
@@ -58,7 +47,8 @@ def range_join(
     probes = probes.withColumn("_bin", _bin(value))
     # One long as the key lets Spark use its faster hash table; every bin width frees 8 bits.
     packed = F.shiftleft("_bin", 8) + F.col("_bin_bits")
-    listed, probes = (side.withColumn("_bin", packed).drop("_bin_bits") for side in (listed, probes))
+    listed = listed.withColumn("_bin", packed).drop("_bin_bits")
+    probes = probes.withColumn("_bin", packed).drop("_bin_bits")
 
     if (listed_bytes or 0) <= broadcast_bytes:
         candidates = probes.join(F.broadcast(listed), "_bin")
@@ -77,7 +67,7 @@ def with_each_option(
     A longer one is joined to the rows share by share.
     """
     (field,) = options.schema
-    if (options.agg(F.sum(row_bytes(options))).first()[0] or 0) <= inline_bytes:
+    if is_small(options, inline_bytes):
         values = [F.lit(value).cast(field.dataType) for (value,) in options.collect()]
         listed = F.array(*values).cast(f"array<{field.dataType.simpleString()}>")
         return rows.withColumn(field.name, F.explode(listed))

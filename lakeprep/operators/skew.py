@@ -63,7 +63,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], above: int = HOT_KEY_ROWS
 
 
 def row_salt(rows: DataFrame, shares: Column | int) -> Column:
-    """A number below ``shares`` that spreads rows, even exact copies, and is the same on a retry."""
+    """A number below ``shares`` that spreads rows, even copies, and is the same on a retry."""
     hashable = [
         field.name
         for field in rows.schema

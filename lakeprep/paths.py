@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -47,32 +48,25 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a fresh name that is removed when the application ends."""
-    location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
-    stream = file_system.open(path)
-    try:
+    with closing(file_system.open(path)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a new file; an existing one is an error."""
     file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, False)
-    try:
+    with closing(file_system.create(path, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def row_groups(spark: SparkSession, location: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can share it."""
+    _, path = _resolve(spark, location)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(spark._jsc.hadoopConfiguration(), path)) as file:
+        return file.getRowGroups().size()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -83,3 +77,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"{target} was published by another writer")
     if not file_system.rename(source_path, target_path):
         raise OSError(f"could not rename {source} to {target}")
+
+
+class TemporaryFolder:
+    """A folder made under a fresh name, and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

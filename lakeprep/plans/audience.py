@@ -16,8 +16,9 @@ SEGMENTS_TABLE = "curated.time_segments"
 _SEGMENTS = 4
 _SEGMENT_SCHEMA = "segment int, profile array<double>"
 
-# 2**16 registers give a standard error of 0.4%.
-_SKETCH_BITS = 16
+# A sketch of the 2**14 smallest hashes has a standard error of 0.8%.
+_SKETCH_BITS = 14
+_MERGE_LANES = 256
 
 
 def audience_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +33,22 @@ def audience_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_gamers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct gamers of each day and of the week that ends with it.
 
-    The logs are read once, into one sketch per day; a week is the union of seven sketches.
+    The logs are read once, into one sketch per day; a week is the union of seven sketches. These
+    are theta sketches, whose estimates depend neither on the order of the rows nor on repeats.
     """
     logs = read_dataset(spark, data_dir, "game_logs").select("datetime_iso8601", "user_login")
-    by_day = logs.dropna().groupBy(F.col("datetime_iso8601").cast("date").alias("day"))
+    day = F.col("datetime_iso8601").cast("date").alias("day")
     # A sketch ignores the empty string, which is a login like any other, so it is given hashes.
-    days = by_day.agg(
-        F.count("*").alias("events"),
-        F.hll_sketch_agg(F.xxhash64("user_login"), _SKETCH_BITS).alias("gamers"),
+    sketch = F.theta_sketch_agg(F.xxhash64("user_login"), _SKETCH_BITS)
+    union = F.theta_union_agg("gamers", _SKETCH_BITS)
+    days = (
+        logs.dropna()
+        # Every task makes a sketch for each day, too many for a single task to merge.
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(day, "lane")
+        .agg(F.count("*").alias("events"), sketch.alias("gamers"))
+        .groupBy("day")
+        .agg(F.sum("events").alias("events"), union.alias("gamers"))
     )
     is_same_day = F.col("day") == F.col("event_date")
     return (
@@ -47,8 +56,8 @@ def approx_active_gamers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("event_date")
         .agg(
             F.max(F.when(is_same_day, F.col("events"))).alias("events"),
-            F.max(F.when(is_same_day, F.hll_sketch_estimate("gamers"))).alias("daily_gamers"),
-            F.hll_sketch_estimate(F.hll_union_agg("gamers")).alias("weekly_gamers"),
+            F.max(F.when(is_same_day, F.theta_sketch_estimate("gamers"))).alias("daily_gamers"),
+            F.theta_sketch_estimate(union).alias("weekly_gamers"),
         )
         .where(F.col("events").isNotNull())
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.network import JOIN_KEY_BITS, ip_join_key, ip_to_int
-from lakeprep.functions.temporal import is_iana_zone, to_local_time
-from lakeprep.operators.frames import literal_table, with_required
+from lakeprep.functions.temporal import iana_zones, to_local_time
+from lakeprep.operators.frames import literal_table, spread_over_cores, with_required
 from lakeprep.operators.joins import range_join
 from lakeprep.operators.skew import salted_join
 from lakeprep.scratch import materialize
@@ -48,6 +48,13 @@ def time_of_day_lookup(
     return literal_table(spark, rows, "hour int, tod_name string")
 
 
+def with_clock(ranges: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``clock``, for ``to_local_time``, to the ranges whose zone is an exact IANA name."""
+    spark = ranges.sparkSession
+    zones = literal_table(spark, iana_zones(spark).items(), "timezone string, clock string")
+    return ranges.join(F.broadcast(zones), "timezone", how)
+
+
 def locate(rows: DataFrame, ranges: DataFrame, by_join_key: bool = True) -> DataFrame:
     """Pair each row's ``ip_address`` with every range that holds it.
 
@@ -76,14 +83,12 @@ def enrich(
 
     Events without a time or a located address, and ranges without a known zone, give no row.
     """
-    spark = logs.sparkSession
-    located = locate(
-        logs.where(F.col("datetime_iso8601").isNotNull()),
-        ranges.where(is_iana_zone(spark, "timezone")),
-    ).withColumn("game_event_ltz", to_local_time("datetime_iso8601", "timezone"))
+    timed = logs.where(F.col("datetime_iso8601").isNotNull())
+    located = locate(spread_over_cores(timed, "datetime_iso8601"), with_clock(ranges))
+    located = located.withColumn("game_event_ltz", to_local_time("datetime_iso8601", "clock"))
     # Every hour has its label, so the outer join loses nothing. An inner one would have Spark
     # convert each time twice, to test it for null first.
-    labels = F.broadcast(time_of_day_lookup(spark, times_of_day))
+    labels = F.broadcast(time_of_day_lookup(logs.sparkSession, times_of_day))
     return located.join(labels, F.hour("game_event_ltz") == F.col("hour"), "left").select(
         "ip_address",
         F.col("user_login").alias("gamer_name"),

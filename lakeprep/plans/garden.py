@@ -53,5 +53,5 @@ def load_plant_profiles(landing: Folder, lookups: Folder, warehouse: Warehouse)
     heights, soil, types = (without_lineage(done.table) for done in run_loads(loads, warehouse))
     types = types.toDF("soil_code", "soil_name", "soil_description")
     types = types.withColumn("soil_code", F.col("soil_code").try_cast("decimal(1,0)"))
-    soils = salted_join(soil.toDF("plant_name", "soil_code"), types, ["soil_code"], "left")
+    soils = soil.toDF("plant_name", "soil_code").join(types, "soil_code", "left")
     return salted_join(heights, soils, ["plant_name"], "left", _RECORDS_PER_SHARE)

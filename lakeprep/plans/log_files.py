@@ -120,7 +120,7 @@ def reconcile_counts(folder: Folder, warehouse: Warehouse) -> DataFrame:
 
 def key_drift(folder: Folder) -> DataFrame:
     """How many documents and files of each feed carry each top-level key with each JSON type."""
-    members = readable(folder.records(JsonArray(), RAW_LOGS.prefix)).select(
+    members = readable(folder.records(JsonArray(), RAW_LOGS.path)).select(
         "relative_path", F.explode(members_at("value")).alias("key_name", "member")
     )
     return (

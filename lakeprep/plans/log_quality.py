@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.network import ip_join_key, ip_to_int
-from lakeprep.functions.temporal import is_iana_zone, minutes_between, to_local_time, utc_wall_clock
+from lakeprep.functions.temporal import minutes_between, to_local_time, utc_wall_clock
 from lakeprep.operators.ordering import running_totals
-from lakeprep.plans.enrichment import NUMBERED_LOGS_SQL, locate
+from lakeprep.plans.enrichment import NUMBERED_LOGS_SQL, locate, with_clock
 from lakeprep.scratch import materialize
 from lakeprep.sources.datasets import read_dataset
 
@@ -57,11 +57,10 @@ def enrichment_losses(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("datetime_iso8601").isNotNull().alias("has_time"),
         ).count()
     )
-    zoned = ranges.withColumn("has_zone", is_iana_zone(spark, "timezone").eqNullSafe(True))
     located = (
-        locate(counted.select("ip_address").distinct(), zoned)
+        locate(counted.select("ip_address").distinct(), with_clock(ranges, "left"))
         .groupBy("ip_address")
-        .agg(F.bool_or("has_zone").alias("has_zone"))
+        .agg(F.bool_or(F.col("clock").isNotNull()).alias("has_zone"))
     )
     outcome = (
         F.when(F.col("ip_address").isNull(), "no_address")

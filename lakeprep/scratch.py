@@ -1,11 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep import paths
 
+_made_in_scope: ContextVar[list[paths.TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -13,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeprep-"))
     return context.getCheckpointDir()
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    return paths.make_temporary_folder(spark, shared_folder(spark), f"lakeprep-{purpose}")
+    return paths.TemporaryFolder(spark, shared_folder(spark), f"lakeprep-{purpose}").location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,6 +36,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer sees the true size when it chooses a join.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(paths.literal(location))
+    folder = paths.TemporaryFolder(spark, shared_folder(spark), "lakeprep-rows")
+    _made_in_scope.get([]).append(folder)
+    rows.write.parquet(f"{folder.location}/rows")
+    return spark.read.schema(rows.schema).parquet(paths.literal(f"{folder.location}/rows"))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized in a block as soon as the block succeeds.
+
+    For steps whose results end up in a table, so that a long-running job does not fill the shared
+    folder. After a failure the rows stay until the application ends; the error may refer to them.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+    for folder in made:
+        folder.remove()

@@ -19,7 +19,9 @@ FILE_COLUMNS = ("relative_path", "size_bytes", "last_modified")
 FILE_SCHEMA = "relative_path string, size_bytes bigint, last_modified timestamp"
 
 BLOCK_BYTES = 8 << 20
-ENTRIES_PER_LISTING_TASK = 20_000
+ENTRIES_PER_TASK = 20_000
+
+_BLOCK_SCHEMA = f"{FILE_SCHEMA}, block bigint, content binary, error string"
 
 _TASK_BYTES = 64 << 20
 _LEAST_TASK_BYTES = 512 << 10
@@ -29,6 +31,12 @@ _OPEN_COST_BYTES = 4 << 10
 _GZIP_MARGIN = 128
 
 
+def is_at(path: str) -> Column:
+    """Whether a listed file lies in the subfolder ``path`` or, without a closing slash, is it."""
+    listed = F.col("relative_path")
+    return listed.startswith(path) if path[-1:] in ("", "/") else listed == path
+
+
 class Folder:
     """A folder tree that other systems write to. It is only ever read."""
 
@@ -38,8 +46,8 @@ class Folder:
         self.uri = paths.as_uri(spark, location)
         self.block_bytes = block_bytes
 
-    def files(self, prefix: str = "", entries_per_task: int = ENTRIES_PER_LISTING_TASK) -> DataFrame:
-        """``FILE_COLUMNS`` for every file, at any depth, whose relative path starts with ``prefix``.
+    def files(self, prefix: str = "", entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+        """``FILE_COLUMNS`` for each file, at any depth, whose relative path starts with ``prefix``.
 
         Tasks do the listing. One that has seen ``entries_per_task`` entries hands its remaining
         subfolders back, and those are shared out again. The result is fixed when this returns.
@@ -61,19 +69,23 @@ class Folder:
             folders = folders.repartition(self._parallelism(), "relative_path")
         return reduce(DataFrame.union, listings).where(F.col("relative_path").startswith(prefix))
 
+    def files_at(self, path: str) -> DataFrame:
+        """The ``files`` in a subfolder, written with its closing slash, or the one of this name."""
+        return self.files(path).where(is_at(path))
+
     def url(self, relative_path: Column | str) -> Column:
         """The URL of a file in this folder."""
         encoded = F.replace(F.url_encode(relative_path), F.lit("+"), F.lit("%20"))
         return F.concat(F.lit(f"{self.uri}/"), F.replace(encoded, F.lit("%2F"), F.lit("/")))
 
     def records(self, file_format: FileFormat, files: DataFrame | str = "") -> DataFrame:
-        """Read files in place: those of a listing, or those under a prefix.
+        """Read files in place: those of a listing, or the ``files_at`` a path.
 
         Returns ``FILE_COLUMNS``, ``record_number`` (from 1 in each file), ``value`` and ``error``.
         Nothing is left out: a file without records, or a stretch that cannot be read, shows as a
         row with a null ``record_number``. Names that end in ``.gz`` are unpacked.
         """
-        files = self.files(files) if isinstance(files, str) else files
+        files = self.files_at(files) if isinstance(files, str) else files
         is_packed = F.col("relative_path").endswith(".gz")
         limit = F.when(is_packed, self.block_bytes // _GZIP_MARGIN).otherwise(self.block_bytes)
         files = files.select(*FILE_COLUMNS, (F.col("size_bytes") > limit).alias("is_large"))
@@ -85,11 +97,11 @@ class Folder:
         whole = files.where(~F.col("is_large")).withColumn("block", F.lit(None).cast("bigint"))
         records = _parse(self._fetch(whole, file_format, small_bytes or 0), file_format)
         if large_bytes:
-            large = self._large_file_records(files.where("is_large"), file_format, large_bytes)
+            large = self._block_by_block(files.where("is_large"), file_format, large_bytes)
             records = records.unionByName(large)
         return records.select(*FILE_COLUMNS, "record_number", "value", "error")
 
-    def _large_file_records(self, files: DataFrame, file_format: FileFormat, size: int) -> DataFrame:
+    def _block_by_block(self, files: DataFrame, file_format: FileFormat, size: int) -> DataFrame:
         """Parse large files block by block, numbering records by the counts of earlier blocks."""
         can_seek = ~F.col("relative_path").endswith(".gz") & F.lit(bool(file_format.split_at))
         ranges = F.sequence(F.lit(0), F.floor((F.col("size_bytes") - 1) / self.block_bytes))
@@ -114,7 +126,7 @@ class Folder:
             transfer.fetch, self.uri, self.block_bytes, file_format.split_at, file_format.cutter
         )
         shared_out = requests.repartition(self._tasks_for(size), "relative_path", "block")
-        return shared_out.mapInArrow(fetch, f"{FILE_SCHEMA}, block bigint, content binary, error string")
+        return shared_out.mapInArrow(fetch, _BLOCK_SCHEMA)
 
     def _tasks_for(self, size: int) -> int:
         busy_cores = min(self._parallelism(), math.ceil(size / _LEAST_TASK_BYTES))

@@ -6,7 +6,7 @@ at any point has therefore either happened or not, and can simply be run again.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,9 +14,10 @@ from datetime import UTC, datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
-from lakeprep.scratch import materialize
+from lakeprep.operators.frames import BROADCAST_BYTES
+from lakeprep.scratch import materialize, scratch_scope
 from lakeprep.sources.folders import FILE_COLUMNS, FILE_SCHEMA, Folder, Inbox
 from lakeprep.sources.formats import Delimited, FileFormat, JsonArray
 from lakeprep.tables.schema import declare, first_misfit, misfit, storage_type
@@ -29,6 +30,9 @@ LINEAGE = "relative_path string, record_number bigint"
 HISTORY = f"""{FILE_SCHEMA}, status string, reason string, records bigint, rows_loaded bigint,
     load_run int, loaded_at timestamp"""
 
+# Object stores allow paths of 1 KB.
+_MOST_PATHS_TO_BROADCAST = BROADCAST_BYTES >> 10
+
 
 class LoadAbortedError(ValueError):
     """A load that allows no bad file met one. ``rejected`` lists them; nothing was written."""
@@ -49,15 +53,16 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Load:
-    """How the files under a prefix become rows of a table.
+    """How landed files become rows of a table.
 
-    ``convert`` takes the records of ``Folder.records``, which also carry ``loaded_at``, and adds
-    the table's columns. It may set ``error`` to have a record's file rejected.
+    ``path`` is a subfolder, ending in a slash, or a single file. ``convert`` takes the records of
+    ``Folder.records``, which also carry ``loaded_at``, and adds the table's columns. It may set
+    ``error`` to have a record's file rejected.
     """
 
     table_name: str
     schema: str
-    prefix: str
+    path: str
     file_format: FileFormat
     convert: Callable[[DataFrame], DataFrame]
 
@@ -65,6 +70,7 @@ class Load:
         """The target table, created if need be."""
         return warehouse.table(self.table_name).create(self.schema, if_exists=if_exists)
 
+    @scratch_scope()
     def run(
         self,
         folder: Folder,
@@ -79,7 +85,7 @@ class Load:
         """Load the files that the table has not seen. A file is known by its path.
 
         Args:
-            files: A listing, or relative paths, to consider in place of all under the prefix.
+            files: A listing, or relative paths, to consider in place of all files at ``path``.
             run: The number to record for this run; by default one above the last recorded.
             clock: The time to record as that of the load; by default the current one.
             abort_on_error: Load nothing if any file is bad, instead of rejecting just that file.
@@ -96,25 +102,26 @@ class Load:
                 return LoadReport(table)
 
         run = state.properties.get("load_run", 0) + 1 if run is None else run
-        loaded_at = F.lit((clock or datetime.now(UTC)).replace(microsecond=0))
-        records = folder.records(self.file_format, unseen).withColumn("loaded_at", loaded_at)
-        records = self.convert(records)
-        checked = records.withColumn("error", F.coalesce("error", first_misfit(records, state.schema)))
-        needed = dict.fromkeys([*FILE_COLUMNS, "record_number", "error", *state.schema.names])
-        staged = materialize(checked.select(*needed))
-
-        history = materialize(_verdicts(staged).withColumns({"load_run": F.lit(run), "loaded_at": loaded_at}))
+        loaded_at = (clock or datetime.now(UTC)).replace(microsecond=0)
+        stamp = {"load_run": F.lit(run), "loaded_at": F.lit(loaded_at)}
+        records = self.convert(folder.records(self.file_format, unseen).withColumns(stamp))
+        staged = materialize(_checked(records, state.schema))
+        history = materialize(_verdicts(staged).withColumns(stamp))
+
         is_loaded = F.col("status") == "loaded"
         loaded, rejected = history.agg(F.count_if(is_loaded), F.count_if(~is_loaded)).first()
         rows = staged.where(F.col("record_number").isNotNull())
+        if rejected and abort_on_error:
+            raise LoadAbortedError(history.where(~is_loaded))
         if rejected:
-            if abort_on_error:
-                raise LoadAbortedError(history.where(~is_loaded))
-            rows = rows.join(history.where(~is_loaded), "relative_path", "left_anti")
-        added = table.append(
-            rows.select(*state.schema.names), history=history, properties={"load_run": run}
-        )
-        log.info("%s: %d rows from %d files, %d rejected", self.table_name, added, loaded, rejected)
+            log.warning("%s: rejected %d files, see rejected_files", self.table_name, rejected)
+            bad = history.where(~is_loaded).select("relative_path")
+            bad = F.broadcast(bad) if rejected <= _MOST_PATHS_TO_BROADCAST else bad
+            rows = rows.join(bad, "relative_path", "left_anti")
+
+        rows = rows.select(*state.schema.names)
+        added = table.append(rows, history=history, properties={"load_run": run})
+        log.info("%s: loaded %d rows from %d files", self.table_name, added, loaded)
         if purge:
             folder.purge(history.where(is_loaded))
         return LoadReport(table, loaded, rejected, added)
@@ -122,10 +129,17 @@ class Load:
     def _listing(self, folder: Folder, files: DataFrame | Sequence[str] | None) -> DataFrame:
         if isinstance(files, DataFrame):
             return files
-        listing = folder.files(self.prefix)
+        listing = folder.files_at(self.path)
         return listing if files is None else listing.where(F.col("relative_path").isin(*files))
 
 
+def _checked(records: DataFrame, schema: StructType) -> DataFrame:
+    """The table's columns and the lineage, with an error wherever a value does not fit."""
+    needed = dict.fromkeys([*FILE_COLUMNS, "record_number", *schema.names])
+    error = F.coalesce("error", first_misfit(records, schema))
+    return records.select(*needed, error.alias("error"))
+
+
 def _verdicts(records: DataFrame) -> DataFrame:
     """One history row per file, with the first of its errors as the reason."""
     first_error = F.min(F.when(F.col("error").isNotNull(), F.struct("record_number", "error")))
@@ -171,27 +185,29 @@ def rejected_files(table: StoredTable) -> DataFrame:
 
 
 def document_load(
-    table_name: str, prefix: str, column: str, file_format: FileFormat = JsonArray()
+    table_name: str, path: str, column: str, file_format: FileFormat | None = None
 ) -> Load:
     """A load that stores JSON documents whole, in one VARIANT column, with their lineage."""
+
+    def convert(records: DataFrame) -> DataFrame:
+        return records.withColumn(column, F.col("value"))
+
     schema = f"{LINEAGE}, {column} variant"
-    return Load(
-        table_name, schema, prefix, file_format, lambda rows: rows.withColumn(column, F.col("value"))
-    )
+    return Load(table_name, schema, path, file_format or JsonArray(), convert)
 
 
 def _text_misfit(text: Column, field: StructField) -> Column:
-    reason = misfit(text, StringType(), field)
-    kind = field.dataType
-    if isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and kind.scale == 0:
+    reason, kind = misfit(text, StringType(), field), field.dataType
+    if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0):
         # A cast would let spaces, fractions and exponents through.
-        return F.when(~text.rlike(r"\A[+-]?[0-9]+\z"), f"{field.name} is no integer").otherwise(reason)
+        is_malformed = ~text.rlike(r"\A[+-]?[0-9]+\z")
+        return F.when(is_malformed, f"{field.name} is no integer").otherwise(reason)
     return reason
 
 
 def delimited_load(
     table_name: str,
-    prefix: str,
+    path: str,
     file_format: Delimited,
     columns: str,
     file_order: Sequence[str] | None = None,
@@ -204,14 +220,13 @@ def delimited_load(
 
     def convert(records: DataFrame) -> DataFrame:
         schema = declare(columns)
-        fields = [schema[name] for name in file_order or schema.names]
-        texts: Mapping[str, Column] = {
-            field.name: F.get("value", position) for position, field in enumerate(fields)
-        }
-        found = F.array_size("value")
-        wrong_count = F.when(found != len(fields), F.concat(found, F.lit(f" fields, not {len(fields)}")))
-        misfits = [_text_misfit(texts[field.name], field) for field in fields]
-        typed = {field.name: texts[field.name].try_cast(storage_type(field)) for field in fields}
-        return records.withColumns({**typed, "error": F.coalesce("error", wrong_count, *misfits)})
-
-    return Load(table_name, f"{LINEAGE}, {columns}", prefix, file_format, convert)
+        found, wanted = F.array_size("value"), len(schema)
+        errors = [F.when(found != wanted, F.concat(found, F.lit(f" fields, not {wanted}")))]
+        typed = {}
+        for position, name in enumerate(file_order or schema.names):
+            text = F.get("value", position)
+            typed[name] = text.try_cast(storage_type(schema[name]))
+            errors.append(_text_misfit(text, schema[name]))
+        return records.withColumns({**typed, "error": F.coalesce("error", *errors)})
+
+    return Load(table_name, f"{LINEAGE}, {columns}", path, file_format, convert)

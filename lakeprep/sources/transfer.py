@@ -169,7 +169,8 @@ def fetch(
     def blocks() -> Iterator[dict]:
         for request in _rows(requests):
             with file_system.open_input_file(f"{root}/{request['relative_path']}") as file:
-                for block, content, error in _file_blocks(file, request, block_bytes, record_end, cut):
+                pieces = _file_blocks(file, request, block_bytes, record_end, cut)
+                for block, content, error in pieces:
                     yield {**request, "block": block, "content": content, "error": error}
 
     return _in_batches(blocks())
@@ -193,7 +194,8 @@ def store(uri: str, partial_uri: str, source_uri: str | None, files: Batches) ->
             if source_uri is None:
                 stream.write(file["content"])
             else:
-                with source_system.open_input_file(f"{source_root}/{file['relative_path']}") as source:
+                original = _inside(source_root, file["relative_path"])
+                with source_system.open_input_file(original) as source:
                     while piece := source.read(1 << 20):
                         stream.write(piece)
         if file.get("last_modified") and isinstance(file_system, fs.LocalFileSystem):

@@ -9,10 +9,10 @@ from lakeprep import paths
 from lakeprep.functions.temporal import now
 from lakeprep.scratch import materialize
 from lakeprep.sources.external import relative_path
-from lakeprep.sources.folders import Folder
+from lakeprep.sources.folders import Folder, is_at
 from lakeprep.sources.loads import Load, LoadReport, load_history
 from lakeprep.streaming.jobs import StreamJob
-from lakeprep.tables.stored import WATCH_OPTIONS
+from lakeprep.tables.stored import WATCH_OPTIONS, StoredTable
 from lakeprep.tables.warehouse import Warehouse
 
 PATIENCE = timedelta(minutes=10)
@@ -22,19 +22,20 @@ _LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATUSES = ("loaded", "rejected", "waiting")
 
 
-def arriving_files(folder: Folder, prefix: str) -> DataFrame:
-    """The listing of ``Folder.files`` as a stream, less the files that Spark's sources skip."""
+def arriving_files(folder: Folder, path: str) -> DataFrame:
+    """``Folder.files_at`` as a stream, less the files that Spark's sources skip."""
     spark = folder.spark
     if spark.conf.get(_LOOKUP_TASKS, None) is None:
         # Left unset, Spark starts a task for every single file of a batch just to look it up.
         spark.conf.set(_LOOKUP_TASKS, max(spark.sparkContext.defaultParallelism, 32))
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    pattern = paths.literal(f"{folder.location}/{prefix}") + "*"
-    return reader.load(pattern, **WATCH_OPTIONS).select(
+    pattern = paths.literal(f"{folder.location}/{path}") + "*"
+    arrivals = reader.load(pattern, **WATCH_OPTIONS).select(
         relative_path(folder.uri).alias("relative_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )
+    return arrivals.where(is_at(path))
 
 
 class FileIngest(StreamJob):
@@ -46,12 +47,12 @@ class FileIngest(StreamJob):
 
     def __init__(self, load: Load, folder: Folder, warehouse: Warehouse):
         self.load, self.folder, self.warehouse = load, folder, warehouse
-        super().__init__(
-            "ingest",
-            arriving_files(folder, load.prefix),
-            load.table(warehouse),
-            lambda files, _: load.run(folder, warehouse, files=materialize(files.hint("rebalance"))),
-        )
+        arrivals = arriving_files(folder, load.path)
+        super().__init__("ingest", arrivals, load.table(warehouse), self._load_batch)
+
+    def _load_batch(self, files: DataFrame, _table: StoredTable) -> None:
+        # The load's history already makes a repeated batch harmless.
+        self.load.run(self.folder, self.warehouse, files=materialize(files.hint("rebalance")))
 
     def catch_up(self) -> None:
         super().catch_up()
@@ -65,7 +66,7 @@ class FileIngest(StreamJob):
     def backlog(self) -> DataFrame:
         """Each file in the folder as ``loaded``, ``rejected`` or ``waiting``. Nothing is loaded."""
         history = load_history(self.target).drop("size_bytes", "last_modified")
-        files = self.folder.files(self.load.prefix).join(history, "relative_path", "left")
+        files = self.folder.files_at(self.load.path).join(history, "relative_path", "left")
         return files.fillna({"status": "waiting", "rows_loaded": 0})
 
     def health(self, clock: datetime | None = None, patience: timedelta = PATIENCE) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep import paths
+from lakeprep.scratch import scratch_scope
 from lakeprep.tables.stored import WATCH_OPTIONS, StoredTable
 
 
@@ -27,7 +28,8 @@ class StreamJob:
         target: StoredTable,
         apply: Callable[[DataFrame, StoredTable], object],
     ):
-        self.name, self.source, self.target, self.apply = name, source, target, apply
+        self.source, self.target, self.apply = source, target, apply
+        self.checkpoint = f"{target.location}/_streams/{name}"
         self.query: StreamingQuery | None = None
         self.started_at: datetime | None = None
         self._writing = threading.Lock()
@@ -52,8 +54,8 @@ class StreamJob:
             self.query.stop()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        mark = f"stream.{self.name}.batch"
-        with self._writing:
+        mark = f"stream.{self.checkpoint}"
+        with self._writing, scratch_scope():
             if batch_id > self.target.state().properties.get(mark, -1):
                 self.apply(batch, self.target.marked({mark: batch_id}))
 
@@ -61,7 +63,7 @@ class StreamJob:
         self.started_at = datetime.now(UTC)
         self.query = (
             self.source.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.target.location}/_streams/{self.name}")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lakeprep.functions.temporal import now
 from lakeprep.operators.ordering import number_rows
+from lakeprep.scratch import scratch_scope
 from lakeprep.tables.schema import conform, declare, storage_type
 from lakeprep.tables.stored import StoredTable
 
@@ -82,6 +83,7 @@ def _fill_omitted(
     return rows, advanced
 
 
+@scratch_scope()
 def insert(
     table: StoredTable,
     rows: DataFrame,
@@ -108,6 +110,7 @@ def insert_by_position(table: StoredTable, rows: DataFrame) -> int:
     return insert(table, rows.toDF(*table.state().schema.names))
 
 
+@scratch_scope()
 def add_column(
     table: StoredTable,
     definition: str,
@@ -144,7 +147,8 @@ def locate_rows(table: StoredTable, tagged: DataFrame) -> tuple[list[str], int]:
 
 
 def _locate_matches(table: StoredTable, condition: Column) -> tuple[list[str], int]:
-    return locate_rows(table, table.read().withColumn("_folder", table.folder_of_row()).where(condition))
+    tagged = table.read().withColumn("_folder", table.folder_of_row())
+    return locate_rows(table, tagged.where(condition))
 
 
 def update_where(

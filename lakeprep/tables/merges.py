@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.operators.joins import BROADCAST_BYTES, row_bytes
+from lakeprep.operators.frames import is_small
 from lakeprep.operators.ordering import first_per_group
 from lakeprep.operators.skew import find_hot_keys, salted_join
-from lakeprep.scratch import materialize
+from lakeprep.scratch import materialize, scratch_scope
 from lakeprep.tables.changes import locate_rows
 from lakeprep.tables.stored import StoredTable
 
@@ -46,11 +46,12 @@ def _report(table: StoredTable, rows_before: int, updated: int = 0) -> MergeRepo
 def _possible_matches(table: StoredTable, keys: DataFrame) -> DataFrame:
     """Stored rows, among them all that have one of the keys. Few keys are used as a filter."""
     stored = table.read(table.folders_for(keys))
-    if (keys.agg(F.sum(row_bytes(keys))).first()[0] or 0) <= BROADCAST_BYTES:
+    if is_small(keys):
         return stored.join(F.broadcast(keys), keys.columns, "left_semi")
     return stored
 
 
+@scratch_scope()
 def merge_insert(table: StoredTable, source: DataFrame, key: Sequence[str]) -> MergeReport:
     """Insert the source rows whose key is not stored yet, with all their repeats."""
     rows_before = table.state().row_count
@@ -62,6 +63,7 @@ def merge_insert(table: StoredTable, source: DataFrame, key: Sequence[str]) -> M
     return _report(table, rows_before)
 
 
+@scratch_scope()
 def merge_first_arrivals(
     table: StoredTable, source: DataFrame, key: Sequence[str], arrival: str
 ) -> MergeReport:
@@ -91,6 +93,7 @@ def merge_first_arrivals(
     return _report(table, rows_before)
 
 
+@scratch_scope()
 def merge_update(
     table: StoredTable, source: DataFrame, key: Sequence[str], assignments: Mapping[str, Column]
 ) -> MergeReport:
@@ -113,13 +116,16 @@ def merge_update(
 
     folders, updated = locate_rows(table, salted_join(candidates, changes, key, "left_semi"))
     if updated:
-        new = F.col("_new")
-        values = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in assignments}
+        values = {
+            name: F.when(F.col("_new").isNull(), F.col(name)).otherwise(F.col("_new")[name])
+            for name in assignments
+        }
         joined = salted_join(table.read(folders), changes, key, "left")
         table.rewrite(joined.withColumns(values).drop("_new", "_ambiguous"), folders)
     return _report(table, rows_before, updated)
 
 
+@scratch_scope()
 def upsert(
     table: StoredTable, source: DataFrame, key: Sequence[str], preference: Sequence[Column | str]
 ) -> MergeReport:

@@ -84,7 +84,7 @@ class StoredTable:
         return self._has_version(1)
 
     def version(self) -> int:
-        """The number of changes so far. They are numbered without gaps, so it is found by bisection."""
+        """The number of changes so far, found by bisection rather than by listing them all."""
         known, beyond = 0, 1
         while self._has_version(beyond):
             known, beyond = beyond, beyond * 2
@@ -102,7 +102,8 @@ class StoredTable:
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows as of now, or those in some of the folders. Later changes do not affect them."""
         state = self.state()
-        return self._scan(state.folders if folders is None else folders, storage_schema(state.schema))
+        folders = state.folders if folders is None else folders
+        return self._scan(folders, storage_schema(state.schema))
 
     def read_history(self, schema: str) -> DataFrame:
         """What was passed as ``history`` to the appends since the table was last emptied."""
@@ -119,7 +120,7 @@ class StoredTable:
         return reader.options(**WATCH_OPTIONS).parquet(f"{paths.literal(self.location)}/v*/added")
 
     def folders_for(self, rows: DataFrame) -> list[str]:
-        """The folders that can hold rows with the same value in the week column as any of ``rows``."""
+        """The folders that can hold a row equal to any of ``rows`` in the week column."""
         state = self.state()
         if state.week_column not in rows.columns or not state.folders:
             return list(state.folders)
@@ -164,7 +165,8 @@ class StoredTable:
         if version and if_exists == "fail":
             raise FileExistsError(f"there already is a table at {self.location}")
         if not version or if_exists == "replace":
-            self._publish(TableState(version, declare(schema), week_column), rows, properties=properties)
+            empty = TableState(version, declare(schema), week_column)
+            self._publish(empty, rows, properties=properties)
         return self
 
     def append(
@@ -232,7 +234,8 @@ class StoredTable:
         state = replace(base, version=base.version + 1, properties=properties)
 
         if rows is not None:
-            written = self._write(conform(rows, state.schema), f"{private}/{kind}", state.week_column)
+            rows = conform(rows, state.schema)
+            written = self._write(rows, f"{private}/{kind}", state.week_column)
             if count := self._scan(written, storage_schema(state.schema)).count():
                 folders = [*state.folders, *(path.replace(private, name) for path in written)]
                 state = replace(state, folders=folders, row_count=state.row_count + count)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import paths
-from lakeprep.operators.frames import literal_table
+from lakeprep.operators.frames import literal_table, publish_view
 from lakeprep.scratch import scratch_folder
 from lakeprep.tables.stored import StoredTable
 
@@ -45,6 +45,11 @@ class Warehouse:
         ]
         return [name for name in names if self.table(name).exists()]
 
+    def publish_views(self) -> None:
+        """Make each table, as it is now, available to SQL as ``namespace_table``."""
+        for name in self.table_names():
+            publish_view(self.table(name).read(), name.replace(".", "_"))
+
 
 def audit_namespaces(warehouse: Warehouse, expected: set[str]) -> DataFrame:
     """One row for each namespace that was expected or found, saying which of the two."""
@@ -55,7 +60,7 @@ def audit_namespaces(warehouse: Warehouse, expected: set[str]) -> DataFrame:
 
 
 def audit_tables(warehouse: Warehouse, expected_rows: Mapping[str, int]) -> DataFrame:
-    """Check that tables exist and hold the expected numbers of rows, by counting their files' rows."""
+    """Check that tables exist and that their files hold the expected numbers of rows."""
 
     def check(name: str, expected: int) -> DataFrame:
         table = warehouse.table(name)

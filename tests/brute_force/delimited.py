@@ -6,9 +6,10 @@ def split_records(text, delimiter=",", end=None, headers=0, quote=None, trim=Fal
     records, fields, field = [], [], ""
     was_quoted = in_quotes = False
     position = record_start = 0
+    endings = [end] if end else ["\r\n", "\n"]
     while position <= len(text):
         here = text[position : position + 1]
-        ending = next((e for e in ([end] if end else ["\r\n", "\n"]) if text.startswith(e, position)), "")
+        ending = next((option for option in endings if text.startswith(option, position)), "")
         if in_quotes and text.startswith(quote * 2, position):
             field, position = field + quote, position + 1
         elif here == quote and (in_quotes or not (field.strip(" ") if trim else field)):

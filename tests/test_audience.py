@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeprep.plans import audience, enrichment, sessions
 from tests.helpers import at, frame, rows_of, source_rows
@@ -26,6 +27,18 @@ def test_active_gamers_are_close_to_the_true_counts(spark, data_dir):
         assert weekly == pytest.approx(len(week), rel=0.02)
 
 
+def test_large_estimates_are_close_and_ignore_repeats_and_order(spark, tmp_path):
+    time = F.expr("timestampadd(DAY, id % 2, TIMESTAMP_NTZ '2024-03-01 00:00:00')")
+    logs = spark.range(200_000).select(time, F.col("id").cast("string"))
+    logs, estimates = logs.toDF("datetime_iso8601", "user_login"), []
+    for name, rows in (("once", logs.coalesce(1)), ("twice", logs.union(logs).repartition(5))):
+        rows.write.parquet(str(tmp_path / name / "game_logs.parquet"))
+        result = audience.approx_active_gamers(spark, str(tmp_path / name)).orderBy("event_date")
+        estimates.append([count for row in rows_of(result) for count in row[2:]])
+    assert estimates[0] == estimates[1]
+    assert estimates[0] == pytest.approx([100_000, 100_000, 100_000, 200_000], rel=0.03)
+
+
 def test_session_quantiles_are_within_a_percent_of_rank(spark, data_dir, duck):
     lengths = defaultdict(list)
     for _, login, logout, minutes in rows_of(duck(sessions.SESSION_LENGTHS_SQL)):
@@ -71,7 +84,9 @@ def test_segments_are_settled_and_beat_grouping_by_busiest_hours(spark, data_dir
     assert np.allclose([profile for _, profile in stored], means)
 
 
-@pytest.mark.parametrize(("hours", "segments"), [([], 0), ([7, 7], 1), ([1, 2, 2], 2), (range(6), 4)])
+@pytest.mark.parametrize(
+    ("hours", "segments"), [([], 0), ([7, 7], 1), ([1, 2, 2], 2), (range(6), 4)]
+)
 def test_segments_are_fewer_only_with_fewer_profiles(spark, warehouse, hours, segments):
     rows = [(f"g{n}", at(f"2024-03-01 {hour:02}:00")) for n, hour in enumerate(hours)]
     learnt = audience.learn_segments(frame(spark, rows, EVENTS), warehouse.table("a.model"))

@@ -1,3 +1,5 @@
+import shlex
+
 import pytest
 
 from lakeprep import cli
@@ -12,7 +14,7 @@ def run(spark, datasets, tmp_path, capsys):
     write_files(tmp_path / "landing", {"logs/feed/1": log_file("ann"), "logs/feed/cut": "["})
 
     def call(command):
-        cli.main(command.format(tmp=tmp_path).split(), spark)
+        cli.main(shlex.split(command.format(tmp=tmp_path)), spark)
         return capsys.readouterr().out
 
     return call
@@ -30,7 +32,8 @@ def test_enrich_and_read_back(run):
     inputs = "--logs {tmp}/data/game_logs.parquet --ranges {tmp}/data/ip_ranges.parquet"
     run(f"enrich {inputs} --into {{tmp}}/tables/a/b")
     run("compact a.b --warehouse {tmp}/tables")
-    assert "Asia/Kathmandu" in run("read a.b --warehouse {tmp}/tables")
+    query = "sql 'FROM a_b |> WHERE city = :city' --bind city Narrow --warehouse {tmp}/tables"
+    assert "Kathmandu" in run(query) and "Denver" not in run(query)
 
 
 def test_a_load_prints_its_rejected_files(run):
@@ -40,7 +43,8 @@ def test_a_load_prints_its_rejected_files(run):
 
 @pytest.mark.parametrize("command", ["load-and-merge", "ingest"])
 def test_scheduled_commands_can_be_repeated(run, command):
-    places = "--landing {tmp}/landing --ranges {tmp}/data/ip_ranges.parquet --warehouse {tmp}/tables"
+    inputs = "--landing {tmp}/landing --ranges {tmp}/data/ip_ranges.parquet"
+    places = f"{inputs} --warehouse {{tmp}}/tables"
     run(f"{command} {places}")
     run(f"{command} {places}")
-    assert run("read enhanced.logs_enhanced --warehouse {tmp}/tables").count("Denver") == 1
+    assert run("sql 'TABLE enhanced_logs_enhanced' --warehouse {tmp}/tables").count("Denver") == 1

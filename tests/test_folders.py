@@ -12,7 +12,7 @@ from lakeprep.sources.formats import Delimited, JsonArray, JsonLines, JsonObject
 from tests.brute_force.delimited import split_records
 from tests.helpers import assert_rows, frame, rows_of, utc
 
-AWKWARD_NAMES = ["_marker", ".hidden", "a b/c%20d+e.txt", "a b/deep/er/[x]*.txt", "é/ü:#?.txt", "ab"]
+AWKWARD_NAMES = ["_marker", ".hidden", "a b/c%20d+e", "a b/deep/er/[x]*.txt", "é/ü:#?.txt", "ab"]
 
 
 def values(folder, file_format, value=None):
@@ -52,7 +52,11 @@ def test_awkwardly_named_files_can_be_read_and_linked_to(land):
     [
         (Delimited(), 'a,"b\r\n\n,c\rd, \r', [["a", '"b'], [None, "c\rd", " \r"]]),
         (Delimited("|", "\n", 2), "h\n\na|b\r\n", [["a", "b\r"]]),
-        (Delimited("=", "^", trim_spaces=True), " a = ^\r\n b^^ ^", [["a", None], ["\r\n b"], [None]]),
+        (
+            Delimited("=", "^", trim_spaces=True),
+            " a = ^\r\n b^^ ^",
+            [["a", None], ["\r\n b"], [None]],
+        ),
         (
             Delimited(quote='"', header_records=1),
             '"h\n1",h\n"a,""b""","",,5" pot\r\n"x\r\ny"',
@@ -87,7 +91,8 @@ def test_large_text_reads_the_same_in_blocks(land, many_tasks, file_format):
     ends = [file_format.record_delimiter] if file_format.record_delimiter else ["\n", "\r\n"]
     records = [delimiter.join(chance.choices(fields, k=chance.randrange(4))) for _ in range(200)]
     content = "".join(record + chance.choice(ends) for record in ["h", "h", *records]) + "last"
-    files = {"plain": content, "packed.gz": gzip.compress(content.encode()), "small": "h"}
+    texts = {"plain": content, "packed.gz": content, "small": "h"}
+    files = texts | {"packed.gz": gzip.compress(content.encode())}
     settings = (
         *(delimiter, file_format.record_delimiter, file_format.header_records),
         *(file_format.quote, file_format.trim_spaces),
@@ -95,7 +100,7 @@ def test_large_text_reads_the_same_in_blocks(land, many_tasks, file_format):
     expected = [
         (name, number, record)
         for name in files
-        for number, record in enumerate(split_records("h" if name == "small" else content, *settings), 1)
+        for number, record in enumerate(split_records(texts[name], *settings), 1)
     ]
     assert_rows(values(land(files, block_bytes=64), file_format), expected)
 
@@ -104,10 +109,11 @@ def test_large_json_reads_the_same_in_blocks(land, many_tasks):
     pieces = [None, 'a,"]', "\\", [1, [2, {"k": "}"}]], {"a": [], "b": "é" * 99}, 7]
     documents = random.Random(8).choices(pieces, k=300)
     lines = "\n \n".join(map(json.dumps, documents))
-    for file_format, content in ((JsonArray(), json.dumps(documents, indent=1)), (JsonLines(), lines)):
+    contents = {JsonArray(): json.dumps(documents, indent=1), JsonLines(): lines}
+    for file_format, content in contents.items():
         files = {"plain": content, "packed.gz": gzip.compress(content.encode())}
         read = rows_of(values(land(files, block_bytes=100), file_format, F.to_json("value")))
-        expected = [(name, n, document) for name in files for n, document in enumerate(documents, 1)]
+        expected = [(name, *numbered) for name in files for numbered in enumerate(documents, 1)]
         assert_rows([(name, n, json.loads(text)) for name, n, text in read], expected)
 
 
@@ -132,11 +138,13 @@ def test_every_broken_json_file_shows_an_error(land, block_bytes):
     records = land(broken | {"none": "[]"}, block_bytes=block_bytes).records(JsonArray())
     errors = dict(rows_of(records.groupBy("relative_path").agg(F.max("error"))))
     assert errors.pop("none") is None and set(errors) == set(broken) and all(errors.values())
-    assert "UTF-8" in errors["bad bytes"] and "gzip" in errors["cut.gz"] and "empty" in errors["empty"]
+    for name, word in {"bad bytes": "UTF-8", "cut.gz": "gzip", "empty": "empty"}.items():
+        assert word in errors[name]
 
 
 def test_only_an_object_is_a_json_object_file(land):
-    folder = land({"a": '{"k": [1, 2, 3, 4, 5]}', "b": "[{}]", "c": "null", "d": '"{}"'}, block_bytes=8)
+    files = {"a": '{"k": [1, 2, 3, 4, 5]}', "b": "[{}]", "c": "null", "d": '"{}"'}
+    folder = land(files, block_bytes=8)
     assert_rows(values(folder, JsonObject(), F.to_json("value")), [("a", 1, '{"k":[1,2,3,4,5]}')])
 
 

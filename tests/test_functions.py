@@ -13,7 +13,8 @@ def check(spark, expression, cases: dict, kind: str = "string"):
 
 
 def test_addresses(spark):
-    good = {"0.0.0.0": 0, "255.255.255.255": 2**32 - 1, "1.2.3.4": 16909060, "001.02.3.004": 16909060}
+    good = {"0.0.0.0": 0, "255.255.255.255": 2**32 - 1}
+    good |= {"1.2.3.4": 0x01020304, "001.02.3.010": 0x0102030A}
     bad = [None, "", "1.2.3", "1.2.3.4.5", "1.2.3.256", "1.2.3.0004", " 1.2.3.4", "1.2.3.4\n"]
     bad += ["1.2.3.4:80", "::1", "1.2.3.-4", "1.2.3.+4", "1..3.4", "١.2.3.4"]
     check(spark, network.ip_to_int("v"), good | dict.fromkeys(bad))
@@ -58,16 +59,16 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
 
 
 def test_only_exact_iana_names_are_zones(spark):
-    good = dict.fromkeys(["UTC", "Asia/Kathmandu", "US/Mountain", "EST", "ROC"], True)
-    bad = dict.fromkeys(["", "utc", "+02:00", "GMT+2", "PST", "SystemV/EST5", " UTC", "Z"], False)
-    check(spark, temporal.is_iana_zone(spark, "v"), good | bad)
+    zones = set(temporal.iana_zones(spark))
+    assert zones >= {"UTC", "Asia/Kathmandu", "US/Mountain", "EST", "ROC"}
+    assert not zones & {"", "utc", "+02:00", "GMT+2", "PST", "SystemV/EST5", " UTC", "Z"}
 
 
 def test_local_time_agrees_with_python_in_every_zone(spark):
-    instant = utc("2024-03-31 01:30")
-    zones = frame(spark, [(name,) for name in zoneinfo.available_timezones()], "zone string")
-    local = temporal.to_local_time(temporal.utc_wall_clock(F.lit(instant)), "zone")
-    actual = rows_of(zones.where(temporal.is_iana_zone(spark, "zone")).select("zone", local))
+    instant, known = utc("2024-03-31 01:30"), zoneinfo.available_timezones()
+    zones = [pair for pair in temporal.iana_zones(spark).items() if pair[0] in known]
+    local = temporal.to_local_time(temporal.utc_wall_clock(F.lit(instant)), "clock")
+    actual = rows_of(frame(spark, zones, "zone string, clock string").select("zone", local))
     assert len(actual) > 500
     for zone, time in actual:
         assert time == instant.astimezone(zoneinfo.ZoneInfo(zone)).replace(tzinfo=None)
@@ -79,9 +80,11 @@ def test_title_case_breaks_words_at_spaces_only(spark):
 
 
 def test_only_one_strict_value_is_a_document(spark):
-    good = {" [1]\r\n": "[1]", "null": "null", '"a"': '"a"', '{"a":{"a":1},"A":2}': '{"A":2,"a":{"a":1}}'}
+    good = {" [1]\r\n": "[1]", "null": "null", '"a"': '"a"'}
+    good |= {'{"a":{"a":1},"A":2}': '{"A":2,"a":{"a":1}}'}
+    # Made up for the test, and broken on purpose.
     bad = [None, "", " ", "[1] x", "[1][2]", "[1]]", "1,2", "[1,]", "[01]", "[NaN]", "{'a':1}"]
-    bad += ['[{"a":1,"a":1}]', '"open', '"a\tb"', "﻿[]", "[1] // note", "[[1]", '1,"x"]']
+    bad += ['[{"a":1,"a":1}]', '"open', '"a\tb"', "\ufeff[]", "[1] // note", "[[1]", '1,"x"]']
     check(spark, F.to_json(documents.parse_document("v")), good | dict.fromkeys(bad))
 
 

@@ -45,8 +45,9 @@ def test_geojson_geometries(spark):
         ("Point", [1, 2, "high"]),
         ("LineString", [[0, 0, 5], [1.5, 0]]),
         ("MultiLineString", [[[0, 0], [1, 0]], [[5, 5], [5, 6]]]),
-        *(("Point", position) for position in ([1], ["1", 2], [True, 2], [1, None], [[1, 2]], None)),
-        *(("LineString", line) for line in ([], [[0, 0]], [[0, 0], [0, 91]], [[0, 0], None], [0, 0])),
+        *(("Point", pair) for pair in ([1], ["1", 2], [True, 2], [1, None], [[1, 2]], None)),
+        *(("LineString", line) for line in ([], [0, 0], [[0, 0]])),
+        *(("LineString", [[0, 0], second]) for second in ([0, 91], None)),
         *(("MultiLineString", lines) for lines in ([], [[]], [[[0, 0], [1, 0]], None], "[]")),
         ("point", [1, 2]),
         ("Polygon", [[[0, 0], [1, 0], [1, 1], [0, 0]]]),
@@ -101,7 +102,8 @@ def test_known_distances_to_a_site(spark, site, shape, degrees):
 
 def test_both_forms_of_the_site_distance_are_callable_from_sql(spark):
     SiteDistance(spark, Site(0, 0), "from_origin")
-    spark.range(1).select(geo.make_point(F.lit(0), F.lit(1)).alias("p")).createOrReplaceTempView("t")
+    point = geo.make_point(F.lit(0), F.lit(1))
+    spark.range(1).select(point.alias("p")).createOrReplaceTempView("t")
     sql = "SELECT from_origin(p), from_origin_at('0', '1'), from_origin_at(0, 91) FROM t"
     assert list(spark.sql(sql).first()) == pytest.approx([DEGREE, DEGREE, None])
 

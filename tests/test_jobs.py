@@ -1,4 +1,4 @@
-"""Whole jobs on a few hand-written rows and files, with the steps that their results do not show."""
+"""Whole jobs on a few rows and files, all made up for the test and some broken on purpose."""
 
 import gzip
 import json
@@ -158,9 +158,12 @@ def test_plants_are_profiled_cleaned_and_audited(land, warehouse):
     assert_rows(landing.load_landing_area(folder, warehouse), [fault])
     assert [garden.remove_plant(warehouse, "Spinach", "D") for _ in range(2)] == [1, 0]
 
-    audit = {name: rest for name, *rest in rows_of(landing.load_and_audit(folder, folder, warehouse))}
-    assert audit["plant_heights"] == [True, 3, 3, True] and audit["plant_soil"] == [True, 3, 5, False]
-    assert audit["countries"] == [True, 0, 249, False] and audit["flowers"] == [False, None, 0, False]
+    checks = rows_of(landing.load_and_audit(folder, folder, warehouse))
+    audit = {name: rest for name, *rest in checks}
+    assert audit["plant_heights"] == [True, 3, 3, True]
+    assert audit["plant_soil"] == [True, 3, 5, False]
+    assert audit["countries"] == [True, 0, 249, False]
+    assert audit["flowers"] == [False, None, 0, False]
 
 
 def test_files_can_be_listed_and_previewed_without_loading(land):
@@ -247,7 +250,8 @@ def test_the_author_sequence_takes_its_settings_and_continues(spark, warehouse):
 
 
 def test_coauthor_groups(spark, data_dir):
-    links = {(row["author_uid"], row["book_uid"]) for row in source_rows(data_dir, "book_to_author")}
+    rows = source_rows(data_dir, "book_to_author")
+    links = {(row["author_uid"], row["book_uid"]) for row in rows}
     links = [link for link in links if None not in link]
     group = graphs.groups_by_sharing(links)
     authors = Counter(group.values())
@@ -268,7 +272,8 @@ def test_the_website_catalog(spark, land):
         }
     )
     price = Decimal("9.50")
-    rows = [("Red", "red_SUIT.png", price)] * 2 + [("Blue", "old/blue.png", None), ("No", "x", None)]
+    rows = [("Red", "red_SUIT.png", price)] * 2
+    rows += [("Blue", "old/blue.png", None), ("Unpictured", "x", None)]
     listing = shop.website_listing(frame(spark, rows, SCHEMAS["sweatsuits"]), folder, folder)
     expected = [
         ("Red", price, "red_SUIT.png", "L | L | S | S", "Consider: Band & Cuffs"),
@@ -303,7 +308,8 @@ def test_an_export_leaves_out_and_reports_what_does_not_fit(spark, datasets, tmp
     points = [(key, "t", 0.0, 0.0, 1, 0.0) for key in (1, 10**10 - 1, 10**10, None)]
     location = str(tmp_path / "export")
     exported = trails.export_trail_table(spark, datasets(trail_points=points), "out", location)
-    expected = [(Decimal(1), trails.TRAILHEAD_NOTE), (Decimal(10**10 - 1), "loader"), (None, "loader")]
+    expected = [(Decimal(1), trails.TRAILHEAD_NOTE)]
+    expected += [(Decimal(10**10 - 1), "loader"), (None, "loader")]
     assert_rows(exported.select("point_id", "user_name"), expected)
     assert all(location in name for name in exported.inputFiles())
     assert_rows(spark.table("out_left_out").select("point_id"), [(10**10,)])

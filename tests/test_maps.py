@@ -132,7 +132,7 @@ def test_bookshop_search(spark, data_dir):
 
 def test_search_texts_are_neither_sql_nor_patterns(spark, datasets):
     names = ["100% O'Neil", "100 and O'Neil"]
-    rows = [(n, "shop_other", name, None, None, "books", "High", None) for n, name in enumerate(names)]
+    rows = [(n, "shop_other", names[n], None, None, "books", "High", None) for n in (0, 1)]
     data_dir = datasets(map_features=rows)
     assert_rows(maps.bookshop_search(spark, data_dir, "0% O'", "Hi"), [(0, names[0], None, None)])
     assert maps.bookshop_search(spark, data_dir, "') OR ('1' = '1", "").isEmpty()

@@ -28,7 +28,7 @@ def fullest_task(rows) -> int:
 def test_salted_join_equals_a_plain_one(spark, many_tasks, how):
     keys = [1] * 300 + [None] * 100 + [2] * 100 + list(range(3, 30))
     left = frame(spark, list(enumerate(keys)), "n int, k int")
-    right = frame(spark, [(1, "a"), (1, "b"), (None, "c"), (5, "d"), (99, "e")], "k bigint, v string")
+    right = frame(spark, zip([1, 1, None, 5, 99], "abcde"), "k bigint, v string")
     salted = salted_join(left, right, ["k"], how, rows_per_share=20)
     assert "_salt" in plan_of(salted)
     assert_rows(salted, left.join(right, "k", how))
@@ -58,7 +58,8 @@ def test_range_join_equals_comparing_all_pairs(spark, broadcast_bytes, values, r
     points = frame(spark, [(value,) for value in values], "v bigint")
     listed = frame(spark, ranges, "lo bigint, hi bigint")
     joined = range_join(points, "v", listed, "lo", "hi", broadcast_bytes)
-    expected = [(v, lo, hi) for v in values for lo, hi in ranges if None not in (v, hi) and lo <= v <= hi]
+    pairs = [(v, lo, hi) for v in values for lo, hi in ranges if None not in (v, hi)]
+    expected = [(v, lo, hi) for v, lo, hi in pairs if lo <= v <= hi]
     assert_rows(joined, expected)
 
 
@@ -99,9 +100,10 @@ def test_running_totals_cross_tasks(spark, many_tasks):
 
 def test_next_time_of_hot_keys_equals_lead(spark, many_tasks):
     chance, start = random.Random(2), at("2024-03-10 01:58")
+    sizes = {"hot": (900, 900), None: (200, 10**6), "same": (300, 1), "x": (5, 9)}
     times = {
         key: [start + timedelta(seconds=chance.randrange(span) / 2) for _ in range(count)]
-        for key, count, span in [("hot", 900, 900), (None, 200, 10**6), ("same", 300, 1), ("x", 5, 9)]
+        for key, (count, span) in sizes.items()
     }
     events = [(key, time) for key in times for time in [*times[key], None]]
     chance.shuffle(events)
@@ -141,7 +143,7 @@ def test_components_of_a_chain_a_hub_and_random_links(spark, many_tasks, links_p
     assert found.count() == len(expected) and graphs.groups_by_sharing(rows_of(found)) == expected
 
 
-@pytest.mark.parametrize("pairs", [[], [(5, "a")], [(3, "a"), (2, "a"), (2, "b"), (9, "b"), (7, "c")]])
+@pytest.mark.parametrize("pairs", [[], [(5, "a")], list(zip([3, 2, 2, 9, 7], "aabbc"))])
 def test_groups_by_sharing(spark, pairs):
     groups = groups_by_sharing(frame(spark, pairs * 2, "m bigint, v string"), "m", ["v"])
     assert_rows(groups, graphs.groups_by_sharing(pairs).items())
@@ -185,7 +187,8 @@ def test_lines_within_a_limit(spark, many_tasks, limit):
         for _ in range(15)
     ]
     lines += [[(-1.0, 0.0), (1.0, 0.0)], [(179.0, -50.0), (-179.0, -50.0)], lines[0]]
-    lines += [[(20.0, 10.0), (20.0, 10.001)], [(20.0, 10.0012), (20.0, 10.002)], [(20.0001, 10.0)] * 2]
+    lines += [[(20.0, 10.0), (20.0, 10.001)], [(20.0, 10.0012), (20.0, 10.002)]]
+    lines += [[(20.0001, 10.0), (20.0001, 10.0)]]
     lines += [[(180.0, 5.0), (179.999, 5.0)], [(-180.0, 5.0), (-179.999, 5.0)]]
     rows = [(key, [{"x": x, "y": y} for x, y in line]) for key, line in enumerate(lines)]
     listed = frame(spark, rows, "id bigint, vertices array<struct<x: double, y: double>>")
@@ -199,7 +202,8 @@ def test_nearest_targets_however_far_or_crowded(spark, many_tasks, crowd):
     chance = random.Random(6)
     targets = [scattered(chance, centre, 0.01) for centre in CENTRES[:2] for _ in range(crowd)]
     targets += targets[:1] * (crowd // 3)
-    points = [scattered(chance, centre, 0.02) for centre in CENTRES for _ in range(10)] + targets[:1]
+    points = [scattered(chance, centre, 0.02) for centre in CENTRES for _ in range(10)]
+    points += targets[:1]
     expected = []
     for index, point in enumerate(points):
         distances = map(float, shapes.metres(shapes.vectors([point]), shapes.vectors(targets)))

@@ -32,7 +32,8 @@ def numbers(warehouse):
 
 
 def log_file(*logins, address="0.0.0.1"):
-    event = {"user_event": "login", "datetime_iso8601": "2024-03-01 10:00:00", "ip_address": address}
+    time = "2024-03-01 10:00:00"
+    event = {"user_event": "login", "datetime_iso8601": time, "ip_address": address}
     return json.dumps([{**event, "user_login": login} for login in logins])
 
 
@@ -78,11 +79,14 @@ def test_a_batch_that_is_replayed_after_a_crash_adds_nothing(spark, warehouse, n
 
 
 def test_a_stored_view_works_on_new_files_only(spark, warehouse, tmp_path):
+    def squares(rows):
+        return rows.select((F.col("id") * F.col("id")).alias("square"))
+
     view, location = warehouse.table("views.squares"), str(tmp_path / "files")
     for start in (0, 3):
         spark.range(start, start + 3).write.mode("append").parquet(location)
-        squares = (F.col("id") * F.col("id")).alias("square")
-        stored_view(spark, location, "id bigint", lambda rows: rows.select(squares), view).catch_up()
+        job = stored_view(spark, location, "id bigint", squares, view)
+        job.catch_up()
     assert_rows(view.read(), [(n * n,) for n in range(6)])
     assert_rows(view.read_added(view.version() - 1, view.version()), [(9,), (16,), (25,)])
 

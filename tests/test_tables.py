@@ -169,7 +169,8 @@ def test_upsert_keeps_the_preferred_row_and_can_be_repeated(table, batch):
 
 @pytest.mark.parametrize("batch_size", [2, 3, 7])
 def test_first_arrivals_do_not_depend_on_batch_boundaries(warehouse, batch, batch_size):
-    kept = [(1, MARCH, "t1"), (None, MARCH, "t1"), (1, MARCH, "t1"), (2, MARCH, "t2"), (None, MARCH, "t2")]
+    arrivals = [(1, "t1"), (None, "t1"), (1, "t1"), (2, "t2"), (None, "t2")]
+    kept = [(key, MARCH, arrival) for key, arrival in arrivals]
     rows = [*kept, (1, MARCH, "t3"), (2, MARCH, "t3")]
     table = warehouse.table("shop.first").create(WEEKLY, week_column="day")
     for start in range(0, len(rows), batch_size):
@@ -182,6 +183,7 @@ def test_audits(warehouse, table):
     assert_rows(audit_tables(warehouse, {"shop.stock": 5}), [("shop.stock", True, 5, 5, True)])
     audit = audit_tables(warehouse, {"shop.stock": 4, "farm.hens": 0})
     assert_rows(audit, [("shop.stock", True, 5, 4, False), ("farm.hens", False, None, 0, False)])
-    assert_rows(audit_namespaces(warehouse, {"farm"}), [("farm", True, False), ("shop", False, True)])
+    namespaces = [("farm", True, False), ("shop", False, True)]
+    assert_rows(audit_namespaces(warehouse, {"farm"}), namespaces)
     with pytest.raises(ValueError, match="namespace.table"):
         warehouse.table("../outside")

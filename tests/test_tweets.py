@@ -93,7 +93,7 @@ def test_entity_documents(spark, tweets_dir):
             assert (entities, hashtags, kind, count) == (None,) * 4
             continue
         listed = plain.find(documents[key], "entities", "hashtags")
-        found = [plain.ABSENT if text is None else json.loads(text) for text in (entities, hashtags)]
+        found = [json.loads(text) if text else plain.ABSENT for text in (entities, hashtags)]
         assert found == [plain.find(documents[key], "entities"), listed]
         assert (status, kind) == ("valid", plain.type_name(listed))
         assert count == (len(listed) if isinstance(listed, list) else None)
