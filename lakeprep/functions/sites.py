@@ -6,6 +6,7 @@ short formulas that hold anywhere on the globe.
 """
 
 import math
+import struct
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
@@ -70,6 +71,21 @@ _SHAPE_ANGLE = f"""
     ELSE array_min(transform(parts, part -> {_PART_ANGLE})) END"""
 
 
+def _from_coordinates(site: Site) -> str:
+    east, north, up = _components(site, "lng", "lat")
+    return f"""(lng DOUBLE, lat DOUBLE) RETURNS DOUBLE
+        RETURN CASE WHEN abs(lng) <= 180 AND abs(lat) <= 90
+               THEN {EARTH_RADIUS_M}D * atan2(hypot({east}, {north}), {up}) END"""
+
+
+def _from_shape(site: Site) -> str:
+    east, north, up = _components(site, "v.x", "v.y")
+    seen_from_site = f"named_struct('east', {east}, 'north', {north}, 'up', {up})"
+    parts = f"transform(shape.parts, listed -> transform(listed, v -> {seen_from_site}))"
+    return f"""(shape {GEOGRAPHY}) RETURNS DOUBLE
+        RETURN {EARTH_RADIUS_M}D * transform(array({parts}), parts -> {_SHAPE_ANGLE})[0]"""
+
+
 class SiteDistance:
     """Metres from a site to a shape, or to a longitude and a latitude.
 
@@ -78,27 +94,16 @@ class SiteDistance:
     >>> spark.sql("SELECT distance_to_cafe(shape), distance_to_cafe_at(lng, lat) FROM places")
 
     The distance is to the nearest point of the shape, which may lie inside an edge, and is 0
-    inside a polygon but not inside its holes. Spark SQL has no overloading, so there the form
-    with two coordinates carries the suffix ``_at``. Defining a name again replaces it.
+    inside a polygon but not inside its holes. A ``name`` is needed only for SQL, which has no
+    overloading and so gets the suffix ``_at`` for two coordinates. Using a name again replaces it.
     """
 
-    def __init__(self, spark: SparkSession, site: Site, name: str = "distance_to_site"):
-        if not name.isidentifier():
+    def __init__(self, spark: SparkSession, site: Site, name: str | None = None):
+        self.name = name or f"distance_to_{struct.pack('dd', site.lng, site.lat).hex()}"
+        if not self.name.isidentifier():
             raise ValueError(f"not a function name: {name!r}")
-        self.name = name
-
-        east, north, up = _components(site, "lng", "lat")
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {name}_at(lng DOUBLE, lat DOUBLE) RETURNS DOUBLE
-            RETURN CASE WHEN abs(lng) <= 180 AND abs(lat) <= 90
-                   THEN {EARTH_RADIUS_M}D * atan2(hypot({east}, {north}), {up}) END""")
-
-        east, north, up = _components(site, "v.x", "v.y")
-        seen_from_site = f"named_struct('east', {east}, 'north', {north}, 'up', {up})"
-        parts = f"transform(shape.parts, listed -> transform(listed, v -> {seen_from_site}))"
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {name}(shape {GEOGRAPHY}) RETURNS DOUBLE
-            RETURN {EARTH_RADIUS_M}D * transform(array({parts}), parts -> {_SHAPE_ANGLE})[0]""")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}{_from_shape(site)}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}_at{_from_coordinates(site)}")
 
     def __call__(self, shape_or_lng: Column | str, lat: Column | str | None = None) -> Column:
         if lat is None:

@@ -5,7 +5,7 @@ feeds the join directly. These helpers cover the cases it leaves.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,15 +36,22 @@ class HotKeys:
         return bool(self.rows)
 
     def holds(self, key: Sequence[str]) -> Column:
-        return F.xxhash64(*key).isin(list(self.rows))
+        """Whether a row's key is hot."""
+        columns = ", ".join(f"`{name}`" for name in key)
+        # One SQL list is a single call into the JVM, where isin() makes one call for each value.
+        return F.expr(f"xxhash64({columns}) IN ({_listed(self.rows)})" if self else "false")
 
     def shares(self, key: Sequence[str], rows_per_share: int) -> Column:
         """Into how many shares a row's key is divided: 1 unless the key is hot."""
-        counts = [min(math.ceil(rows / rows_per_share), _MOST_SALTS) for rows in self.rows.values()]
-        by_hash = F.map_from_arrays(F.lit(list(self.rows)), F.lit(counts))
+        counts = (min(math.ceil(rows / rows_per_share), _MOST_SALTS) for rows in self.rows.values())
+        by_hash = F.expr(f"map_from_arrays(array({_listed(self.rows)}), array({_listed(counts)}))")
         return F.when(self.holds(key), by_hash[F.xxhash64(*key)]).otherwise(1)
 
 
+def _listed(numbers: Iterable[int]) -> str:
+    return ", ".join(f"{number}L" for number in numbers)
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str], above: int = HOT_KEY_ROWS) -> HotKeys:
     """Estimate which keys have more than ``above`` rows, shuffling only a sliver of the keys."""
     if input_bytes(rows) < above * _LEAST_BYTES_PER_ROW:

@@ -158,8 +158,8 @@ def trace_gamer_addresses(spark: SparkSession, data_dir: str, search: str = "osk
     is_wanted = F.col("user_login").contains(search) & F.col("ip_address").isNotNull()
     logs = read_dataset(spark, data_dir, "game_logs").where(is_wanted)
     played_from = materialize(logs.select("user_login", "ip_address").distinct())
-    addresses = played_from.select("ip_address").distinct()
-    located = locate(addresses, read_dataset(spark, data_dir, "ip_ranges"), by_join_key=False)
+    ranges = read_dataset(spark, data_dir, "ip_ranges").drop("join_key").distinct()
+    located = locate(played_from.select("ip_address").distinct(), ranges, by_join_key=False)
     places = located.select("ip_address", "start_ip", "end_ip", *PLACE).distinct()
     traced = salted_join(played_from, places, ["ip_address"], "left")
     return traced.select("user_login", *places.columns)

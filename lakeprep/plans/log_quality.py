@@ -57,8 +57,9 @@ def enrichment_losses(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("datetime_iso8601").isNotNull().alias("has_time"),
         ).count()
     )
+    listings = ranges.select("start_ip_int", "end_ip_int", "join_key", "timezone").distinct()
     located = (
-        locate(counted.select("ip_address").distinct(), with_clock(ranges, "left"))
+        locate(counted.select("ip_address").distinct(), with_clock(listings, "left"))
         .groupBy("ip_address")
         .agg(F.bool_or(F.col("clock").isNotNull()).alias("has_zone"))
     )

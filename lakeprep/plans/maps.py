@@ -108,8 +108,11 @@ def way_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_distances(spark: SparkSession, data_dir: str, site: Site = CAFE) -> DataFrame:
-    """Every feature's distance to a site: from its shape and, for points, from two coordinates."""
-    distance = SiteDistance(spark, site)
+    """Every feature's distance to a site: from its shape and, for points, from two coordinates.
+
+    SQL can go on using the two forms as ``distance_to_site`` and ``distance_to_site_at``.
+    """
+    distance = SiteDistance(spark, site, "distance_to_site")
     point = F.when(F.col("shape.kind") == "POINT", F.col("shape.parts")[0][0])
     return with_shapes(features(spark, data_dir)).select(
         "id",
@@ -120,7 +123,7 @@ def site_distances(spark: SparkSession, data_dir: str, site: Site = CAFE) -> Dat
 
 def within_radius(rows: DataFrame, centre: Site, radius_m: float) -> DataFrame:
     """The features with any point within a radius of a centre, with their ``distance_m``."""
-    distance = SiteDistance(rows.sparkSession, centre, "distance_to_centre")
+    distance = SiteDistance(rows.sparkSession, centre)
     measured = with_shapes(rows).withColumn("_distance", distance("shape"))
     fixed = with_computed(measured, "distance_m", F.col("_distance"))
     return fixed.where(F.col("distance_m") <= radius_m).select(*rows.columns, "distance_m")

@@ -27,8 +27,8 @@ EXPORT_SCHEMA = """point_id decimal(10,0), trail_name string, coord_pair string,
 # What export_trail_table writes as the user of each trail's first point.
 TRAILHEAD_NOTE = "I am amazing!!"
 
-# A long trail is assembled in sections of 2**12 positions.
-_SECTION_BITS = 12
+# A long trail is assembled in sections of 2**8 positions.
+_SECTION_BITS = 8
 
 
 def typed_points(recorded: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep import paths
-from lakeprep.operators.frames import with_computed
 from lakeprep.scratch import materialize, scratch_folder
 from lakeprep.sources import transfer
 from lakeprep.sources.formats import FileFormat
@@ -24,7 +23,7 @@ ENTRIES_PER_TASK = 20_000
 _BLOCK_SCHEMA = f"{FILE_SCHEMA}, block bigint, content binary, error string"
 
 _TASK_BYTES = 64 << 20
-_LEAST_TASK_BYTES = 512 << 10
+_LEAST_TASK_BYTES = 256 << 10
 # Opening a file takes about as long as reading and parsing this much.
 _OPEN_COST_BYTES = 4 << 10
 # gzip shrinks by up to 1,032 times, so a file this many times below a block can be unpacked whole.
@@ -108,12 +107,11 @@ class Folder:
         by_range = files.where(can_seek).withColumn("block", F.explode(ranges))
         in_turn = files.where(~can_seek).withColumn("block", F.lit(None).cast("bigint"))
         # One task has to read such a file, but the far costlier parsing can be shared out.
-        shared_out = self._fetch(in_turn, file_format, size).repartition(
-            self._tasks_for(size), "relative_path", "block"
-        )
+        cut = self._fetch(in_turn, file_format, size)
+        shared_out = cut.repartition(self._tasks_for(size), "relative_path", "block")
         blocks = self._fetch(by_range, file_format, size).union(shared_out)
 
-        count = F.coalesce(F.array_size(_block_records(file_format)), F.lit(0))
+        count = F.coalesce(file_format.count(*_block_text()), F.lit(0))
         so_far = F.sum("count").over(Window.partitionBy("relative_path").orderBy("block"))
         offsets = blocks.select("relative_path", "block", count.alias("count")).select(
             "relative_path", "block", (so_far - F.col("count")).alias("earlier")
@@ -125,19 +123,19 @@ class Folder:
         fetch = partial(
             transfer.fetch, self.uri, self.block_bytes, file_format.split_at, file_format.cutter
         )
-        shared_out = requests.repartition(self._tasks_for(size), "relative_path", "block")
-        return shared_out.mapInArrow(fetch, _BLOCK_SCHEMA)
+        return requests.repartition(self._tasks_for(size)).mapInArrow(fetch, _BLOCK_SCHEMA)
 
     def _tasks_for(self, size: int) -> int:
         busy_cores = min(self._parallelism(), math.ceil(size / _LEAST_TASK_BYTES))
-        return max(1, busy_cores, math.ceil(size / _TASK_BYTES))
+        return max(2, busy_cores, math.ceil(size / _TASK_BYTES))
 
     def _parallelism(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
 
-def _block_records(file_format: FileFormat) -> Column:
-    return file_format.records(F.col("content").cast("string"), F.col("block") == 0)
+def _block_text() -> tuple[Column, Column]:
+    """The text of a fetched block, and whether it is the first of its file."""
+    return F.col("content").cast("string"), F.col("block") == 0
 
 
 def _parse(blocks: DataFrame, file_format: FileFormat, earlier: Column | int = 0) -> DataFrame:
@@ -148,13 +146,13 @@ def _parse(blocks: DataFrame, file_format: FileFormat, earlier: Column | int = 0
         F.when(F.col("records").isNull(), file_format.expectation),
     )
     records = (
-        blocks.withColumn("records", _block_records(file_format))
+        blocks.withColumn("records", file_format.records(*_block_text()))
         .withColumn("error", block_error)
         .select("*", F.posexplode_outer("records").alias("position", "record"))
         .withColumn("record_number", F.col("position").cast("bigint") + 1 + earlier)
     )
     is_malformed = F.col("record_number").isNotNull() & F.col("value").isNull()
-    return with_computed(records, "value", file_format.value(F.col("record"))).select(
+    return records.withColumn("value", file_format.value(F.col("record"))).select(
         *FILE_COLUMNS,
         "record_number",
         "value",

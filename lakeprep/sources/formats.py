@@ -32,13 +32,18 @@ class FileFormat(ABC):
     def records(self, text: Column, is_first_block: Column) -> Column:
         """The array of records in a block."""
 
+    def count(self, text: Column, is_first_block: Column) -> Column:
+        """The number of records in a sound block."""
+        return F.array_size(self.records(text, is_first_block))
+
     def value(self, record: Column) -> Column:
         """What one record holds; null if it is malformed."""
         return record
 
 
 def _escaped(character: str) -> str:
-    return f"\\x{ord(character):02x}"
+    """A pattern for one character, in the form that the JVM splits at without a regex."""
+    return character if character.isalnum() else f"\\{character}"
 
 
 @dataclass(frozen=True)
@@ -84,13 +89,15 @@ class Delimited(FileFormat):
         return partial(transfer.cut_after_match, records.encode())
 
     def records(self, text: Column, is_first_block: Column) -> Column:
-        if self.split_at:
-            records = F.split(text, self._record_end)
-        else:
+        if not self.split_at:
             record = self._record(f"(?:{self._enclosed})?+{self._plain}")
             records = F.regexp_extract_all(text, F.lit(rf"({record})(?:{self._record_end}|\z)"), 1)
-        headers = F.when(is_first_block, self.header_records).otherwise(0)
-        return F.filter(records, lambda record, index: (index >= headers) & (record != ""))
+        elif self.record_delimiter:
+            records = F.split(text, _escaped(self.record_delimiter))
+        else:
+            records = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+        first = F.when(is_first_block, self.header_records + 1).otherwise(1)
+        return F.array_remove(F.slice(records, first, transfer.MOST_BLOCK_BYTES), "")
 
     def value(self, record: Column) -> Column:
         delimiter = _escaped(self.field_delimiter)
@@ -142,7 +149,10 @@ class Delimited(FileFormat):
         return rf"(?:[^{delimiter}\r\n]++|\r(?!\n))*+"
 
     def _record(self, field: str) -> str:
-        return f"{field}(?:{_escaped(self.field_delimiter)}{field})*+"
+        """Fields with delimiters between them; a record without quotes is matched in one step."""
+        ends = self._record_end if self.record_delimiter else r"\r\n"
+        unquoted = f"[^{_escaped(self.quote)}{ends}]*+(?={self._record_end})"
+        return f"(?:{unquoted}|{field}(?:{_escaped(self.field_delimiter)}{field})*+)"
 
 
 @dataclass(frozen=True)
@@ -158,6 +168,9 @@ class JsonArray(FileFormat):
     def records(self, text: Column, is_first_block: Column) -> Column:
         return elements_at(parse_document(text))
 
+    def count(self, text: Column, is_first_block: Column) -> Column:
+        return F.json_array_length(text)
+
 
 @dataclass(frozen=True)
 class JsonObject(FileFormat):
@@ -185,7 +198,7 @@ class JsonLines(FileFormat):
         return partial(transfer.cut_after_match, rb".*\n")
 
     def records(self, text: Column, is_first_block: Column) -> Column:
-        return F.filter(F.split(text, r"\n"), lambda line: line.rlike(r"\S"))
+        return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
     def value(self, record: Column) -> Column:
         return parse_document(record)

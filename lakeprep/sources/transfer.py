@@ -32,6 +32,9 @@ MOST_BLOCK_BYTES = 512 << 20
 _BATCH_BYTES = 8 << 20
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+_IS_JSON_MARK = bytes(byte in b'[]{},"' for byte in range(256))
+_DEPTH_CHANGE = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
+
 _FILE_FIELDS = [
     ("relative_path", pa.string()),
     ("size_bytes", pa.int64()),
@@ -86,11 +89,12 @@ def cut_json_array(buffered: bytes) -> tuple[bytes, bytes] | None:
 
     A comma is left on each side, so both are valid exactly if the uncut array is.
     """
-    text = np.frombuffer(buffered.replace(b"\\\\", b"__").replace(b'\\"', b"__"), "S1")
-    outside = ~np.logical_xor.accumulate(text == b'"')
-    opens, closes = (text == b"[") | (text == b"{"), (text == b"]") | (text == b"}")
-    depth = np.cumsum((opens.astype(np.int8) - closes) * outside, dtype=np.int32)
-    commas = np.flatnonzero((text == b",") & outside & (depth == 1))
+    unescaped = buffered.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+    positions = np.flatnonzero(np.frombuffer(unescaped.translate(_IS_JSON_MARK), bool))
+    marks = np.frombuffer(unescaped, np.uint8)[positions]
+    outside = ~np.logical_xor.accumulate(marks == ord('"'))
+    depth = np.cumsum(_DEPTH_CHANGE[marks] * outside, dtype=np.int32)
+    commas = positions[(marks == ord(",")) & outside & (depth == 1)]
     if len(commas) < 3:
         return None
     return buffered[: commas[-2]] + b"]", b"[" + buffered[commas[-2] + 1 :]

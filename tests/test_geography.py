@@ -108,6 +108,12 @@ def test_both_forms_of_the_site_distance_are_callable_from_sql(spark):
     assert list(spark.sql(sql).first()) == pytest.approx([DEGREE, DEGREE, None])
 
 
+def test_distances_to_two_sites_do_not_get_mixed_up(spark):
+    near, far = SiteDistance(spark, Site(-1, 0)), SiteDistance(spark, Site(-2, 0))
+    both = spark.range(1).select(near("id", "id"), far("id", "id"))
+    assert list(both.first()) == pytest.approx([DEGREE, 2 * DEGREE])
+
+
 def test_a_site_must_be_on_the_globe():
     with pytest.raises(ValueError, match="no such place"):
         Site(39.7, -104.9)
