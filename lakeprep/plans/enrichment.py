@@ -20,9 +20,12 @@ ENRICHED_SCHEMA = """
     ip_address string, gamer_name string, game_event_name string, game_event_utc timestamp_ntz,
     city string, region string, country string, gamer_ltz_name string,
     game_event_ltz timestamp_ntz, dow_name string, tod_name string"""
-EVENT_KEY = ("gamer_name", "game_event_utc", "game_event_name")
 PLACE = ("city", "region", "country", "timezone")
 
+# What identifies an event, enriched and raw. The time is first because it sorts fastest.
+EVENT_KEY = ("game_event_utc", "gamer_name", "game_event_name")
+_LOG_KEY = ("datetime_iso8601", "user_login", "user_event")
+
 # The name of each part of the day, with the local hours that it covers.
 TIMES_OF_DAY = {
     "Late at night": (0, 1, 2),
@@ -48,6 +51,11 @@ def time_of_day_lookup(
     return literal_table(spark, rows, "hour int, tod_name string")
 
 
+def with_event_key(logs: DataFrame) -> DataFrame:
+    """Add ``EVENT_KEY`` to raw logs, so that they can be matched without being enriched."""
+    return logs.withColumns(dict(zip(EVENT_KEY, map(F.col, _LOG_KEY))))
+
+
 def with_clock(ranges: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``clock``, for ``to_local_time``, to the ranges whose zone is an exact IANA name."""
     spark = ranges.sparkSession
@@ -89,11 +97,12 @@ def enrich(
     # Every hour has its label, so the outer join loses nothing. An inner one would have Spark
     # convert each time twice, to test it for null first.
     labels = F.broadcast(time_of_day_lookup(logs.sparkSession, times_of_day))
-    return located.join(labels, F.hour("game_event_ltz") == F.col("hour"), "left").select(
+    labelled = located.join(labels, F.hour("game_event_ltz") == F.col("hour"), "left")
+    return with_event_key(labelled).select(
         "ip_address",
-        F.col("user_login").alias("gamer_name"),
-        F.col("user_event").alias("game_event_name"),
-        F.col("datetime_iso8601").alias("game_event_utc"),
+        "gamer_name",
+        "game_event_name",
+        "game_event_utc",
         "city",
         "region",
         "country",
@@ -105,10 +114,9 @@ def enrich(
     )
 
 
-def enriched_events(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source logs, enriched but not stored."""
-    logs = read_dataset(spark, data_dir, "game_logs")
-    return enrich(logs, read_dataset(spark, data_dir, "ip_ranges"), keep)
+    return enrich(*(read_dataset(spark, data_dir, name) for name in ("game_logs", "ip_ranges")))
 
 
 def create_enriched_table(

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from lakeprep.functions.documents import json_type, members_at, scalar_text_at, string_at
 from lakeprep.functions.temporal import parse_iso_timestamp
 from lakeprep.operators.frames import publish_view, with_computed
-from lakeprep.plans.enrichment import ENRICHED_TABLE, EVENT_KEY, create_enriched_table, enrich
+from lakeprep.plans.enrichment import ENRICHED_TABLE, create_enriched_table
+from lakeprep.plans.log_merges import insert_new_events
 from lakeprep.plans.log_quality import RECORDS_PER_FILE
 from lakeprep.sources.datasets import SCHEMAS
 from lakeprep.sources.folders import Folder, readable
 from lakeprep.sources.formats import JsonArray
 from lakeprep.sources.loads import Load, document_load, load_history
-from lakeprep.tables.merges import MergeReport, merge_insert
+from lakeprep.tables.merges import MergeReport
 from lakeprep.tables.stored import StoredTable
 from lakeprep.tables.warehouse import Warehouse
 
@@ -91,7 +92,7 @@ def table_totals(typed: StoredTable) -> DataFrame:
 
 
 def load_and_merge(folder: Folder, ranges: DataFrame, warehouse: Warehouse) -> MergeReport:
-    """Load new feed files, then enrich the whole raw table and insert the events not yet stored.
+    """Load new feed files, then merge the whole raw table into the enriched one.
 
     Meant to be called on a schedule. A call that stopped between the two steps is made good by
     the next. ``merge_run`` on each stored event counts the calls that completed.
@@ -99,8 +100,8 @@ def load_and_merge(folder: Folder, ranges: DataFrame, warehouse: Warehouse) -> M
     raw = RAW_FEED.run(folder, warehouse).table
     target = create_enriched_table(warehouse.table(ENRICHED_TABLE), extra="merge_run int")
     run = target.state().properties.get("merge_run", 0) + 1
-    events = enrich(parsed_logs(raw), ranges).withColumn("merge_run", F.lit(run))
-    return merge_insert(target.marked({"merge_run": run}), events, EVENT_KEY)
+    counted = target.marked({"merge_run": run})
+    return insert_new_events(counted, parsed_logs(raw), ranges, merge_run=F.lit(run))
 
 
 def reconcile_counts(folder: Folder, warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ Each job treats the logs loaded before ``cutoff`` as already stored and the rest
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.expressions import all_of
@@ -19,9 +19,11 @@ from lakeprep.plans.enrichment import (
     create_enriched_table,
     enrich,
     enriched_events,
+    with_event_key,
 )
 from lakeprep.sources.datasets import read_dataset
 from lakeprep.tables.merges import MergeReport, merge_insert, merge_update, upsert
+from lakeprep.tables.stored import StoredTable
 from lakeprep.tables.warehouse import Warehouse
 
 CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
@@ -31,10 +33,20 @@ QUARANTINE_TABLE = "enhanced.logs_without_key"
 # What merge_update_logs writes in place of the address of a matched event.
 MATCH_MARKER = "Hey I updated matching rows!"
 
-_LOG_KEY = ("user_login", "datetime_iso8601", "user_event")
 _LINEAGE = ("load_ltz", "log_file_name", "log_file_row_id")
 
 
+def insert_new_events(
+    table: StoredTable, logs: DataFrame, ranges: DataFrame, **extra: Column
+) -> MergeReport:
+    """Enrich the logs whose event is not stored yet, and insert them with ``extra`` columns."""
+
+    def enriched(unseen: DataFrame) -> DataFrame:
+        return enrich(unseen, ranges).withColumns(extra)
+
+    return merge_insert(table, with_event_key(logs), EVENT_KEY, enriched)
+
+
 def merge_insert_logs(
     spark: SparkSession,
     data_dir: str,
@@ -43,10 +55,10 @@ def merge_insert_logs(
 ) -> DataFrame:
     """Merge all events into the table of the earlier ones; ``inserted`` marks the added rows."""
     table = (warehouse or Warehouse.temporary(spark)).table(ENRICHED_TABLE)
-    events = enriched_events(spark, data_dir, keep=["load_ltz"])
-    earlier = events.where(F.col("load_ltz") < cutoff).drop("load_ltz")
+    logs, ranges = (read_dataset(spark, data_dir, name) for name in ("game_logs", "ip_ranges"))
+    earlier = enrich(logs.where(F.col("load_ltz") < cutoff), ranges)
     create_enriched_table(table, earlier.withColumn("inserted", F.lit(False)), "inserted boolean")
-    merge_insert(table, events.drop("load_ltz").withColumn("inserted", F.lit(True)), EVENT_KEY)
+    insert_new_events(table, logs, ranges, inserted=F.lit(True))
     return table.read()
 
 
@@ -66,8 +78,8 @@ def merge_update_logs(
     backup = table.clone_to(warehouse.table(BACKUP_TABLE))
 
     is_news = (F.col("load_ltz") >= cutoff) & F.col("ip_address").isNotNull()
-    news = read_dataset(spark, data_dir, "game_logs").where(is_news).select(*_LOG_KEY)
-    merge_update(table, news.toDF(*EVENT_KEY), EVENT_KEY, {"ip_address": F.lit(marker)})
+    news = with_event_key(read_dataset(spark, data_dir, "game_logs").where(is_news))
+    merge_update(table, news, EVENT_KEY, {"ip_address": F.lit(marker)})
 
     before = backup.read().select(F.lit("backup").alias("table_version"), "*")
     return before.union(table.read().select(F.lit("current"), "*"))

@@ -37,4 +37,5 @@ def read_parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a source table from the data folder."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", name)

@@ -6,7 +6,7 @@ the source must give the same rows each time.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,14 +52,22 @@ def _possible_matches(table: StoredTable, keys: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def merge_insert(table: StoredTable, source: DataFrame, key: Sequence[str]) -> MergeReport:
-    """Insert the source rows whose key is not stored yet, with all their repeats."""
+def merge_insert(
+    table: StoredTable,
+    source: DataFrame,
+    key: Sequence[str],
+    convert: Callable[[DataFrame], DataFrame] | None = None,
+) -> MergeReport:
+    """Insert the source rows whose key is not stored yet, with all their repeats.
+
+    ``convert`` turns them into rows of the table, so costly work is not spent on the matched ones.
+    """
     rows_before = table.state().row_count
     if rows_before:
         keys = materialize(source.select(*key))
         stored_keys = materialize(_possible_matches(table, keys).select(*key).distinct())
         source = salted_join(source, stored_keys, key, "left_anti", hot=find_hot_keys(keys, key))
-    table.append(source)
+    table.append(convert(source) if convert else source)
     return _report(table, rows_before)
 
 
@@ -135,7 +143,11 @@ def upsert(
     each key once, which this function maintains.
     """
     state = table.state()
-    winners = materialize(first_per_group(source, key, preference).select(*state.schema.names))
+    winners = first_per_group(source, key, preference).select(*state.schema.names)
+    if not state.row_count:
+        table.rewrite(winners)
+        return _report(table, 0)
+    winners = materialize(winners)
     folders = table.folders_for(winners.select(*key))
     unchanged = table.read(folders).join(winners.select(*key), list(key), "left_anti")
     table.rewrite(unchanged.unionByName(winners), folders)
