@@ -80,12 +80,3 @@ def spread_over_cores(rows: DataFrame, varied_column: str) -> DataFrame:
         if tasks >= cores / 2:
             return rows
     return rows.repartition(cores, varied_column) if tasks else rows
-
-
-def sort_computed(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """``orderBy`` for narrow rows that are costly to compute.
-
-    A sort reads its input twice, first to choose its ranges. A shuffle in between means that the
-    second reading does not compute the rows again.
-    """
-    return rows.repartition(*rows.columns).orderBy(*order)

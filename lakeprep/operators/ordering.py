@@ -14,16 +14,28 @@ from lakeprep.scratch import materialize
 _POSITION_BITS = 33
 
 
+def sort_with_ties(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for when many rows may be tied, all of which it would send to one task."""
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*order, "_source")
+        .sortWithinPartitions(*order)
+        .drop("_source")
+    )
+
+
+def sort_computed(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for narrow, distinct rows that are costly to compute.
+
+    A sort reads its input twice, first to choose its ranges. A shuffle in between means that the
+    second reading does not compute the rows again.
+    """
+    return rows.repartition(*rows.columns).orderBy(*order)
+
+
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Fix the rows into consecutive slices of the order, adding ``_slice`` and ``_position``."""
-    if order:
-        # Ranging over the source task as well lets a mass of tied rows span several slices.
-        rows = (
-            rows.withColumn("_source", F.spark_partition_id())
-            .repartitionByRange(*order, "_source")
-            .sortWithinPartitions(*order)
-            .drop("_source")
-        )
+    rows = sort_with_ties(rows, *order) if order else rows
     position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
     return materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_position": position}))
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import DatetimeType, DecimalType, IntegralType, StringType
 
 from lakeprep.operators.frames import input_bytes
 
@@ -20,8 +20,12 @@ HOT_KEY_ROWS = 100_000
 _MOST_HOT_KEYS = 1_000
 _MOST_SALTS = 2_000
 _SIGHTINGS_PER_HOT_KEY = 200
+# Files too small to hold a hot key's rows, even at this density, are not searched for one.
 _LEAST_BYTES_PER_ROW = 4
 
+# Computed floats may differ in their last bit between machines, so salts do not depend on them.
+_EXACT_TYPES = (DatetimeType, DecimalType, IntegralType, StringType)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -71,12 +75,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], above: int = HOT_KEY_ROWS
 
 def row_salt(rows: DataFrame, shares: Column | int) -> Column:
     """A number below ``shares`` that spreads rows, even copies, and is the same on a retry."""
-    hashable = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    return F.pmod(F.hash(F.spark_partition_id(), *hashable), shares)
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    return F.pmod(F.hash(F.spark_partition_id(), *exact), shares)
 
 
 def salted_join(

@@ -11,7 +11,8 @@ from lakeprep.functions.sites import Site, SiteDistance
 from lakeprep.functions.sphere import GREATEST_DISTANCE_M
 from lakeprep.functions.text import contains_any
 from lakeprep.operators.components import groups_by_sharing
-from lakeprep.operators.frames import publish_view, sort_computed, spread_over_cores, with_computed
+from lakeprep.operators.frames import publish_view, spread_over_cores, with_computed
+from lakeprep.operators.ordering import sort_computed
 from lakeprep.operators.proximity import lines_within
 from lakeprep.operators.skew import salted_join
 from lakeprep.scratch import materialize

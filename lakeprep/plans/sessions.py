@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.temporal import format_millis, minutes_between
-from lakeprep.operators.ordering import ordered_list, with_next_time
+from lakeprep.operators.ordering import ordered_list, sort_with_ties, with_next_time
 from lakeprep.operators.skew import HotKeys, find_hot_keys
 from lakeprep.plans.enrichment import ENRICHED_LOGS_SQL, enriched_events
 from lakeprep.sources.datasets import read_dataset
@@ -32,7 +32,7 @@ def _source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions, longest first."""
-    return _source_sessions(spark, data_dir).orderBy(F.desc("game_session_length"))
+    return sort_with_ties(_source_sessions(spark, data_dir), F.desc("game_session_length"))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -240,4 +240,4 @@ EXPORTED_POINTS_SQL = f"""
     SELECT point_id::DECIMAL(10,0) AS point_id, trail_name, coord_pair,
         distance_to_site::DECIMAL(20,10)::DOUBLE AS distance_to_site,
         CASE WHEN point_id = 1 THEN '{TRAILHEAD_NOTE}' ELSE 'loader' END AS user_name
-    FROM ({POINT_DISTANCES_SQL}) WHERE point_id IS NULL OR abs(point_id) < 1e10"""
+    FROM ({POINT_DISTANCES_SQL}) WHERE point_id IS NULL OR abs(point_id::HUGEINT) < 1e10"""

@@ -12,8 +12,8 @@ from lakeprep.functions.documents import (
     value_at,
 )
 from lakeprep.functions.temporal import parse_post_timestamp
-from lakeprep.operators.frames import publish_view, sort_computed, spread_over_cores, with_computed
-from lakeprep.operators.ordering import top_per_group
+from lakeprep.operators.frames import publish_view, spread_over_cores, with_computed
+from lakeprep.operators.ordering import sort_computed, top_per_group
 from lakeprep.sources.datasets import read_dataset
 from lakeprep.sources.folders import Folder
 from lakeprep.sources.loads import document_load

@@ -130,7 +130,12 @@ class Load:
         if isinstance(files, DataFrame):
             return files
         listing = folder.files_at(self.path)
-        return listing if files is None else listing.where(F.col("relative_path").isin(*files))
+        if files is None:
+            return listing
+        named = listing.where(F.col("relative_path").isin(*files))
+        if missing := set(files) - {file.relative_path for file in named.collect()}:
+            raise FileNotFoundError(f"not at {self.path!r} in {folder.location}: {sorted(missing)}")
+        return named
 
 
 def _checked(records: DataFrame, schema: StructType) -> DataFrame:

@@ -29,7 +29,9 @@ def arriving_files(folder: Folder, path: str) -> DataFrame:
         # Left unset, Spark starts a task for every single file of a batch just to look it up.
         spark.conf.set(_LOOKUP_TASKS, max(spark.sparkContext.defaultParallelism, 32))
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    pattern = paths.literal(f"{folder.location}/{path}") + "*"
+    parent, _, name = f"{folder.location}/{path}".rpartition("/")[0].rpartition("/")
+    # As a pattern, the subfolder need not exist yet.
+    pattern = f"{paths.literal(parent)}/{{{paths.literal(name)}}}"
     arrivals = reader.load(pattern, **WATCH_OPTIONS).select(
         relative_path(folder.uri).alias("relative_path"),
         F.col("length").alias("size_bytes"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.temporal import floor_to_hour, utc_wall_clock
+from lakeprep.operators.frames import is_small
 from lakeprep.plans.enrichment import ENRICHED_TABLE, EVENT_KEY, create_enriched_table, enrich
 from lakeprep.plans.log_files import TYPED_LOGS
 from lakeprep.plans.sessions import SESSION_SCHEMA, sessions
@@ -57,14 +58,26 @@ def merge_pending_logs(feed: ChangeFeed, ranges: DataFrame, target: StoredTable)
 def extend_sessions(table: StoredTable, events: DataFrame) -> None:
     """Work new events into a table of sessions, splitting the sessions that they fall into.
 
-    A session that ended before the earliest new event cannot change. The others are the tail of
-    each gamer's history, and are paired afresh together with the new events.
+    A session that ended before its gamer's earliest new event cannot change. The others are the
+    tail of that gamer's history, and are paired afresh together with the new events. If there are
+    too many gamers to broadcast, all tails start at the earliest new event of any of them.
     """
     events = materialize(events.select("gamer_name", "game_event_ltz"))
-    if earliest := events.agg(F.min("game_event_ltz").cast("date")).first()[0]:
-        folders = table.folders_from(earliest)
-        reopened = table.read(folders).select("gamer_name", "login")
-        table.rewrite(sessions(events.union(reopened)), folders)
+    earliest = F.min("game_event_ltz").alias("earliest")
+    news = materialize(events.groupBy(F.col("gamer_name").alias("gamer")).agg(earliest))
+    if not (first_day := news.agg(F.min("earliest").cast("date")).first()[0]):
+        return
+    folders = table.folders_from(first_day)
+    settled, tails = table.read([]), table.read(folders)
+    if is_small(news):
+        logout = F.col("logout")
+        is_tail = F.col("gamer_name").eqNullSafe(F.col("gamer")) & (
+            logout.isNull() | (logout >= F.col("earliest"))
+        )
+        settled = tails.join(F.broadcast(news), is_tail, "left_anti")
+        tails = tails.join(F.broadcast(news), is_tail, "left_semi")
+    paired = sessions(events.union(tails.select("gamer_name", "login")))
+    table.rewrite(settled.union(paired), folders)
 
 
 def session_job(logs: StoredTable, ranges: DataFrame, target: StoredTable) -> StreamJob:

@@ -65,17 +65,19 @@ def _fill_omitted(
     clock: datetime | None = None,
 ) -> tuple[DataFrame, dict]:
     """Replace the nulls of the ``omitted`` columns; return the rows and the advanced sequences."""
-    fields = [field for field in schema if field.name in omitted]
+    fields, given = [field for field in schema if field.name in omitted], rows.columns
     for field in fields:
         default = field.metadata.get("default", "NULL")
         value = (now(clock) if default == CLOCK else F.expr(default)).cast(storage_type(field))
-        given = [F.col(field.name)] if field.name in rows.columns else []
-        rows = rows.withColumn(field.name, F.coalesce(*given, value))
+        filled = F.coalesce(field.name, value) if field.name in given else value
+        rows = rows.withColumn(field.name, filled)
 
     advanced = {}
     for field in fields:
         if sequence := properties.get(f"sequence.{field.name}"):
             start, step = sequence["next"], sequence["step"]
+            if field.name in given:
+                start = _first_beyond(rows, field.name, start, step)
             needs_key = F.col(field.name).isNull()
             drawn = number_rows(rows.where(needs_key), field.name, order, start, step)
             rows = rows.where(~needs_key).unionByName(drawn)
@@ -83,6 +85,13 @@ def _fill_omitted(
     return rows, advanced
 
 
+def _first_beyond(rows: DataFrame, key: str, start: int, step: int) -> int:
+    """The first value of a sequence that lies beyond all the keys that the rows bring along."""
+    farthest = rows.agg(F.max(key) if step > 0 else F.min(key)).first()[0]
+    steps = 0 if farthest is None else (int(farthest) - start) // step + 1
+    return start + step * max(steps, 0)
+
+
 @scratch_scope()
 def insert(
     table: StoredTable,
@@ -96,7 +105,8 @@ def insert(
 
     Columns that ``rows`` lacks are omitted, and take their default or the next values of their
     sequence, drawn in ``order`` after the defaults are filled in. An explicit null stays null
-    unless ``null_means_omitted``. Returns the number of rows inserted.
+    unless ``null_means_omitted``, in which case a sequence also skips past the keys that are
+    given. Returns the number of rows inserted.
     """
     state = table.state()
     omitted = set(state.schema.names) - set(() if null_means_omitted else rows.columns)

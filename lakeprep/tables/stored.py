@@ -159,13 +159,8 @@ class StoredTable:
         With ``week_column``, a date or wall-clock time, rows are kept in one folder per week, so
         that merges read and rewrite only the weeks that they touch.
         """
-        if if_exists not in ("fail", "keep", "replace"):
-            raise ValueError(f"if_exists cannot be {if_exists!r}")
-        version = self.version()
-        if version and if_exists == "fail":
-            raise FileExistsError(f"there already is a table at {self.location}")
-        if not version or if_exists == "replace":
-            empty = TableState(version, declare(schema), week_column)
+        if self._is_to_be_created(if_exists):
+            empty = TableState(self.version(), declare(schema), week_column)
             self._publish(empty, rows, properties=properties)
         return self
 
@@ -213,13 +208,20 @@ class StoredTable:
         emptied = replace(state, folders=(), history_folders=(), row_count=0)
         self._publish(emptied, rows, history, kind="rewritten")
 
-    def clone_to(self, target: StoredTable) -> StoredTable:
-        """Make a new table with the current rows. It shares their files, so no row is copied."""
-        state = self.state()
-        folders = [self._path(folder) for folder in state.folders]
-        target._publish(replace(state, version=0, folders=folders, history_folders=()))
+    def clone_to(self, target: StoredTable, if_exists: str = "fail") -> StoredTable:
+        """Create a table with the current rows. It shares their files, so no row is copied."""
+        if target._is_to_be_created(if_exists):
+            state = replace(self.state(), version=target.version(), history_folders=())
+            target._publish(replace(state, folders=list(map(self._path, state.folders))))
         return target
 
+    def _is_to_be_created(self, if_exists: str) -> bool:
+        if if_exists not in ("fail", "keep", "replace"):
+            raise ValueError(f"if_exists cannot be {if_exists!r}")
+        if if_exists == "fail" and self.exists():
+            raise FileExistsError(f"there already is a table at {self.location}")
+        return if_exists == "replace" or not self.exists()
+
     def _publish(
         self,
         base: TableState,

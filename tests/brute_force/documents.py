@@ -71,8 +71,10 @@ def iso_time(text, fraction=r"\.\d{1,6}"):
 
 
 def post_date(text):
-    try:
-        return datetime.strptime(text, "%a %b %d %H:%M:%S %z %Y").date()
-    except (ValueError, TypeError):
+    if not re.fullmatch(r"([A-Z][a-z]{2} ){2}\d\d (\d\d[: ]){3}[+-]\d{4} \d{4}", text or ""):
         time = iso_time(text, fraction=r"\.\d+")
         return time and time.date()
+    try:
+        return datetime.strptime(text[:20] + text[26:], "%a %b %d %H:%M:%S %Y").date()
+    except ValueError:
+        return None

@@ -210,7 +210,8 @@ def test_later_orders_are_checked_against_stored_ones(spark, warehouse):
 
     submit((5, "given"), (None, "é" * 100), (None, "é" * 101))
     submit((6, "clash"), (None, "next"))
-    stored = [(5, "given"), (6, "é" * 100), (7, "next")]
+    submit((8, "ahead"), (None, "beyond"))
+    stored = [(5, "given"), (6, "é" * 100), (7, "next"), (8, "ahead"), (9, "beyond")]
     expected = [(key, False, name, None, NOON) for key, name in stored]
     assert_rows(warehouse.table(smoothies.ORDERS_TABLE).read(), expected)
     refused = warehouse.table(smoothies.REFUSED_TABLE).read().select("order_uid", "status")

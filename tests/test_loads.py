@@ -64,6 +64,8 @@ def test_each_file_is_loaded_once_until_the_table_is_emptied(land, warehouse):
 def test_only_the_named_files_are_loaded(land, warehouse):
     report = PLANTS.run(land({"in/a": "h\na,1", "in/ab": "h\nb,2"}), warehouse, files=["in/a"])
     assert_rows(report.table.read().select("name"), [("a",)])
+    with pytest.raises(FileNotFoundError, match="in/typo"):
+        PLANTS.run(land({}), warehouse, files=["in/ab", "in/typo"])
 
 
 def test_an_empty_folder_loads_nothing(land, warehouse):

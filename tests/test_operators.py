@@ -77,6 +77,13 @@ def test_each_row_gets_each_option(spark, options, inline_bytes):
     assert_rows(with_each_option(spark.range(20), listed, inline_bytes), expected)
 
 
+def test_sorting_shares_a_mass_of_ties_between_tasks(spark, many_tasks):
+    rows = spark.range(8_000, numPartitions=16).select(F.greatest("id", F.lit(6_000)).alias("v"))
+    in_order = ordering.sort_with_ties(rows, F.desc("v"))
+    assert_rows(in_order, rows.orderBy(F.desc("v")), ordered=True)
+    assert fullest_task(in_order) < 2_000
+
+
 def test_numbering_follows_the_order_across_tasks(spark, many_tasks):
     values = [7] * 500 + [None] * 3 + random.Random(1).choices(range(200), k=1000)
     rows = frame(spark, [(value,) for value in values], "v int")

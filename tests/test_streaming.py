@@ -107,7 +107,11 @@ def test_a_feed_is_consumed_only_by_a_consumer_that_succeeds(spark, numbers):
     assert_rows(other.pending(), [(2,), (3,), (4,)])
 
 
-def test_sessions_and_counts_equal_the_batch_result_after_every_load(spark, warehouse, ranges):
+@pytest.mark.parametrize("few_gamers", [True, False])
+def test_sessions_and_counts_equal_the_batch_result_after_every_load(
+    spark, warehouse, ranges, monkeypatch, few_gamers
+):
+    monkeypatch.setattr(logs, "is_small", lambda rows: few_gamers)
     raw = warehouse.table("raw.logs").create(SCHEMAS["game_logs"])
     paired, counted = warehouse.table("curated.sessions"), warehouse.table("curated.hours")
     for rows in deliveries():
@@ -121,13 +125,13 @@ def test_sessions_and_counts_equal_the_batch_result_after_every_load(spark, ware
 
 
 def test_ingestion_accounts_for_every_file(land, warehouse):
-    files = {"a b/1.json": log_file("ann", "bo"), "cut": "[", "empty": "", "_odd": log_file("cy")}
+    files = {"a b/1.json": log_file("ann", "bo"), "12:30": "[", "empty": "", "_odd": log_file("cy")}
     folder = land({f"logs/feed/{name}": content for name, content in files.items()})
     FileIngest(TYPED_LOGS, folder, warehouse).catch_up()
     land({"logs/feed/2.json": log_file("di"), "logs/first/1.json": log_file("ed")})
 
     ingest = FileIngest(TYPED_LOGS, folder, warehouse)
-    expected = [("a b/1.json", "loaded", 2), ("cut", "rejected", 0), ("empty", "rejected", 0)]
+    expected = [("a b/1.json", "loaded", 2), ("12:30", "rejected", 0), ("empty", "rejected", 0)]
     expected += [("_odd", "loaded", 1), ("2.json", "waiting", 0)]
     backlog = ingest.backlog().select("relative_path", "status", "rows_loaded")
     assert_rows(backlog, [(f"logs/feed/{name}", *rest) for name, *rest in expected])
