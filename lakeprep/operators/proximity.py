@@ -148,7 +148,10 @@ def nearest_targets(
     cells = materialize(_nested_grids(targets, per, widths))
     fullest = dict(cells.groupBy("_width").agg(F.max("_targets")).collect())
 
-    search = _in_cells(_with_position(points, "_point"), "_point", reach, widest)
+    # Each point fans out to many cells, so its few bytes must not decide the number of tasks.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    search = _with_position(points, "_point").repartition(tasks, *_other_columns(points))
+    search = _in_cells(search, "_point", reach, widest)
     for width in widths:
         parents = search.withColumnsRenamed(dict(zip(_axes("_cell"), _axes("_parent"))))
         shared = [name for name in (*per, *_axes("_parent")) if name in parents.columns]

@@ -1,6 +1,8 @@
 """How long gamers play: the time from each event to the same gamer's next one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.temporal import format_millis, minutes_between
@@ -48,18 +50,23 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _time_lists(events: DataFrame, key: Sequence[str], section: Column) -> DataFrame:
+    text = format_millis("game_event_ltz")
+    lists = ordered_list(events, key, text, ["game_event_ltz"], " / ", section)
+    return lists.toDF(*key, "events", "login_and_logout")
+
+
 def login_logout_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gamer's local event times, earliest first, as one line of text."""
+    day = F.col("game_event_ltz").cast("date")
+    return _time_lists(enriched_events(spark, data_dir), ["gamer_name"], section=day)
+
+
+def daily_login_logout_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``login_logout_lists`` with a line per local day, so that none grows with the history."""
     time = F.col("game_event_ltz")
-    lists = ordered_list(
-        enriched_events(spark, data_dir),
-        key=["gamer_name"],
-        text=format_millis(time),
-        order=["game_event_ltz"],
-        separator=" / ",
-        section=time.cast("date"),
-    )
-    return lists.toDF("gamer_name", "events", "login_and_logout")
+    events = enriched_events(spark, data_dir).withColumn("local_date", time.cast("date"))
+    return _time_lists(events, ["gamer_name", "local_date"], section=F.hour(time))
 
 
 # The same results in DuckDB's SQL, as a cross-check.
@@ -76,3 +83,9 @@ LOGIN_LOGOUT_LISTS_SQL = f"""
         string_agg(strftime(game_event_ltz, '%Y-%m-%d %H:%M:%S.%g'), ' / ' ORDER BY game_event_ltz)
             AS login_and_logout
     FROM ({ENRICHED_LOGS_SQL}) GROUP BY gamer_name"""
+
+DAILY_LOGIN_LOGOUT_LISTS_SQL = f"""
+    SELECT gamer_name, game_event_ltz::DATE AS local_date, count(*) AS events,
+        string_agg(strftime(game_event_ltz, '%Y-%m-%d %H:%M:%S.%g'), ' / ' ORDER BY game_event_ltz)
+            AS login_and_logout
+    FROM ({ENRICHED_LOGS_SQL}) GROUP BY ALL"""

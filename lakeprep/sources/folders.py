@@ -25,7 +25,7 @@ _BLOCK_SCHEMA = f"{FILE_SCHEMA}, block bigint, content binary, error string"
 _TASK_BYTES = 64 << 20
 _LEAST_TASK_BYTES = 256 << 10
 # Opening a file takes about as long as reading and parsing this much.
-_OPEN_COST_BYTES = 4 << 10
+_LOCAL_OPEN_BYTES, _REMOTE_OPEN_BYTES = 4 << 10, 256 << 10
 # gzip shrinks by up to 1,032 times, so a file this many times below a block can be unpacked whole.
 _GZIP_MARGIN = 128
 
@@ -88,7 +88,8 @@ class Folder:
         is_packed = F.col("relative_path").endswith(".gz")
         limit = F.when(is_packed, self.block_bytes // _GZIP_MARGIN).otherwise(self.block_bytes)
         files = files.select(*FILE_COLUMNS, (F.col("size_bytes") > limit).alias("is_large"))
-        work = F.col("size_bytes") + _OPEN_COST_BYTES
+        opening = _LOCAL_OPEN_BYTES if self.uri.startswith("file:") else _REMOTE_OPEN_BYTES
+        work = F.col("size_bytes") + opening
         small_bytes, large_bytes = files.agg(
             F.sum(F.when(~F.col("is_large"), work)), F.sum(F.when(F.col("is_large"), work))
         ).first()

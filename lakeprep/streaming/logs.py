@@ -23,6 +23,9 @@ from lakeprep.tables.warehouse import Warehouse
 
 LATE_AFTER_MINUTES = 10
 
+# Spark does not prune a stream's scan to what its batches use, so each job names its columns.
+_EVENT_COLUMNS = ("datetime_iso8601", "user_event", "user_login", "ip_address")
+
 _HOURLY_SCHEMA = "hour_utc timestamp_ntz, user_event string, events bigint, late_events bigint"
 
 
@@ -43,7 +46,7 @@ def enrichment_job(
     create_enriched_table(target, extra=f"{arrival} timestamp")
     return StreamJob(
         "enrichment",
-        logs.stream_added(),
+        logs.stream_added().select(*_EVENT_COLUMNS, arrival),
         target,
         lambda batch, table: merge_new_logs(batch, ranges, table, arrival),
     )
@@ -85,7 +88,7 @@ def session_job(logs: StoredTable, ranges: DataFrame, target: StoredTable) -> St
     target.create(SESSION_SCHEMA, week_column="logout", if_exists="keep")
     return StreamJob(
         "sessions",
-        logs.stream_added(),
+        logs.stream_added().select(*_EVENT_COLUMNS),
         target,
         lambda batch, table: extend_sessions(table, enrich(batch, ranges)),
     )
@@ -113,7 +116,8 @@ def hourly_activity_job(logs: StoredTable, target: StoredTable) -> StreamJob:
         table.rewrite(both.sum("events", "late_events").toDF(*counts.columns), folders)
 
     target.create(_HOURLY_SCHEMA, week_column="hour_utc", if_exists="keep")
-    return StreamJob("hourly_activity", logs.stream_added(), target, add_counts)
+    events = logs.stream_added().select("datetime_iso8601", "user_event", "load_ltz")
+    return StreamJob("hourly_activity", events, target, add_counts)
 
 
 class FilesToEnriched:

@@ -1,6 +1,7 @@
 """Insert, update, delete and add-column on stored tables. Each happens wholly or not at all."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -11,13 +12,15 @@ from pyspark.sql.types import StructType
 from lakeprep.functions.temporal import now
 from lakeprep.operators.ordering import number_rows
 from lakeprep.scratch import scratch_scope
-from lakeprep.tables.schema import conform, declare, storage_type
+from lakeprep.tables.schema import conform, declare, storage_type, with_value_for_old_files
 from lakeprep.tables.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
 CLOCK = "current_timestamp()"
 
+_LITERAL = r"(?i)null|true|false|-?[0-9.]+|'[^'\\]*'"
+
 
 class DuplicateKeyError(ValueError):
     """A change would repeat a unique key. ``violations`` lists the keys; nothing was written."""
@@ -139,28 +142,20 @@ def add_column(
     if name.lower() in map(str.lower, state.schema.names):
         raise ValueError(f"the table already has a column {name}")
     added = declare(definition, {name: default} if default else None, [name] if unique else ())
-    schema = StructType([*state.schema, *added])
-    if not default and not sequence:
-        # Parquet reads a column that a file lacks as null, so no row needs rewriting.
-        table.rewrite(table.read([]), [], schema=schema)
+    if not sequence and not unique and re.fullmatch(_LITERAL, default or "NULL"):
+        # Spark supplies the value when it reads a file that lacks the column: nothing is rewritten.
+        sample, _ = _fill_omitted(table.spark.range(1).select(), added, {}, {name})
+        conform(sample, added).collect()
+        filled = with_value_for_old_files(added[name], default or "NULL")
+        table.rewrite(table.read([]), [], schema=StructType([*state.schema, filled]))
         return
+    schema = StructType([*state.schema, *added])
     properties = key_sequence(name, *sequence) if sequence else {}
     rows, sequences = _fill_omitted(table.read(), schema, properties, {name})
     _require_unique(rows.limit(0), rows, added)
     table.rewrite(rows, schema=schema, properties=sequences)
 
 
-def locate_rows(table: StoredTable, tagged: DataFrame) -> tuple[list[str], int]:
-    """The folders and the number of some rows, whose ``_folder`` is ``table.folder_of_row()``."""
-    counts = dict(tagged.groupBy("_folder").count().collect())
-    return table.tagged_folders(list(counts)), sum(counts.values())
-
-
-def _locate_matches(table: StoredTable, condition: Column) -> tuple[list[str], int]:
-    tagged = table.read().withColumn("_folder", table.folder_of_row())
-    return locate_rows(table, tagged.where(condition))
-
-
 def update_where(
     table: StoredTable, assignments: Mapping[str, Column], condition: Column | None = None
 ) -> int:
@@ -169,7 +164,7 @@ def update_where(
     Every expression sees the row as it was. Only folders with a matching row are rewritten.
     """
     condition = F.lit(True) if condition is None else condition
-    folders, matches = _locate_matches(table, condition)
+    folders, matches = table.find(lambda rows: rows.where(condition))
     if matches:
         values = {
             name: F.when(condition, value).otherwise(F.col(name))
@@ -182,7 +177,7 @@ def update_where(
 
 def delete_where(table: StoredTable, condition: Column) -> int:
     """Delete the rows where ``condition`` is true, not those where it is null; return how many."""
-    folders, matches = _locate_matches(table, condition)
+    folders, matches = table.find(lambda rows: rows.where(condition))
     if matches:
         table.rewrite(table.read(folders).where(~F.coalesce(condition, F.lit(False))), folders)
     log.info("deleted %d rows of %s", matches, table.location)

@@ -16,7 +16,6 @@ from lakeprep.operators.frames import is_small
 from lakeprep.operators.ordering import first_per_group
 from lakeprep.operators.skew import find_hot_keys, salted_join
 from lakeprep.scratch import materialize, scratch_scope
-from lakeprep.tables.changes import locate_rows
 from lakeprep.tables.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -117,12 +116,15 @@ def merge_update(
             (F.min(new_values) != F.max(new_values)).alias("_ambiguous"),
         )
     )
-    candidates = table.read(table.folders_for(changes)).withColumn("_folder", table.folder_of_row())
-    ambiguous = changes.where("_ambiguous")
-    if not ambiguous.isEmpty() and not salted_join(candidates, ambiguous, key).isEmpty():
+    candidates, ambiguous = table.folders_for(changes), changes.where("_ambiguous")
+
+    def matching(keys: DataFrame) -> tuple[list[str], int]:
+        return table.find(lambda rows: salted_join(rows, keys, key, "left_semi"), candidates)
+
+    if not ambiguous.isEmpty() and matching(ambiguous)[1]:
         raise AmbiguousMergeError(f"source rows with the same {', '.join(key)} disagree")
 
-    folders, updated = locate_rows(table, salted_join(candidates, changes, key, "left_semi"))
+    folders, updated = matching(changes)
     if updated:
         values = {
             name: F.when(F.col("_new").isNull(), F.col(name)).otherwise(F.col("_new")[name])

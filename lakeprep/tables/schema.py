@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VarcharType
 
+# The metadata in which Spark's readers look for the value of a column that a file lacks.
+_IF_ABSENT = "EXISTS_DEFAULT"
+
 
 def declare(
     columns: str | StructType,
@@ -38,9 +41,20 @@ def storage_type(field: StructField) -> DataType:
     return StringType() if isinstance(field.dataType, VarcharType) else field.dataType
 
 
+def with_value_for_old_files(field: StructField, literal: str) -> StructField:
+    """A column that reads as a SQL literal from the files written before it was added."""
+    value = f"CAST({literal} AS {storage_type(field).simpleString()})"
+    return StructField(field.name, field.dataType, True, {**field.metadata, _IF_ABSENT: value})
+
+
 def storage_schema(schema: StructType) -> StructType:
-    """The schema as Parquet files hold it, without limits and rules."""
-    return StructType([StructField(field.name, storage_type(field)) for field in schema])
+    """The schema to read the Parquet files with, without limits and rules."""
+
+    def stored(field: StructField) -> StructField:
+        kept = {name: value for name, value in field.metadata.items() if name == _IF_ABSENT}
+        return StructField(field.name, storage_type(field), True, kept)
+
+    return StructType([stored(field) for field in schema])
 
 
 def misfit(value: Column, value_type: DataType, field: StructField) -> Column:

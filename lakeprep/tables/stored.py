@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from typing import Any
@@ -138,12 +138,15 @@ class StoredTable:
             if not state.week_column or (week := _week_label(folder)) == _NO_WEEK or week >= monday
         ]
 
-    def folder_of_row(self) -> Column:
-        """For rows from ``read``, a tag of their folder that ``tagged_folders`` understands."""
-        return F.regexp_extract("_metadata.file_path", r"/(v[0-9]+/\w+(?:/_week=[^/]*)?)/[^/]*$", 1)
-
-    def tagged_folders(self, tags: Sequence[str]) -> list[str]:
-        return [folder for folder in self.state().folders if folder.endswith(tuple(tags))]
+    def find(
+        self, pick: Callable[[DataFrame], DataFrame], folders: Sequence[str] | None = None
+    ) -> tuple[list[str], int]:
+        """The folders that hold the rows which ``pick`` keeps, and the number of those rows."""
+        picked = pick(self.read(folders).withColumn("_file", F.col("_metadata.file_path")))
+        ending = F.regexp_extract("_file", r"/(v[0-9]+/\w+(?:/_week=[^/]*)?)/[^/]*$", 1)
+        per_folder = dict(picked.groupBy("_file").count().groupBy(ending).sum("count").collect())
+        found = [folder for folder in self.state().folders if folder.endswith(tuple(per_folder))]
+        return found, sum(per_folder.values())
 
     def create(
         self,

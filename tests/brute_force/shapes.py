@@ -134,7 +134,9 @@ def near_lines(lines, limit):
     ids = sorted(lines)
     shapes = [vectors(lines[key]) for key in ids]
     starts = vectors([lines[key][0] for key in ids])
-    spans = np.array([length([lines[key]]) for key in ids])
+    # A line stays within the circle through its farthest vertex, unless that spans a hemisphere.
+    spans = np.array([metres(shape[0], shape).max() for shape in shapes])
+    spans = np.where(spans < RADIUS, spans, np.inf)
     pairs = []
     for i, shape in enumerate(shapes):
         could_meet = metres(starts[i], starts) <= spans[i] + spans + limit + 1

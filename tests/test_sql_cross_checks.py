@@ -35,6 +35,7 @@ CASES = {
     log_quality.ip_range_audit: log_quality.IP_RANGE_AUDIT_SQL,
     log_quality.load_times_in_zones: log_quality.LOAD_TIMES_IN_ZONES_SQL,
     log_quality.rows_per_log_file: log_quality.ROWS_PER_LOG_FILE_SQL,
+    sessions.daily_login_logout_lists: sessions.DAILY_LOGIN_LOGOUT_LISTS_SQL,
     sessions.login_logout_lists: sessions.LOGIN_LOGOUT_LISTS_SQL,
     sessions.session_lengths: sessions.SESSION_LENGTHS_SQL,
     smoothies.insert_orders: smoothies.INSERTED_ORDERS_SQL,

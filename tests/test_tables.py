@@ -121,8 +121,8 @@ def test_a_sequence_outlives_restarts_deletes_and_truncation(spark, warehouse):
 def test_added_columns_fill_old_rows_and_later_inserts(spark, table, batch):
     files = table.read().inputFiles()
     changes.add_column(table, "note string")
-    assert sorted(table.read().inputFiles()) == sorted(files)
     changes.add_column(table, "done boolean", default="false")
+    assert sorted(table.read().inputFiles()) == sorted(files)
     changes.add_column(table, "id bigint", sequence=(1, 1), unique=True)
     changes.insert(table, batch((7, MARCH, "z")))
     assert_rows(table.read().select("note", "done", "id"), [(None, False, n) for n in range(1, 7)])
@@ -135,6 +135,15 @@ def test_added_columns_fill_old_rows_and_later_inserts(spark, table, batch):
         changes.add_column(table, "NOTE int")
 
 
+def test_filters_see_the_default_of_an_added_column(spark, table):
+    changes.add_column(table, "since date", default="'2024-03-01'")
+    changes.add_column(table, "grade int", default="7")
+    changes.insert(table, spark.sql("SELECT NULL AS grade"))
+    assert table.read().where(F.col("since") == MARCH).count() == 6
+    assert table.read().where("grade = 7").count() == 5
+    assert changes.delete_where(table, F.col("grade").isNull()) == 1
+
+
 def test_merge_insert_keeps_repeats_and_never_matches_nulls(table, batch, many_tasks):
     new, keyless = [(1, APRIL, "n")] * 2, STORED[3:]
     source = batch((1, MARCH, "old"), *new, *keyless)
