@@ -52,7 +52,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def row_bytes(rows: DataFrame) -> Column:
     """Roughly the memory that a row takes in a broadcast table."""
-    size = F.lit(32 + 16 * len(rows.columns)).cast("long")
+    size = F.lit(32 + 8 * len(rows.columns)).cast("long")
     for field in rows.schema:
         if not isinstance(field.dataType, NumericType | DatetimeType):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))

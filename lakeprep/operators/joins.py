@@ -7,7 +7,7 @@ from lakeprep.operators.frames import BROADCAST_BYTES, is_small, row_bytes
 from lakeprep.operators.skew import row_salt, salted_join
 
 # A range is listed in the narrowest of these bins of which it spans no more than about 1,024.
-_BIN_BITS = (8, 18, 28, 38, 48, 58)
+_BIN_BITS = (10, 20, 30, 40, 50, 60)
 _MOST_BINS_PER_RANGE = 1 << 10
 
 _MOST_INLINE_BYTES = 64 << 10

@@ -92,7 +92,8 @@ def enrich(
     Events without a time or a located address, and ranges without a known zone, give no row.
     """
     timed = logs.where(F.col("datetime_iso8601").isNotNull())
-    located = locate(spread_over_cores(timed, "datetime_iso8601"), with_clock(ranges))
+    places = with_clock(ranges.select("start_ip_int", "end_ip_int", "join_key", *PLACE))
+    located = locate(spread_over_cores(timed, "datetime_iso8601"), places)
     located = located.withColumn("game_event_ltz", to_local_time("datetime_iso8601", "clock"))
     # Every hour has its label, so the outer join loses nothing. An inner one would have Spark
     # convert each time twice, to test it for null first.
@@ -146,7 +147,7 @@ def enrich_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_logs_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match events to ranges by the interval alone, for directories without a usable join key."""
     logs, ranges = (read_dataset(spark, data_dir, name) for name in ("game_logs", "ip_ranges"))
-    located = locate(logs, ranges, by_join_key=False)
+    located = locate(logs, ranges.select("start_ip_int", "end_ip_int", *PLACE), by_join_key=False)
     return located.select("ip_address", "user_event", "user_login", "datetime_iso8601", *PLACE)
 
 

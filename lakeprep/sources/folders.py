@@ -20,13 +20,14 @@ FILE_SCHEMA = "relative_path string, size_bytes bigint, last_modified timestamp"
 BLOCK_BYTES = 8 << 20
 ENTRIES_PER_TASK = 20_000
 
+_BLOCK_KEY = ["relative_path", "block"]
 _BLOCK_SCHEMA = f"{FILE_SCHEMA}, block bigint, content binary, error string"
 
 _TASK_BYTES = 64 << 20
 _LEAST_TASK_BYTES = 256 << 10
 # Opening a file takes about as long as reading and parsing this much.
 _LOCAL_OPEN_BYTES, _REMOTE_OPEN_BYTES = 4 << 10, 256 << 10
-# gzip shrinks by up to 1,032 times, so a file this many times below a block can be unpacked whole.
+# gzip can shrink text a thousandfold, so a packed file counts as large this many times sooner.
 _GZIP_MARGIN = 128
 
 
@@ -94,7 +95,7 @@ class Folder:
             F.sum(F.when(~F.col("is_large"), work)), F.sum(F.when(F.col("is_large"), work))
         ).first()
 
-        whole = files.where(~F.col("is_large")).withColumn("block", F.lit(None).cast("bigint"))
+        whole = _as_whole_files(files.where(~F.col("is_large")))
         records = _parse(self._fetch(whole, file_format, small_bytes or 0), file_format)
         if large_bytes:
             large = self._block_by_block(files.where("is_large"), file_format, large_bytes)
@@ -102,27 +103,30 @@ class Folder:
         return records.select(*FILE_COLUMNS, "record_number", "value", "error")
 
     def _block_by_block(self, files: DataFrame, file_format: FileFormat, size: int) -> DataFrame:
-        """Parse large files block by block, numbering records by the counts of earlier blocks."""
-        can_seek = ~F.col("relative_path").endswith(".gz") & F.lit(bool(file_format.split_at))
+        """Parse large files block by block, numbering records by the counts of earlier blocks.
+
+        Tasks first try to slice their blocks straight out of a file. If every block ends between
+        two records, then every block also starts between two. Any other file, and a packed one,
+        is cut up by a task that reads it from the start; its parsing is still shared out.
+        """
+        can_seek = ~F.col("relative_path").endswith(".gz") & F.lit(bool(file_format.slicer))
         ranges = F.sequence(F.lit(0), F.floor((F.col("size_bytes") - 1) / self.block_bytes))
-        by_range = files.where(can_seek).withColumn("block", F.explode(ranges))
-        in_turn = files.where(~can_seek).withColumn("block", F.lit(None).cast("bigint"))
-        # One task has to read such a file, but the far costlier parsing can be shared out.
-        cut = self._fetch(in_turn, file_format, size)
-        shared_out = cut.repartition(self._tasks_for(size), "relative_path", "block")
-        blocks = self._fetch(by_range, file_format, size).union(shared_out)
-
-        count = F.coalesce(file_format.count(*_block_text()), F.lit(0))
-        so_far = F.sum("count").over(Window.partitionBy("relative_path").orderBy("block"))
-        offsets = blocks.select("relative_path", "block", count.alias("count")).select(
-            "relative_path", "block", (so_far - F.col("count")).alias("earlier")
-        )
-        placed = blocks.join(materialize(offsets), ["relative_path", "block"], "left")
-        return _parse(placed, file_format, F.col("earlier"))
+        slices = files.where(can_seek).withColumn("block", F.explode(ranges))
+        trials = _offsets(self._fetch(slices, file_format, size), file_format)
+        offsets = materialize(trials.where("is_cut_cleanly"))
+        blocks = self._fetch(slices.join(offsets, _BLOCK_KEY, "left_semi"), file_format, size)
+
+        others = files.join(offsets, "relative_path", "left_anti")
+        if not others.isEmpty():
+            cut = self._fetch(_as_whole_files(others), file_format, size)
+            shared_out = cut.repartition(self._tasks_for(size), *_BLOCK_KEY)
+            offsets = offsets.union(materialize(_offsets(shared_out, file_format)))
+            blocks = blocks.union(shared_out)
+        return _parse(blocks.join(offsets, _BLOCK_KEY, "left"), file_format, F.col("earlier"))
 
     def _fetch(self, requests: DataFrame, file_format: FileFormat, size: int) -> DataFrame:
         fetch = partial(
-            transfer.fetch, self.uri, self.block_bytes, file_format.split_at, file_format.cutter
+            transfer.fetch, self.uri, self.block_bytes, file_format.slicer, file_format.cutter
         )
         return requests.repartition(self._tasks_for(size)).mapInArrow(fetch, _BLOCK_SCHEMA)
 
@@ -134,11 +138,28 @@ class Folder:
         return self.spark.sparkContext.defaultParallelism
 
 
+def _as_whole_files(files: DataFrame) -> DataFrame:
+    return files.withColumn("block", F.lit(None).cast("bigint"))
+
+
 def _block_text() -> tuple[Column, Column]:
     """The text of a fetched block, and whether it is the first of its file."""
     return F.col("content").cast("string"), F.col("block") == 0
 
 
+def _offsets(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
+    """For each block, the records ``earlier`` in its file, and whether that ``is_cut_cleanly``."""
+    counted = blocks.select(*_BLOCK_KEY, file_format.count(*_block_text()).alias("count"))
+    in_order = Window.partitionBy("relative_path").orderBy("block")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counted.select(
+        *_BLOCK_KEY,
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"),
+        F.bool_and(F.col("count").isNotNull()).over(whole_file).alias("is_cut_cleanly"),
+    )
+
+
 def _parse(blocks: DataFrame, file_format: FileFormat, earlier: Column | int = 0) -> DataFrame:
     block_error = F.coalesce(
         F.col("error"),

@@ -24,8 +24,8 @@ class FileFormat(ABC):
     expectation = "malformed content"
 
     @property
-    def split_at(self) -> bytes | None:
-        """A byte that always ends a record. With one, many tasks can read one plain file."""
+    def slicer(self) -> transfer.Slicer | None:
+        """How a task takes a block from the middle of a file. It may guess; ``count`` checks."""
         return None
 
     @property
@@ -38,7 +38,7 @@ class FileFormat(ABC):
         """The array of records in a block."""
 
     def count(self, text: Column, is_first_block: Column) -> Column:
-        """The number of records in a sound block."""
+        """The number of records in a block; null if it ends in the middle of one."""
         return F.array_size(self.records(text, is_first_block))
 
     def value(self, record: Column) -> Column:
@@ -59,10 +59,8 @@ class Delimited(FileFormat):
         field_delimiter: The character between fields.
         record_delimiter: The character after each record; by default LF or CRLF.
         header_records: How many records to leave out at the start of every file.
-        quote: A character that may enclose a field. It protects delimiters, stands for itself
-            when doubled, and tells the empty string from null.
-        multiline: Whether quotes can hold a record delimiter. Turn it off if they never do,
-            so that a large file can be read by many tasks.
+        quote: A character that may enclose a field. It protects both delimiters, stands for
+            itself when doubled, and tells the empty string from null.
         trim_spaces: Whether to drop the spaces around each field.
 
     Records without any character are skipped.
@@ -72,7 +70,6 @@ class Delimited(FileFormat):
     record_delimiter: str | None = None
     header_records: int = 0
     quote: str | None = None
-    multiline: bool = True
     trim_spaces: bool = False
 
     def __post_init__(self):
@@ -81,20 +78,23 @@ class Delimited(FileFormat):
             raise ValueError("delimiters and the quote must be different, single ASCII characters")
 
     @property
-    def split_at(self) -> bytes | None:
-        return None if self.quote and self.multiline else (self.record_delimiter or "\n").encode()
+    def slicer(self) -> transfer.Slicer:
+        return partial(transfer.slice_text, self._record_end.encode())
 
     @property
     def cutter(self) -> transfer.Cutter:
-        if self.split_at:
-            return partial(transfer.cut_after_match, f".*{self._record_end}".encode())
-        # A quote that is still open may be closed by text that has not been read yet.
-        field = f"(?:{self._enclosed}(?!{_escaped(self.quote)})|(?!{self._opening})){self._plain}"
-        records = f"(?:{self._record(field)}{self._record_end})*+"
-        return partial(transfer.cut_after_match, records.encode())
+        records = f"(?:{self._closed_record}{self._record_end})*+" if self.quote else None
+        return partial(transfer.cut_after_match, (records or f".*{self._record_end}").encode())
+
+    def count(self, text: Column, is_first_block: Column) -> Column:
+        count = super().count(text, is_first_block)
+        if not self.quote:
+            return count
+        record = self._closed_record
+        return F.when(text.rlike(rf"\A(?:{record}{self._record_end})*+{record}\z"), count)
 
     def records(self, text: Column, is_first_block: Column) -> Column:
-        if not self.split_at:
+        if self.quote:
             record = self._record(f"(?:{self._enclosed})?+{self._plain}")
             records = F.regexp_extract_all(text, F.lit(rf"({record})(?:{self._record_end}|\z)"), 1)
         elif self.record_delimiter:
@@ -153,6 +153,12 @@ class Delimited(FileFormat):
             return f"[^{delimiter}{self._record_end}]*+"
         return rf"(?:[^{delimiter}\r\n]++|\r(?!\n))*+"
 
+    @property
+    def _closed_record(self) -> str:
+        """A record that leaves no quote open, so that no later text can become part of it."""
+        start = f"{self._enclosed}(?!{_escaped(self.quote)})|(?!{self._opening})"
+        return self._record(f"(?:{start}){self._plain}")
+
     def _record(self, field: str) -> str:
         """Fields with delimiters between them; a record without quotes is matched in one step."""
         ends = self._record_end if self.record_delimiter else r"\r\n"
@@ -166,6 +172,10 @@ class JsonArray(FileFormat):
 
     expectation = "not exactly one strict JSON array"
 
+    @property
+    def slicer(self) -> transfer.Slicer:
+        return transfer.slice_json_array
+
     @property
     def cutter(self) -> transfer.Cutter:
         return transfer.cut_json_array
@@ -195,8 +205,8 @@ class JsonLines(FileFormat):
     """Each line that is not blank is one strict JSON value, and so one VARIANT record."""
 
     @property
-    def split_at(self) -> bytes:
-        return b"\n"
+    def slicer(self) -> transfer.Slicer:
+        return partial(transfer.slice_text, b"\n")
 
     @property
     def cutter(self) -> transfer.Cutter:

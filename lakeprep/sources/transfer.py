@@ -28,7 +28,11 @@ Batches = Iterator[pa.RecordBatch]
 # Takes buffered bytes and returns a block of whole records and the rest, or None to read on.
 Cutter = Callable[[bytes], tuple[bytes, bytes] | None]
 
+# Takes a file and two positions, and returns the records between the cuts that follow them.
+Slicer = Callable[[pa.NativeFile, int, int], bytes]
+
 MOST_BLOCK_BYTES = 512 << 20
+_MOST_SEARCH_BYTES = 16 << 20
 _BATCH_BYTES = 8 << 20
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -46,6 +50,10 @@ _BLOCK = pa.schema(
 )
 
 
+class NoCutError(Exception):
+    """No place to cut a file between two records was found within reach."""
+
+
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return file_system, root.rstrip("/")
@@ -100,20 +108,35 @@ def cut_json_array(buffered: bytes) -> tuple[bytes, bytes] | None:
     return buffered[: commas[-2]] + b"]", b"[" + buffered[commas[-2] + 1 :]
 
 
-def _next_record_start(file: pa.NativeFile, position: int, record_end: bytes) -> int:
-    while position < file.size():
-        ahead = file.read_at(1 << 16, position)
-        if (index := ahead.find(record_end)) >= 0:
-            return position + index + 1
-        position += len(ahead)
-    return file.size()
+def _next_cut(file: pa.NativeFile, position: int, pattern: bytes) -> int:
+    """The end of the first match at or after a position, or the start or end of the file."""
+    length = 1 << 16
+    while 0 < position < file.size():
+        if found := re.search(pattern, file.read_at(length, position)):
+            return position + found.end()
+        if position + length >= file.size():
+            return file.size()
+        if (length := length * 4) > _MOST_SEARCH_BYTES:
+            raise NoCutError
+    return min(position, file.size())
+
+
+def slice_text(record_end: bytes, file: pa.NativeFile, start: int, end: int) -> bytes:
+    start, end = _next_cut(file, start, record_end), _next_cut(file, end, record_end)
+    return file.read_at(end - start, start) if start < end else b""
 
 
-def _read_range(file: pa.NativeFile, block: int, block_bytes: int, record_end: bytes) -> bytes:
-    """One stretch of a plain file, with both of its ends moved on to the start of a record."""
-    start = _next_record_start(file, block * block_bytes, record_end) if block else 0
-    end = _next_record_start(file, (block + 1) * block_bytes, record_end)
-    return file.read_at(end - start, start) if end > start else b""
+def slice_json_array(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """Part of an array of objects, cut before objects that start with the same key as the first."""
+    first = re.match(rb'\s*\[\s*(\{\s*"[^"]*")', file.read_at(1 << 10, 0))
+    if not first:
+        raise NoCutError
+    comma = rb"\}\s*,(?=\s*" + re.escape(first[1]) + rb")"
+    start, end = _next_cut(file, start, comma), _next_cut(file, end, comma)
+    if start == end:
+        return b"[]"
+    text = (b"[" if start else b"") + file.read_at(end - start, start)
+    return text if end == file.size() else text.removesuffix(b",") + b"]"
 
 
 def _read_in_turn(stream, block_bytes: int, cut: Cutter | None) -> Iterator[bytes]:
@@ -124,28 +147,28 @@ def _read_in_turn(stream, block_bytes: int, cut: Cutter | None) -> Iterator[byte
             block, buffered = halves
             yield block
         if len(buffered) > MOST_BLOCK_BYTES:
-            raise OverflowError(f"a record is longer than {MOST_BLOCK_BYTES} bytes")
+            raise NoCutError
     yield buffered
 
 
 def _file_blocks(
-    file: pa.NativeFile, request: dict, block_bytes: int, record_end: bytes, cut: Cutter | None
+    file: pa.NativeFile, request: dict, block_bytes: int, slicer: Slicer | None, cut: Cutter | None
 ) -> Iterator[tuple[int, bytes | None, str | None]]:
-    if request["block"] is not None:
-        yield request["block"], _read_range(file, request["block"], block_bytes, record_end), None
-        return
-    stream = gzip.GzipFile(fileobj=file) if request["relative_path"].endswith(".gz") else file
-    if not request["is_large"]:
-        block_bytes, cut = request["size_bytes"] + 1, None
-    number = 0
+    number = request["block"] or 0
     try:
+        if request["block"] is not None:
+            yield number, slicer(file, number * block_bytes, (number + 1) * block_bytes), None
+            return
+        if not request["is_large"]:
+            block_bytes, cut = request["size_bytes"] + 1, None
+        stream = gzip.GzipFile(fileobj=file) if request["relative_path"].endswith(".gz") else file
         for content in _read_in_turn(stream, block_bytes, cut):
             yield number, content, None
             number += 1
     except (gzip.BadGzipFile, EOFError, zlib.error) as damage:
         yield number, None, f"damaged gzip data: {damage}"
-    except OverflowError as excess:
-        yield number, None, str(excess)
+    except NoCutError:
+        yield number, None, "a record is too long"
 
 
 def _in_batches(blocks: Iterable[dict]) -> Batches:
@@ -161,7 +184,7 @@ def _in_batches(blocks: Iterable[dict]) -> Batches:
 
 
 def fetch(
-    uri: str, block_bytes: int, record_end: bytes | None, cut: Cutter | None, requests: Batches
+    uri: str, block_bytes: int, slicer: Slicer | None, cut: Cutter | None, requests: Batches
 ) -> Batches:
     """Read files, or one block of each, unpacking gzip.
 
@@ -173,7 +196,7 @@ def fetch(
     def blocks() -> Iterator[dict]:
         for request in _rows(requests):
             with file_system.open_input_file(f"{root}/{request['relative_path']}") as file:
-                pieces = _file_blocks(file, request, block_bytes, record_end, cut)
+                pieces = _file_blocks(file, request, block_bytes, slicer, cut)
                 for block, content, error in pieces:
                     yield {**request, "block": block, "content": content, "error": error}
 

@@ -151,9 +151,9 @@ def add_column(
         return
     schema = StructType([*state.schema, *added])
     properties = key_sequence(name, *sequence) if sequence else {}
-    rows, sequences = _fill_omitted(table.read(), schema, properties, {name})
+    rows, sequences = _fill_omitted(table.read(state.folders), schema, properties, {name})
     _require_unique(rows.limit(0), rows, added)
-    table.rewrite(rows, schema=schema, properties=sequences)
+    table.rewrite(rows, state.folders, schema=schema, properties=sequences)
 
 
 def update_where(

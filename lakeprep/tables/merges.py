@@ -147,7 +147,7 @@ def upsert(
     state = table.state()
     winners = first_per_group(source, key, preference).select(*state.schema.names)
     if not state.row_count:
-        table.rewrite(winners)
+        table.rewrite(winners, [])
         return _report(table, 0)
     winners = materialize(winners)
     folders = table.folders_for(winners.select(*key))

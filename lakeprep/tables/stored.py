@@ -189,6 +189,8 @@ class StoredTable:
         """Put ``rows`` in the place of the given folders, or of the whole table."""
         state = self.state()
         replaced = set(state.folders if folders is None else folders)
+        if not replaced <= set(state.folders):
+            raise RuntimeError(f"another writer has rewritten rows of {self.location}")
         kept = [folder for folder in state.folders if folder not in replaced]
         kept_rows = state.row_count - self.read(sorted(replaced)).count() if kept else 0
         base = replace(state, schema=schema or state.schema, folders=kept, row_count=kept_rows)

@@ -10,7 +10,7 @@ from lakeprep.sources.external import ExternalTable
 from lakeprep.sources.folders import Folder, Inbox, readable
 from lakeprep.sources.formats import Delimited, JsonArray, JsonLines, JsonObject
 from tests.brute_force.delimited import split_records
-from tests.helpers import assert_rows, frame, rows_of, utc
+from tests.helpers import assert_rows, frame, plan_of, rows_of, utc
 
 AWKWARD_NAMES = ["_marker", ".hidden", "a b/c%20d+e", "a b/deep/er/[x]*.txt", "é/ü:#?.txt", "ab"]
 
@@ -20,6 +20,10 @@ def values(folder, file_format, value=None):
     return records.select("relative_path", "record_number", "value" if value is None else value)
 
 
+def is_read_without_shuffling_content(records) -> bool:
+    return "hashpartitioning(relative_path" not in plan_of(records)
+
+
 @pytest.mark.parametrize("entries_per_task", [1, 1000])
 def test_listing_misses_no_file(land, entries_per_task):
     folder = land({name: name for name in AWKWARD_NAMES} | {"empty": ""})
@@ -82,7 +86,7 @@ def test_clashing_delimiters_are_refused():
         Delimited("|", ";"),
         Delimited(",", header_records=1, quote='"'),
         Delimited("|", "\r", quote='"'),
-        Delimited(",", ";", header_records=1, quote='"', multiline=False),
+        Delimited(",", ";", header_records=1, quote='"'),
     ],
 )
 def test_large_text_reads_the_same_in_blocks(land, many_tasks, file_format):
@@ -117,6 +121,24 @@ def test_large_json_reads_the_same_in_blocks(land, many_tasks):
         assert_rows([(name, n, json.loads(text)) for name, n, text in read], expected)
 
 
+@pytest.mark.parametrize(("field", "is_sliced"), [("a,b", True), ("a\n" * 9, False)])
+def test_quoted_text_is_sliced_unless_a_cut_falls_inside_quotes(land, field, is_sliced):
+    content = "".join(f'"{field}",{number}\n' for number in range(1, 60))
+    read = values(land({"f": content}, block_bytes=50), Delimited(quote='"'))
+    assert_rows(read, [("f", number, [field, str(number)]) for number in range(1, 60)])
+    assert is_read_without_shuffling_content(read) == is_sliced
+
+
+@pytest.mark.parametrize(("inner_key", "is_sliced"), [("other", True), ("id", False)])
+def test_json_is_sliced_unless_nested_objects_look_like_records(land, inner_key, is_sliced):
+    documents = [{"id": n, "in": [{inner_key: '},{"id"'}] * (n % 9)} for n in range(1, 60)]
+    folder = land({"f": json.dumps(documents)}, block_bytes=50)
+    read = values(folder, JsonArray(), F.to_json("value"))
+    actual = [(number, json.loads(text)) for _, number, text in rows_of(read)]
+    assert_rows(actual, enumerate(documents, 1))
+    assert is_read_without_shuffling_content(read) == is_sliced
+
+
 @pytest.mark.parametrize("block_bytes", [8, 1 << 20])
 def test_every_broken_json_file_shows_an_error(land, block_bytes):
     # Made up for the test, and broken on purpose.
@@ -130,6 +152,10 @@ def test_every_broken_json_file_shows_an_error(land, block_bytes):
         "double comma": f"[{many},,{many}]",
         "trailing comma": f"[{many},]",
         "octal": f"[{many},010]",
+        "cut objects": "[" + '{"k":1},' * 9,
+        "objects and a comma": "[" + '{"k":1},' * 9 + "]",
+        "objects outside": "[" + '{"k":1},' * 9 + '{"k":1}]' + ',{"k":1}' * 9,
+        "two arrays of objects": ("[" + '{"k":1},' * 9 + '{"k":1}]') * 2,
         "repeated key": '[{"a":1,"a":1}]',
         "bad bytes": b'["\xff"]',
         "cut.gz": gzip.compress(f"[{many}]".encode())[:-3],

@@ -43,7 +43,7 @@ def test_salted_join_spreads_exact_copies(spark, many_tasks):
 NEAR_BIN_EDGES = st.builds(
     lambda sign, bits, offset: sign * 2**bits + offset,
     st.sampled_from([1, -1]),
-    st.sampled_from([0, 8, 9, 16, 18, 19, 28, 32, 62]),
+    st.sampled_from([0, 8, 9, 10, 11, 16, 18, 19, 20, 21, 28, 30, 32, 62]),
     st.integers(-1, 1),
 )
 

@@ -81,6 +81,14 @@ def test_a_failed_change_leaves_the_table_as_it_was(table, batch, change):
     assert_rows(table.read(), STORED)
 
 
+def test_a_change_to_rows_that_were_rewritten_meanwhile_is_refused(table):
+    folders = table.state().folders
+    table.compact()
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.rewrite(table.read(folders), folders)
+    assert_rows(table.read(), STORED)
+
+
 def test_declared_types_are_enforced(spark, warehouse):
     schema = declare("price decimal(3,1), vector array<int>", vector_sizes={"vector": 2})
     table = warehouse.table("shop.typed").create(schema)
