@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even when that costs the following step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of a stream generates more classes than the default cache holds, and each restart
+    # of a stream would get an empty cache of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
