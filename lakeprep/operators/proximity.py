@@ -30,6 +30,7 @@ _SLACK = 1e-9
 _ROWS_PER_CELL_SHARE = 2_000
 
 _SHORTEST_PIECE_M = 100.0
+_MANY_COPIES = 20
 
 # Each grid of a nearest-neighbour search has cells an eighth as wide as the last, down to 1 cm.
 _ZOOM = 8
@@ -45,6 +46,11 @@ def _other_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ("lng", "lat")]
 
 
+def _fan_out_tasks(rows: DataFrame) -> int:
+    """A fixed task count, for rows that multiply and whose few bytes would get them one task."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_position(rows: DataFrame, name: str) -> DataFrame:
     position = Vector.from_degrees(F.col("lng").cast("double"), F.col("lat").cast("double"))
     return rows.select(*_other_columns(rows), *position.columns(name))
@@ -148,10 +154,8 @@ def nearest_targets(
     cells = materialize(_nested_grids(targets, per, widths))
     fullest = dict(cells.groupBy("_width").agg(F.max("_targets")).collect())
 
-    # Each point fans out to many cells, so its few bytes must not decide the number of tasks.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    search = _with_position(points, "_point").repartition(tasks, *_other_columns(points))
-    search = _in_cells(search, "_point", reach, widest)
+    search = points.repartition(_fan_out_tasks(points), *_other_columns(points))
+    search = _in_cells(_with_position(search, "_point"), "_point", reach, widest)
     for width in widths:
         parents = search.withColumnsRenamed(dict(zip(_axes("_cell"), _axes("_parent"))))
         shared = [name for name in (*per, *_axes("_parent")) if name in parents.columns]
@@ -215,12 +219,39 @@ def _as_other(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.toDF(*(name if name in keep else f"other_{name}" for name in rows.columns))
 
 
-def lines_within(lines: DataFrame, limit_m: float) -> DataFrame:
+def lines_within(lines: DataFrame, limit_m: float, many_copies: int = _MANY_COPIES) -> DataFrame:
     """Pairs of the lines ``(id, vertices)`` that come within ``limit_m`` metres of each other.
 
-    Returns ``id_1 < id_2`` and their least ``distance_m``. Every edge is covered by a chain of
-    small balls, so a long edge is listed only in the cells along it. Edges are measured only
-    where two balls touch, and only in one of the cells that those balls share.
+    Returns ``id_1 < id_2`` and their least ``distance_m``. A line that is listed under more than
+    ``many_copies`` ids is measured once, and its pairs are then handed to all of them.
+    """
+    lines = materialize(lines.select("id", "vertices"))
+    copied = find_hot_keys(lines, ["vertices"], many_copies)
+    if not copied:
+        return _near_lines(lines, limit_m)
+
+    is_copy = copied.holds(["vertices"])
+    firsts = materialize(lines.where(is_copy).groupBy("vertices").agg(F.min("id").alias("id")))
+    copies = lines.where(is_copy).withColumnRenamed("id", "copy")
+    copies = materialize(salted_join(copies, firsts, ["vertices"]).select("id", "copy"))
+    pairs = _near_lines(lines.where(~is_copy).unionByName(firsts), limit_m)
+    one, other = F.coalesce("one", "id_1"), F.coalesce("other", "id_2")
+    return (
+        pairs.union(firsts.select("id", "id", F.lit(0.0)))
+        .join(copies.toDF("id_1", "one"), "id_1", "left")
+        .repartition(_fan_out_tasks(lines), one)
+        .join(copies.toDF("id_2", "other"), "id_2", "left")
+        .where((F.col("id_1") != F.col("id_2")) | (one < other))
+        .select(F.least(one, other), F.greatest(one, other), "distance_m")
+        .toDF(*pairs.columns)
+    )
+
+
+def _near_lines(lines: DataFrame, limit_m: float) -> DataFrame:
+    """Measure the edges that may be near each other.
+
+    Every edge is covered by a chain of small balls, so a long edge is listed only in the cells
+    along it. Edges are measured only where two balls touch, and in one of the cells they share.
     """
     limit = limit_m / EARTH_RADIUS_M
     piece = max(2 * limit_m, _SHORTEST_PIECE_M) / EARTH_RADIUS_M
@@ -228,7 +259,7 @@ def lines_within(lines: DataFrame, limit_m: float) -> DataFrame:
 
     edge = Arc.named("edge")
     balls = (
-        _edges(materialize(lines))
+        _edges(lines)
         .withColumn("_angle", chord_angle(edge.squared_chord))
         .withColumn("_pieces", F.floor(F.col("_angle") / piece) + 1)
         .withColumn("_step", F.col("_angle") / F.col("_pieces"))

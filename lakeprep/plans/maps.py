@@ -126,6 +126,7 @@ def within_radius(rows: DataFrame, centre: Site, radius_m: float) -> DataFrame:
     """The features with any point within a radius of a centre, with their ``distance_m``."""
     distance = SiteDistance(rows.sparkSession, centre)
     measured = with_shapes(rows).withColumn("_distance", distance("shape"))
+    # A SQL function cannot be called inside a generator, hence the two steps.
     fixed = with_computed(measured, "distance_m", F.col("_distance"))
     return fixed.where(F.col("distance_m") <= radius_m).select(*rows.columns, "distance_m")
 

@@ -143,9 +143,10 @@ def add_column(
         raise ValueError(f"the table already has a column {name}")
     added = declare(definition, {name: default} if default else None, [name] if unique else ())
     if not sequence and not unique and re.fullmatch(_LITERAL, default or "NULL"):
-        # Spark supplies the value when it reads a file that lacks the column: nothing is rewritten.
-        sample, _ = _fill_omitted(table.spark.range(1).select(), added, {}, {name})
-        conform(sample, added).collect()
+        # One trial row shows that the value fits. Spark then supplies it whenever it reads a file
+        # that lacks the column, so nothing is rewritten.
+        trial, _ = _fill_omitted(table.spark.range(1).select(), added, {}, {name})
+        conform(trial, added).collect()
         filled = with_value_for_old_files(added[name], default or "NULL")
         table.rewrite(table.read([]), [], schema=StructType([*state.schema, filled]))
         return

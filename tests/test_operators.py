@@ -185,8 +185,8 @@ def test_groups_within_a_limit(spark, many_tasks, limit, crowd):
     assert_rows(proximity.groups_within(*sides, "g", limit, crowded_above=50), expected)
 
 
-@pytest.mark.parametrize("limit", [0, 50, 700])
-def test_lines_within_a_limit(spark, many_tasks, limit):
+@pytest.mark.parametrize(("limit", "copies"), [(0, 0), (50, 0), (700, 0), (700, 30)])
+def test_lines_within_a_limit(spark, many_tasks, limit, copies):
     chance = random.Random(5)
     lines = [
         [scattered(chance, centre, 0.01) for _ in range(chance.randint(2, 3))]
@@ -197,6 +197,7 @@ def test_lines_within_a_limit(spark, many_tasks, limit):
     lines += [[(20.0, 10.0), (20.0, 10.001)], [(20.0, 10.0012), (20.0, 10.002)]]
     lines += [[(20.0001, 10.0), (20.0001, 10.0)]]
     lines += [[(180.0, 5.0), (179.999, 5.0)], [(-180.0, 5.0), (-179.999, 5.0)]]
+    lines += lines[5:7] * copies
     rows = [(key, [{"x": x, "y": y} for x, y in line]) for key, line in enumerate(lines)]
     listed = frame(spark, rows, "id bigint, vertices array<struct<x: double, y: double>>")
     expected = shapes.near_lines(dict(enumerate(lines)), limit)
