@@ -82,9 +82,7 @@ def _ingest(
     job = FilesToEnriched(Folder(spark, landing), directory, Warehouse(spark, warehouse))
     job.catch_up()
     if every:
-        job.start(every)
-        spark.streams.awaitAnyTermination()
-        job.stop()
+        job.run(every)
     return job.ingest.health()
 
 

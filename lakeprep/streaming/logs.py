@@ -4,6 +4,9 @@ None of these jobs has a watermark, since no event is ever too late. What they n
 is in their target tables, which are laid out by week, so a batch only touches recent weeks.
 """
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from lakeprep.plans.sessions import SESSION_SCHEMA, sessions
 from lakeprep.scratch import materialize
 from lakeprep.sources.folders import Folder
 from lakeprep.streaming.feeds import ChangeFeed
-from lakeprep.streaming.ingest import FileIngest
+from lakeprep.streaming.ingest import PATIENCE, FileIngest
 from lakeprep.streaming.jobs import StreamJob
 from lakeprep.tables.merges import MergeReport, merge_first_arrivals
 from lakeprep.tables.stored import StoredTable
@@ -96,12 +99,12 @@ def session_job(logs: StoredTable, ranges: DataFrame, target: StoredTable) -> St
 
 def hourly_activity(logs: DataFrame) -> DataFrame:
     """Events per UTC hour and event name, and how many of them were loaded late."""
-    time = F.col("datetime_iso8601")
-    due = F.timestamp_add("MINUTE", F.lit(LATE_AFTER_MINUTES), time)
+    happened = F.col("datetime_iso8601")
+    due = F.timestamp_add("MINUTE", F.lit(LATE_AFTER_MINUTES), happened)
     is_late = utc_wall_clock("load_ltz") > due
     return (
-        logs.where(time.isNotNull())
-        .groupBy(floor_to_hour(time).alias("hour_utc"), "user_event")
+        logs.where(happened.isNotNull())
+        .groupBy(floor_to_hour(happened).alias("hour_utc"), "user_event")
         .agg(F.count("*").alias("events"), F.count_if(is_late).alias("late_events"))
     )
 
@@ -136,6 +139,21 @@ class FilesToEnriched:
         self.ingest.start(interval)
         self.enrichment.start(interval)
 
+    def run(self, interval: str = "5 minutes", refresh_every: timedelta = PATIENCE / 2) -> None:
+        """Run until either stage is stopped or fails, and then stop the other.
+
+        Now and then the folder is searched for the files that a stream does not notice.
+        """
+        self.start(interval)
+        try:
+            stages, refreshed = (self.ingest.query, self.enrichment.query), time.monotonic()
+            while not any(stage.awaitTermination(1) for stage in stages):
+                if time.monotonic() - refreshed > refresh_every.total_seconds():
+                    self.ingest.refresh()
+                    refreshed = time.monotonic()
+        finally:
+            self.stop()
+
     def catch_up(self) -> None:
         """Take every file that has arrived through both stages."""
         self.ingest.catch_up()

@@ -48,3 +48,19 @@ def test_scheduled_commands_can_be_repeated(run, command):
     run(f"{command} {places}")
     run(f"{command} {places}")
     assert run("sql 'TABLE enhanced_logs_enhanced' --warehouse {tmp}/tables").count("Denver") == 1
+
+
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("inventory", "logs/feed/cut"),
+        ("backlog --warehouse {tmp}/tables", "waiting"),
+        ("audit --lookups {tmp}/landing --warehouse {tmp}/tables", "249"),
+        ("catalog --lookups {tmp}/landing --data {tmp}/data", "L | S"),
+        ("trails --data {tmp}/data", "Ridge"),
+    ],
+)
+def test_commands_over_a_landing_area(run, datasets, tmp_path, command, shown):
+    datasets(sweatsuits=[("Red", "r.png", None)], trail_points=[(1, "Ridge", 0.0, 0.0, 1, 0.0)])
+    write_files(tmp_path / "landing", {"sizes.txt": "S;L", "images/r.png": ""})
+    assert shown in run(command + " --landing {tmp}/landing")

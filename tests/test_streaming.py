@@ -1,5 +1,7 @@
 import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -32,8 +34,8 @@ def numbers(warehouse):
 
 
 def log_file(*logins, address="0.0.0.1"):
-    time = "2024-03-01 10:00:00"
-    event = {"user_event": "login", "datetime_iso8601": time, "ip_address": address}
+    moment = "2024-03-01 10:00:00"
+    event = {"user_event": "login", "datetime_iso8601": moment, "ip_address": address}
     return json.dumps([{**event, "user_login": login} for login in logins])
 
 
@@ -175,6 +177,22 @@ def test_files_reach_the_enriched_table_once_across_restarts(land, warehouse, ra
     assert_rows(job.enrichment.target.read().select("gamer_name", "city"), expected)
 
 
+def test_the_whole_job_keeps_running_until_a_stage_ends(land, warehouse, ranges):
+    job = logs.FilesToEnriched(land({}), ranges, warehouse)
+    job.catch_up()
+    land({"logs/feed/1.json": log_file("ann"), "logs/feed/_2.json": log_file("bo")})
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(job.run, "50 milliseconds", timedelta(0))
+        try:
+            deadline = time.monotonic() + 120
+            while job.enrichment.target.state().row_count < 2:
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.1)
+        finally:
+            job.ingest.stop()
+    assert running.result() is None and not job.enrichment.is_running
+
+
 def test_a_feed_changes_its_target_exactly_once(spark, warehouse, numbers):
     feed, target = ChangeFeed(numbers, "copy").create(), warehouse.table("a.b").create("id bigint")
 
