@@ -6,6 +6,7 @@ a polygon. ``x`` is the longitude and ``y`` the latitude, in degrees. Invalid in
 """
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -105,7 +106,10 @@ def from_geojson(geometry: Column | str) -> Column:
 
 def coordinate_text(degrees: Column | str) -> Column:
     """A coordinate in plain notation with exactly 8 decimals, halves going away from zero."""
-    return column(degrees).cast(COORDINATE).cast("string")
+    fixed = column(degrees).cast(COORDINATE)
+    # Outside ANSI mode, a cast writes very small decimals with an exponent.
+    is_tiny = F.abs(degrees) < Decimal("0.00001")
+    return F.when(is_tiny, F.format_number(fixed, 8)).otherwise(fixed.cast("string"))
 
 
 def wkt_vertex(lng: Column | str, lat: Column | str) -> Column:

@@ -137,8 +137,8 @@ def nearest_targets(
     """The ``count`` targets nearest to each point, with their ``distance_m`` and ``rank``.
 
     Both sides have ``lng`` and ``lat``, which are dropped; the other columns of ``points`` must
-    identify a point. Equal distances are ordered by the target columns ``ties``. With ``per``,
-    each group of targets is searched on its own.
+    identify a point. Distances that are equal to the micrometre are ordered by the target columns
+    ``ties``. With ``per``, each group of targets is searched on its own.
 
     Targets are counted in nested grids. Each point descends from coarse cells to fine ones and
     drops every cell that lies beyond the distance within which it is sure of ``count`` targets.
@@ -166,7 +166,7 @@ def nearest_targets(
 
     pairs = search.join(targets.withColumns(_cell_of("_target", width)), [*per, *_axes("_cell")])
     measured = _measured(pairs, limit_m).select(*columns, "distance_m")
-    return top_per_group(measured, key, ["distance_m", *ties], count, "rank")
+    return top_per_group(measured, key, [F.rint(F.col("distance_m") * 1e6), *ties], count, "rank")
 
 
 def groups_within(

@@ -40,6 +40,14 @@ def test_wkt_is_validated_and_survives_a_round_trip(spark):
     assert evaluate(spark, rewritten, expected) == expected
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_coordinates_are_always_written_in_plain_notation(spark, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    texts = evaluate(session, geo.coordinate_text("v"), [-4e-9, -5e-9, 2e-7, -104.5], "double")
+    assert texts == ["0.00000000", "-0.00000001", "0.00000020", "-104.50000000"]
+
+
 def test_geojson_geometries(spark):
     geometries = [
         ("Point", [1, 2, "high"]),

@@ -219,3 +219,10 @@ def test_nearest_targets_however_far_or_crowded(spark, many_tasks, crowd):
         expected += [(index, key, metres, rank) for rank, (metres, key) in enumerate(nearest, 1)]
     sides = point_frame(spark, points, "p"), point_frame(spark, targets, "t")
     assert_rows(proximity.nearest_targets(*sides, 3, ["t"], targets_per_leaf=8), expected)
+
+
+def test_equally_distant_targets_are_ranked_by_id(spark):
+    pole = point_frame(spark, [(0.0, 90.0)], "p")
+    ring = point_frame(spark, [(lng * 17.3, 39.75) for lng in range(-10, 10)], "t")
+    nearest = proximity.nearest_targets(pole, ring, 3, ["t"])
+    assert_rows(nearest.select("rank", "t"), [(1, 0), (2, 1), (3, 2)])
