@@ -121,11 +121,17 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_enriched_table(
-    table: StoredTable, rows: DataFrame | None = None, extra: str = "", if_exists: str = "keep"
+    table: StoredTable,
+    rows: DataFrame | None = None,
+    extra: str = "",
+    period: str = "week",
+    if_exists: str = "keep",
 ) -> StoredTable:
-    """A table of enriched events and any ``extra`` columns, laid out by week for merging."""
+    """A table of enriched events and any ``extra`` columns, laid out by event time for merging."""
     schema = f"{ENRICHED_SCHEMA}, {extra}" if extra else ENRICHED_SCHEMA
-    return table.create(schema, rows, week_column="game_event_utc", if_exists=if_exists)
+    return table.create(
+        schema, rows, time_column="game_event_utc", period=period, if_exists=if_exists
+    )
 
 
 def write_enriched_logs(

@@ -1,7 +1,7 @@
 """Keeping the enriched events, the sessions and the hourly counts current as logs arrive.
 
 None of these jobs has a watermark, since no event is ever too late. What they need to remember
-is in their target tables, which are laid out by week, so a batch only touches recent weeks.
+is in their target tables, which are laid out by time, so a batch only touches recent periods.
 """
 
 import time
@@ -88,7 +88,7 @@ def extend_sessions(table: StoredTable, events: DataFrame) -> None:
 
 def session_job(logs: StoredTable, ranges: DataFrame, target: StoredTable) -> StreamJob:
     """Keep a table of sessions equal to what pairing all of the enriched ``logs`` would give."""
-    target.create(SESSION_SCHEMA, week_column="logout", if_exists="keep")
+    target.create(SESSION_SCHEMA, time_column="logout", if_exists="keep")
     return StreamJob(
         "sessions",
         logs.stream_added().select(*_EVENT_COLUMNS),
@@ -118,7 +118,7 @@ def hourly_activity_job(logs: StoredTable, target: StoredTable) -> StreamJob:
         both = table.read(folders).union(counts).groupBy("hour_utc", "user_event")
         table.rewrite(both.sum("events", "late_events").toDF(*counts.columns), folders)
 
-    target.create(_HOURLY_SCHEMA, week_column="hour_utc", if_exists="keep")
+    target.create(_HOURLY_SCHEMA, time_column="hour_utc", if_exists="keep")
     events = logs.stream_added().select("datetime_iso8601", "user_event", "load_ltz")
     return StreamJob("hourly_activity", events, target, add_counts)
 

@@ -1,6 +1,6 @@
 """Merging a batch of rows into a stored table by key. As in SQL, a null key matches nothing.
 
-If the key includes the table's week column, only the weeks that the batch touches are read. The
+If the key includes the table's time column, only the periods that the batch touches are read. The
 inserting merges match on the key columns alone and read the source again for its whole rows, so
 the source must give the same rows each time.
 """

@@ -33,7 +33,8 @@ from lakeprep.tables.schema import conform, declare, storage_schema
 # By default a file stream ignores files that are a week older than the newest it has seen.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-_NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
+# The name that Spark gives to the folder for rows without a time.
+_NO_TIME = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class TableState:
 
     version: int
     schema: StructType
-    week_column: str | None = None
+    time_column: str | None = None
+    period: str = "week"
     folders: Sequence[str] = ()
     history_folders: Sequence[str] = ()
     row_count: int = 0
@@ -56,13 +58,14 @@ class TableState:
         values = json.loads(text)
         return cls(**{**values, "schema": StructType.fromJson(values["schema"])})
 
+    def period_of_row(self) -> Column:
+        """The first day of the period that a row belongs to."""
+        day = F.col(self.time_column).cast("date")
+        return day if self.period == "day" else F.trunc(day, self.period)
 
-def _week_of(time: str) -> Column:
-    return F.trunc(F.col(time).cast("date"), "week")
 
-
-def _week_label(folder: str) -> str:
-    return folder.rpartition("/_week=")[2]
+def _period_of(folder: str) -> str:
+    return folder.rpartition("/_period=")[2]
 
 
 class StoredTable:
@@ -120,30 +123,29 @@ class StoredTable:
         return reader.options(**WATCH_OPTIONS).parquet(f"{paths.literal(self.location)}/v*/added")
 
     def folders_for(self, rows: DataFrame) -> list[str]:
-        """The folders that can hold a row equal to any of ``rows`` in the week column."""
+        """The folders that can hold a row equal to any of ``rows`` in the time column."""
         state = self.state()
-        if state.week_column not in rows.columns or not state.folders:
+        if state.time_column not in rows.columns or not state.folders:
             return list(state.folders)
-        weeks = rows.select(_week_of(state.week_column).alias("week")).distinct()
-        labels = {week or _NO_WEEK for (week,) in weeks.selectExpr("string(week)").collect()}
-        return [folder for folder in state.folders if _week_label(folder) in labels]
+        periods = rows.select(state.period_of_row().alias("start")).distinct()
+        labels = {start or _NO_TIME for (start,) in periods.selectExpr("string(start)").collect()}
+        return [folder for folder in state.folders if _period_of(folder) in labels]
 
     def folders_from(self, day: date) -> list[str]:
-        """The folders that can hold rows whose week column is null or not before ``day``."""
+        """The folders that can hold rows whose time column is null or not before ``day``."""
         state = self.state()
-        monday = (day - timedelta(days=day.weekday())).isoformat()
-        return [
-            folder
-            for folder in state.folders
-            if not state.week_column or (week := _week_label(folder)) == _NO_WEEK or week >= monday
-        ]
+        if not state.time_column:
+            return list(state.folders)
+        first = str(day if state.period == "day" else day - timedelta(days=day.weekday()))
+        labels = {folder: _period_of(folder) for folder in state.folders}
+        return [folder for folder, label in labels.items() if label == _NO_TIME or label >= first]
 
     def find(
         self, pick: Callable[[DataFrame], DataFrame], folders: Sequence[str] | None = None
     ) -> tuple[list[str], int]:
         """The folders that hold the rows which ``pick`` keeps, and the number of those rows."""
         picked = pick(self.read(folders).withColumn("_file", F.col("_metadata.file_path")))
-        ending = F.regexp_extract("_file", r"/(v[0-9]+/\w+(?:/_week=[^/]*)?)/[^/]*$", 1)
+        ending = F.regexp_extract("_file", r"/(v[0-9]+/\w+(?:/_period=[^/]*)?)/[^/]*$", 1)
         per_folder = dict(picked.groupBy("_file").count().groupBy(ending).sum("count").collect())
         found = [folder for folder in self.state().folders if folder.endswith(tuple(per_folder))]
         return found, sum(per_folder.values())
@@ -153,17 +155,20 @@ class StoredTable:
         schema: str | StructType,
         rows: DataFrame | None = None,
         *,
-        week_column: str | None = None,
+        time_column: str | None = None,
+        period: str = "week",
         properties: Mapping[str, Any] | None = None,
         if_exists: str = "fail",
     ) -> StoredTable:
         """Create the table, empty or filled. ``if_exists`` is ``fail``, ``keep`` or ``replace``.
 
-        With ``week_column``, a date or wall-clock time, rows are kept in one folder per week, so
-        that merges read and rewrite only the weeks that they touch.
+        With ``time_column``, a date or wall-clock time, rows are kept in one folder per ``period``,
+        a ``day`` or a ``week``, so that merges read and rewrite only the periods that they touch.
         """
+        if period not in ("day", "week"):
+            raise ValueError(f"period cannot be {period!r}")
         if self._is_to_be_created(if_exists):
-            empty = TableState(self.version(), declare(schema), week_column)
+            empty = TableState(self.version(), declare(schema), time_column, period)
             self._publish(empty, rows, properties=properties)
         return self
 
@@ -207,9 +212,9 @@ class StoredTable:
             history = self.spark.read.parquet(*self._patterns(state.history_folders))
             history = history.hint("rebalance")
         rows = self.read().hint("rebalance")
-        if state.week_column:
-            weekly = self.read().withColumn("_week", _week_of(state.week_column))
-            rows = weekly.hint("rebalance", "_week").drop("_week")
+        if state.time_column:
+            dated = self.read().withColumn("_period", state.period_of_row())
+            rows = dated.hint("rebalance", "_period").drop("_period")
         emptied = replace(state, folders=(), history_folders=(), row_count=0)
         self._publish(emptied, rows, history, kind="rewritten")
 
@@ -241,26 +246,25 @@ class StoredTable:
         state = replace(base, version=base.version + 1, properties=properties)
 
         if rows is not None:
-            rows = conform(rows, state.schema)
-            written = self._write(rows, f"{private}/{kind}", state.week_column)
+            written = self._write(conform(rows, state.schema), f"{private}/{kind}", state)
             if count := self._scan(written, storage_schema(state.schema)).count():
                 folders = [*state.folders, *(path.replace(private, name) for path in written)]
                 state = replace(state, folders=folders, row_count=state.row_count + count)
         if history is not None:
-            self._write(history, f"{private}/history", None)
+            history.write.parquet(self._path(f"{private}/history"))
             state = replace(state, history_folders=[*state.history_folders, f"{name}/history"])
 
         paths.write_text(self.spark, self._path(f"{private}/table.json"), state.to_json())
         paths.rename(self.spark, self._path(private), self._path(name))
         return state
 
-    def _write(self, rows: DataFrame, folder: str, week_column: str | None) -> list[str]:
-        if week_column is None:
+    def _write(self, rows: DataFrame, folder: str, state: TableState) -> list[str]:
+        if not state.time_column:
             rows.write.parquet(self._path(folder))
             return [folder]
-        weekly = rows.withColumn("_week", _week_of(week_column))
-        weekly.write.partitionBy("_week").parquet(self._path(folder))
-        return [f"{folder}/{week}" for week in paths.subfolders(self.spark, self._path(folder))]
+        dated = rows.withColumn("_period", state.period_of_row())
+        dated.write.partitionBy("_period").parquet(self._path(folder))
+        return [f"{folder}/{name}" for name in paths.subfolders(self.spark, self._path(folder))]
 
     def _scan(self, folders: Sequence[str], schema: str | StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*self._patterns(folders))

@@ -9,7 +9,7 @@ from lakeprep.tables.schema import declare
 from lakeprep.tables.warehouse import audit_namespaces, audit_tables
 from tests.helpers import assert_rows, frame, utc
 
-WEEKLY = "k int, day date, v varchar(3)"
+COLUMNS = "k int, day date, v varchar(3)"
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 STORED = [(1, MARCH, "a"), (1, MARCH, "a"), (2, APRIL, "b"), (None, APRIL, "c"), (3, None, None)]
 KEY = ["k", "day"]
@@ -22,7 +22,7 @@ def batch(spark):
 
 @pytest.fixture
 def table(warehouse, batch):
-    return warehouse.table("shop.stock").create(WEEKLY, batch(*STORED), week_column="day")
+    return warehouse.table("shop.stock").create(COLUMNS, batch(*STORED), time_column="day")
 
 
 def march_files(table):
@@ -160,6 +160,15 @@ def test_merge_insert_keeps_repeats_and_never_matches_nulls(table, batch, many_t
     assert_rows(table.read(), STORED + new + keyless * 2)
 
 
+def test_a_daily_table_is_merged_day_by_day(warehouse, batch):
+    rows = [(1, MARCH, "a"), (1, date(2024, 3, 2), "b"), (1, None, "c")]
+    table = warehouse.table("a.b").create(COLUMNS, batch(*rows), time_column="day", period="day")
+    assert_rows(table.read(table.folders_for(batch(rows[0]))), rows[:1])
+    assert_rows(table.read(table.folders_from(date(2024, 3, 2))), rows[1:])
+    assert merges.upsert(table, batch((1, MARCH, "z")), KEY, ["v"]).updated == 1
+    assert_rows(table.read(), [(1, MARCH, "z"), *rows[1:]])
+
+
 def test_merge_update_accepts_agreeing_sources_only(table, batch):
     untouched = march_files(table)
     source = batch(*[(2, APRIL, None)] * 2, (None, APRIL, "x"), (9, MARCH, "y"), (9, MARCH, "z"))
@@ -170,7 +179,7 @@ def test_merge_update_accepts_agreeing_sources_only(table, batch):
         merges.merge_update(table, batch((2, APRIL, "y"), (2, APRIL, None)), KEY, {"v": F.col("v")})
 
 
-def test_a_merge_by_a_key_without_the_week_column_searches_all_weeks(table, batch):
+def test_a_merge_by_a_key_without_the_time_column_searches_all_weeks(table, batch):
     assert merges.merge_insert(table, batch((2, MARCH, "x")), ["k"]).inserted == 0
     assert merges.upsert(table, batch((2, MARCH, "x")), ["k"], ["v"]) == merges.MergeReport(5, 5, 1)
 
@@ -189,7 +198,7 @@ def test_first_arrivals_do_not_depend_on_batch_boundaries(warehouse, batch, batc
     arrivals = [(1, "t1"), (None, "t1"), (1, "t1"), (2, "t2"), (None, "t2")]
     kept = [(key, MARCH, arrival) for key, arrival in arrivals]
     rows = [*kept, (1, MARCH, "t3"), (2, MARCH, "t3")]
-    table = warehouse.table("shop.first").create(WEEKLY, week_column="day")
+    table = warehouse.table("shop.first").create(COLUMNS, time_column="day")
     for start in range(0, len(rows), batch_size):
         merges.merge_first_arrivals(table, batch(*rows[start : start + batch_size]), KEY, "v")
     assert_rows(table.read(), kept)
