@@ -1,8 +1,8 @@
 """File formats: reusable settings that say how Spark turns a file's text into records.
 
 They are column expressions rather than options for Spark's CSV and JSON readers, which are too
-forgiving to judge a file by: those replace bad bytes, drop blank lines, skip one header at most
-and accept repeated keys and trailing text.
+forgiving for validation: those replace bad bytes, drop blank lines, skip one header at most and
+accept repeated keys and trailing text.
 """
 
 from abc import ABC, abstractmethod

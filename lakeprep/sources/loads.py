@@ -1,6 +1,6 @@
 """Loading files into stored tables: each file once, and wholly or not at all.
 
-A load parses the files that the table's history does not know, judges each file by all of its
+A load parses the files that the table's history does not know, checks each file with all of its
 records, and publishes the good files' rows together with the new history. A load that is stopped
 at any point has therefore either happened or not, and can simply be run again.
 """

@@ -69,6 +69,12 @@ def test_range_join_broadcasts_only_below_its_limit(spark):
     assert "Broadcast" not in plan_of(range_join(points, "id", ranges, "lo", "hi", 100))
 
 
+def test_a_shuffled_range_join_shares_a_hot_value_between_tasks(spark, many_tasks):
+    points = spark.range(2_000_000).withColumn("v", F.least("id", F.lit(7)))
+    joined = range_join(points, "v", frame(spark, [(5, 9)], "lo bigint, hi bigint"), "lo", "hi", 0)
+    assert joined.count() == 2_000_000 - 5 and fullest_task(joined) < 700_000
+
+
 @pytest.mark.parametrize("inline_bytes", [-1, 1 << 20])
 @pytest.mark.parametrize("options", [[], ["S", "S", None, "L"]])
 def test_each_row_gets_each_option(spark, options, inline_bytes):
