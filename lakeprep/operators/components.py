@@ -1,5 +1,6 @@
 """Connected components by repeated contraction."""
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators.skew import salted_join
-from lakeprep.scratch import materialize
+from lakeprep.scratch import materialize, release
 
 # The task functions below travel with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,21 +73,23 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     Each pass merges every node into the best-ranked node that some task could connect it to, and
     keeps only the links between different merged nodes. Random ranks remove a constant share of
     the nodes per pass on any graph, long chains included, so the passes grow with log(nodes).
+    They end when the links that are left fit into one chunk.
     """
-    passes = []
-    while True:
-        local = materialize(_local_leaders(links, len(passes), links_per_chunk))
+    passes, links = [], materialize(links)
+    while (chunks := math.ceil(links.count() / links_per_chunk)) > 1:
+        local = materialize(_local_leaders(links.coalesce(chunks), len(passes), links_per_chunk))
         best = F.min_by("leader", _rank("leader", len(passes)))
         merged = materialize(local.groupBy("node").agg(best.alias("leader")))
         passes.append(merged)
         remaining = _follow(_follow(local.toDF("a", "b"), "a", merged), "b", merged)
-        links = materialize(remaining.where(F.col("a") != F.col("b")).distinct())
-        if links.isEmpty():
-            break
-
-    components = passes.pop()
-    while passes:
-        components = materialize(_follow(passes.pop(), "leader", components))
+        solved, links = links, materialize(remaining.where(F.col("a") != F.col("b")).distinct())
+        release(solved, local)
+
+    components = materialize(_local_leaders(links.coalesce(1), len(passes), links_per_chunk))
+    release(links)
+    for merged in reversed(passes):
+        later, components = components, materialize(_follow(merged, "leader", components))
+        release(later, merged)
     return components
 
 

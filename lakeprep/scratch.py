@@ -1,15 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep import paths
 
 _made_in_scope: ContextVar[list[paths.TemporaryFolder]] = ContextVar("made_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, paths.TemporaryFolder] = WeakKeyDictionary()
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +33,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return paths.TemporaryFolder(spark, shared_folder(spark), f"lakeprep-{purpose}").location
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, for results that are reused or must not change.
 
@@ -38,21 +53,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = paths.TemporaryFolder(spark, shared_folder(spark), "lakeprep-rows")
     _made_in_scope.get([]).append(folder)
-    rows.write.parquet(f"{folder.location}/rows")
-    return spark.read.schema(rows.schema).parquet(paths.literal(f"{folder.location}/rows"))
+    with _freeing_shuffles(spark):
+        rows.write.parquet(f"{folder.location}/rows")
+    stored = spark.read.schema(rows.schema).parquet(paths.literal(f"{folder.location}/rows"))
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        _folder_of.pop(rows).remove()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free what is materialized in a block as soon as the block succeeds.
 
-    For steps whose results end up in a table, so that a long-running job does not fill the shared
-    folder. After a failure the rows stay until the application ends; the error may refer to them.
+    The block is given ``keep``, a ``materialize`` for the result that is to outlive it. After a
+    failure all rows stay until the application ends; the error may refer to them.
     """
-    made = []
+    outer, made = _made_in_scope.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        outer.append(made.pop())
+        return stored
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
     for folder in made:
