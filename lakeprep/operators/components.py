@@ -19,21 +19,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINKS_PER_CHUNK = 2_000_000
 
 
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes numbered from 0, the least node that the links connect it to."""
+    least = np.arange(count)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least[least] != least).any():
+            least = least[least]
+        a, b = least[a], least[b]
+    return least
+
+
 def _leaders(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     """For each node in a chunk of links, the best-ranked node that those links connect it to."""
     links = pa.Table.from_batches(chunk)
     ranks = np.concatenate([links["a_rank"].to_numpy(), links["b_rank"].to_numpy()])
     nodes = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
-    nodes, (a, b) = nodes[first_seen], ends.reshape(2, -1)
-
-    leader = np.arange(len(nodes))
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-        a, b = leader[a], leader[b]
+    nodes = nodes[first_seen]
+    leader = least_connected(len(nodes), *ends.reshape(2, -1))
     return pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
 
