@@ -86,7 +86,7 @@ def from_binary(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     if isinstance(packed, pa.ChunkedArray):
         packed = packed.combine_chunks()
     data, offsets = flat_bytes(packed)
-    return np.require(data.view(np.uint64), requirements="ALIGNED"), offsets // 8
+    return np.require(data.view(np.uint64), requirements=["ALIGNED"]), offsets // 8
 
 
 def slices(texts: pa.Array, most_bytes: int, most_rows: int | None = None) -> Iterator[slice]:

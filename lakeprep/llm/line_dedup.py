@@ -107,14 +107,8 @@ def _suspected_copies(docs: DataFrame, min_lines: int, window: int) -> DataFrame
         )
 
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Every row, with repeated chunks cut from ``text``, ``n_removed_chunks``, ``n_removed_lines``.
-
-    A chunk of at least ``min_lines`` non-blank lines stays only where it first occurs, by id (null
-    last) and then by position, also within one document. Lines end at line feeds and compare byte
-    by byte. A text with nothing to remove, a null one included, is returned as it is; one that
-    loses everything becomes empty. Rows equal in id and text count as one and get the same result.
-    """
+def _cut_rows(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
+    """Each ``row`` with its new text, and the numbers of ``chunks`` and ``lines`` it has lost."""
     if min_lines < 2 or window < 1:
         raise ValueError("a chunk has at least two lines and a window at least one")
     rows = keyed_rows(docs).join(_suspected_copies(docs, min_lines, window), "key", "left")
@@ -134,10 +128,33 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
 
     chunks = line_chunks(F.col("row.text").cast("string"), min_lines, window)
     rows = with_computed(rows, "cut", F.when(F.col("suspects").isNotNull(), let(chunks, cleaned)))
-    updated = (
-        F.col("row")
-        .withField("text", F.coalesce("cut.text", "row.text"))
-        .withField("n_removed_chunks", F.zeroifnull("cut.chunks").cast("bigint"))
-        .withField("n_removed_lines", F.zeroifnull("cut.lines").cast("bigint"))
+    return rows.select(
+        F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row"),
+        *(F.zeroifnull(f"cut.{name}").cast("bigint").alias(name) for name in ("chunks", "lines")),
     )
-    return rows.select(updated.alias("row")).select("row.*")
+
+
+def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
+    """Every row, with repeated chunks cut from ``text``, ``n_removed_chunks``, ``n_removed_lines``.
+
+    A chunk of at least ``min_lines`` non-blank lines stays only where it first occurs, by id (null
+    last) and then by position, also within one document. Lines end at line feeds and compare byte
+    by byte. A text with nothing to remove, a null one included, is returned as it is; one that
+    loses everything becomes empty. Rows equal in id and text count as one and get the same result.
+    """
+    counted = F.col("row").withField("n_removed_chunks", F.col("chunks"))
+    counted = counted.withField("n_removed_lines", F.col("lines"))
+    return _cut_rows(docs, min_lines, window).select(counted.alias("row")).select("row.*")
+
+
+def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
+    """``remove_repeated_chunks`` with the input's columns only, less the rows it leaves blank.
+
+    Rows that were blank before stay. A column ``n_chars`` follows the text where that changes.
+    """
+    changed, row = F.col("chunks") > 0, F.col("row")
+    rows = _cut_rows(docs, min_lines, window).where(~changed | row.text.rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        length = F.length(row.text).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, length).otherwise(row.n_chars))
+    return rows.select(row.alias("row")).select("row.*")

@@ -1,13 +1,21 @@
 """Each operator over the whole corpus of a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm.documents import read_documents, whole_text
+from lakeprep.llm.decontamination import contamination_report, find_leaks
+from lakeprep.llm.documents import read_documents, read_table, whole_text
 from lakeprep.llm.exact_dedup import copy_groups
+from lakeprep.llm.jaccard_join import jaccard_components
 from lakeprep.llm.line_dedup import remove_repeated_chunks
 from lakeprep.llm.packing import plan_batches
+from lakeprep.llm.pii import bootstrap_tagger, with_personal_data
+from lakeprep.llm.pii_patterns import KINDS
+from lakeprep.llm.quality import score_quality
+from lakeprep.llm.substring_dedup import remove_repeated_substrings
 from lakeprep.llm.token_counts import ByteBpe, with_token_counts
+from lakeprep.llm.toxicity import THRESHOLD, train_toxicity, with_toxicity
+from lakeprep.llm.training import held_out, training_labels
 
 TOKEN_LIMIT = 512
 
@@ -17,11 +25,69 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_groups(read_documents(spark, data_dir))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and links at a Jaccard similarity of 0.85 on 4-word shingles."""
+    return jaccard_components(read_documents(spark, data_dir), words=4, similarity=0.85)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each text lies in repeated strings of 200 bytes, and a digest of the rest."""
+    cut = remove_repeated_substrings(read_documents(spark, data_dir), length=200)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.array_size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the chunks of lines that occur earlier in the corpus."""
     return remove_repeated_chunks(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, as they are or with other values."""
+    docs = read_documents(spark, data_dir)
+    return contamination_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out labels."""
+    docs = read_documents(spark, data_dir)
+    scored = with_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), F.col("toxicity").alias("score"), predicted)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. Having no URL, its source is the host and its language the path."""
+    docs, labels = read_documents(spark, data_dir), training_labels(spark, data_dir)
+    scored = score_quality(docs, labels, host="source", path="lang")
+    return scored.select("*", (F.col("score") >= 0.5).alias("kept"), held_out())
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches by kind, a digest of them, and all spans that were found."""
+    docs = read_documents(spark, data_dir)
+    matched = F.filter("pii", lambda span: span.by_pattern)
+
+    def number_of(kind: str) -> Column:
+        return F.array_size(F.filter(matched, lambda span: span.kind == kind)).cast("bigint")
+
+    return with_personal_data(docs, bootstrap_tagger(docs)).select(
+        "doc_id",
+        *(number_of(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_span_list(matched), 256).alias("base_sha256"),
+        _span_list(F.col("pii")).alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds the token limit."""
     return with_token_counts(read_documents(spark, data_dir), ByteBpe.load()).select(
