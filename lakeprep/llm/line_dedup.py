@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.expressions import all_of, let, neighbours
-from lakeprep.llm.documents import keyed_rows, row_key, whole_text
+from lakeprep.llm.documents import row_key, whole_text
 from lakeprep.operators.frames import with_computed
 from lakeprep.operators.skew import salted_join
 from lakeprep.scratch import materialize, scratch_scope
@@ -111,7 +111,9 @@ def _cut_rows(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
     """Each ``row`` with its new text, and the numbers of ``chunks`` and ``lines`` it has lost."""
     if min_lines < 2 or window < 1:
         raise ValueError("a chunk has at least two lines and a window at least one")
-    rows = keyed_rows(docs).join(_suspected_copies(docs, min_lines, window), "key", "left")
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = docs.select(row_key(), F.col("text").cast("string").alias("text"), others)
+    rows = rows.join(_suspected_copies(docs, min_lines, window), "key", "left")
 
     def without(chunks: Column, removed: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(chunks) - 1), removed)
@@ -126,10 +128,10 @@ def _cut_rows(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
         same = F.filter("suspects", lambda suspect: chunks[suspect.position].text == suspect.text)
         return let(same.position, lambda removed: without(chunks, removed))
 
-    chunks = line_chunks(F.col("row.text").cast("string"), min_lines, window)
+    chunks = line_chunks(F.col("text"), min_lines, window)
     rows = with_computed(rows, "cut", F.when(F.col("suspects").isNotNull(), let(chunks, cleaned)))
     return rows.select(
-        F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row"),
+        F.col("row").withField("text", F.coalesce("cut.text", "text")).alias("row"),
         *(F.zeroifnull(f"cut.{name}").cast("bigint").alias(name) for name in ("chunks", "lines")),
     )
 
