@@ -166,7 +166,8 @@ def find_leaks(
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id, contaminated, item_ids, matched_words, reparameterised``.
 
-    Each row is judged by its own text, whatever its id; an empty one is clean.
+    Each row is judged by its own text, whatever its id; an empty one is clean. An item without an
+    id contaminates like any other, but is not listed.
     """
     by_document = leaks.groupBy("key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -118,12 +118,13 @@ def _tags(model: BiLstmCrf, tape: np.ndarray) -> np.ndarray:
 
 
 def _added_spans(text: str, tags: np.ndarray, matched: Iterable[Span]) -> Iterator[Span]:
+    """The tagged runs outside the matches, except scraps and runs of nothing but letters."""
     for span in matched:
         tags[span.start : span.end] = 0
     starts, lengths = true_runs(tags != 0)
     for start, end in zip(starts.tolist(), (starts + lengths).tolist()):
         found, kind = text[start:end], KINDS[np.bincount(tags[start:end]).argmax() - 1]
-        if len(found.strip()) >= _SHORTEST_SPAN:
+        if len(found.strip()) >= _SHORTEST_SPAN and not "".join(found.split()).isalpha():
             yield Span(kind, end - len(found.lstrip()), start + len(found.rstrip()))
 
 

@@ -20,7 +20,7 @@ _SPELLINGS = {
     None: (
         *("#", "*", "####", "*.#", "#.##", "#.#.#", "#,###", "$*.##", "*%", "##:##", "####-##-##"),
         *("(####)", "[*]", "(~)", "~#", "~-~", "~.~", "* + *", '"^^^^^^^^^^"'),
-        *("@~", "~.com", "www.~.com", "(www.~.org)", "http://~.~.net/~"),
+        *("@~", "~.com", "www.~.com", "(www.~.org)", "http://~.~.net/~", "~~~~~~", "€", "–"),
     ),
 }
 _WORDS_BETWEEN_VALUES = 8
