@@ -3,6 +3,10 @@
 Spark's own casts are lenient: an object becomes its JSON text and ``true`` becomes 1. These
 accessors look at the JSON type first, so a value of the wrong type reads as null. Paths are
 written like ``$.user.name`` or ``$.tags[0]``, and keys keep their case.
+
+A VARIANT would round a number with more digits, or a larger exponent, than a decimal or a double
+holds. Such a number is kept as a string of U+FDD0 and its source text, and the accessors give it
+back as the number that it was.
 """
 
 from pyspark.sql import Column
@@ -10,6 +14,20 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.expressions import column, let
 
+# A code point that Unicode sets aside for a program's internal use.
+_NUMBER_MARK = "\ufdd0"
+
+_MAY_BE_ROUNDED = r"[0-9](?:[0-9.]{38}|[0-9.]{16}[eE]|[eE][+-]?+[0-9]{3})"
+_STRICT_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+(?:[,\]}]|\z))"
+_LONG_NUMBER = rf"(?=[-0-9.]*?{_MAY_BE_ROUNDED}){_STRICT_NUMBER}"
+_OTHER_TOKENS = rf'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[-+0-9.eE]++)*+'
+
+
+def _with_long_numbers_marked(text: Column) -> Column:
+    pattern = rf"\G({_OTHER_TOKENS})({_LONG_NUMBER})"
+    marked = F.regexp_replace(text, pattern, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAY_BE_ROUNDED), marked).otherwise(text)
+
 
 def parse_document(text: Column | str) -> Column:
     """Exactly one strict JSON value as a VARIANT; null if it is malformed or repeats a key.
@@ -18,7 +36,7 @@ def parse_document(text: Column | str) -> Column:
     therefore parsed as ``[text, seal]``, and counts only if the seal comes out as the second
     element. The seal is the text's own hash, which the text cannot contain.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal, text = F.xxhash64(text).cast("string"), _with_long_numbers_marked(column(text))
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
     return let(
         sealed,
@@ -36,8 +54,9 @@ def value_at(document: Column | str, path: str) -> Column:
 def json_type(value: Column | str) -> Column:
     """``null``, ``string``, ``number``, ``boolean``, ``array`` or ``object``; null if absent."""
     spark_type = F.schema_of_variant(value).substr(1, 3)
+    is_marked = column(value).try_cast("string").startswith(_NUMBER_MARK)
     return (
-        F.when(spark_type == "STR", "string")
+        F.when(spark_type == "STR", F.when(is_marked, "number").otherwise("string"))
         .when(spark_type == "VOI", "null")
         .when(spark_type == "BOO", "boolean")
         .when(spark_type == "ARR", "array")
@@ -49,7 +68,8 @@ def json_type(value: Column | str) -> Column:
 def string_at(document: Column | str, path: str) -> Column:
     """The JSON string at a path; null for any other value."""
     value = value_at(document, path)
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    text = value.try_cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_NUMBER_MARK), text)
 
 
 def scalar_text_at(document: Column | str, path: str) -> Column:
@@ -61,6 +81,7 @@ def scalar_text_at(document: Column | str, path: str) -> Column:
     return (
         F.when(spark_type.isin("OBJ", "ARR"), None)
         .when(lost_fraction, F.concat(text, F.lit(".0")))
+        .when(text.startswith(_NUMBER_MARK), F.substr(text, F.lit(2)))
         .otherwise(text)
     )
 
@@ -74,6 +95,14 @@ def integer_at(document: Column | str, path: str) -> Column:
     )
 
 
+def number_of(value: Column) -> Column:
+    """A JSON number as a double; null for any other value."""
+    spark_type, text = F.schema_of_variant(value), value.try_cast("string")
+    unmarked = F.when(text.startswith(_NUMBER_MARK), F.substr(text, F.lit(2)).try_cast("double"))
+    is_plain_number = ~spark_type.isin("STRING", "BOOLEAN")
+    return F.when(is_plain_number, value.try_cast("double")).otherwise(unmarked)
+
+
 def elements_at(document: Column | str, path: str = "$") -> Column:
     """The array at a path as ``array<variant>``, JSON nulls included; null if it is no array."""
     return F.try_variant_get(document, path, "array<variant>")
@@ -84,7 +113,12 @@ def members_at(document: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "map<string, variant>")
 
 
+def json_text(value: Column | str) -> Column:
+    """A document as compact JSON text."""
+    return F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([-+0-9.eE]++)"', "$1")
+
+
 def json_text_at(document: Column | str, path: str) -> Column:
     """The value at a path as compact JSON text; null if it is absent or a JSON null."""
     value = value_at(document, path)
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    return F.when(~F.is_variant_null(value), json_text(value))

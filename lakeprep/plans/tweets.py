@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.documents import (
     elements_at,
     integer_at,
+    json_text,
     json_type,
     parse_document,
     string_at,
@@ -113,8 +114,8 @@ def tweet_entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_deliveries(spark, data_dir).select(
         "ingest_id",
         _status().alias("status"),
-        F.to_json(value_at("tweet", "$.entities")).alias("entities_json"),
-        F.to_json(hashtags).alias("hashtags_json"),
+        json_text(value_at("tweet", "$.entities")).alias("entities_json"),
+        json_text(hashtags).alias("hashtags_json"),
         F.when(F.col("tweet").isNotNull(), hashtags_type).alias("hashtags_type"),
         F.array_size(elements_at("tweet", _HASHTAGS)).alias("hashtag_count"),
     )

@@ -112,3 +112,17 @@ def test_json_types(spark):
     cases = {"null": "null", '""': "string", "1": "number", "1.5": "number", "1e9": "number"}
     cases |= {"false": "boolean", "[]": "array", "{}": "object", None: None}
     check(spark, documents.json_type(documents.parse_document("v")), cases)
+
+
+def test_numbers_too_long_for_a_variant_keep_their_text(spark):
+    numbers = ["1234567890" * 4 + "1", "-0." + "3" * 45, "1e999", "-2.5E-400", "9" * 19 + "e2"]
+    texts = [f'{{"s":"\\" 1e999,","n":[7,{number}]}}' for number in numbers]
+    document = documents.parse_document("v")
+    assert evaluate(spark, documents.scalar_text_at(document, "$.n[1]"), texts) == numbers
+    assert evaluate(spark, documents.json_text_at(document, "$"), texts[:1]) == [
+        '{"n":[7,12345678901234567890123456789012345678901],"s":"\\" 1e999,"}'
+    ]
+    check(spark, documents.json_type(document), {"1e999": "number", '"1e999"': "string"})
+    check(spark, documents.string_at(document, "$"), {"1e999": None, '"1e999"': "1e999"})
+    check(spark, documents.number_of(document), {"0.5" + "0" * 45: 0.5, '"0.5"': None})
+    check(spark, document.isNull(), dict.fromkeys(["{1e999:1}", "[01e999]", "[+1e999]"], True))
