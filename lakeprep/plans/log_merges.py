@@ -75,7 +75,7 @@ def merge_update_logs(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     table = create_enriched_table(warehouse.table(ENRICHED_TABLE), enriched_events(spark, data_dir))
-    backup = table.clone_to(warehouse.table(BACKUP_TABLE), if_exists="replace")
+    backup = table.copy_to(warehouse.table(BACKUP_TABLE), if_exists="replace")
 
     is_news = (F.col("load_ltz") >= cutoff) & F.col("ip_address").isNotNull()
     news = with_event_key(read_dataset(spark, data_dir, "game_logs").where(is_news))

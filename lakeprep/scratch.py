@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

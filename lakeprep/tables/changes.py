@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakeprep.functions.temporal import now
 from lakeprep.operators.ordering import number_rows
-from lakeprep.scratch import scratch_scope
+from lakeprep.scratch import materialize, scratch_scope
 from lakeprep.tables.schema import conform, declare, storage_type, with_value_for_old_files
 from lakeprep.tables.stored import StoredTable
 
@@ -59,6 +59,18 @@ def _require_unique(stored: DataFrame, new: DataFrame, schema: StructType) -> No
                 raise DuplicateKeyError(field.name, violations)
 
 
+def checked_for_keys(
+    table: StoredTable, rows: DataFrame, replaced: Sequence[str] = ()
+) -> DataFrame:
+    """The rows, unless storing them in place of the ``replaced`` folders repeats a unique key."""
+    state = table.state()
+    if any(field.metadata.get("unique") for field in state.schema):
+        rows = materialize(conform(rows, state.schema))
+        others = table.read([folder for folder in state.folders if folder not in replaced])
+        _require_unique(others, rows, state.schema)
+    return rows
+
+
 def _fill_omitted(
     rows: DataFrame,
     schema: StructType,
@@ -157,12 +169,14 @@ def add_column(
     table.rewrite(rows, state.folders, schema=schema, properties=sequences)
 
 
+@scratch_scope()
 def update_where(
     table: StoredTable, assignments: Mapping[str, Column], condition: Column | None = None
 ) -> int:
     """Set columns on the rows where ``condition`` is true, or on all, and return how many.
 
-    Every expression sees the row as it was. Only folders with a matching row are rewritten.
+    Every expression sees the row as it was. Only folders with a matching row are rewritten. An
+    update that would repeat a unique key is refused.
     """
     condition = F.lit(True) if condition is None else condition
     folders, matches = table.find(lambda rows: rows.where(condition))
@@ -171,7 +185,8 @@ def update_where(
             name: F.when(condition, value).otherwise(F.col(name))
             for name, value in assignments.items()
         }
-        table.rewrite(table.read(folders).withColumns(values), folders)
+        updated = table.read(folders).withColumns(values)
+        table.rewrite(checked_for_keys(table, updated, folders), folders)
     log.info("updated %d rows of %s", matches, table.location)
     return matches
 

@@ -2,7 +2,7 @@
 
 If the key includes the table's time column, only the periods that the batch touches are read. The
 inserting merges match on the key columns alone and read the source again for its whole rows, so
-the source must give the same rows each time.
+the source must give the same rows each time. A merge that would repeat a unique key is refused.
 """
 
 import logging
@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.operators.frames import is_small
+from lakeprep.operators.frames import BROADCAST_BYTES, row_bytes
 from lakeprep.operators.ordering import first_per_group
 from lakeprep.operators.skew import find_hot_keys, salted_join
 from lakeprep.scratch import materialize, scratch_scope
+from lakeprep.tables.changes import checked_for_keys
 from lakeprep.tables.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -43,9 +44,20 @@ def _report(table: StoredTable, rows_before: int, updated: int = 0) -> MergeRepo
 
 
 def _possible_matches(table: StoredTable, keys: DataFrame) -> DataFrame:
-    """Stored rows, among them all that have one of the keys. Few keys are used as a filter."""
-    stored = table.read(table.folders_for(keys))
-    if is_small(keys):
+    """Stored rows, among them all that have one of the keys.
+
+    One pass over the keys finds the periods to read, the span of time to push into the scan, and
+    whether the keys are few enough to be broadcast as a filter.
+    """
+    state, size = table.state(), F.coalesce(F.sum(row_bytes(keys)), F.lit(0))
+    if (time := state.time_column) in keys.columns:
+        span = [extreme(time).cast("string") for extreme in (F.min, F.max)]
+        size, periods, *span = keys.agg(size, F.collect_set(state.period_label()), *span).first()
+        first, last = (F.lit(end).cast(keys.schema[time].dataType) for end in span)
+        stored = table.read(table.folders_of(periods)).where(F.col(time).between(first, last))
+    else:
+        size, stored = keys.agg(size).first()[0], table.read()
+    if size <= BROADCAST_BYTES:
         return stored.join(F.broadcast(keys), keys.columns, "left_semi")
     return stored
 
@@ -66,7 +78,7 @@ def merge_insert(
         keys = materialize(source.select(*key))
         stored_keys = materialize(_possible_matches(table, keys).select(*key).distinct())
         source = salted_join(source, stored_keys, key, "left_anti", hot=find_hot_keys(keys, key))
-    table.append(convert(source) if convert else source)
+    table.append(checked_for_keys(table, convert(source) if convert else source))
     return _report(table, rows_before)
 
 
@@ -92,11 +104,12 @@ def merge_first_arrivals(
         .agg(first.alias("_first"), (F.min(arrival) != F.max(arrival)).alias("_repeated"))
         .where("_repeated")
     )
-    table.append(
+    firsts = (
         salted_join(source, repeated_keys, key, "left", hot=find_hot_keys(sent, key))
         .where(F.col("_first").isNull() | (F.col(arrival) == F.col("_first")))
         .select(*source.columns)
     )
+    table.append(table.gathered(checked_for_keys(table, firsts)))
     return _report(table, rows_before)
 
 
@@ -131,7 +144,8 @@ def merge_update(
             for name in assignments
         }
         joined = salted_join(table.read(folders), changes, key, "left")
-        table.rewrite(joined.withColumns(values).drop("_new", "_ambiguous"), folders)
+        changed = joined.withColumns(values).drop("_new", "_ambiguous")
+        table.rewrite(checked_for_keys(table, changed, folders), folders)
     return _report(table, rows_before, updated)
 
 
@@ -142,16 +156,18 @@ def upsert(
     """Store each key's first source row by ``preference``, in place of the stored row if any.
 
     ``preference`` may use source columns that the table lacks. The table is expected to hold
-    each key once, which this function maintains.
+    each key once, which this function maintains. Only folders with one of the keys are rewritten.
     """
     state = table.state()
     winners = first_per_group(source, key, preference).select(*state.schema.names)
     if not state.row_count:
-        table.rewrite(winners, [])
+        table.rewrite(checked_for_keys(table, winners), [])
         return _report(table, 0)
     winners = materialize(winners)
-    folders = table.folders_for(winners.select(*key))
-    unchanged = table.read(folders).join(winners.select(*key), list(key), "left_anti")
-    table.rewrite(unchanged.unionByName(winners), folders)
+    keys = winners.select(*key)
+    candidates = table.folders_for(keys)
+    folders, _ = table.find(lambda rows: rows.join(keys, keys.columns, "left_semi"), candidates)
+    unchanged = table.read(folders).join(keys, keys.columns, "left_anti")
+    table.rewrite(checked_for_keys(table, unchanged.unionByName(winners), folders), folders)
     inserted = table.state().row_count - state.row_count
     return _report(table, state.row_count, winners.count() - inserted)

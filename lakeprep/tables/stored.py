@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from typing import Any
@@ -39,7 +40,7 @@ _NO_TIME = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class TableState:
-    """The contents of ``table.json``. Folders are relative to the table unless it is a clone."""
+    """The contents of ``table.json``. Folders are relative to the table."""
 
     version: int
     schema: StructType
@@ -63,6 +64,10 @@ class TableState:
         day = F.col(self.time_column).cast("date")
         return day if self.period == "day" else F.trunc(day, self.period)
 
+    def period_label(self) -> Column:
+        """``period_of_row`` as it is written in the names of folders."""
+        return F.coalesce(self.period_of_row().cast("string"), F.lit(_NO_TIME))
+
 
 def _period_of(folder: str) -> str:
     return folder.rpartition("/_period=")[2]
@@ -127,9 +132,11 @@ class StoredTable:
         state = self.state()
         if state.time_column not in rows.columns or not state.folders:
             return list(state.folders)
-        periods = rows.select(state.period_of_row().alias("start")).distinct()
-        labels = {start or _NO_TIME for (start,) in periods.selectExpr("string(start)").collect()}
-        return [folder for folder in state.folders if _period_of(folder) in labels]
+        return self.folders_of(rows.agg(F.collect_set(state.period_label())).first()[0])
+
+    def folders_of(self, periods: Collection[str]) -> list[str]:
+        """The folders of the periods with these values of ``TableState.period_label``."""
+        return [folder for folder in self.state().folders if _period_of(folder) in periods]
 
     def folders_from(self, day: date) -> list[str]:
         """The folders that can hold rows whose time column is null or not before ``day``."""
@@ -211,19 +218,35 @@ class StoredTable:
         if state.history_folders:
             history = self.spark.read.parquet(*self._patterns(state.history_folders))
             history = history.hint("rebalance")
-        rows = self.read().hint("rebalance")
-        if state.time_column:
-            dated = self.read().withColumn("_period", state.period_of_row())
-            rows = dated.hint("rebalance", "_period").drop("_period")
         emptied = replace(state, folders=(), history_folders=(), row_count=0)
-        self._publish(emptied, rows, history, kind="rewritten")
+        self._publish(emptied, self.gathered(self.read()), history, kind="rewritten")
+
+    def compact_crowded(self, most_folders: int) -> None:
+        """``compact`` only the periods that have more than so many folders."""
+        folders = self.state().folders
+        counts = Counter(map(_period_of, folders))
+        if crowded := [folder for folder in folders if counts[_period_of(folder)] > most_folders]:
+            self.rewrite(self.gathered(self.read(crowded)), crowded)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows for this table, dealt out so that each period is written as few, large files."""
+        state = self.state()
+        if not state.time_column:
+            return rows.hint("rebalance")
+        dated = rows.withColumn("_period", state.period_of_row())
+        return dated.hint("rebalance", "_period").drop("_period")
 
-    def clone_to(self, target: StoredTable, if_exists: str = "fail") -> StoredTable:
-        """Create a table with the current rows. It shares their files, so no row is copied."""
-        if target._is_to_be_created(if_exists):
-            state = replace(self.state(), version=target.version(), history_folders=())
-            target._publish(replace(state, folders=list(map(self._path, state.folders))))
-        return target
+    def copy_to(self, target: StoredTable, if_exists: str = "fail") -> StoredTable:
+        """Create a table with the current rows, in files of its own."""
+        state = self.state()
+        return target.create(
+            state.schema,
+            self.read(state.folders),
+            time_column=state.time_column,
+            period=state.period,
+            properties=state.properties,
+            if_exists=if_exists,
+        )
 
     def _is_to_be_created(self, if_exists: str) -> bool:
         if if_exists not in ("fail", "keep", "replace"):
@@ -278,7 +301,7 @@ class StoredTable:
         return paths.exists(self.spark, self._path(self._version_folder(version)))
 
     def _path(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.location}/{folder}"
+        return f"{self.location}/{folder}"
 
     @staticmethod
     def _version_folder(version: int) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep import paths
 from lakeprep.operators.frames import spread_over_cores
-from lakeprep.scratch import materialize, scratch_scope, shared_folder
+from lakeprep.scratch import materialize, release, scratch_scope, shared_folder
 
 
 def file_of(rows) -> Path:
@@ -35,6 +35,17 @@ def test_a_scope_frees_only_its_own_rows_and_only_on_success(spark):
     assert [file_of(rows).exists() for rows in (outside, inside, failed)] == [True, False, True]
 
 
+def test_rows_can_outlive_their_scope_or_be_freed_early(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            early = materialize(spark.range(3))
+            kept = keep(early)
+            release(early)
+            assert not file_of(early).exists()
+        assert kept.count() == 3
+    assert not file_of(kept).exists()
+
+
 def test_only_an_input_with_too_few_row_groups_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
 

@@ -1,5 +1,7 @@
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,16 +39,56 @@ def test_creating_what_exists(table, batch):
     assert table.read().isEmpty()
 
 
-def test_a_read_and_a_clone_are_untouched_by_later_changes(warehouse, table):
-    before, clone = table.read(), table.clone_to(warehouse.table("shop.backup"))
+def test_a_read_and_a_copy_are_untouched_by_later_changes(warehouse, table):
+    before, copy = table.read(), table.copy_to(warehouse.table("shop.backup"))
+    assert all("/shop/backup/" in name for name in copy.read().inputFiles())
     changes.update_where(table, {"v": F.lit("new")})
     table.truncate()
     assert_rows(before, STORED)
-    assert_rows(clone.read(), STORED)
-    assert changes.delete_where(clone, F.col("k") == 1) == 2
-    assert_rows(clone.read(), STORED[2:])
+    assert_rows(copy.read(), STORED)
+    assert changes.delete_where(copy, F.col("k") == 1) == 2
+    assert_rows(copy.read(), STORED[2:])
     with pytest.raises(FileExistsError):
-        table.clone_to(clone)
+        table.copy_to(copy)
+
+
+def test_no_update_or_merge_repeats_a_unique_key(warehouse, batch):
+    stored, clash = [(1, MARCH, "a"), (2, APRIL, "b")], batch((3, APRIL, "a"))
+    schema = declare(COLUMNS, unique=["v"])
+    table = warehouse.table("shop.codes").create(schema, batch(*stored), time_column="day")
+    for change in (
+        lambda: changes.update_where(table, {"v": F.lit("x")}),
+        lambda: changes.update_where(table, {"v": F.lit("a")}, F.col("k") == 2),
+        lambda: merges.merge_update(table, batch(stored[1]), KEY, {"v": F.lit("a")}),
+        lambda: merges.merge_insert(table, clash, KEY),
+        lambda: merges.merge_first_arrivals(table, clash, ["k"], "day"),
+        lambda: merges.upsert(table, clash, KEY, ["v"]),
+    ):
+        with pytest.raises(changes.DuplicateKeyError):
+            change()
+    assert table.version() == 1
+
+    merges.upsert(table, batch((1, MARCH, "b"), (2, APRIL, "a")), KEY, ["v"])
+    changes.update_where(table, {"v": F.upper("v")})
+    assert_rows(table.read(), [(1, MARCH, "B"), (2, APRIL, "A")])
+
+
+def test_a_merge_opens_only_the_days_of_its_batch(warehouse, batch):
+    rows = batch((1, MARCH, "a"), (2, date(2024, 3, 2), "b"))
+    table = warehouse.table("shop.daily").create(COLUMNS, rows, time_column="day", period="day")
+    (other_day,) = [name for name in table.read().inputFiles() if "2024-03-02" in name]
+    # Corrupted on purpose, so that reading it would fail.
+    Path(unquote(urlparse(other_day).path)).write_bytes(b"no Parquet")
+    assert merges.merge_insert(table, batch((1, MARCH, "x"), (5, MARCH, "y")), KEY).inserted == 1
+
+
+def test_only_crowded_periods_are_compacted(table, batch):
+    untouched, added = march_files(table), [(n, APRIL, "new") for n in range(3)]
+    for row in added:
+        table.append(batch(row))
+    table.compact_crowded(most_folders=3)
+    assert march_files(table) == untouched and len(table.state().folders) == 3
+    assert_rows(table.read(), STORED + added)
 
 
 def test_update_and_delete_skip_null_conditions_and_untouched_weeks(table):
