@@ -15,7 +15,7 @@ from lakeprep.plans.enrichment import ENRICHED_TABLE, create_enriched_table
 from lakeprep.plans.log_merges import insert_new_events
 from lakeprep.plans.log_quality import RECORDS_PER_FILE
 from lakeprep.sources.datasets import SCHEMAS
-from lakeprep.sources.folders import Folder, readable
+from lakeprep.sources.folders import Folder, of_sound_files
 from lakeprep.sources.formats import JsonArray
 from lakeprep.sources.loads import Load, document_load, load_history
 from lakeprep.tables.merges import MergeReport
@@ -46,7 +46,7 @@ def _typed_rows(records: DataFrame) -> DataFrame:
 
 RAW_LOGS = document_load("raw.all_logs", "logs/", "raw_log")
 RAW_FEED = document_load("raw.feed_logs", FEED_PREFIX, "raw_log")
-ARCHIVED_LOGS = document_load("raw.archived_logs", "archive/", "raw_log")
+ARCHIVED_LOGS = document_load("raw.archived_logs", "archive/", "raw_log", JsonArray(gzip=True))
 TYPED_LOGS = Load("raw.typed_logs", TYPED_SCHEMA, FEED_PREFIX, JsonArray(), _typed_rows)
 
 
@@ -121,12 +121,13 @@ def reconcile_counts(folder: Folder, warehouse: Warehouse) -> DataFrame:
 
 def key_drift(folder: Folder) -> DataFrame:
     """How many documents and files of each feed carry each top-level key with each JSON type."""
-    members = readable(folder.records(JsonArray(), RAW_LOGS.path)).select(
-        "relative_path", F.explode(members_at("value")).alias("key_name", "member")
+    members = folder.records(RAW_LOGS.file_format, RAW_LOGS.path).select(
+        "relative_path", "error", F.explode_outer(members_at("value")).alias("key_name", "member")
     )
+    value_type = json_type("member").alias("value_type")
     return (
-        members.groupBy("relative_path", "key_name", json_type("member").alias("value_type"))
-        .count()
+        of_sound_files(members.groupBy("relative_path", "error", "key_name", value_type).count())
+        .where(F.col("key_name").isNotNull())
         .groupBy(F.get(F.split("relative_path", "/"), 1).alias("feed"), "key_name", "value_type")
         .agg(F.sum("count").alias("documents"), F.count("*").alias("files"))
     )

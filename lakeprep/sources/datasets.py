@@ -18,6 +18,7 @@ SCHEMAS = {
     "map_features": """
         id bigint, layer string, name string, amenity string, cuisine string, shop string,
         addr_street string, coordinates string""",
+    "way_pairs": "pair_id bigint, id_1 bigint, id_2 bigint",
     "sweatsuits": "color_or_style string, file_name string, price decimal(5,2)",
     "smoothie_orders": """
         order_uid bigint, order_filled boolean, name_on_order string, ingredients string,

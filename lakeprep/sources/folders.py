@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep import paths
+from lakeprep.operators.frames import publish_view
+from lakeprep.operators.skew import salted_join
 from lakeprep.scratch import materialize, scratch_folder
 from lakeprep.sources import transfer
 from lakeprep.sources.formats import FileFormat
@@ -29,6 +32,8 @@ _LEAST_TASK_BYTES = 256 << 10
 _LOCAL_OPEN_BYTES, _REMOTE_OPEN_BYTES = 4 << 10, 256 << 10
 # gzip can shrink text a thousandfold, so a packed file counts as large this many times sooner.
 _GZIP_MARGIN = 128
+# Spark's JSON parser meets none of its size limits in a block up to this size.
+_SURELY_PARSED_BYTES = 20_000_000
 
 
 def is_at(path: str) -> Column:
@@ -83,12 +88,15 @@ class Folder:
 
         Returns ``FILE_COLUMNS``, ``record_number`` (from 1 in each file), ``value`` and ``error``.
         Nothing is left out: a file without records, or a stretch that cannot be read, shows as a
-        row with a null ``record_number``. Names that end in ``.gz`` are unpacked.
+        row with a null ``record_number``. An error may stand for one block only, so decide on
+        whole files, as ``readable`` does.
         """
         files = self.files_at(files) if isinstance(files, str) else files
-        is_packed = F.col("relative_path").endswith(".gz")
+        is_packed = F.col("relative_path").endswith(".gz") & F.lit(file_format.gzip)
         limit = F.when(is_packed, self.block_bytes // _GZIP_MARGIN).otherwise(self.block_bytes)
-        files = files.select(*FILE_COLUMNS, (F.col("size_bytes") > limit).alias("is_large"))
+        is_large = F.col("size_bytes") > limit
+        flags = {"is_packed": is_packed, "is_large": is_large}
+        files = files.select(*FILE_COLUMNS).withColumns(flags)
         opening = _LOCAL_OPEN_BYTES if self.uri.startswith("file:") else _REMOTE_OPEN_BYTES
         work = F.col("size_bytes") + opening
         small_bytes, large_bytes = files.agg(
@@ -109,7 +117,7 @@ class Folder:
         two records, then every block also starts between two. Any other file, and a packed one,
         is cut up by a task that reads it from the start; its parsing is still shared out.
         """
-        can_seek = ~F.col("relative_path").endswith(".gz") & F.lit(bool(file_format.slicer))
+        can_seek = ~F.col("is_packed") & F.lit(bool(file_format.slicer))
         ranges = F.sequence(F.lit(0), F.floor((F.col("size_bytes") - 1) / self.block_bytes))
         slices = files.where(can_seek).withColumn("block", F.explode(ranges))
         trials = _offsets(self._fetch(slices, file_format, size), file_format)
@@ -161,15 +169,18 @@ def _offsets(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
 
 
 def _parse(blocks: DataFrame, file_format: FileFormat, earlier: Column | int = 0) -> DataFrame:
+    is_huge = F.length("content") > _SURELY_PARSED_BYTES
     block_error = F.coalesce(
         F.col("error"),
         F.when(~F.is_valid_utf8(F.col("content").cast("string")), "not valid UTF-8"),
         F.when(F.col("records").isNull() & (F.col("size_bytes") == 0), "the file is empty"),
+        F.when(F.col("records").isNull() & is_huge, transfer.TOO_LARGE),
         F.when(F.col("records").isNull(), file_format.expectation),
     )
     records = (
         blocks.withColumn("records", file_format.records(*_block_text()))
         .withColumn("error", block_error)
+        .withColumn("fault", F.when(is_huge, transfer.TOO_LARGE).otherwise("malformed record"))
         .select("*", F.posexplode_outer("records").alias("position", "record"))
         .withColumn("record_number", F.col("position").cast("bigint") + 1 + earlier)
     )
@@ -178,13 +189,61 @@ def _parse(blocks: DataFrame, file_format: FileFormat, earlier: Column | int = 0
         *FILE_COLUMNS,
         "record_number",
         "value",
-        F.coalesce(F.col("error"), F.when(is_malformed, "malformed record")).alias("error"),
+        F.coalesce(F.col("error"), F.when(is_malformed, F.col("fault"))).alias("error"),
     )
 
 
+def fails_if_too_large() -> Column:
+    """A condition that is true, or fails the job at a file that exceeds a limit.
+
+    A view has no history in which to report such a file, and must not pass over it in silence.
+    """
+    message = F.concat("relative_path", F.lit(f" is {transfer.TOO_LARGE}"))
+    return F.assert_true(~F.col("error").eqNullSafe(transfer.TOO_LARGE), message).isNull()
+
+
+def every_record(records: DataFrame) -> DataFrame:
+    """The rows of ``Folder.records`` that hold a record; a stretch that cannot be read fails."""
+    problem = F.concat_ws(": ", "relative_path", "error")
+    is_lost = F.col("record_number").isNull() & F.col("error").isNotNull()
+    return records.where(
+        F.when(is_lost, F.raise_error(problem)).otherwise(F.col("record_number").isNotNull())
+    )
+
+
+def of_sound_files(rows: DataFrame) -> DataFrame:
+    """Of rows with a ``relative_path`` and an ``error``, those whose file has no error anywhere.
+
+    The rows are stored first, so reduce them to what is needed before calling this.
+    """
+    rows = materialize(rows.where(fails_if_too_large()))
+    unsound = rows.where(F.col("error").isNotNull()).select("relative_path").distinct()
+    return salted_join(rows, unsound, ["relative_path"], "left_anti")
+
+
 def readable(records: DataFrame) -> DataFrame:
-    """The rows of ``Folder.records`` that hold a record and no error."""
-    return records.where(F.col("record_number").isNotNull() & F.col("error").isNull())
+    """The records of those files in ``Folder.records`` that are sound from start to end."""
+    return of_sound_files(records).where(F.col("record_number").isNotNull())
+
+
+class FileView:
+    """A named view over files that is defined once and lists its folder anew for each ``read``.
+
+    In SQL the name shows the files of the latest ``read``.
+    """
+
+    def __init__(self, name: str, folder: Folder, query: Callable[[Folder], DataFrame]):
+        self.name, self.folder, self.query = name, folder, query
+
+    def read(self) -> DataFrame:
+        """The rows of the files that are there now. They are read only when the rows are used."""
+        return publish_view(self.query(self.folder), self.name)
+
+    def snapshot(self, columns: Collection[str] | None = None) -> DataFrame:
+        """A ``read``, of those ``columns`` that the view has, that outlasts the files."""
+        rows = self.read()
+        wanted = [name for name in rows.columns if columns is None or name in columns]
+        return materialize(rows.select(wanted))
 
 
 class Inbox(Folder):
@@ -208,9 +267,10 @@ class Inbox(Folder):
         """
         return self._each(files, partial(transfer.store, self.uri, self._partial_uri, None))
 
-    def copy_from(self, source: Folder, prefix: str = "") -> int:
-        """Copy the files under a prefix from another folder, and return how many."""
-        files = source.files(prefix).repartition(self._parallelism(), "relative_path")
+    def copy_from(self, source: Folder, files: DataFrame | str = "") -> int:
+        """Copy the files of a listing, or under a prefix, from another folder; return how many."""
+        files = source.files(files) if isinstance(files, str) else files.select(*FILE_COLUMNS)
+        files = files.repartition(self._parallelism(), "relative_path")
         return self._each(files, partial(transfer.store, self.uri, self._partial_uri, source.uri))
 
     def purge(self, files: DataFrame) -> int:

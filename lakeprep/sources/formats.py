@@ -6,7 +6,7 @@ accept repeated keys and trailing text.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from functools import partial
 
 from pyspark.sql import Column
@@ -17,8 +17,15 @@ from lakeprep.functions.expressions import let
 from lakeprep.sources import transfer
 
 
+@dataclass(frozen=True)
 class FileFormat(ABC):
-    """A large file is read as several blocks of whole records; a small one is a single block."""
+    """A large file is read as several blocks of whole records; a small one is a single block.
+
+    With ``gzip``, files whose names end in ``.gz`` are unpacked. Otherwise names mean nothing.
+    """
+
+    _: KW_ONLY
+    gzip: bool = False
 
     #: Why a block is refused when ``records`` is null for it.
     expectation = "malformed content"
@@ -178,7 +185,7 @@ class JsonArray(FileFormat):
 
     @property
     def cutter(self) -> transfer.Cutter:
-        return transfer.cut_json_array
+        return partial(transfer.cut_json_array, None)
 
     def records(self, text: Column, is_first_block: Column) -> Column:
         return elements_at(parse_document(text))
@@ -189,10 +196,21 @@ class JsonArray(FileFormat):
 
 @dataclass(frozen=True)
 class JsonObject(FileFormat):
-    """A file is one strict JSON object, such as a GeoJSON collection, and so one VARIANT record."""
+    """A file is one strict JSON object, such as a GeoJSON collection, and so one VARIANT record.
+
+    ``long_member`` names an array that may be longer than a VARIANT can be. A large file then comes
+    as several records, each the object with a stretch of that array. The last has all the members.
+    """
+
+    long_member: str | None = None
 
     expectation = "not exactly one strict JSON object"
 
+    @property
+    def cutter(self) -> transfer.Cutter | None:
+        key = self.long_member
+        return partial(transfer.cut_json_array, key.encode()) if key else None
+
     def records(self, text: Column, is_first_block: Column) -> Column:
         return let(
             parse_document(text),

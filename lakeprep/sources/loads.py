@@ -20,6 +20,7 @@ from lakeprep.operators.frames import BROADCAST_BYTES
 from lakeprep.scratch import materialize, scratch_scope
 from lakeprep.sources.folders import FILE_COLUMNS, FILE_SCHEMA, Folder, Inbox
 from lakeprep.sources.formats import Delimited, FileFormat, JsonArray
+from lakeprep.sources.transfer import TOO_LARGE
 from lakeprep.tables.schema import declare, first_misfit, misfit, storage_type
 from lakeprep.tables.stored import StoredTable
 from lakeprep.tables.warehouse import Warehouse
@@ -30,6 +31,19 @@ LINEAGE = "relative_path string, record_number bigint"
 HISTORY = f"""{FILE_SCHEMA}, status string, reason string, records bigint, rows_loaded bigint,
     load_run int, loaded_at timestamp"""
 
+# The class of each reason for rejecting a file, by a pattern that the reason holds.
+REASON_CLASSES = {
+    "damaged_archive": "damaged gzip data",
+    "too_large": TOO_LARGE,
+    "empty_file": "the file is empty",
+    "bad_encoding": "not valid UTF-8",
+    "malformed_json": "not exactly one strict JSON",
+    "malformed_record": "malformed record",
+    "wrong_field_count": "[0-9]+ fields, not",
+    "malformed_value": " is no integer",
+    "value_does_not_fit": " does not fit ",
+}
+
 # Object stores allow paths of 1 KB.
 _MOST_PATHS_TO_BROADCAST = BROADCAST_BYTES >> 10
 
@@ -89,13 +103,29 @@ class Load:
             run: The number to record for this run; by default one above the last recorded.
             clock: The time to record as that of the load; by default the current one.
             abort_on_error: Load nothing if any file is bad, instead of rejecting just that file.
-            purge: Delete the files that were loaded, afterwards. Needs an ``Inbox``.
+            purge: Afterwards delete the files that are loaded, also those that an interrupted run
+                left behind. Needs an ``Inbox``.
         """
         if purge and not isinstance(folder, Inbox):
             raise ValueError("files are only ever purged from an Inbox that the job made itself")
-        table = self.table(warehouse)
+        table, listing = self.table(warehouse), self._listing(folder, files)
+        report = self._load(folder, table, listing, run, clock, abort_on_error)
+        if purge:
+            loaded = load_history(table).where(F.col("status") == "loaded")
+            # A file that was replaced since it was loaded holds rows that the table lacks.
+            folder.purge(listing.join(loaded, list(FILE_COLUMNS), "left_semi"))
+        return report
+
+    def _load(
+        self,
+        folder: Folder,
+        table: StoredTable,
+        unseen: DataFrame,
+        run: int | None,
+        clock: datetime | None,
+        abort_on_error: bool,
+    ) -> LoadReport:
         state = table.state()
-        unseen = self._listing(folder, files)
         if state.history_folders:
             unseen = materialize(unseen.join(load_history(table), "relative_path", "left_anti"))
             if unseen.isEmpty():
@@ -122,8 +152,6 @@ class Load:
         rows = rows.select(*state.schema.names)
         added = table.append(rows, history=history, properties={"load_run": run})
         log.info("%s: loaded %d rows from %d files", self.table_name, added, loaded)
-        if purge:
-            folder.purge(history.where(is_loaded))
         return LoadReport(table, loaded, rejected, added)
 
     def _listing(self, folder: Folder, files: DataFrame | Sequence[str] | None) -> DataFrame:
@@ -184,9 +212,20 @@ def load_history(table: StoredTable) -> DataFrame:
 
 
 def rejected_files(table: StoredTable) -> DataFrame:
-    """The files that added nothing, each with its reason."""
+    """The files that added nothing, each with its reason and one of the ``REASON_CLASSES``."""
     rejected = load_history(table).where(F.col("status") == "rejected")
-    return rejected.select("relative_path", "reason", "load_run", "loaded_at")
+    classes = (F.when(F.col("reason").rlike(sign), name) for name, sign in REASON_CLASSES.items())
+    reason_class = F.coalesce(*classes, F.lit("other")).alias("reason_class")
+    return rejected.select("relative_path", reason_class, "reason", "load_run", "loaded_at")
+
+
+def field_load(table_name: str, path: str, file_format: Delimited) -> Load:
+    """A load that stores each record's fields as they are, in one array, with their lineage."""
+
+    def convert(records: DataFrame) -> DataFrame:
+        return records.withColumn("fields", F.col("value"))
+
+    return Load(table_name, f"{LINEAGE}, fields array<string>", path, file_format, convert)
 
 
 def document_load(

@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,11 @@ Cutter = Callable[[bytes], tuple[bytes, bytes] | None]
 # Takes a file and two positions, and returns the records between the cuts that follow them.
 Slicer = Callable[[pa.NativeFile, int, int], bytes]
 
+# The error of content that may well be sound, but exceeds a limit.
+TOO_LARGE = "too large to parse"
+
 MOST_BLOCK_BYTES = 512 << 20
+ENTRIES_PER_BATCH = 4_096
 _MOST_SEARCH_BYTES = 16 << 20
 _BATCH_BYTES = 8 << 20
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -64,26 +69,37 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What is directly in a folder. A mounted one is read piecemeal; Arrow cannot page others."""
+    if not isinstance(file_system, fs.LocalFileSystem):
+        yield from file_system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        while names := [entry.path for entry in islice(entries, ENTRIES_PER_BATCH)]:
+            yield from file_system.get_file_info(names)
+
+
 def walk(uri: str, entry_budget: int, folders: Batches) -> Batches:
     """List folders, and their subfolders while the budget lasts; the others are handed back."""
     file_system, root = _connect(uri)
-    for folder in _rows(folders):
-        pending = [folder["relative_path"]]
-        while pending:
-            found = file_system.get_file_info(fs.FileSelector(f"{root}/{pending.pop()}"))
-            entry_budget -= len(found)
-            entries = []
-            for info in found:
-                path, is_folder = info.path[len(root) + 1 :], info.type == fs.FileType.Directory
-                if is_folder and entry_budget > 0:
-                    pending.append(path)
-                elif is_folder or info.is_file:
-                    entries.append((path, info.size, info.mtime, is_folder))
-            if entry_budget <= 0:
-                entries += [(path, None, None, True) for path in pending]
-                pending = []
-            if entries:
-                yield pa.record_batch(list(zip(*entries)), schema=_ENTRY)
+
+    def listed(budget: int) -> Iterator[tuple]:
+        for folder in _rows(folders):
+            pending = [folder["relative_path"]]
+            while pending:
+                for info in _entries(file_system, f"{root}/{pending.pop()}"):
+                    path, is_folder = info.path[len(root) + 1 :], info.type == fs.FileType.Directory
+                    budget -= 1
+                    if is_folder and budget > 0:
+                        pending.append(path)
+                    elif is_folder or info.is_file:
+                        yield path, info.size, info.mtime, is_folder
+                while pending and budget <= 0:
+                    yield pending.pop(), None, None, True
+
+    entries = listed(entry_budget)
+    while batch := list(islice(entries, ENTRIES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*batch)), schema=_ENTRY)
 
 
 def cut_after_match(pattern: bytes, buffered: bytes) -> tuple[bytes, bytes] | None:
@@ -92,20 +108,36 @@ def cut_after_match(pattern: bytes, buffered: bytes) -> tuple[bytes, bytes] | No
     return (buffered[: found.end()], buffered[found.end() :]) if found and found.end() else None
 
 
-def cut_json_array(buffered: bytes) -> tuple[bytes, bytes] | None:
-    """Cut the start of a JSON array into a complete array and the start of another.
-
-    A comma is left on each side, so both are valid exactly if the uncut array is.
-    """
-    unescaped = buffered.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+def _json_outline(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The brackets and commas outside strings: their positions, bytes, and the depth after each."""
+    unescaped = text.replace(b"\\\\", b"__").replace(b'\\"', b"__")
     positions = np.flatnonzero(np.frombuffer(unescaped.translate(_IS_JSON_MARK), bool))
     marks = np.frombuffer(unescaped, np.uint8)[positions]
     outside = ~np.logical_xor.accumulate(marks == ord('"'))
-    depth = np.cumsum(_DEPTH_CHANGE[marks] * outside, dtype=np.int32)
-    commas = positions[(marks == ord(",")) & outside & (depth == 1)]
-    if len(commas) < 3:
-        return None
-    return buffered[: commas[-2]] + b"]", b"[" + buffered[commas[-2] + 1 :]
+    positions, marks = positions[outside], marks[outside]
+    return positions, marks, np.cumsum(_DEPTH_CHANGE[marks], dtype=np.int32)
+
+
+def cut_json_array(key: bytes | None, buffered: bytes) -> tuple[bytes, bytes] | None:
+    """Cut the start of a JSON document, within an array, into a whole one and the start of another.
+
+    The array is the document itself or, given a ``key``, that member of it. Both sides keep what
+    precedes the array and some of its elements, so both are valid exactly if the uncut text is.
+    """
+    positions, marks, depths = _json_outline(buffered)
+    depth, closing = (2, b"]}") if key else (1, b"]")
+    lead = rb'[{,]\s*"' + re.escape(key) + rb'"\s*:\s*' if key else rb"\s*"
+    for opening in np.flatnonzero((marks == ord("[")) & (depths == depth)):
+        # The closing quote of the key is the one mark between its comma and the bracket.
+        head = buffered[: positions[opening] + 1]
+        if re.fullmatch(lead, head[positions[max(opening - 2, 0)] if key else 0 : -1]):
+            inside = np.logical_and.accumulate(depths[opening:] >= depth)
+            between = inside & (marks[opening:] == ord(",")) & (depths[opening:] == depth)
+            for comma in positions[opening:][between][:-3:-1]:
+                before, after = buffered[len(head) : comma], buffered[comma + 1 :]
+                if before.strip() and after.lstrip()[:1] not in b"]":
+                    return head + before + closing, head + after
+    return None
 
 
 def _next_cut(file: pa.NativeFile, position: int, pattern: bytes) -> int:
@@ -161,14 +193,14 @@ def _file_blocks(
             return
         if not request["is_large"]:
             block_bytes, cut = request["size_bytes"] + 1, None
-        stream = gzip.GzipFile(fileobj=file) if request["relative_path"].endswith(".gz") else file
+        stream = gzip.GzipFile(fileobj=file) if request["is_packed"] else file
         for content in _read_in_turn(stream, block_bytes, cut):
             yield number, content, None
             number += 1
     except (gzip.BadGzipFile, EOFError, zlib.error) as damage:
         yield number, None, f"damaged gzip data: {damage}"
     except NoCutError:
-        yield number, None, "a record is too long"
+        yield number, None, TOO_LARGE
 
 
 def _in_batches(blocks: Iterable[dict]) -> Batches:
@@ -186,7 +218,7 @@ def _in_batches(blocks: Iterable[dict]) -> Batches:
 def fetch(
     uri: str, block_bytes: int, slicer: Slicer | None, cut: Cutter | None, requests: Batches
 ) -> Batches:
-    """Read files, or one block of each, unpacking gzip.
+    """Read files, or one block of each, unpacking those that are marked as packed.
 
     Damaged content is reported in ``error``. A failure of the file system is raised instead, so
     that Spark tries again and a sound file is never turned away.

@@ -1,27 +1,34 @@
 import gzip
 import json
 import random
+from dataclasses import replace
 from urllib.request import urlopen
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lakeprep.sources import transfer
 from lakeprep.sources.external import ExternalTable
-from lakeprep.sources.folders import Folder, Inbox, readable
+from lakeprep.sources.folders import FileView, Folder, Inbox, every_record, readable
 from lakeprep.sources.formats import Delimited, JsonArray, JsonLines, JsonObject
 from tests.brute_force.delimited import split_records
+from tests.brute_force.documents import INVALID, strict_json
 from tests.helpers import assert_rows, frame, plan_of, rows_of, utc
 
 AWKWARD_NAMES = ["_marker", ".hidden", "a b/c%20d+e", "a b/deep/er/[x]*.txt", "é/ü:#?.txt", "ab"]
+JSON_PIECES = [*"[]{},, 1", '"k":', '"k":[', '","', '"\\""', "1,2,", "[]"]
 
 
 def values(folder, file_format, value=None):
-    records = readable(folder.records(file_format))
+    records = readable(folder.records(replace(file_format, gzip=True)))
     return records.select("relative_path", "record_number", "value" if value is None else value)
 
 
-def is_read_without_shuffling_content(records) -> bool:
-    return "hashpartitioning(relative_path" not in plan_of(records)
+def is_read_without_shuffling_content(folder, file_format) -> bool:
+    return "hashpartitioning(relative_path" not in plan_of(folder.records(file_format))
 
 
 @pytest.mark.parametrize("entries_per_task", [1, 1000])
@@ -97,14 +104,14 @@ def test_large_text_reads_the_same_in_blocks(land, many_tasks, file_format):
     content = "".join(record + chance.choice(ends) for record in ["h", "h", *records]) + "last"
     texts = {"plain": content, "packed.gz": content, "small": "h"}
     files = texts | {"packed.gz": gzip.compress(content.encode())}
-    settings = (
+    rules = (
         *(delimiter, file_format.record_delimiter, file_format.header_records),
         *(file_format.quote, file_format.trim_spaces),
     )
     expected = [
         (name, number, record)
         for name in files
-        for number, record in enumerate(split_records(texts[name], *settings), 1)
+        for number, record in enumerate(split_records(texts[name], *rules), 1)
     ]
     assert_rows(values(land(files, block_bytes=64), file_format), expected)
 
@@ -124,9 +131,10 @@ def test_large_json_reads_the_same_in_blocks(land, many_tasks):
 @pytest.mark.parametrize(("field", "is_sliced"), [("a,b", True), ("a\n" * 9, False)])
 def test_quoted_text_is_sliced_unless_a_cut_falls_inside_quotes(land, field, is_sliced):
     content = "".join(f'"{field}",{number}\n' for number in range(1, 60))
-    read = values(land({"f": content}, block_bytes=50), Delimited(quote='"'))
+    folder = land({"f": content}, block_bytes=50)
+    read = values(folder, Delimited(quote='"'))
     assert_rows(read, [("f", number, [field, str(number)]) for number in range(1, 60)])
-    assert is_read_without_shuffling_content(read) == is_sliced
+    assert is_read_without_shuffling_content(folder, Delimited(quote='"')) == is_sliced
 
 
 @pytest.mark.parametrize(("inner_key", "is_sliced"), [("other", True), ("id", False)])
@@ -136,7 +144,7 @@ def test_json_is_sliced_unless_nested_objects_look_like_records(land, inner_key,
     read = values(folder, JsonArray(), F.to_json("value"))
     actual = [(number, json.loads(text)) for _, number, text in rows_of(read)]
     assert_rows(actual, enumerate(documents, 1))
-    assert is_read_without_shuffling_content(read) == is_sliced
+    assert is_read_without_shuffling_content(folder, JsonArray()) == is_sliced
 
 
 @pytest.mark.parametrize("block_bytes", [8, 1 << 20])
@@ -161,13 +169,62 @@ def test_every_broken_json_file_shows_an_error(land, block_bytes):
         "cut.gz": gzip.compress(f"[{many}]".encode())[:-3],
         "not packed.gz": "[1]",
     }
-    records = land(broken | {"none": "[]"}, block_bytes=block_bytes).records(JsonArray())
+    records = land(broken | {"none": "[]"}, block_bytes=block_bytes).records(JsonArray(gzip=True))
+    assert readable(records).isEmpty()
     errors = dict(rows_of(records.groupBy("relative_path").agg(F.max("error"))))
     assert errors.pop("none") is None and set(errors) == set(broken) and all(errors.values())
     for name, word in {"bad bytes": "UTF-8", "cut.gz": "gzip", "empty": "empty"}.items():
         assert word in errors[name]
 
 
+@settings(max_examples=1_000, deadline=None)
+@given(st.lists(st.sampled_from(JSON_PIECES)), st.data())
+def test_cutting_json_changes_neither_validity_nor_elements(pieces, data):
+    for key, frame_text in [(None, "[%s]"), (b"k", '{"a":[1,2],"k":[%s],"z":[3,4]}')]:
+        text = (frame_text % "".join(pieces)).encode()
+        read = data.draw(st.integers(0, len(text)))
+        if halves := transfer.cut_json_array(key, text[:read]):
+            whole, first, rest = map(strict_json, (text, halves[0], halves[1] + text[read:]))
+            assert (whole is INVALID) == (INVALID in (first, rest))
+            if whole is not INVALID:
+                assert whole == ({**rest, "k": first["k"] + rest["k"]} if key else first + rest)
+
+
+def test_names_ending_in_gz_are_unpacked_only_on_request(land):
+    folder = land({"packed.gz": gzip.compress(b"[1]"), "plain.gz": "[2]"})
+    for unpack, name in {True: "packed.gz", False: "plain.gz"}.items():
+        records = readable(folder.records(JsonArray(gzip=unpack)))
+        assert_rows(records.select("relative_path"), [(name,)])
+
+
+def test_a_value_beyond_the_parser_is_too_large_and_never_passed_over(land):
+    records = land({"f": json.dumps(["x" * 21_000_000])}).records(JsonArray())
+    assert_rows(records.select("error"), [("too large to parse",)])
+    for view in (readable, every_record):
+        with pytest.raises(Exception, match="f.* too large"):
+            view(records).select("record_number").collect()
+
+
+def test_a_flat_folder_is_listed_in_bounded_batches(land, monkeypatch):
+    folder = land({f"{number}": "" for number in range(25)})
+    monkeypatch.setattr(transfer, "ENTRIES_PER_BATCH", 10)
+    batches = transfer.walk(folder.uri, 1, [pa.record_batch({"relative_path": [""]})])
+    assert [len(batch) for batch in batches] == [10, 10, 5]
+
+
+def test_a_file_view_follows_added_replaced_and_removed_files(spark, land):
+    inbox = Inbox(spark)
+    view = FileView("fields", inbox, lambda folder: every_record(folder.records(Delimited())))
+    assert view.read().isEmpty()
+    inbox.copy_from(land({"a": "1", "b": "2"}))
+    before = view.snapshot(["value"])
+    inbox.copy_from(land({"b": "3,4", "c": "5"}))
+    inbox.purge(inbox.files("a"))
+    assert_rows(view.read().select("value"), [(["3", "4"],), (["5"],)])
+    assert spark.table("fields").count() == 2
+    assert_rows(before, [(["1"],), (["2"],)])
+
+
 def test_only_an_object_is_a_json_object_file(land):
     files = {"a": '{"k": [1, 2, 3, 4, 5]}', "b": "[{}]", "c": "null", "d": '"{}"'}
     folder = land(files, block_bytes=8)

@@ -42,6 +42,9 @@ def test_one_bad_record_rejects_its_whole_file(land, warehouse):
     assert_rows(report.table.read(), [("in/good", 1, "🌱🌱🌱", Decimal(-9)), ("in/good", 2, "", None)])
     reasons = rejected_files(report.table).select("relative_path", "reason")
     assert_rows(reasons, [(f"in/{n}", reason) for n, reason in enumerate(faults.values())])
+    classes = {"wrong_field_count": 2, "value_does_not_fit": 2, "malformed_value": 3}
+    classes |= {"malformed_record": 2, "bad_encoding": 1}
+    assert_rows(rejected_files(report.table).groupBy("reason_class").count(), classes.items())
 
 
 def test_each_file_is_loaded_once_until_the_table_is_emptied(land, warehouse):
@@ -90,6 +93,21 @@ def test_a_failed_load_leaves_no_trace_and_can_be_repeated(spark, land, warehous
     assert_rows(inbox.files().select("relative_path"), [("in/bad",)])
 
 
+def test_a_retry_finishes_the_purge_without_loading_twice(spark, land, warehouse, monkeypatch):
+    inbox = Inbox(spark)
+    inbox.copy_from(land({"in/good": "h\na,1", "in/bad": "h\nx"}))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(inbox, "purge", lambda files: 1 / 0)
+        PLANTS.run(inbox, warehouse, purge=True)
+    assert inbox.files().count() == 2
+
+    assert PLANTS.run(inbox, warehouse, purge=True).table.read().count() == 1
+    assert_rows(inbox.files().select("relative_path"), [("in/bad",)])
+    inbox.copy_from(land({"in/good": "h\nnew,2"}))
+    PLANTS.run(inbox, warehouse, purge=True)
+    assert inbox.files().count() == 2
+
+
 def test_a_folder_of_others_is_never_purged(land, warehouse):
     with pytest.raises(ValueError, match="Inbox"):
         PLANTS.run(land({"in/a": "h\na,1"}), warehouse, purge=True)
