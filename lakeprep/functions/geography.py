@@ -3,27 +3,40 @@
 A shape is a plain struct of type ``GEOGRAPHY``, so Parquet stores it and any Spark function can
 look inside. ``parts`` holds the one vertex of a point, the lines of a line shape or the rings of
 a polygon. ``x`` is the longitude and ``y`` the latitude, in degrees. Invalid input reads as null.
+
+A GEOMETRYCOLLECTION holds the parts of all its members in order, and ``roles`` says of each part
+what kind of member it belongs to and whether it is that member's first. Others have no roles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeprep.functions.documents import string_at, value_at
+from lakeprep.functions.documents import elements_at, number_of, string_at, value_at
 from lakeprep.functions.expressions import array_sum, column, let, neighbours
 from lakeprep.functions.sphere import point_distance
 
-GEOGRAPHY = "struct<kind: string, parts: array<array<struct<x: double, y: double>>>>"
+_ROLES = "array<struct<kind: string, is_first: boolean>>"
+GEOGRAPHY = f"""
+    struct<kind: string, parts: array<array<struct<x: double, y: double>>>, roles: {_ROLES}>"""
 COORDINATE = "decimal(11,8)"
 
+COLLECTION = "GEOMETRYCOLLECTION"
+KINDS = ("POINT", "LINESTRING", "MULTILINESTRING", "POLYGON", COLLECTION)
+_ONE_PART = ("POINT", "LINESTRING")
+
 # Possessive quantifiers keep the JVM from recursing once per vertex on long shapes.
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _VERTEX = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
 _VERTICES = rf"\s*+\({_VERTEX}(?:,{_VERTEX})*+\)\s*+"
 _PARTS = rf"\s*+\({_VERTICES}(?:,{_VERTICES})*+\)\s*+"
-_WKT_KEYWORD = rf"(?i)\A\s*+((?:POINT|LINESTRING)(?={_VERTICES}\z)|POLYGON(?={_PARTS}\z))"
+_WKT_KEYWORD = (
+    rf"(?i)\A\s*+((?:POINT|LINESTRING)(?={_VERTICES}\z)|(?:POLYGON|MULTILINESTRING)(?={_PARTS}\z))"
+)
+_WKT_MEMBER = rf"\s*+[A-Za-z]++(?:{_VERTICES}|{_PARTS})"
+_WKT_COLLECTION = rf"(?i)\A\s*+{COLLECTION}\s*+\({_WKT_MEMBER}(?:,{_WKT_MEMBER})*+\)\s*+\z"
 
 
 def vertex(lng: Column | str, lat: Column | str) -> Column:
@@ -32,8 +45,9 @@ def vertex(lng: Column | str, lat: Column | str) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
 
 
-def _shape(kind: Column, parts: Column) -> Column:
-    return F.struct(kind.alias("kind"), parts.alias("parts"))
+def _shape(kind: Column, parts: Column, roles: Column | None = None) -> Column:
+    roles = F.lit(None).cast(_ROLES) if roles is None else roles
+    return F.struct(kind.alias("kind"), parts.alias("parts"), roles.alias("roles"))
 
 
 def _on_globe(point: Column) -> Column:
@@ -69,9 +83,20 @@ def rectangle(west: Column, east: Column, south: Column, north: Column) -> Colum
     return F.when((west + east + south + north).isNotNull(), polygon)
 
 
-def from_wkt(text: Column | str) -> Column:
-    """Read a POINT, a LINESTRING or a POLYGON with closed rings, in any case and spacing."""
+def collection(members: Column | str) -> Column:
+    """An array of simple shapes as one GEOMETRYCOLLECTION; null if it is empty or any is null."""
+
+    def roles_in(member: Column) -> Column:
+        kind = member["kind"].alias("kind")
+        return F.transform(member["parts"], lambda _, n: F.struct(kind, (n == 0).alias("is_first")))
+
+    members = column(members)
+    roles = F.flatten(F.transform(members, roles_in))
+    is_whole = (F.array_size(members) > 0) & F.forall(members, lambda member: member.isNotNull())
+    return F.when(is_whole, _shape(F.lit(COLLECTION), F.flatten(members["parts"]), roles))
+
 
+def _simple_wkt(text: Column, kinds: Collection[str]) -> Column:
     def read_vertex(pair: Column) -> Column:
         pair = F.trim(pair)
         return vertex(F.substring_index(pair, " ", 1), F.substring_index(pair, " ", -1))
@@ -81,27 +106,53 @@ def from_wkt(text: Column | str) -> Column:
     parts = F.transform(listed, lambda part: F.transform(F.split(part, ","), read_vertex))
     return let(
         F.upper(F.regexp_extract(text, _WKT_KEYWORD, 1)),
-        lambda kind: F.when(kind != "", let(_shape(kind, parts), _if_valid)),
+        lambda kind: F.when(kind.isin(*kinds), let(_shape(kind, parts), _if_valid)),
     )
 
 
-def from_geojson(geometry: Column | str) -> Column:
-    """Read a GeoJSON Point, LineString or MultiLineString; third coordinates are ignored."""
+def from_wkt(text: Column | str, kinds: Collection[str] = KINDS) -> Column:
+    """Read any of the ``kinds``, in any case and spacing. A polygon's rings must be closed."""
+    text = column(text)
+    if COLLECTION not in kinds:
+        return _simple_wkt(text, kinds)
+    members = F.regexp_extract_all(text, F.lit(_WKT_MEMBER), 0)
+    collected = let(F.transform(members, lambda member: _simple_wkt(member, kinds)), collection)
+    return F.when(text.rlike(_WKT_COLLECTION), collected).otherwise(_simple_wkt(text, kinds))
+
+
+def from_geometry(geometry: Column | str, kinds: Collection[str] = KINDS) -> Column:
+    """Read a GeoJSON Point, LineString, MultiLineString or Polygon, less any third coordinates."""
     kind, coordinates = string_at(geometry, "$.type"), value_at(geometry, "$.coordinates")
+    several = coordinates.try_cast("array<array<array<variant>>>")
     lines = (
         F.when(kind == "Point", F.array(F.array(coordinates.try_cast("array<variant>"))))
         .when(kind == "LineString", F.array(coordinates.try_cast("array<array<variant>>")))
-        .when(kind == "MultiLineString", coordinates.try_cast("array<array<array<variant>>>"))
+        .when(kind.isin("MultiLineString", "Polygon"), several)
     )
 
-    def number(value: Column) -> Column:
-        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value)
-
     def read_vertex(position: Column) -> Column:
-        return vertex(number(F.get(position, 0)), number(F.get(position, 1)))
+        return vertex(number_of(F.get(position, 0)), number_of(F.get(position, 1)))
 
     parts = F.transform(lines, lambda line: F.transform(line, read_vertex))
-    return let(_shape(F.upper(kind), parts), _if_valid)
+    return F.when(F.upper(kind).isin(*kinds), let(_shape(F.upper(kind), parts), _if_valid))
+
+
+def from_feature(feature: Column) -> Column:
+    """The geometry of a GeoJSON Feature; null for anything else."""
+    is_feature = string_at(feature, "$.type") == "Feature"
+    return F.when(is_feature, let(value_at(feature, "$.geometry"), from_geometry))
+
+
+def from_geojson(document: Column | str) -> Column:
+    """Read a GeoJSON geometry, a Feature as its geometry, or a FeatureCollection as a collection.
+
+    A FeatureCollection is valid if it holds at least one Feature and nothing but valid ones.
+    """
+    kind = string_at(document, "$.type")
+    members = F.transform(elements_at(document, "$.features"), from_feature)
+    single = F.when(kind == "Feature", value_at(document, "$.geometry")).otherwise(column(document))
+    collected = F.when(kind == "FeatureCollection", let(members, collection))
+    return collected.otherwise(let(single, from_geometry))
 
 
 def coordinate_text(degrees: Column | str) -> Column:
@@ -120,18 +171,46 @@ def geojson_vertex(lng: Column | str, lat: Column | str) -> Column:
     return F.concat(F.lit("["), coordinate_text(lng), F.lit(","), coordinate_text(lat), F.lit("]"))
 
 
+def _listed(items: Column, write: Callable[..., Column], brackets: str) -> Column:
+    joined = F.array_join(F.transform(items, write), ",")
+    return F.concat(F.lit(brackets[0]), joined, F.lit(brackets[1]))
+
+
 def to_wkt(shape: Column | str) -> Column:
     """A shape as WKT with 8 decimals and no spaces but the one inside each vertex."""
+    kind, parts, roles = (column(shape)[name] for name in ("kind", "parts", "roles"))
+
+    def write_part(part: Column, number: Column) -> Column:
+        role, following = F.get(roles, number), F.get(roles, number + 1)
+        is_nested = ~role["kind"].isin(*_ONE_PART)
+        return F.concat_ws(
+            "",
+            F.when(role["is_first"], role["kind"]),
+            F.when(is_nested & role["is_first"], "("),
+            _listed(part, lambda point: wkt_vertex(point["x"], point["y"]), "()"),
+            F.when(is_nested & (following.isNull() | following["is_first"]), ")"),
+        )
+
+    body = F.array_join(F.transform(parts, write_part), ",")
+    opening, closing = (F.when(kind.isin(*_ONE_PART), "").otherwise(mark) for mark in "()")
+    return F.concat(kind, opening, body, closing)
+
 
-    def enclosed(items: Column, write: Callable[[Column], Column]) -> Column:
-        return F.concat(F.lit("("), F.array_join(F.transform(items, write), ","), F.lit(")"))
+def to_geojson(shape: Column | str) -> Column:
+    """A shape as a GeoJSON geometry with 8 decimals and no spaces; null for a collection."""
 
     def write_part(part: Column) -> Column:
-        return enclosed(part, lambda point: wkt_vertex(point["x"], point["y"]))
+        points = F.transform(part, lambda point: geojson_vertex(point["x"], point["y"]))
+        return F.array_join(points, ",")
 
-    kind, parts = column(shape)["kind"], column(shape)["parts"]
-    single_part = F.when(kind.isin("POINT", "LINESTRING"), write_part(parts[0]))
-    return F.concat(kind, single_part.otherwise(enclosed(parts, write_part)))
+    kind = column(shape)["kind"]
+    name = F.when(kind != COLLECTION, F.initcap(kind))
+    for spelling in ("LineString", "MultiLineString"):
+        name = F.when(kind == spelling.upper(), spelling).otherwise(name)
+    depth = F.when(kind == "POINT", 0).when(kind == "LINESTRING", 1).otherwise(2)
+    body = F.array_join(F.transform(column(shape)["parts"], write_part), "],[")
+    coordinates = F.concat(F.repeat(F.lit("["), depth), body, F.repeat(F.lit("]"), depth))
+    return F.concat(F.lit('{"coordinates":'), coordinates, F.lit(',"type":"'), name, F.lit('"}'))
 
 
 def vertices(shape: Column | str) -> Column:
@@ -154,8 +233,13 @@ def path_length(points: Column) -> Column:
 
 def length(shape: Column | str) -> Column:
     """Metres along a shape's lines, without the gaps between them; 0 for points and polygons."""
-    kind, parts = column(shape)["kind"], column(shape)["parts"]
-    return F.when(kind == "POLYGON", 0.0).otherwise(array_sum(F.transform(parts, path_length)))
+    kind, parts, roles = (column(shape)[name] for name in ("kind", "parts", "roles"))
+
+    def part_length(part: Column, number: Column) -> Column:
+        is_ring = F.coalesce(F.get(roles, number)["kind"], kind) == "POLYGON"
+        return F.when(is_ring, 0.0).otherwise(path_length(part))
+
+    return array_sum(F.transform(parts, part_length))
 
 
 def bounds(shape: Column | str) -> tuple[Column, Column, Column, Column]:

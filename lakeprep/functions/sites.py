@@ -66,8 +66,15 @@ _RING_HOLDS_SITE = (
 
 _IN_FIRST_RING_ONLY = f"array_min(transform(parts, (part, i) -> ({_RING_HOLDS_SITE}) = (i = 0)))"
 
+# Each part of a collection as a letter: an Outer ring or Hole that holds the site, or the Start of
+# any other member. The site is inside if an O has no H after it.
+_PART_LETTERS = f"""array_join(transform(parts, (part, i) -> CASE
+    WHEN shape.roles[i].kind = 'POLYGON' AND {_RING_HOLDS_SITE}
+    THEN if(shape.roles[i].is_first, 'O', 'H') WHEN shape.roles[i].is_first THEN 'S' END), '')"""
+
 _SHAPE_ANGLE = f"""
     CASE WHEN shape.kind = 'POLYGON' AND {_IN_FIRST_RING_ONLY} THEN 0D
+    WHEN shape.roles IS NOT NULL AND {_PART_LETTERS} RLIKE 'O(?!H)' THEN 0D
     ELSE array_min(transform(parts, part -> {_PART_ANGLE})) END"""
 
 

@@ -6,11 +6,12 @@ nothing special happens at the antimeridian or the poles.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.functions.expressions import all_of, neighbours
+from lakeprep.functions.expressions import all_of, column, let, neighbours
 from lakeprep.functions.sphere import (
     EARTH_RADIUS_M,
     GREATEST_DISTANCE_M,
@@ -19,12 +20,15 @@ from lakeprep.functions.sphere import (
     arc_distance,
     chord_angle,
 )
+from lakeprep.operators.frames import BROADCAST_BYTES, is_small, row_bytes
 from lakeprep.operators.ordering import top_per_group
 from lakeprep.operators.skew import find_hot_keys, salted_join
 from lakeprep.scratch import materialize
 
 # Bounds are widened by this angle, about 6 mm, so that floating-point error loses no candidate.
 _SLACK = 1e-9
+# Between nearly opposite points, an angle that is taken from a chord is far less precise.
+_FAR_SLACK = 3e-7
 
 # The work in a cell is the product of both sides, so cells count as hot much earlier than keys do.
 _ROWS_PER_CELL_SHARE = 2_000
@@ -37,6 +41,8 @@ _ZOOM = 8
 _FINEST_CELL = 0.01 / EARTH_RADIUS_M
 _TARGETS_PER_LEAF = 64
 
+_EDGES_PER_SECTION = 16
+
 
 def _axes(name: str) -> list[str]:
     return [f"{name}_{axis}" for axis in "xyz"]
@@ -125,6 +131,15 @@ def _nested_grids(targets: DataFrame, per: Sequence[str], widths: Sequence[float
     )
 
 
+def _join_on_cells(
+    search: DataFrame, cells: DataFrame, key: Sequence[str], cells_are_small: bool
+) -> DataFrame:
+    """Coarse cells are few and every point is under them, so they are broadcast or else salted."""
+    if cells_are_small:
+        return search.join(F.broadcast(cells), list(key))
+    return salted_join(materialize(search), cells, key, rows_per_share=_ROWS_PER_CELL_SHARE)
+
+
 def nearest_targets(
     points: DataFrame,
     targets: DataFrame,
@@ -133,6 +148,7 @@ def nearest_targets(
     per: Sequence[str] = (),
     limit_m: float = GREATEST_DISTANCE_M,
     targets_per_leaf: int = _TARGETS_PER_LEAF,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The ``count`` targets nearest to each point, with their ``distance_m`` and ``rank``.
 
@@ -152,19 +168,23 @@ def nearest_targets(
     reach, widest = _reach_and_width(limit_m)
     widths = [widest / _ZOOM**n for n in range(1 + int(math.log(widest / _FINEST_CELL, _ZOOM)))]
     cells = materialize(_nested_grids(targets, per, widths))
-    fullest = dict(cells.groupBy("_width").agg(F.max("_targets")).collect())
+    levels = cells.groupBy("_width").agg(F.max("_targets"), F.sum(row_bytes(cells))).collect()
+    sizes = {width: (fullest, size) for width, fullest, size in levels}
 
     search = points.repartition(_fan_out_tasks(points), *_other_columns(points))
     search = _in_cells(_with_position(search, "_point"), "_point", reach, widest)
     for width in widths:
         parents = search.withColumnsRenamed(dict(zip(_axes("_cell"), _axes("_parent"))))
         shared = [name for name in (*per, *_axes("_parent")) if name in parents.columns]
-        children = parents.join(cells.where(F.col("_width") == width), shared)
+        level, (fullest, size) = cells.where(F.col("_width") == width), sizes.get(width, (0, 0))
+        children = _join_on_cells(parents, level, shared, size <= broadcast_bytes)
         search = _prune_cells(children, key, count, reach)
-        if fullest.get(width, 0) <= targets_per_leaf:
+        if fullest <= targets_per_leaf:
             break
 
-    pairs = search.join(targets.withColumns(_cell_of("_target", width)), [*per, *_axes("_cell")])
+    leaves = targets.withColumns(_cell_of("_target", width))
+    few_leaves = is_small(leaves, broadcast_bytes)
+    pairs = _join_on_cells(search, leaves, [*per, *_axes("_cell")], few_leaves)
     measured = _measured(pairs, limit_m).select(*columns, "distance_m")
     return top_per_group(measured, key, [F.rint(F.col("distance_m") * 1e6), *ties], count, "rank")
 
@@ -297,3 +317,76 @@ def _near_lines(lines: DataFrame, limit_m: float) -> DataFrame:
         .agg(F.min("distance_m").alias("distance_m"))
         .where(F.col("distance_m") <= limit_m)
     )
+
+
+def _vector(point: Column) -> Vector:
+    return Vector(point["x"], point["y"], point["z"])
+
+
+def _angle_between(first: Column, second: Column) -> Column:
+    return chord_angle((_vector(first) - _vector(second)).squared_length())
+
+
+def outline(shape: Column | str) -> Column:
+    """A shape's lines in short sections: unit ``points``, all within ``radius`` of the first."""
+
+    def on_sphere(vertex: Column) -> Column:
+        position = Vector.from_degrees(vertex["x"], vertex["y"])
+        return F.struct(*(axis.alias(name) for axis, name in zip(position, "xyz")))
+
+    def bounded(points: Column) -> Column:
+        radius = F.array_max(F.transform(points, lambda point: _angle_between(point, points[0])))
+        # An edge stays within a circle around both its ends only if that is less than a hemisphere.
+        sure = let(radius, lambda angle: F.when(angle < 1, angle).otherwise(math.pi))
+        return F.struct(points.alias("points"), sure.alias("radius"))
+
+    def sections(part: Column) -> Column:
+        last = F.array_size(part) - 1
+
+        def section(start: Column) -> Column:
+            # A single point becomes an edge of no length.
+            stop = F.least(start + _EDGES_PER_SECTION, F.greatest(last, F.lit(1)))
+            numbers = F.sequence(start, stop)
+            return let(F.transform(numbers, lambda n: on_sphere(part[F.least(n, last)])), bounded)
+
+        starts = F.sequence(F.lit(0), F.greatest(last - 1, F.lit(0)), F.lit(_EDGES_PER_SECTION))
+        return F.transform(starts, section)
+
+    return F.flatten(F.transform(column(shape)["parts"], sections))
+
+
+def least_distances(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Replace two columns of shapes by the least ``distance_m`` between them, however great.
+
+    The other columns must identify a row. A polygon counts as its rings, and a null shape gives
+    null. A column may hold the ``outline`` instead, which saves work where a shape is in many
+    pairs. Edges are compared only between sections that can be nearer than the nearest two starts.
+    """
+    key = [name for name in pairs.columns if name not in (first, second)]
+    shapes = [name for name in (first, second) if dict(pairs.dtypes)[name].startswith("struct")]
+    pairs = pairs.withColumns({name: outline(name) for name in shapes})
+
+    def apart(a: Column, b: Column) -> Column:
+        return _angle_between(a["points"][0], b["points"][0])
+
+    def candidates(both: Column) -> Column:
+        ours, theirs = both[first], both[second]
+        nearest = F.transform(ours, lambda a: F.array_min(F.transform(theirs, partial(apart, a))))
+
+        def partners(a: Column, known: Column) -> Column:
+            reach = known + a["radius"] + _FAR_SLACK
+            near = F.filter(theirs, lambda b: apart(a, b) - b["radius"] <= reach)
+            return F.transform(near, lambda b: F.struct(a.points.alias("_a"), b.points.alias("_b")))
+
+        least = F.array_min(nearest)
+        return let(least, lambda known: F.transform(ours, lambda a: partners(a, known)))
+
+    rows = pairs.select(*key, F.inline_outer(F.flatten(let(F.struct(first, second), candidates))))
+    for side in ("_a", "_b"):
+        ends = neighbours(F.col(side), lambda a, b: F.struct(a.alias("_from"), b.alias("_to")))
+        arc = Arc.between(_vector(F.col("_from")), _vector(F.col("_to")))
+        kept = [name for name in rows.columns if name != side]
+        rows = rows.select(*kept, F.inline_outer(ends)).select(*kept, *arc.columns(side))
+    a, b = Arc.named("_a"), Arc.named("_b")
+    distance = F.when((a.squared_chord + b.squared_chord).isNotNull(), arc_distance(a, b))
+    return rows.groupBy(*key).agg(F.min(distance).alias("distance_m"))

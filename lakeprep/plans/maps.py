@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions import geography as geo
@@ -13,8 +13,8 @@ from lakeprep.functions.text import contains_any
 from lakeprep.operators.components import groups_by_sharing
 from lakeprep.operators.frames import publish_view, spread_over_cores, with_computed
 from lakeprep.operators.ordering import sort_computed
-from lakeprep.operators.proximity import lines_within
-from lakeprep.operators.skew import salted_join
+from lakeprep.operators.proximity import least_distances, lines_within, outline
+from lakeprep.operators.skew import find_hot_keys, salted_join
 from lakeprep.scratch import materialize
 from lakeprep.sources.datasets import read_dataset
 
@@ -27,11 +27,17 @@ RADIUS_SEARCHES = {
     "shop_food_beverages": Site(-104.96328, 39.7433833),
 }
 
+# The kinds of shape that a map has. Any other text is invalid.
+MAP_KINDS = ("POINT", "LINESTRING", "POLYGON")
+
 # What marks a place as a competitor of the cafe.
 COMPETING_AMENITIES = ("fast_food", "cafe", "restaurant", "juice_bar")
 COMPETING_NAMES = ("jamba", "juice", "superfruit")
 COMPETING_CUISINES = ("smoothie", "juice")
 
+# Each pair carries two whole lines, so a way counts as hot much earlier than keys do.
+_PAIRS_PER_SHARE = 10_000
+
 
 def features(spark: SparkSession, data_dir: str, layer: str | None = None) -> DataFrame:
     """The features of the map, or of one layer of it."""
@@ -45,7 +51,8 @@ def bike_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_shapes(rows: DataFrame) -> DataFrame:
     """Add ``shape``, parsed from the WKT in ``coordinates``; null where that is invalid."""
-    return with_computed(spread_over_cores(rows, "id"), "shape", geo.from_wkt("coordinates"))
+    shape = geo.from_wkt("coordinates", MAP_KINDS)
+    return with_computed(spread_over_cores(rows, "id"), "shape", shape)
 
 
 def point_places(rows: DataFrame) -> DataFrame:
@@ -65,16 +72,20 @@ def _with_site_distance(rows: DataFrame, site: Site) -> DataFrame:
     return with_shapes(rows).withColumn("distance_to_site", distance("shape"))
 
 
-def parse_map_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's kind, vertex count, bounding box and tidied WKT; nulls if it is invalid."""
-    corners = zip(geo.bounds("shape"), ("min_lng", "max_lng", "min_lat", "max_lat"))
-    return with_shapes(features(spark, data_dir)).select(
-        "id",
-        "shape.kind",
-        geo.vertex_count("shape").alias("num_points"),
+def shape_summary(shape: str) -> list[Column]:
+    """A shape's kind, vertex count, bounding box and tidied WKT, as named columns."""
+    corners = zip(geo.bounds(shape), ("min_lng", "max_lng", "min_lat", "max_lat"))
+    return [
+        F.col(shape)["kind"].alias("kind"),
+        geo.vertex_count(shape).alias("num_points"),
         *(bound.alias(name) for bound, name in corners),
-        geo.to_wkt("shape").alias("wkt"),
-    )
+        geo.to_wkt(shape).alias("wkt"),
+    ]
+
+
+def parse_map_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``shape_summary`` of each feature; nulls if it is invalid."""
+    return with_shapes(features(spark, data_dir)).select("id", *shape_summary("shape"))
 
 
 def way_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +107,21 @@ def distance_between_ways(spark: SparkSession, data_dir: str, one: int, other: i
     return lines_within(both, GREATEST_DISTANCE_M)
 
 
+def way_distances_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least distance for each requested pair of ways; null unless both are valid lines."""
+    line = F.when(F.col("shape.kind") == "LINESTRING", outline("shape")).alias("line")
+    ways = materialize(with_shapes(features(spark, data_dir, "way")).select("id", line))
+    pairs = requests = read_dataset(spark, data_dir, "way_pairs")
+    for side in "12":
+        hot = find_hot_keys(requests, [f"id_{side}"], _PAIRS_PER_SHARE)
+        lines = ways.toDF(f"id_{side}", f"line_{side}")
+        pairs = salted_join(pairs, lines, [f"id_{side}"], rows_per_share=_PAIRS_PER_SHARE, hot=hot)
+    # Measuring costs far more than moving a pair, so the pairs of one way are spread out again.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.select(*requests.columns, "line_1", "line_2").repartition(tasks, "pair_id")
+    return least_distances(pairs, "line_1", "line_2")
+
+
 def way_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network that each way belongs to through shared vertices, with its size and length."""
     lines = _way_lines(spark, data_dir)

@@ -1,67 +1,133 @@
 """Trails that come as GeoJSON files, alone and together with the recorded ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions import geography as geo
-from lakeprep.functions.documents import elements_at, json_text_at, string_at, value_at
+from lakeprep.functions.documents import elements_at, json_text_at, members_at, string_at, value_at
 from lakeprep.functions.expressions import array_sum, let
 from lakeprep.operators.frames import publish_view, with_computed
+from lakeprep.plans.maps import shape_summary
 from lakeprep.plans.trails import wkt_trails
-from lakeprep.sources.folders import Folder, readable
+from lakeprep.sources.folders import Folder, fails_if_too_large
 from lakeprep.sources.formats import JsonObject
+from lakeprep.sources.loads import document_load
 
-GEOJSON_PREFIX = "trails/"
+TRAIL_FILES = document_load("trails.geojson_parts", "trails/", "part", JsonObject("features"))
 BOUNDS = ("min_eastwest", "max_eastwest", "min_northsouth", "max_northsouth")
 
+_TRAIL_KINDS = ("POINT", "LINESTRING", "MULTILINESTRING")
 
-def _collections(landing: Folder) -> DataFrame:
-    """The readable GeoJSON files. The others are published as ``unreadable_trail_files``."""
-    files = landing.records(JsonObject(), GEOJSON_PREFIX)
-    unreadable = files.where(F.col("error").isNotNull()).select("relative_path", "error")
-    publish_view(unreadable, "unreadable_trail_files")
-    return readable(files).select("relative_path", F.col("value").alias("whole_object"))
 
+def _collections(landing: Folder, **taken: Column) -> DataFrame:
+    """The readable GeoJSON files. The others are published as ``unreadable_trail_files``.
 
-def _first_features(landing: Folder) -> DataFrame:
-    first = _collections(landing).withColumn("feature", value_at("whole_object", "$.features[0]"))
+    A large file is parsed in parts by many tasks. Each column in ``taken`` is computed from a part,
+    ``value``, and comes back as the array of its results for the file's parts, in order.
+    """
+    parts = landing.records(TRAIL_FILES.file_format, TRAIL_FILES.path)
+    number = F.zeroifnull("record_number").cast("int").alias("number")
+    results = F.struct(number, *(value.alias(name) for name, value in taken.items()))
+    in_order = F.array_sort(F.collect_list("results"), lambda a, b: a.number - b.number)
+    files = (
+        parts.withColumn("results", results)
+        .groupBy("relative_path")
+        .agg(F.min("error").alias("error"), in_order.alias("parts"))
+    )
+    publish_view(files.where(F.col("error").isNotNull()).drop("parts"), "unreadable_trail_files")
+    sound = files.where(F.when(fails_if_too_large(), F.col("error").isNull()))
+    return sound.select("relative_path", *(f"parts.{name}" for name in taken))
+
+
+def _trail_shape(feature: Column) -> Column:
+    return let(value_at(feature, "$.geometry"), lambda own: geo.from_geometry(own, _TRAIL_KINDS))
+
+
+def _first_features(landing: Folder, **taken: Column) -> DataFrame:
+    files = _collections(landing, feature=value_at("value", "$.features[0]"), **taken)
+    first = files.withColumn("feature", F.col("feature")[0])
     return (
-        with_computed(first, "shape", geo.from_geojson(value_at("feature", "$.geometry")))
+        with_computed(first, "shape", _trail_shape(F.col("feature")))
         .withColumn("feature_name", string_at("feature", "$.properties.Name"))
         .withColumn("trail_length", geo.length("shape"))
     )
 
 
-def mapped_trails(landing: Folder) -> DataFrame:
-    """The first feature of each GeoJSON file as a trail.
+def _whole_object(parts: Column) -> Column:
+    """A file's parts as one document again. Reading it fails if it is too large for a VARIANT."""
+    features = F.flatten(F.transform(parts, lambda part: elements_at(part, "$.features")))
 
-    The view ``geojson_trails`` has the same rows, and each file's whole document too.
-    """
-    trails = _first_features(landing).select(
+    def restored(key: Column, member: Column) -> Column:
+        return F.when(key == "features", F.to_variant_object(features)).otherwise(member)
+
+    members = F.transform_values(members_at(F.element_at(parts, -1)), restored)
+    return F.when(F.array_size(parts) == 1, parts[0]).otherwise(F.to_variant_object(members))
+
+
+def _trails(landing: Folder, **taken: Column) -> DataFrame:
+    specs = string_at("value", "$.crs.properties.name")
+    return _first_features(landing, specs=specs, **taken).select(
         "relative_path",
         "feature_name",
         json_text_at("feature", "$.geometry.coordinates").alias("feature_coordinates"),
         json_text_at("feature", "$.geometry").alias("geometry"),
         "trail_length",
         json_text_at("feature", "$.properties").alias("feature_properties"),
-        string_at("whole_object", "$.crs.properties.name").alias("specs"),
-        "whole_object",
+        F.element_at("specs", -1).alias("specs"),
+        *taken,
     )
-    return publish_view(trails, "geojson_trails").drop("whole_object")
+
+
+def trail_documents(landing: Folder) -> DataFrame:
+    """``mapped_trails`` with each file's ``whole_object``, published as ``geojson_trails``."""
+    trails = _trails(landing, whole_object=F.col("value"))
+    whole = trails.withColumn("whole_object", _whole_object(F.col("whole_object")))
+    return publish_view(whole, "geojson_trails")
+
+
+def mapped_trails(landing: Folder) -> DataFrame:
+    """The first feature of each GeoJSON file as a trail. It also publishes ``trail_documents``."""
+    trail_documents(landing)
+    return _trails(landing)
 
 
 def collection_lengths(landing: Folder) -> DataFrame:
     """The length of all features of each GeoJSON file beside that of the first alone."""
     per_feature = F.transform(
-        elements_at("whole_object", "$.features"),
-        lambda feature: let(geo.from_geojson(value_at(feature, "$.geometry")), geo.length),
+        elements_at("value", "$.features"), lambda feature: let(_trail_shape(feature), geo.length)
     )
-    count = F.coalesce(F.array_size("lengths"), F.lit(0))
-    return with_computed(_collections(landing), "lengths", per_feature).select(
+    lengths = F.flatten("lengths")
+    count = F.coalesce(F.array_size(lengths), F.lit(0))
+    return _collections(landing, lengths=per_feature).select(
         "relative_path",
         count.alias("feature_count"),
-        F.when(count > 0, array_sum(F.col("lengths"))).alias("wo_length"),
-        F.get("lengths", 0).alias("geom_length"),
+        F.when(count > 0, array_sum(lengths)).alias("wo_length"),
+        F.get(lengths, 0).alias("geom_length"),
+    )
+
+
+def document_shapes(landing: Folder) -> DataFrame:
+    """Each GeoJSON file as geography, as ``feature_number`` 0, and each of its features from 1."""
+
+    def read(element: Column) -> Column:
+        shape = geo.from_geojson(element)
+        return F.struct(string_at(element, "$.type").alias("type"), shape.alias("shape"))
+
+    is_collection = string_at("value", "$.type").eqNullSafe("FeatureCollection")
+    files = _collections(
+        landing,
+        is_collection=is_collection,
+        own=F.when(~is_collection, geo.from_geojson("value")),
+        elements=F.coalesce(F.transform(elements_at("value", "$.features"), read), F.array()),
+    ).withColumn("elements", F.flatten("elements"))
+
+    members = F.transform("elements", lambda each: F.when(each["type"] == "Feature", each.shape))
+    collected = F.when(F.element_at("is_collection", -1), let(members, geo.collection))
+    shapes = F.array_prepend("elements.shape", collected.otherwise(F.element_at("own", -1)))
+    *measures, wkt = shape_summary("shape")
+    each = files.select("relative_path", F.posexplode(shapes).alias("feature_number", "shape"))
+    return each.select(
+        "relative_path", "feature_number", *measures, geo.length("shape").alias("length_m"), wkt
     )
 
 

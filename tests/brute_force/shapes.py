@@ -45,12 +45,41 @@ def read_geojson(geometry):
     return (kind.upper(), parts) if are_numbers and has_form and _on_globe(parts) else None
 
 
+def read_document(document, within=None):
+    """Any GeoJSON value as ``(kind, parts)``, a collection as ``(kind, members)``, or None."""
+    kind = document.get("type") if isinstance(document, dict) else None
+    if kind == "FeatureCollection" and not within:
+        features = document.get("features")
+        members = [read_document(each, kind) for each in features] if type(features) is list else []
+        return ("GEOMETRYCOLLECTION", members) if members and all(members) else None
+    if kind == "Feature" and within != "Feature":
+        return read_document(document.get("geometry"), kind)
+    if within == "FeatureCollection":
+        return None
+    if kind == "Polygon" and (rings := read_geojson({**document, "type": "MultiLineString"})):
+        is_closed = all(len(ring) >= 4 and ring[0] == ring[-1] for ring in rings[1])
+        return ("POLYGON", rings[1]) if is_closed else None
+    return read_geojson(document)
+
+
+def summary(shape):
+    """Kind, vertex count, bounds, length and WKT."""
+    if shape is None:
+        return (None,) * 8
+    members = shape[1] if shape[0] == "GEOMETRYCOLLECTION" else [shape]
+    parts = [part for _, own in members for part in own]
+    metres_along = float(sum(length(own) for kind, own in members if kind != "POLYGON"))
+    return shape[0], sum(map(len, parts)), *bounds(parts), metres_along, write_wkt(shape)
+
+
 def fixed(number):
     return Decimal(repr(number)).quantize(Decimal("1e-8"), ROUND_HALF_UP) + 0
 
 
 def write_wkt(shape):
     kind, parts = shape
+    if kind == "GEOMETRYCOLLECTION":
+        return f"{kind}({','.join(map(write_wkt, parts))})"
     texts = ["(" + ",".join(f"{fixed(x):f} {fixed(y):f}" for x, y in part) + ")" for part in parts]
     return kind + (texts[0] if kind in ("POINT", "LINESTRING") else f"({','.join(texts)})")
 

@@ -61,8 +61,8 @@ def test_geojson_geometries(spark):
         ("Polygon", [[[0, 0], [1, 0], [1, 1], [0, 0]]]),
     ]
     documents = [{"type": kind, "coordinates": values} for kind, values in geometries] + [None, []]
-    expected = [shape and shapes.write_wkt(shape) for shape in map(shapes.read_geojson, documents)]
-    assert sum(map(bool, expected)) == 3
+    expected = [shape and shapes.write_wkt(shape) for shape in map(shapes.read_document, documents)]
+    assert sum(map(bool, expected)) == 4
     as_wkt = geo.to_wkt(geo.from_geojson(F.parse_json("v")))
     assert evaluate(spark, as_wkt, map(json.dumps, documents)) == expected
 

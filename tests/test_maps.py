@@ -166,3 +166,18 @@ def test_nearest_bike_shops(spark, data_dir, count):
                 for rank, (metres, shop) in enumerate(ranked[:count], 1)
             ]
     assert_rows(trails.nearest_bike_shops(spark, data_dir, count), expected)
+
+
+def test_way_distances_for_pairs(spark, data_dir):
+    ways = {way["id"] for way in features(data_dir, "way")}
+    lines = {key: shapes.vectors(line) for key, line in way_lines(data_dir).items()}
+    measured = maps.way_distances_for_pairs(spark, data_dir)
+    found = {row[:3]: row.distance_m for row in measured.collect()}
+    for pair, a, b in map(dict.values, source_rows(data_dir, "way_pairs")):
+        if a in lines and b in lines:
+            metres = found.pop((pair, a, b))
+            if len(lines[a]) * len(lines[b]) < 50_000:
+                assert metres == pytest.approx(shapes.line_distance(lines[a], lines[b]), 1e-8, 1e-6)
+        elif a in ways and b in ways:
+            assert found.pop((pair, a, b)) is None
+    assert not found

@@ -2,13 +2,14 @@
 
 import random
 from datetime import timedelta
-from itertools import accumulate, zip_longest
+from itertools import accumulate, product, zip_longest
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lakeprep.functions import geography
 from lakeprep.operators import ordering, proximity
 from lakeprep.operators.components import connected_components, groups_by_sharing
 from lakeprep.operators.joins import range_join, with_each_option
@@ -225,6 +226,34 @@ def test_nearest_targets_however_far_or_crowded(spark, many_tasks, crowd):
         expected += [(index, key, metres, rank) for rank, (metres, key) in enumerate(nearest, 1)]
     sides = point_frame(spark, points, "p"), point_frame(spark, targets, "t")
     assert_rows(proximity.nearest_targets(*sides, 3, ["t"], targets_per_leaf=8), expected)
+    unbroadcast = proximity.nearest_targets(*sides, 3, ["t"], broadcast_bytes=0)
+    assert_rows(unbroadcast, expected)
+
+
+def test_a_cell_with_a_third_of_the_points_is_shared_by_several_tasks(spark, many_tasks):
+    cell = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("cell")
+    points, cells = spark.range(90_000).select("id", cell), spark.range(90_000).toDF("cell")
+    joined = proximity._join_on_cells(points, cells, ["cell"], cells_are_small=False)
+    assert joined.count() == 90_000 and fullest_task(joined) < 20_000
+
+
+def test_least_distances_between_any_two_lines(spark):
+    chance = random.Random(12)
+    lines = [[(-1, 0), (1, 0)], [(0, -1), (0, 1)], [(0, 1), (0, 1), (5, 5)], [(-90, 10), (80, 10)]]
+    lines += [[(179, 0), (-179, 0)], [(180, 0.5), (180, 3)], [(-179.5, -1), (-179.5, 1)]]
+    for centre in CENTRES:
+        lines += [sorted(scattered(chance, centre, 0.05) for _ in range(n)) for n in (2, 17, 60)]
+    texts = [shapes.write_wkt(("LINESTRING", [line])) for line in lines]
+    vectors = [shapes.vectors(shapes.read_wkt(text)[1][0]) for text in texts]
+
+    pairs = list(product(range(len(lines)), repeat=2))
+    rows = [(i, j, texts[i], texts[j]) for i, j in pairs]
+    rows += [(-1, 0, None, texts[0]), (-1, 1, texts[0], None), (-1, 2, "POINT(0.5 0)", texts[0])]
+    written = frame(spark, rows, "i int, j int, a string, b string")
+    parsed = written.withColumns({side: geography.from_wkt(side) for side in "ab"})
+    expected = [(i, j, shapes.line_distance(vectors[i], vectors[j])) for i, j in pairs]
+    expected += [(-1, 0, None), (-1, 1, None), (-1, 2, 0.0)]
+    assert_rows(proximity.least_distances(parsed, "a", "b"), expected)
 
 
 def test_equally_distant_targets_are_ranked_by_id(spark):
