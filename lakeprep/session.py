@@ -4,14 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# By default a file stream starts a task for every single file of a batch, just to look it up.
-FILE_STREAM_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
-
 DEFAULT_SETTINGS = {
-    **FILE_STREAM_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # By default, reading over 32 folders or streamed files starts a task for each, to look it up.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Unlike the legacy INT96, this encoding has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even when that costs the following step another shuffle.

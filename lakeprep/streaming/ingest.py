@@ -5,60 +5,53 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep import paths
 from lakeprep.functions.temporal import now
-from lakeprep.scratch import materialize
-from lakeprep.sources.external import relative_path
-from lakeprep.sources.folders import Folder, is_at
-from lakeprep.sources.loads import Load, LoadReport, load_history
+from lakeprep.sources.folders import Folder
+from lakeprep.sources.loads import Load, load_history
 from lakeprep.streaming.jobs import StreamJob
-from lakeprep.tables.stored import WATCH_OPTIONS, StoredTable
+from lakeprep.tables.stored import StoredTable
 from lakeprep.tables.warehouse import Warehouse
 
 PATIENCE = timedelta(minutes=10)
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STATUSES = ("loaded", "rejected", "waiting")
 
 
-def arriving_files(folder: Folder, path: str) -> DataFrame:
-    """``Folder.files_at`` as a stream, less the files that Spark's sources skip."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    parent, _, name = f"{folder.location}/{path}".rpartition("/")[0].rpartition("/")
-    # As a pattern, the subfolder need not exist yet.
-    pattern = f"{paths.literal(parent)}/{{{paths.literal(name)}}}"
-    arrivals = reader.load(pattern, **WATCH_OPTIONS).select(
-        relative_path(folder.uri).alias("relative_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-    )
-    return arrivals.where(is_at(path))
-
-
 class FileIngest(StreamJob):
     """Runs a load on files as they arrive. It shares the load's history, so the two can be mixed.
 
-    A stream never hears of empty files or of names that start with ``_`` or ``.``. Those are
-    taken in by ``refresh``, which ``catch_up`` also does.
+    The stream only keeps time. In each of its batches tasks list the whole folder and compare it
+    with the history. Spark's own file stream would skip empty and hidden files, so that they came
+    out of order, and would hold the name of every file it has ever seen in memory.
     """
 
     def __init__(self, load: Load, folder: Folder, warehouse: Warehouse):
         self.load, self.folder, self.warehouse = load, folder, warehouse
-        arrivals = arriving_files(folder, load.path)
-        super().__init__("ingest", arrivals, load.table(warehouse), self._load_batch)
+        self._is_stopping = False
+        clock = folder.spark.readStream.format("rate-micro-batch")
+        ticks = clock.load(rowsPerBatch=1, numPartitions=1)
+        super().__init__("ingestion", ticks, load.table(warehouse), self._load_arrivals)
 
-    def _load_batch(self, files: DataFrame, _table: StoredTable) -> None:
+    def _load_arrivals(self, _tick: DataFrame, _table: StoredTable) -> None:
         # The load's history already makes a repeated batch harmless.
-        self.load.run(self.folder, self.warehouse, files=materialize(files.hint("rebalance")))
+        if not self._is_stopping:
+            self.load.run(self.folder, self.warehouse)
 
     def catch_up(self) -> None:
-        super().catch_up()
-        self.refresh()
-
-    def refresh(self) -> LoadReport:
-        """List the folder and load whatever the stream has missed."""
+        if not self.is_running:
+            return super().catch_up()
         with self._writing:
-            return self.load.run(self.folder, self.warehouse)
+            self.load.run(self.folder, self.warehouse)
+
+    def stop(self) -> None:
+        """Let a load that is under way finish, and start no other."""
+        self._is_stopping = True
+        try:
+            self._writing.acquire()
+            self._writing.release()
+            super().stop()
+        finally:
+            self._is_stopping = False
 
     def backlog(self) -> DataFrame:
         """Each file in the folder as ``loaded``, ``rejected`` or ``waiting``. Nothing is loaded."""

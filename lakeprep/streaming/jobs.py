@@ -11,6 +11,9 @@ from lakeprep import paths
 from lakeprep.scratch import scratch_scope
 from lakeprep.tables.stored import WATCH_OPTIONS, StoredTable
 
+# Every batch adds a folder to each period that it touches. Beyond this many they are compacted.
+MOST_FOLDERS_PER_PERIOD = 24
+
 
 class StreamJob:
     """Keeps ``target`` current by calling ``apply(batch, target)`` for each batch of ``source``.
@@ -58,6 +61,7 @@ class StreamJob:
         with self._writing, scratch_scope():
             if batch_id > self.target.state().properties.get(mark, -1):
                 self.apply(batch, self.target.marked({mark: batch_id}))
+                self.target.compact_crowded(MOST_FOLDERS_PER_PERIOD)
 
     def _start(self, **trigger) -> StreamingQuery:
         self.started_at = datetime.now(UTC)

@@ -1,12 +1,9 @@
 """Keeping the enriched events, the sessions and the hourly counts current as logs arrive.
 
 None of these jobs has a watermark, since no event is ever too late. What they need to remember
-is in their target tables, which are laid out by time, so a batch only touches recent periods.
+is in their target tables, which are laid out by day, so a batch only rewrites the days it changes.
 """
 
-import time
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from lakeprep.plans.sessions import SESSION_SCHEMA, sessions
 from lakeprep.scratch import materialize
 from lakeprep.sources.folders import Folder
 from lakeprep.streaming.feeds import ChangeFeed
-from lakeprep.streaming.ingest import PATIENCE, FileIngest
+from lakeprep.streaming.ingest import FileIngest
 from lakeprep.streaming.jobs import StreamJob
 from lakeprep.tables.merges import MergeReport, merge_first_arrivals
 from lakeprep.tables.stored import StoredTable
@@ -46,7 +43,7 @@ def enrichment_job(
     logs: StoredTable, ranges: DataFrame, target: StoredTable, arrival: str = "load_ltz"
 ) -> StreamJob:
     """Run ``merge_new_logs`` on the rows appended to ``logs``, as a stream."""
-    create_enriched_table(target, extra=f"{arrival} timestamp")
+    create_enriched_table(target, extra=f"{arrival} timestamp", period="day")
     return StreamJob(
         "enrichment",
         logs.stream_added().select(*_EVENT_COLUMNS, arrival),
@@ -57,7 +54,7 @@ def enrichment_job(
 
 def merge_pending_logs(feed: ChangeFeed, ranges: DataFrame, target: StoredTable) -> bool:
     """Run ``merge_new_logs`` on a feed's pending rows, for a scheduler; false if there are none."""
-    create_enriched_table(target, extra="load_ltz timestamp")
+    create_enriched_table(target, extra="load_ltz timestamp", period="day")
     return feed.consume_into(target, lambda rows, table: merge_new_logs(rows, ranges, table))
 
 
@@ -66,29 +63,42 @@ def extend_sessions(table: StoredTable, events: DataFrame) -> None:
 
     A session that ended before its gamer's earliest new event cannot change. The others are the
     tail of that gamer's history, and are paired afresh together with the new events. If there are
-    too many gamers to broadcast, all tails start at the earliest new event of any of them.
+    too many gamers to broadcast, all tails start at the earliest new event of any of them. Only
+    the folders that hold a session which comes out differently are rewritten.
     """
     events = materialize(events.select("gamer_name", "game_event_ltz"))
     earliest = F.min("game_event_ltz").alias("earliest")
     news = materialize(events.groupBy(F.col("gamer_name").alias("gamer")).agg(earliest))
     if not (first_day := news.agg(F.min("earliest").cast("date")).first()[0]):
         return
-    folders = table.folders_from(first_day)
-    settled, tails = table.read([]), table.read(folders)
+    tails = table.read(table.folders_from(first_day))
     if is_small(news):
         logout = F.col("logout")
         is_tail = F.col("gamer_name").eqNullSafe(F.col("gamer")) & (
             logout.isNull() | (logout >= F.col("earliest"))
         )
-        settled = tails.join(F.broadcast(news), is_tail, "left_anti")
         tails = tails.join(F.broadcast(news), is_tail, "left_semi")
     paired = sessions(events.union(tails.select("gamer_name", "login")))
-    table.rewrite(settled.union(paired), folders)
+
+    session = F.struct(*tails.columns).alias("session")
+    both = paired.select(session, F.lit(1).alias("gain")).union(tails.select(session, F.lit(-1)))
+    changes = both.groupBy("session").agg(F.sum("gain").cast("int").alias("gain"))
+    changes = materialize(changes.where("gain != 0"))
+    # Only sessions of no length can repeat, and those are never split.
+    split = changes.where("gain < 0").select("session")
+    added = changes.select(F.inline(F.array_repeat("session", F.col("gain"))))
+
+    def against_split(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.select("*", session).join(split, "session", how).drop("session")
+
+    folders, _ = table.find(against_split, table.folders_for(split.select("session.logout")))
+    kept = against_split(table.read(folders), "left_anti")
+    table.rewrite(table.gathered(kept.union(added)), folders)
 
 
 def session_job(logs: StoredTable, ranges: DataFrame, target: StoredTable) -> StreamJob:
     """Keep a table of sessions equal to what pairing all of the enriched ``logs`` would give."""
-    target.create(SESSION_SCHEMA, time_column="logout", if_exists="keep")
+    target.create(SESSION_SCHEMA, time_column="logout", period="day", if_exists="keep")
     return StreamJob(
         "sessions",
         logs.stream_added().select(*_EVENT_COLUMNS),
@@ -139,18 +149,13 @@ class FilesToEnriched:
         self.ingest.start(interval)
         self.enrichment.start(interval)
 
-    def run(self, interval: str = "5 minutes", refresh_every: timedelta = PATIENCE / 2) -> None:
-        """Run until either stage is stopped or fails, and then stop the other.
-
-        Now and then the folder is searched for the files that a stream does not notice.
-        """
+    def run(self, interval: str = "5 minutes") -> None:
+        """Run until either stage is stopped or fails, and then stop the other."""
         self.start(interval)
         try:
-            stages, refreshed = (self.ingest.query, self.enrichment.query), time.monotonic()
+            stages = (self.ingest.query, self.enrichment.query)
             while not any(stage.awaitTermination(1) for stage in stages):
-                if time.monotonic() - refreshed > refresh_every.total_seconds():
-                    self.ingest.refresh()
-                    refreshed = time.monotonic()
+                continue
         finally:
             self.stop()
 

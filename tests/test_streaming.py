@@ -1,4 +1,5 @@
 import json
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -39,6 +40,13 @@ def log_file(*logins, address="0.0.0.1"):
     return json.dumps([{**event, "user_login": login} for login in logins])
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def deliveries():
     """Three loads, two weeks apart, with events that are repeated, nameless or weeks late."""
     chance = random.Random(9)
@@ -123,7 +131,26 @@ def test_sessions_and_counts_equal_the_batch_result_after_every_load(
         logs.hourly_activity_job(raw, counted).catch_up()
         assert_rows(paired.read(), sessions(enrich(raw.read(), ranges)))
         assert_rows(counted.read(), logs.hourly_activity(raw.read()))
-    assert settled & set(paired.state().folders), "weeks before the last load were rewritten"
+    assert settled & set(paired.state().folders), "days before the last load were rewritten"
+
+
+@pytest.mark.parametrize("few_gamers", [True, False])
+def test_one_late_event_rewrites_only_the_day_it_changes(
+    spark, warehouse, ranges, monkeypatch, few_gamers
+):
+    def deliver(*times):
+        rows = [("f", 1, utc("2024-04-01"), at(t), "login", "ann", "0.0.0.1") for t in times]
+        raw.append(frame(spark, rows, SCHEMAS["game_logs"]))
+        logs.session_job(raw, ranges, paired).catch_up()
+        return set(paired.read().inputFiles())
+
+    monkeypatch.setattr(logs, "is_small", lambda rows: few_gamers)
+    raw = warehouse.table("raw.logs").create(SCHEMAS["game_logs"])
+    paired = warehouse.table("curated.sessions")
+    before = deliver(*(f"2024-03-{day:02} {hour}:00" for day in range(1, 15) for hour in (12, 18)))
+    after = deliver("2024-03-03 15:00")
+    assert len(before ^ after) == 2 and all("2024-03-03" in name for name in before ^ after)
+    assert_rows(paired.read(), sessions(enrich(raw.read(), ranges)))
 
 
 def test_ingestion_accounts_for_every_file(land, warehouse):
@@ -145,15 +172,16 @@ def test_health_tells_paused_from_alive_from_stalled(land, warehouse):
     ingest = FileIngest(TYPED_LOGS, land({"logs/feed/1.json": log_file("ann")}), warehouse)
     much_later = datetime.now(UTC) + timedelta(hours=1)
     assert ingest.health().first().state == "paused"
-    ingest.start("50 milliseconds")
+    ingest.start("1000 days")
     try:
-        ingest.query.processAllAvailable()
+        wait_until(lambda: ingest.query.lastProgress)
         health = ingest.health(much_later).first()
         assert (health.state, health.last_loaded_file) == ("alive", "logs/feed/1.json")
         land({"logs/feed/_missed.json": log_file("bo")})
         assert ingest.health().first().state == "alive"
         assert ingest.health(much_later).first().state == "stalled"
-        assert ingest.refresh().rows_added == 1
+        ingest.catch_up()
+        assert ingest.target.state().row_count == 2
         assert ingest.health(much_later).first().state == "alive"
     finally:
         ingest.stop()
@@ -165,7 +193,7 @@ def test_files_reach_the_enriched_table_once_across_restarts(land, warehouse, ra
     land({"logs/feed/1.json": log_file("ann", "ann", None)})
     job.start("50 milliseconds")
     try:
-        job.ingest.query.processAllAvailable()
+        wait_until(lambda: job.ingest.target.state().row_count)
     finally:
         job.stop()
     assert job.enrichment.target.read().count() == 3 and not job.enrichment.is_running
@@ -177,17 +205,30 @@ def test_files_reach_the_enriched_table_once_across_restarts(land, warehouse, ra
     assert_rows(job.enrichment.target.read().select("gamer_name", "city"), expected)
 
 
+@pytest.mark.parametrize("started", [False, True])
+def test_the_earliest_file_wins_even_under_a_hidden_name(land, warehouse, ranges, started):
+    earlier, later = log_file("ann"), log_file("ann", address="0.0.0.15")
+    folder = land({"logs/feed/_a.json": earlier, "logs/feed/b.json": later})
+    os.utime(f"{folder.location.removeprefix('file:')}/logs/feed/_a.json", (1, 1))
+    job = logs.FilesToEnriched(folder, ranges, warehouse)
+    try:
+        if started:
+            job.start("50 milliseconds")
+            wait_until(lambda: job.enrichment.target.state().row_count)
+        job.catch_up()
+    finally:
+        job.stop()
+    assert_rows(job.enrichment.target.read().select("city"), [("Denver",)])
+
+
 def test_the_whole_job_keeps_running_until_a_stage_ends(land, warehouse, ranges):
     job = logs.FilesToEnriched(land({}), ranges, warehouse)
     job.catch_up()
     land({"logs/feed/1.json": log_file("ann"), "logs/feed/_2.json": log_file("bo")})
     with ThreadPoolExecutor() as threads:
-        running = threads.submit(job.run, "50 milliseconds", timedelta(0))
+        running = threads.submit(job.run, "50 milliseconds")
         try:
-            deadline = time.monotonic() + 120
-            while job.enrichment.target.state().row_count < 2:
-                assert not running.done() and time.monotonic() < deadline
-                time.sleep(0.1)
+            wait_until(lambda: job.enrichment.target.state().row_count == 2)
         finally:
             job.ingest.stop()
     assert running.result() is None and not job.enrichment.is_running
