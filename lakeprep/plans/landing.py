@@ -11,17 +11,19 @@ from lakeprep.plans.countries import COUNTRIES, COUNTRY_CURRENCIES, CURRENCIES,
 from lakeprep.plans.garden import PLANT_DETAILS, PLANT_HEIGHTS, PLANT_SOIL, SOIL_TYPES
 from lakeprep.plans.library import AUTHOR_FILES, BOOK_FILES
 from lakeprep.plans.log_files import ARCHIVED_LOGS, RAW_LOGS
+from lakeprep.plans.shop import PRODUCT_FILES, accessory_lines, accessory_matches
 from lakeprep.plans.smoothies import FRUIT_OPTIONS
+from lakeprep.plans.trail_maps import TRAIL_FILES, trail_documents
 from lakeprep.plans.tweets import TWEET_FILES
-from lakeprep.sources.folders import Folder
+from lakeprep.sources.folders import FileView, Folder, every_record
 from lakeprep.sources.formats import Delimited
 from lakeprep.sources.loads import load_history, rejected_files, run_loads
 from lakeprep.tables.warehouse import Warehouse, audit_namespaces, audit_tables
 
-# One load for each folder of the landing area that is loaded, and one for each lookup file.
+# One load for each folder of the landing area but the images, and one for each lookup file.
 LANDING_LOADS = (
-    *(RAW_LOGS, ARCHIVED_LOGS, TWEET_FILES, AUTHOR_FILES, BOOK_FILES),
-    *(PLANT_SOIL, PLANT_HEIGHTS, PLANT_DETAILS, FRUIT_OPTIONS),
+    *(RAW_LOGS, ARCHIVED_LOGS, TWEET_FILES, AUTHOR_FILES, BOOK_FILES, TRAIL_FILES),
+    *(PLANT_SOIL, PLANT_HEIGHTS, PLANT_DETAILS, FRUIT_OPTIONS, *PRODUCT_FILES),
 )
 LOOKUP_LOADS = (COUNTRIES, CURRENCIES, COUNTRY_CURRENCIES, SOIL_TYPES)
 
@@ -52,8 +54,7 @@ def preview_fields(
     files = folder.files(prefix)
 
     def preview(name: str, file_format: Delimited) -> DataFrame:
-        records = folder.records(file_format, files).where(F.col("record_number").isNotNull())
-        return records.select(
+        return every_record(folder.records(file_format, files)).select(
             F.lit(name).alias("format_name"),
             "relative_path",
             "record_number",
@@ -64,6 +65,15 @@ def preview_fields(
     return reduce(DataFrame.union, (preview(*named) for named in formats.items()))
 
 
+def live_views(landing: Folder) -> list[FileView]:
+    """The views over product and trail files, each showing the files that are there when read."""
+    return [
+        FileView("sweatband_product_line", landing, accessory_lines),
+        FileView("sweatband_coordination", landing, accessory_matches),
+        FileView("geojson_trails", landing, trail_documents),
+    ]
+
+
 def load_landing_area(landing: Folder, warehouse: Warehouse) -> DataFrame:
     """Load the new files of every folder, and list all files rejected so far with the reason."""
     reports = run_loads([(load, landing) for load in LANDING_LOADS], warehouse)
@@ -71,7 +81,8 @@ def load_landing_area(landing: Folder, warehouse: Warehouse) -> DataFrame:
         rejected_files(report.table).withColumn("table_name", F.lit(load.table_name))
         for load, report in zip(LANDING_LOADS, reports)
     )
-    return reduce(DataFrame.union, rejected).select("table_name", "relative_path", "reason")
+    listed = reduce(DataFrame.union, rejected)
+    return listed.select("table_name", "relative_path", "reason_class", "reason")
 
 
 def load_and_audit(

@@ -1,15 +1,15 @@
 """A library's card catalog: books, authors and the links between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.documents import elements_at, integer_at, string_at
 from lakeprep.operators.components import groups_by_sharing
 from lakeprep.operators.skew import salted_join
-from lakeprep.scratch import materialize
+from lakeprep.scratch import materialize, scratch_scope
 from lakeprep.sources.datasets import SCHEMAS, read_dataset
 from lakeprep.sources.folders import Folder
-from lakeprep.sources.loads import document_load
+from lakeprep.sources.loads import LINEAGE, document_load
 from lakeprep.tables.changes import insert, key_sequence
 from lakeprep.tables.stored import StoredTable
 from lakeprep.tables.warehouse import Warehouse
@@ -17,6 +17,12 @@ from lakeprep.tables.warehouse import Warehouse
 AUTHOR_FILES = document_load("library.author_documents", "library/authors/", "raw_author")
 BOOK_FILES = document_load("library.book_documents", "library/books/", "raw_book")
 
+_CATALOG_SCHEMAS = {
+    "book": f"book_uid bigint, title string, year_published decimal(4,0), {LINEAGE}, batch int",
+    "author": "author_uid bigint, first_nm string, last_nm string",
+    "book_to_author": SCHEMAS["book_to_author"],
+}
+
 
 def load_authors(folder: Folder, warehouse: Warehouse) -> DataFrame:
     """Load author files as documents and present them as typed columns."""
@@ -30,6 +36,10 @@ def load_authors(folder: Folder, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _author_names() -> list[Column]:
+    return [string_at("author", f"$.{part}_name").alias(f"{part}_nm") for part in ("first", "last")]
+
+
 def load_book_authors(folder: Folder, warehouse: Warehouse) -> DataFrame:
     """Load nested book files as documents and flatten them to one row per book and author."""
     books = BOOK_FILES.run(folder, warehouse).table.read()
@@ -40,9 +50,73 @@ def load_book_authors(folder: Folder, warehouse: Warehouse) -> DataFrame:
         "record_number",
         "author_index",
         "year_published",
-        string_at("author", "$.first_name").alias("first_nm"),
-        string_at("author", "$.last_name").alias("last_nm"),
+        *_author_names(),
+    )
+
+
+def _catalog_tables(warehouse: Warehouse) -> list[StoredTable]:
+    """The book, author and link tables, of which the first two number their own rows."""
+    return [
+        warehouse.table(f"catalog.{name}").create(
+            schema,
+            properties=key_sequence(f"{name}_uid") if f"{name}_uid" in schema else None,
+            if_exists="keep",
+        )
+        for name, schema in _CATALOG_SCHEMAS.items()
+    ]
+
+
+def _last_batch(table: StoredTable) -> int:
+    return table.state().properties.get("batch", 1)
+
+
+@scratch_scope()
+def _normalize_batch(warehouse: Warehouse, documents: DataFrame, batch: int) -> None:
+    """Store one load's books, authors and links. A table that has had the batch is left alone."""
+    books, authors, links = _catalog_tables(warehouse)
+    place, name = ["relative_path", "record_number"], F.struct("first_nm", "last_nm").alias("name")
+
+    def insert_once(table: StoredTable, rows: DataFrame, *order: str) -> None:
+        if _last_batch(table) < batch:
+            insert(table.marked({"batch": batch}), rows, order=list(map(F.asc_nulls_last, order)))
+
+    described = documents.select(
+        *place,
+        string_at("raw_book", "$.book_title").alias("title"),
+        integer_at("raw_book", "$.year_published").try_cast("decimal(4,0)").alias("year_published"),
+        F.lit(batch).alias("batch"),
     )
+    insert_once(books, described, *place)
+
+    credits = materialize(
+        documents.select(*place, F.explode(elements_at("raw_book", "$.authors")).alias("author"))
+        .select(*place, *_author_names())
+        .dropna(how="all", subset=["first_nm", "last_nm"])
+        .select(*place, name)
+        .distinct()
+    )
+    known = authors.read().select(name)
+    unseen = credits.select("name").distinct().join(known, "name", "left_anti")
+    insert_once(authors, unseen.select("name.*"), "last_nm", "first_nm")
+
+    credited = credits.join(books.read().where(F.col("batch") == batch), place)
+    linked = salted_join(credited, authors.read().select(name, "author_uid"), ["name"])
+    insert_once(links, linked.select("book_uid", "author_uid"))
+
+
+def normalize_books(folder: Folder, warehouse: Warehouse) -> DataFrame:
+    """Load new book files into book, author and link tables with keys from 1, and join the three.
+
+    An author who is known already keeps their key. A run that stopped anywhere is completed by the
+    next, load by load, so the keys are those that uninterrupted runs would have given.
+    """
+    raw = BOOK_FILES.run(folder, warehouse).table
+    books, authors, links = _catalog_tables(warehouse)
+    for batch in range(_last_batch(links) + 1, raw.version() + 1):
+        _normalize_batch(warehouse, raw.read_added(batch - 1, batch), batch)
+    named = salted_join(links.read(), authors.read(), ["author_uid"])
+    columns = ["book_uid", "author_uid", "title", "year_published", "first_nm", "last_nm"]
+    return books.read().join(named, "book_uid", "left").select(*columns)
 
 
 def add_books(warehouse: Warehouse, books: DataFrame) -> StoredTable:

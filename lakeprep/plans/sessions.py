@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.temporal import format_millis, minutes_between
-from lakeprep.operators.ordering import ordered_list, sort_with_ties, with_next_time
-from lakeprep.operators.skew import HotKeys, find_hot_keys
+from lakeprep.operators.ordering import number_rows, ordered_list, sort_with_ties, with_next_time
+from lakeprep.operators.skew import HotKeys, find_hot_keys, salted_join
 from lakeprep.plans.enrichment import ENRICHED_LOGS_SQL, enriched_events
+from lakeprep.scratch import materialize
 from lakeprep.sources.datasets import read_dataset
 
 SESSION_SCHEMA = """
     gamer_name string, login timestamp_ntz, logout timestamp_ntz, game_session_length bigint"""
 
+EVENTS_PER_PART = 1_000
+
 
 def sessions(events: DataFrame, hot_gamers: HotKeys | None = None) -> DataFrame:
     """Pair every event, whatever its name, with the gamer's next one by local time.
@@ -62,11 +65,19 @@ def login_logout_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return _time_lists(enriched_events(spark, data_dir), ["gamer_name"], section=day)
 
 
-def daily_login_logout_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``login_logout_lists`` with a line per local day, so that none grows with the history."""
-    time = F.col("game_event_ltz")
-    events = enriched_events(spark, data_dir).withColumn("local_date", time.cast("date"))
-    return _time_lists(events, ["gamer_name", "local_date"], section=F.hour(time))
+def daily_login_logout_lists(
+    spark: SparkSession, data_dir: str, events_per_part: int = EVENTS_PER_PART
+) -> DataFrame:
+    """``login_logout_lists`` by local day, in parts of bounded length that are numbered from 1."""
+    key, order = ["gamer_name", "local_date"], ["gamer_name", "game_event_ltz"]
+    events = materialize(enriched_events(spark, data_dir).select(*order))
+    events = number_rows(events, "rank", order)
+    events = events.withColumn("local_date", F.col("game_event_ltz").cast("date"))
+    events = events.withColumn("day", F.struct(*key))
+    firsts = events.groupBy("day").agg(F.min("rank").alias("first"))
+    part = F.floor((F.col("rank") - F.col("first")) / events_per_part) + 1
+    parts = salted_join(events, firsts, ["day"]).withColumn("part", part)
+    return _time_lists(parts, [*key, "part"], section=F.col("part"))
 
 
 # The same results in DuckDB's SQL, as a cross-check.
@@ -85,7 +96,10 @@ LOGIN_LOGOUT_LISTS_SQL = f"""
     FROM ({ENRICHED_LOGS_SQL}) GROUP BY gamer_name"""
 
 DAILY_LOGIN_LOGOUT_LISTS_SQL = f"""
-    SELECT gamer_name, game_event_ltz::DATE AS local_date, count(*) AS events,
+    SELECT gamer_name, game_event_ltz::DATE AS local_date, part, count(*) AS events,
         string_agg(strftime(game_event_ltz, '%Y-%m-%d %H:%M:%S.%g'), ' / ' ORDER BY game_event_ltz)
             AS login_and_logout
-    FROM ({ENRICHED_LOGS_SQL}) GROUP BY ALL"""
+    FROM (SELECT *, 1 + (row_number() OVER (PARTITION BY gamer_name, game_event_ltz::DATE
+              ORDER BY game_event_ltz) - 1) // {EVENTS_PER_PART} AS part
+          FROM ({ENRICHED_LOGS_SQL}))
+    GROUP BY ALL"""

@@ -1,17 +1,19 @@
 """A smoothie shop: the fruit on offer and the orders placed."""
 
+import logging
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.operators.frames import publish_view
 from lakeprep.operators.skew import salted_join
 from lakeprep.scratch import materialize
 from lakeprep.sources.datasets import SCHEMAS, read_dataset
 from lakeprep.sources.folders import Inbox
 from lakeprep.sources.formats import Delimited
-from lakeprep.sources.loads import delimited_load
+from lakeprep.sources.loads import LoadAbortedError, delimited_load
 from lakeprep.tables.changes import (
     CLOCK,
     DuplicateKeyError,
@@ -25,6 +27,8 @@ from lakeprep.tables.schema import declare, first_misfit
 from lakeprep.tables.stored import StoredTable
 from lakeprep.tables.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 ORDERS_TABLE = "smoothies.orders"
 REFUSED_TABLE = "smoothies.refused_orders"
 
@@ -58,6 +62,50 @@ def load_fruit(uploads: Inbox, warehouse: Warehouse) -> StoredTable:
     return FRUIT_OPTIONS.run(uploads, warehouse, purge=True).table
 
 
+def load_all_fruit(uploads: Inbox, warehouse: Warehouse) -> DataFrame | None:
+    """Load and purge all uploads as one statement, or return the bad files and change nothing."""
+    try:
+        FRUIT_OPTIONS.run(uploads, warehouse, abort_on_error=True, purge=True)
+    except LoadAbortedError as refusal:
+        log.warning("no fruit was loaded because of %s", refusal)
+        return refusal.rejected
+    return None
+
+
+def load_fruit_in_two_attempts(uploads: Inbox, aside: Inbox, warehouse: Warehouse) -> DataFrame:
+    """Try ``load_all_fruit``, move any bad files ``aside``, and try again.
+
+    Tells for each attempt and file what became of the attempt, where the file then was and how many
+    of its rows were stored. The bad files and their reasons are published as ``aborting_files``.
+    """
+    files = uploads.files_at(FRUIT_OPTIONS.path).select("relative_path")
+
+    def found_in(folder: Inbox, place: str) -> DataFrame:
+        there = folder.files_at(FRUIT_OPTIONS.path)
+        return there.select("relative_path", F.lit(place).alias(place))
+
+    def state_after(attempt: int, bad_files: DataFrame | None) -> DataFrame:
+        stored = FRUIT_OPTIONS.table(warehouse).read().groupBy("relative_path").count()
+        known = files
+        for facts in (found_in(uploads, "inbox"), found_in(aside, "set_aside"), stored):
+            known = known.join(facts, "relative_path", "left")
+        return known.select(
+            F.lit(attempt).alias("attempt"),
+            "relative_path",
+            F.lit("committed" if bad_files is None else "aborted").alias("outcome"),
+            F.coalesce("inbox", "set_aside", F.lit("purged")).alias("file_state"),
+            F.zeroifnull("count").alias("rows_stored"),
+        )
+
+    bad_files = load_all_fruit(uploads, warehouse)
+    first = state_after(1, bad_files)
+    if bad_files is not None:
+        publish_view(bad_files.select("relative_path", "reason"), "aborting_files")
+        aside.copy_from(uploads, bad_files)
+        uploads.purge(bad_files)
+    return first.union(state_after(2, load_all_fruit(uploads, warehouse)))
+
+
 def set_search_terms(fruit: StoredTable, terms: Mapping[str, str] = SEARCH_TERMS) -> None:
     """Give every fruit the term to search it by: its name, unless ``terms`` has another."""
     if "search_on" not in fruit.state().schema.names:
@@ -69,12 +117,18 @@ def set_search_terms(fruit: StoredTable, terms: Mapping[str, str] = SEARCH_TERMS
 
 
 def submit_orders(
-    warehouse: Warehouse, submitted: DataFrame, clock: datetime | None = None
+    warehouse: Warehouse,
+    submitted: DataFrame,
+    clock: datetime | None = None,
+    batch_id: int | None = None,
 ) -> None:
     """Insert the acceptable orders and put the others, unchanged, into ``REFUSED_TABLE``.
 
     An order is refused as ``too_long``, or as ``duplicate_key`` if any other order, submitted or
     stored, has its key. A null key, state or time means omitted and takes its default.
+
+    Both tables store the rising ``batch_id`` with their rows, so repeating a batch adds nothing.
+    By default it is one above the last that was completed: a call after a failed one is its retry.
     """
     orders = warehouse.table(ORDERS_TABLE)
     if not orders.exists():
@@ -84,21 +138,28 @@ def submit_orders(
     refused = warehouse.table(REFUSED_TABLE)
     refused.create(f"{SCHEMAS['smoothie_orders']}, status string", if_exists="keep")
 
+    completed, judged_before = (t.state().properties.get("batch_id", -1) for t in (orders, refused))
+    batch_id = completed + 1 if batch_id is None else batch_id
+    if batch_id <= completed:
+        return
+
     repeated = key_violations(orders.read(), submitted, "order_uid")
     is_too_long = first_misfit(submitted, orders.state().schema).isNotNull()
     status = F.when(is_too_long, "too_long").when(F.col("new_rows").isNotNull(), "duplicate_key")
     judged = salted_join(submitted, repeated, ["order_uid"], "left")
     judged = materialize(judged.select(*submitted.columns, status.alias("status")))
 
+    # Refusals go first: until the orders change, a retry judges every order the same way.
+    if batch_id > judged_before:
+        refused.marked({"batch_id": batch_id}).append(judged.where(F.col("status").isNotNull()))
     draw_order = ("order_ts", "name_on_order", "ingredients", "order_filled")
     insert(
-        orders,
+        orders.marked({"batch_id": batch_id}),
         judged.where(F.col("status").isNull()).drop("status"),
         order=[F.asc_nulls_last(name) for name in draw_order],
         null_means_omitted=True,
         clock=clock,
     )
-    refused.append(judged.where(F.col("status").isNotNull()))
 
 
 def insert_orders(

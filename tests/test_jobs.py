@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.sphere import EARTH_RADIUS_M
 from lakeprep.plans import (
+    concurrency,
     countries,
     enrichment,
     garden,
@@ -31,6 +32,7 @@ from lakeprep.sources.datasets import SCHEMAS
 from lakeprep.sources.folders import Inbox
 from lakeprep.sources.loads import without_lineage
 from lakeprep.tables.changes import insert
+from lakeprep.tables.stored import StoredTable
 from tests.brute_force import graphs
 from tests.helpers import assert_rows, at, frame, rows_of, source_rows, utc
 
@@ -154,7 +156,8 @@ def test_plants_are_profiled_cleaned_and_audited(land, warehouse):
     profiles += [("Kale", "I", None, 3, *nothing), (None, "I", 4, 5, *nothing)]
     assert_rows(garden.load_plant_profiles(folder, folder, warehouse), profiles)
 
-    fault = ("garden.plant_soil", "garden/soil/2", "record 2: soil_type does not fit decimal(1,0)")
+    reason = "record 2: soil_type does not fit decimal(1,0)"
+    fault = ("garden.plant_soil", "garden/soil/2", "value_does_not_fit", reason)
     assert_rows(landing.load_landing_area(folder, warehouse), [fault])
     assert [garden.remove_plant(warehouse, "Spinach", "D") for _ in range(2)] == [1, 0]
 
@@ -218,6 +221,82 @@ def test_later_orders_are_checked_against_stored_ones(spark, warehouse):
     assert_rows(refused, [(None, "too_long"), (6, "duplicate_key")])
 
 
+@pytest.mark.parametrize("commits_before_the_stop", [0, 1])
+def test_a_retried_submission_ends_like_a_clean_one(
+    spark, warehouse, monkeypatch, commits_before_the_stop
+):
+    named = [(5, "a"), (None, "b"), (None, "c" * 101)]
+    rows = [(key, None, name, None, None) for key, name in named]
+    submitted = frame(spark, rows, SCHEMAS["smoothie_orders"])
+    appends = [StoredTable.append] * commits_before_the_stop
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(StoredTable, "append", lambda *given, **named: appends.pop()(*given, **named))
+        smoothies.submit_orders(warehouse, submitted, NOON)
+    smoothies.submit_orders(warehouse, submitted, NOON)
+    smoothies.submit_orders(warehouse, submitted, NOON, batch_id=0)
+
+    orders, refused = map(warehouse.table, (smoothies.ORDERS_TABLE, smoothies.REFUSED_TABLE))
+    assert_rows(orders.read().select("order_uid", "name_on_order"), [(5, "a"), (6, "b")])
+    assert_rows(refused.read().select("status"), [("too_long",)])
+
+
+@pytest.mark.parametrize("inserts_before_the_stop", [1, 2])
+def test_a_resumed_catalog_has_the_keys_of_clean_runs(
+    land, warehouse, monkeypatch, inserts_before_the_stop
+):
+    def book(title, year, *last_names):
+        authors = [{"last_name": name} for name in last_names]
+        return {"book_title": title, "year_published": year, "authors": authors}
+
+    first = [book("One", 1999, "Zed", "Abe", "Zed", None), book("Two", 10_000)]
+    folder = land({"library/books/z": json.dumps(first)})
+    inserts = [insert] * inserts_before_the_stop
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(library, "insert", lambda *given, **named: inserts.pop()(*given, **named))
+        library.normalize_books(folder, warehouse)
+    land({"library/books/a": json.dumps([book("Three", "7", "Aa", "Zed")])})
+
+    expected = [(1, 1, "One", 1999, None, "Abe"), (1, 2, "One", 1999, None, "Zed")]
+    expected += [(2, None, "Two", None, None, None)]
+    expected += [(3, 2, "Three", 7, None, "Zed"), (3, 3, "Three", 7, None, "Aa")]
+    for _ in range(2):
+        assert_rows(library.normalize_books(folder, warehouse), expected)
+
+
+def test_sessions_count_in_every_hour_they_overlap(spark):
+    events = [("ann", "01:30", "login"), ("ann", "01:30", "login"), ("ann", "04:00", "logout")]
+    events += [("", "03:10", "login"), ("", "03:20", "logout"), ("", "03:20", "login")]
+    events += [("", "03:20:00.5", "logout"), ("bo", "07:00", "login"), (None, "01:00", "login")]
+    rows = [(login, at(f"2024-03-10 {time}"), event) for login, time, event in events]
+    schema = "user_login string, datetime_iso8601 timestamp_ntz, user_event string"
+    logs = frame(spark, rows, schema)
+    hours = [("01:00", 1, "01:30", 1800.0), ("02:00", 1, "02:00", 3600.0)]
+    hours += [("03:00", 2, "03:10", 4200.5)]
+    expected = [(at(f"2024-03-10 {h}"), n, at(f"2024-03-10 {t}"), s) for h, n, t, s in hours]
+    assert_rows(concurrency.hourly_concurrency(concurrency.play_sessions(logs)), expected)
+    assert concurrency.hourly_concurrency(concurrency.play_sessions(logs.limit(0))).isEmpty()
+
+
+@pytest.mark.parametrize("block_bytes", [64, 1 << 20])
+def test_key_drift_ignores_a_broken_file_of_any_size(land, block_bytes):
+    text = json.dumps([{"agent": n} for n in range(100)])
+    folder = land({"logs/first/good": text, "logs/first/cut": text[:-9]}, block_bytes=block_bytes)
+    assert_rows(log_files.key_drift(folder), [("first", "agent", "number", 100, 1)])
+
+
+def test_a_style_with_a_third_of_the_products_is_shared_by_several_tasks(spark, land, many_tasks):
+    files = {"images/a.png": "", "sizes.txt": "S;L", "products/upsell/f": "hot=B1"}
+    folder = land(files | {"products/coordination/f": "B1=x", "products/lines/f": "B1|head|wrist"})
+    style = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.md5(F.col("id").cast("string")))
+    products = spark.range(30_000).select(
+        style.alias("color_or_style"), F.lit("a.png").alias("file_name"), F.col("id").alias("price")
+    )
+    listing = shop.website_listing(products, folder, folder, rows_per_share=500)
+    tasks = listing.groupBy(F.spark_partition_id(), "size_list", "upsell_product_desc").count()
+    shares = [row[3] for row in rows_of(tasks) if row[1:3] == ("L | S", "Consider: head & wrist")]
+    assert sum(shares) == 10_000 and max(shares) < 5_000
+
+
 @pytest.mark.parametrize(("new_key", "violations", "stored"), [(1, [(1, 1, 1)], 1), (2, [], 3)])
 def test_a_batch_is_written_only_without_violations(
     spark, datasets, warehouse, new_key, violations, stored

@@ -4,6 +4,7 @@ import pytest
 
 from lakeprep.plans import (
     audience,
+    concurrency,
     countries,
     enrichment,
     library,
@@ -18,6 +19,7 @@ from tests.helpers import assert_rows, rows_of
 
 CASES = {
     audience.audience_by_time_of_day: audience.AUDIENCE_BY_TIME_OF_DAY_SQL,
+    concurrency.concurrent_gamers: concurrency.CONCURRENT_GAMERS_SQL,
     countries.customers_per_segment: countries.CUSTOMERS_PER_SEGMENT_SQL,
     countries.nation_counts_per_region: countries.NATION_COUNTS_SQL,
     countries.nations_by_region: countries.NATIONS_BY_REGION_SQL,
