@@ -10,7 +10,7 @@ import numpy as np
 
 
 class BiLstmCrf(NamedTuple):
-    """``cell`` maps input, hidden state and 1 to the input, forget and output gates and the news."""
+    """``cell`` maps input, hidden state and 1 to input, forget and output gates and new memory."""
 
     embedding: np.ndarray
     cell: np.ndarray
@@ -28,7 +28,7 @@ class BiLstmCrf(NamedTuple):
         return cls(*(part.astype(np.float32) for part in parts))
 
     def scores(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """The score of each tag, as (time, tag, sequence). ``trace`` collects each step's values."""
+        """Each tag's score, as (time, tag, sequence). ``trace`` collects each step's values."""
         (steps, count), inputs, hidden = symbols.shape, len(self.embedding), self.emission.shape[2]
         state = np.zeros((2, inputs + hidden + 1, count), self.cell.dtype)
         state[:, -1] = 1
@@ -61,7 +61,7 @@ class BiLstmCrf(NamedTuple):
         return np.array(path[::-1], np.int8)
 
     def _crf_gradients(self, scores: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected less observed counts of tags and of transitions, by forward and backward sums."""
+        """Expected less observed counts of tags and transitions, by forward and backward sums."""
         weights = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=float)
         moves = np.exp(self.transition, dtype=float)
         before, after = weights.copy(), weights.copy()

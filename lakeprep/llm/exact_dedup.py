@@ -93,7 +93,7 @@ def copy_groups(docs: DataFrame, counters: int | None = None) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
-    """Exactly one whole row for each text: the one that ``copy_groups`` keeps, or one of its ties."""
+    """Exactly one whole row for each text: the one that ``copy_groups`` keeps, or a tied one."""
     winners = frequent_winners(materialize(docs.select(doc_id(), _digest())), counters)
     rows = docs.select(doc_id(), _digest(), F.struct("*").alias("row"))
     undecided_or_won = F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))

@@ -56,7 +56,7 @@ def pattern_spans(text: str) -> list[Span]:
     """By kind and start, the leftmost matches of each kind that pass their check."""
     spans = list(_emails(text))
     if _DIGIT.search(text):
-        spans += (Span("ip", *match.span()) for match in _IP.finditer(text) if _is_address(match[0]))
+        spans += (Span("ip", *m.span()) for m in _IP.finditer(text) if _is_address(m[0]))
         spans += (span for span in card_shaped(text) if passes_luhn(text[span.start : span.end]))
         phones = (m for m in _PHONE.finditer(text) if 9 <= len(_DIGIT.findall(m[0])) <= 15)
         spans += (Span("phone", *match.span()) for match in phones)

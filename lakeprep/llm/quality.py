@@ -68,7 +68,8 @@ def shape_features(texts: pa.Array) -> pa.Array:
     """For each text, shares of kinds of character and statistics of its words and lines."""
     codes, offsets = framed_code_points(texts)
     classes, sizes = _classes_of(codes), np.diff(offsets)
-    cells = np.bincount(owners(sizes) * len(_CLASSES) + classes, minlength=len(sizes) * len(_CLASSES))
+    width = len(_CLASSES)
+    cells = np.bincount(owners(sizes) * width + classes, minlength=len(sizes) * width)
     shares = cells.reshape(len(sizes), -1).T / sizes
     words = _run_features(codes, offsets, classes > _SPACE)
     lines = _run_features(codes, offsets, classes > _BREAK)

@@ -41,7 +41,7 @@ CHUNK_BYTES = 2 << 20
 _CHUNKS_PER_BUCKET = 4
 _SLOT_BITS = 10
 _SLOT_MASK = np.uint64((1 << _SLOT_BITS) - 1)
-# A chunk sends only this many holders of one shingle, so no bucket gets all holders of a common one.
+# A chunk sends only this many holders of a shingle, so no bucket gets all holders of a common one.
 _HOLDERS_SENT = 8
 _LEADER_BITS = 58
 
@@ -80,12 +80,12 @@ def _send(rows: pa.RecordBatch, chunk: int, words: int, buckets: int) -> pa.Reco
     held_back[_HOLDERS_SENT:] = shingles[_HOLDERS_SENT:] == shingles[:-_HOLDERS_SENT]
     sent = entries[~held_back]
     bucket = ((sent >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-    cells = run_offsets(bucket)
+    cells, regrouped = run_offsets(bucket), np.append(sent, entries[held_back])
     listed = np.append(np.zeros(len(cells), np.int32), np.int32(len(rows)))
     return pa.record_batch(
         {
             "chunk": np.full(len(cells), chunk),
-            "entries": as_binary(np.append(sent, entries[held_back]), np.append(cells, len(entries))),
+            "entries": as_binary(regrouped, np.append(cells, len(entries))),
             "documents": pa.ListArray.from_arrays(listed, documents.to_struct_array()),
             "bucket": np.append(bucket[cells[:-1]], hash((chunk,)) % buckets),
         }
@@ -145,7 +145,7 @@ def _receive(chunk: pa.Table, threshold: Fraction) -> pa.Table:
             rarest = np.partition(ranks[mine], spare)[: spare + 1]
             blocks[slot] = sorted_distinct(rarest % (1 << _LEADER_BITS)).view(np.int64)
             shared[slot] = shingles[mine].tobytes()
-            profiles[slot] = hashlib.blake2b(size.to_bytes(8) + shared[slot], digest_size=16).digest()
+            profiles[slot] = hashlib.sha256(size.to_bytes(8) + shared[slot]).digest()[:16]
     return (
         documents.append_column("shared", pa.array(shared, pa.binary()))
         .append_column("profile", pa.array(profiles, pa.binary()))

@@ -9,7 +9,8 @@ from tests.helpers import frame
 # Names that the operators give to their own working and result columns.
 CLASHING_NAMES = """
     key row data digest keep_id group_size spans suspects cut chunks lines label draw features site
-    n_tokens bucket rank piece total toxicity pii n_removed_lines profile hash _rank _salt""".split()
+    n_tokens bucket rank piece total toxicity pii n_removed_lines profile hash _rank _salt
+""".split()
 
 _SYLLABLES = "ba ke li mo nu pe ra si to vu wa xe yo zi än é".split()
 

@@ -75,7 +75,8 @@ def test_corpus_lies_between_long_and_short_common_runs(spark, data_dir):
         return set(zip(*(words[at:] for at in range(width))))
 
     def sharing(width):
-        wanted = set().union(*(runs(row["text"], width) for row in source_rows(data_dir, "benchmark")))
+        items = source_rows(data_dir, "benchmark")
+        wanted = set().union(*(runs(item["text"], width) for item in items))
         return {row["doc_id"] for row in docs if runs(row["text"], width) & wanted}
 
     docs = source_rows(data_dir, "documents")

@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -15,7 +16,7 @@ from lakeprep.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.helpers import assert_rows, source_rows
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"abab" * 5]), max_size=40)
+REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"ab" * 10]), max_size=40)
 
 
 def expected_cuts(rows, length):
@@ -37,7 +38,7 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(text):
     data, expected = np.frombuffer(text, np.uint8), sorted(range(len(text)), key=lambda n: text[n:])
     suffixes = suffix_array(data)
     assert suffixes.tolist() == expected
-    shared = [len(commonprefix([text[a:], text[b:]])) for a, b in zip([len(text), *expected], expected)]
+    shared = [len(commonprefix([text[a:], text[b:]])) for a, b in pairwise([len(text), *expected])]
     assert permuted_common_prefixes(data, suffixes)[suffixes].tolist() == shared
 
 
