@@ -6,15 +6,25 @@ from pyspark.sql import functions as F
 from lakeprep.operators.frames import BROADCAST_BYTES, is_small, row_bytes
 from lakeprep.operators.skew import row_salt, salted_join
 
-# A range is listed in the narrowest of these bins of which it spans no more than about 1,024.
-_BIN_BITS = (10, 20, 30, 40, 50, 60)
-_MOST_BINS_PER_RANGE = 1 << 10
+# A range is listed in the narrowest bins of which it spans no more than about 1,024. Bin widths
+# rise by that factor from one of these starts.
+_NARROWEST_BIN_BITS = (10, 13, 16)
+_BITS_PER_LEVEL = 10
+# Wider bins hold more ranges each, so they are not worth it once ranges repeat this little.
+_FEW_REPEATS = 4
 
 _MOST_INLINE_BYTES = 64 << 10
 
 
-def _bin(value: str) -> Column:
-    return F.call_function("shiftright", F.col(value).cast("long"), F.col("_bin_bits"))
+def _bin(value: str, bits: Column | str = "_bin_bits") -> Column:
+    return F.call_function("shiftright", F.col(value).cast("long"), bits)
+
+
+def _bin_bits(low: str, high: str, narrowest: int) -> Column:
+    *levels, widest = range(narrowest, 64, _BITS_PER_LEVEL)
+    spans = (f"(bigint(`{high}`) >> {n}) - (bigint(`{low}`) >> {n})" for n in levels)
+    cases = (f"WHEN {span} <= {1 << _BITS_PER_LEVEL} THEN {n}" for span, n in zip(spans, levels))
+    return F.expr(f"CASE {' '.join(cases)} ELSE {widest} END")
 
 
 def range_join(
@@ -29,28 +39,31 @@ def range_join(
 
     Each range is listed under the bins it touches, and wide ranges use wide bins, so none is
     repeated without bound. A point is looked up once for each bin width in use, usually one.
-    The listed ranges are broadcast if their measured size allows; otherwise both sides are
-    shuffled, with hot bins salted.
+    The listed ranges are broadcast if their measured size allows, if need be in wider bins;
+    otherwise both sides are shuffled, with hot bins salted.
     """
-    bin_bits = F.lit(_BIN_BITS[-1])
-    for bits in reversed(_BIN_BITS[:-1]):
-        first, last = (F.shiftright(F.col(end).cast("long"), bits) for end in (low, high))
-        bin_bits = F.when(last - first <= _MOST_BINS_PER_RANGE, bits).otherwise(bin_bits)
-    sized = ranges.where(F.col(low) <= F.col(high)).withColumn("_bin_bits", bin_bits)
+    ranges = ranges.where(F.col(low) <= F.col(high))
+    choices, size = [_bin_bits(low, high, bits) for bits in _NARROWEST_BIN_BITS], row_bytes(ranges)
+
+    def measures(bits: Column) -> Column:
+        repeats = _bin(high, bits) - _bin(low, bits) + 1
+        return F.struct(F.collect_set(bits), F.zeroifnull(F.sum(repeats * size)))
 
-    bits_in_use, listed_bytes = sized.agg(
-        F.collect_set("_bin_bits"), F.sum((_bin(high) - _bin(low) + 1) * row_bytes(sized))
-    ).first()
+    plain_bytes, *measured = ranges.agg(F.sum(size), *map(measures, choices)).first()
+    for bin_bits, (bits_in_use, listed_bytes) in zip(choices, measured):
+        if listed_bytes <= max(broadcast_bytes, _FEW_REPEATS * (plain_bytes or 0)):
+            break
 
+    sized = ranges.withColumn("_bin_bits", bin_bits)
     listed = sized.withColumn("_bin", F.explode(F.sequence(_bin(low), _bin(high))))
-    probes = points.withColumn("_bin_bits", F.explode(F.lit(sorted(bits_in_use) or [_BIN_BITS[0]])))
+    probes = points.withColumn("_bin_bits", F.explode(F.lit(sorted(bits_in_use) or [0])))
     probes = probes.withColumn("_bin", _bin(value))
     # One long as the key lets Spark use its faster hash table; every bin width frees 8 bits.
     packed = F.shiftleft("_bin", 8) + F.col("_bin_bits")
     listed = listed.withColumn("_bin", packed).drop("_bin_bits")
     probes = probes.withColumn("_bin", packed).drop("_bin_bits")
 
-    if (listed_bytes or 0) <= broadcast_bytes:
+    if listed_bytes <= broadcast_bytes:
         candidates = probes.join(F.broadcast(listed), "_bin")
     else:
         # The hint overrules Spark's size estimate, which does not see the repeated rows.

@@ -67,7 +67,10 @@ def test_range_join_equals_comparing_all_pairs(spark, broadcast_bytes, values, r
 def test_range_join_broadcasts_only_below_its_limit(spark):
     points, ranges = spark.range(10), frame(spark, [(0, 5000)], "lo bigint, hi bigint")
     assert "BroadcastHashJoin" in plan_of(range_join(points, "id", ranges, "lo", "hi"))
-    assert "Broadcast" not in plan_of(range_join(points, "id", ranges, "lo", "hi", 100))
+    assert "Broadcast" not in plan_of(range_join(points, "id", ranges, "lo", "hi", 40))
+    in_wider_bins = range_join(points, "id", ranges, "lo", "hi", 100)
+    assert "Broadcast" in plan_of(in_wider_bins) and "explode([13])" in plan_of(in_wider_bins)
+    assert_rows(in_wider_bins, range_join(points, "id", ranges, "lo", "hi"))
 
 
 def test_a_shuffled_range_join_shares_a_hot_value_between_tasks(spark, many_tasks):
