@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lakeprep.llm.arrays import CharacterTable, code_points, offsets_of, ranges, true_runs
 from lakeprep.llm.bilstm_crf import BiLstmCrf
@@ -90,7 +89,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = 2_000, max_bytes: int = 2
 
     A span is a struct of ``kind``, one of ``KINDS``, and ``start`` and ``end`` in code points.
     """
-    sample = sample_texts(labelled.select("text", "spans"), max_rows, max_bytes, F.lit(True))
+    sample = sample_texts(labelled.select("text", "spans"), max_rows, max_bytes)
     return fit_tagger(
         [
             (row["text"], [Span(*map(span.get, Span._fields)) for span in row["spans"] or []])
@@ -101,7 +100,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = 2_000, max_bytes: int = 2
 
 def bootstrap_tagger(docs: DataFrame, max_rows: int = 2_000, max_bytes: int = 1 << 20) -> BiLstmCrf:
     """``train_tagger`` for documents without annotations, labelled by ``labelled_example``."""
-    texts = sample_texts(docs.select("text"), max_rows, max_bytes, F.lit(True))["text"].to_pylist()
+    texts = sample_texts(docs.select("text"), max_rows, max_bytes)["text"].to_pylist()
     dice, examples, size = random.Random(0), [], 0
     while texts and size < max_bytes:
         examples.append(labelled_example(texts[len(examples) % len(texts)], dice))
@@ -138,7 +137,7 @@ def find_spans(model: BiLstmCrf, texts: pa.Array) -> Iterator[tuple[str, list[Sp
 
 
 def with_personal_data(docs: DataFrame, model: BiLstmCrf) -> DataFrame:
-    """Add ``pii``: the spans ``(kind, start, end, by_pattern)``, by kind as in ``KINDS``, then start.
+    """Add ``pii``: spans ``(kind, start, end, by_pattern)``, by kind as in ``KINDS``, then start.
 
     They depend on the row's text alone; for a null or empty text the list is empty.
     """
@@ -154,7 +153,7 @@ def with_personal_data(docs: DataFrame, model: BiLstmCrf) -> DataFrame:
 
 
 def masked_text(model: BiLstmCrf) -> Column:
-    """``text`` with a marker such as ``[EMAIL]`` for each span; overlapping spans share the first."""
+    """``text`` with a marker such as ``[EMAIL]`` for each span; overlapping spans share one."""
 
     def mask(text: str, spans: list[Span]) -> str:
         parts, copied = [], 0

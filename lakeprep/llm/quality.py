@@ -25,7 +25,7 @@ from lakeprep.llm.arrays import (
     true_runs,
 )
 from lakeprep.llm.documents import doc_id, per_text
-from lakeprep.llm.training import binary_labels, sigmoid
+from lakeprep.llm.training import binary_labels, lowest_draws, sigmoid
 from lakeprep.operators.skew import salted_join
 from lakeprep.scratch import materialize, scratch_scope
 
@@ -107,7 +107,7 @@ class ShapeClassifier:
 
 def _fit_classifier(described: DataFrame, labels: DataFrame, max_rows: int) -> ShapeClassifier:
     labelled = described.join(binary_labels(labels, "quality"), "doc_id")
-    drawn = labelled.orderBy(F.xxhash64("doc_id", "features")).limit(max_rows)
+    drawn = lowest_draws(labelled, F.xxhash64("doc_id"), max_rows)
     sample = drawn.select("features", "label").toArrow()
     width = shape_features(pa.array([""])).type.list_size
     if not len(sample):

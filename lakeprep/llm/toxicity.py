@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.llm.arrays import CharacterTable, framed_code_points, owners, slices, sorted_distinct
 from lakeprep.llm.documents import doc_id, per_text
-from lakeprep.llm.training import Adam, binary_labels, sample_texts, sigmoid
-from lakeprep.operators.ordering import top_per_group
+from lakeprep.llm.training import Adam, binary_labels, lowest_draws, sample_texts, sigmoid
 from lakeprep.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
@@ -60,15 +59,21 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, offsets
 
 
-def _text_frequencies(texts: pa.Array) -> pd.Series:
-    """By hash, the number of texts that hold a subword."""
-    held = []
+def _once_per_text(texts: pa.Array) -> Iterator[np.ndarray]:
     for rows in slices(texts, _STEP_BYTES):
         hashes, offsets = subwords(texts[rows])
         numbered = (owners(np.diff(offsets)) << 32 | hashes)[hashes != 0]
-        held.append(sorted_distinct(numbered).astype(np.uint32))
-    hashes, counts = pc.value_counts(pa.chunked_array(held, pa.uint32())).flatten()
-    return pd.Series(counts.to_numpy(), hashes.to_numpy())
+        yield sorted_distinct(numbered).astype(np.uint32)
+
+
+def _text_frequencies(texts: pa.Array) -> pd.Series:
+    """By hash, the number of texts that hold a subword."""
+    total = pd.Series(index=np.zeros(0, np.uint32), dtype=float)
+    for rows in slices(texts, 8 * _STEP_BYTES):
+        held = np.concatenate(list(_once_per_text(texts[rows])))
+        hashes, counts = np.unique(held, return_counts=True)
+        total = total.add(pd.Series(counts, hashes), fill_value=0)
+    return total
 
 
 def _telling_subwords(texts: pa.Array, toxic: np.ndarray, most: int) -> pd.Series:
@@ -173,15 +178,17 @@ def train_toxicity(
 ) -> SubwordModel:
     """Fit a model to the documents that ``labels`` marks in its column ``toxic``.
 
-    The sample that reaches the driver has at most ``max_rows`` whole texts of each class, and at
+    The sample that it is fitted on has at most ``max_rows`` whole texts of each class, and at
     most ``max_bytes`` of them. Copies of a text count once.
     """
     texts = docs.select(doc_id(), "text")
-    known = binary_labels(labels, "toxic").join(texts, "doc_id", "left_semi")
-    drawn = top_per_group(known, ["label"], [F.xxhash64("doc_id")], max_rows, "turn").drop("turn")
+    classes, draw = (F.col("label") == 0, F.col("label") == 1), F.xxhash64("doc_id")
     with scratch_scope():
-        labelled = materialize(texts.join(F.broadcast(drawn), "doc_id").drop("doc_id"))
-        sample = sample_texts(labelled, max_rows, max_bytes, F.col("label"))
+        known = materialize(binary_labels(labels, "toxic").join(texts, "doc_id", "left_semi"))
+        drawn = (lowest_draws(known.where(each), draw, max_rows) for each in classes)
+        labelled = materialize(texts.join(F.broadcast(DataFrame.union(*drawn)), "doc_id"))
+        samples = [sample_texts(labelled.where(each), max_rows, max_bytes) for each in classes]
+    sample = pa.concat_tables(samples)
     return SubwordModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 

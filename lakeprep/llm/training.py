@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.llm.documents import doc_id, read_table, readable_text
-from lakeprep.operators.ordering import first_per_group, top_per_group
+from lakeprep.operators.ordering import first_per_group
+from lakeprep.scratch import materialize, scratch_scope
 
 
 def held_out() -> Column:
@@ -28,20 +29,28 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return agreed.where("doc_id IS NOT NULL AND label = most").drop("most")
 
 
-def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int, stratum: Column) -> pa.Table:
-    """A repeatable sample of rows with distinct, whole texts, within both bounds in each stratum.
+def lowest_draws(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, those with the lowest ``draw``, which is a 64-bit hash.
+
+    Rows that are far from the lowest are dropped where they lie, so few ever meet in one task.
+    """
+    share = min((2 * max_rows + 100) / max(rows.count(), 1), 1)
+    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(max_rows)
+
+
+def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """A repeatable sample of rows with distinct, whole texts, within both bounds.
 
     The texts are chosen by hash and size alone, so only the chosen ones are shuffled.
     """
-    rows = rows.withColumn("text", readable_text())
-    rows = rows.withColumn("draw", F.xxhash64("text", stratum))
-    sizes = rows.select("draw", stratum.alias("stratum"), F.octet_length("text").alias("bytes"))
-    sizes = sizes.where(F.col("bytes") <= max_bytes).distinct()
-    drawn = top_per_group(sizes, ["stratum"], ["draw"], max_rows, "turn")
-    so_far = F.sum("bytes").over(Window.partitionBy("stratum").orderBy("draw"))
-    chosen = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).select("draw")
-    sample = first_per_group(rows.join(F.broadcast(chosen), "draw"), ["draw"], rows.columns)
-    return sample.toArrow().sort_by("draw").drop_columns("draw")
+    rows = rows.withColumn("text", readable_text()).withColumn("draw", F.xxhash64("text"))
+    sizes = rows.select("draw", F.octet_length("text").alias("bytes"))
+    with scratch_scope():
+        distinct = materialize(sizes.where(F.col("bytes") <= max_bytes).distinct())
+        drawn = lowest_draws(distinct, F.col("draw"), max_rows).toArrow()
+    chosen = drawn.filter(np.cumsum(drawn["bytes"]) <= max_bytes).select(["draw"])
+    sample = rows.join(F.broadcast(rows.sparkSession.createDataFrame(chosen)), "draw")
+    return first_per_group(sample, ["draw"], rows.columns).toArrow().sort_by("draw").drop("draw")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -40,10 +40,10 @@ def test_the_end_of_a_long_text_counts(model, dice):
 
 def test_samples_keep_their_bounds_however_the_rows_are_spread(spark):
     docs = documents(spark, [(n, f"{n % 150:010}") for n in range(300)] + [(1, "x" * 500)])
-    by_rows = sample_texts(docs, 20, 400, F.col("doc_id") % 2)
-    assert len(by_rows) == len(set(by_rows["text"])) == 40
-    assert by_rows == sample_texts(docs.repartition(7), 20, 400, F.col("doc_id") % 2)
-    assert len(sample_texts(docs, 20, 55, F.lit(True))) == 5
+    by_rows = sample_texts(docs, 20, 400)
+    assert len(by_rows) == len(set(by_rows["text"])) == 20
+    assert by_rows == sample_texts(docs.repartition(7), 20, 400)
+    assert len(sample_texts(docs, 20, 55)) == 5
 
 
 def test_unusable_labels_are_left_out(spark):
@@ -63,7 +63,8 @@ def test_odd_rows(spark, model, odd_docs, no_docs):
 
 
 def test_held_out_labels_are_predicted_and_never_read(spark, larger_data_dir, tmp_path):
-    scores, labels = toxicity_scores(spark, larger_data_dir), read_table(spark, larger_data_dir, "labels")
+    scores = toxicity_scores(spark, larger_data_dir)
+    labels = read_table(spark, larger_data_dir, "labels")
     tested = scores.where("held_out").join(labels, "doc_id")
     f1 = 2 * F.sum(F.col("predicted") * F.col("toxic")) / F.sum(F.col("predicted") + F.col("toxic"))
     assert tested.agg(f1).first()[0] > 0.9
