@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.expressions import all_of, let, neighbours
-from lakeprep.llm.documents import row_key, whole_text
-from lakeprep.operators.frames import with_computed
+from lakeprep.llm.documents import keyed_rows, row_key, whole_text
 from lakeprep.operators.skew import salted_join
 from lakeprep.scratch import materialize, scratch_scope
 
@@ -108,32 +107,37 @@ def _suspected_copies(docs: DataFrame, min_lines: int, window: int) -> DataFrame
 
 
 def _cut_rows(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
-    """Each ``row`` with its new text, and the numbers of ``chunks`` and ``lines`` it has lost."""
+    """Each ``row`` and its ``cut``: the new ``text``, and the ``chunks`` and ``lines`` lost.
+
+    The cut is null if nothing is to be removed.
+    """
     if min_lines < 2 or window < 1:
         raise ValueError("a chunk has at least two lines and a window at least one")
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    rows = docs.select(row_key(), F.col("text").cast("string").alias("text"), others)
-    rows = rows.join(_suspected_copies(docs, min_lines, window), "key", "left")
+    rows = keyed_rows(docs).join(_suspected_copies(docs, min_lines, window), "key", "left")
 
     def without(chunks: Column, removed: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(chunks) - 1), removed)
         lines = F.aggregate(removed, F.lit(0), lambda total, at: total + chunks[at].n_lines)
-        return F.struct(
+        cut = F.struct(
             F.array_join(F.transform(kept, lambda at: chunks[at].text), "\n").alias("text"),
             F.array_size(removed).alias("chunks"),
             lines.alias("lines"),
         )
+        return F.when(F.array_size(removed) > 0, cut)
 
     def cleaned(chunks: Column) -> Column:
         same = F.filter("suspects", lambda suspect: chunks[suspect.position].text == suspect.text)
         return let(same.position, lambda removed: without(chunks, removed))
 
-    chunks = line_chunks(F.col("text"), min_lines, window)
-    rows = with_computed(rows, "cut", F.when(F.col("suspects").isNotNull(), let(chunks, cleaned)))
-    return rows.select(
-        F.col("row").withField("text", F.coalesce("cut.text", "text")).alias("row"),
-        *(F.zeroifnull(f"cut.{name}").cast("bigint").alias(name) for name in ("chunks", "lines")),
-    )
+    chunks = line_chunks(F.col("row.text").cast("string"), min_lines, window)
+    return rows.withColumn("cut", F.when(F.col("suspects").isNotNull(), let(chunks, cleaned)))
+
+
+def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of the documents, out of ``row``, with the new text and any other changes."""
+    own = {name: F.col("row")[name] for name in docs.columns}
+    columns = own | changed | {"text": F.coalesce("cut.text", "row.text")}
+    return [value.alias(name) for name, value in columns.items()]
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
@@ -144,9 +148,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     by byte. A text with nothing to remove, a null one included, is returned as it is; one that
     loses everything becomes empty. Rows equal in id and text count as one and get the same result.
     """
-    counted = F.col("row").withField("n_removed_chunks", F.col("chunks"))
-    counted = counted.withField("n_removed_lines", F.col("lines"))
-    return _cut_rows(docs, min_lines, window).select(counted.alias("row")).select("row.*")
+    chunks, lines = (F.zeroifnull(f"cut.{unit}").cast("bigint") for unit in ("chunks", "lines"))
+    columns = _columns(docs, n_removed_chunks=chunks, n_removed_lines=lines)
+    return _cut_rows(docs, min_lines, window).select(columns)
 
 
 def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
@@ -154,9 +158,9 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -
 
     Rows that were blank before stay. A column ``n_chars`` follows the text where that changes.
     """
-    changed, row = F.col("chunks") > 0, F.col("row")
-    rows = _cut_rows(docs, min_lines, window).where(~changed | row.text.rlike(r"\S"))
+    changed = {}
     if "n_chars" in docs.columns:
-        length = F.length(row.text).cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(changed, length).otherwise(row.n_chars))
-    return rows.select(row.alias("row")).select("row.*")
+        length = F.length("cut.text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.coalesce(length, "row.n_chars")
+    is_emptied = F.col("cut.text").rlike(r"\S").eqNullSafe(False)
+    return _cut_rows(docs, min_lines, window).where(~is_emptied).select(_columns(docs, **changed))
