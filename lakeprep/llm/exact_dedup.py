@@ -2,7 +2,7 @@
 
 A Misra-Gries summary names the digests that may be frequent. An exact count verifies them and
 picks their winners, which are broadcast, so their copies are settled where they lie. Every other
-digest has at most ``rows / (counters + 1)`` rows and is shuffled in the ordinary way.
+digest has at most ``2 * rows / (counters + 1)`` rows and is shuffled in the ordinary way.
 
 Texts are equal when their SHA-256 digests are; a null text equals the empty one.
 """
@@ -45,18 +45,20 @@ def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa
 def frequent_winners(digests: DataFrame, counters: int | None = None) -> DataFrame:
     """The exact ``keep_id`` and ``group_size`` of at most ``counters`` repeated digests.
 
-    They include every digest with more than ``rows / (counters + 1)`` rows. By default there are
-    enough counters that no digest left over can burden a task.
+    They include every digest with more than ``2 * rows / (counters + 1)`` rows. By default there
+    are enough counters that no digest left over can burden a task.
     """
+    rows = digests.count()
     if counters is None:
-        counters = min(max(digests.count() // HOT_KEY_ROWS, FEWEST_COUNTERS), MOST_COUNTERS)
+        counters = min(max(2 * rows // HOT_KEY_ROWS, FEWEST_COUNTERS), MOST_COUNTERS)
     if not 0 < counters <= MOST_COUNTERS:
         raise ValueError(f"counters must be from 1 to {MOST_COUNTERS}")
     summaries = digests.select("digest").mapInArrow(
         lambda batches: misra_gries(batches, counters), "digest binary, weight bigint"
     )
     merged = summaries.groupBy("digest").agg(F.sum("weight").alias("weight"))
-    candidates = merged.orderBy(F.desc("weight"), "digest").limit(counters).select("digest")
+    # The weights add up to no more than the rows, so at most ``counters`` can be this large.
+    candidates = merged.where(F.col("weight") * (counters + 1) > rows).select("digest")
     verified = (
         digests.join(F.broadcast(candidates), "digest")
         .groupBy("digest")

@@ -37,12 +37,12 @@ def test_heavy_and_ordinary_groups_get_the_same_treatment(spark, many_tasks):
     rows = [(n, "hot" if n % 3 == 0 else f"text {n % 200}") for n in range(900)]
     docs = documents(spark, rows)
     digests = docs.select("doc_id", F.col("text").cast("binary").alias("digest"))
-    winners = rows_of(frequent_winners(digests, counters=4))
-    assert len(winners) <= 4 and (b"hot", 897, 300) in winners
+    winners = rows_of(frequent_winners(digests, counters=6))
+    assert len(winners) <= 6 and (b"hot", 897, 300) in winners
 
     expected = list(expected_groups(rows))
-    assert_rows(copy_groups(docs, counters=4), expected)
-    assert_rows(drop_exact_copies(docs, counters=4), [rows[row[0]] for row in expected if row[3]])
+    assert_rows(copy_groups(docs, counters=6), expected)
+    assert_rows(drop_exact_copies(docs, counters=6), [rows[row[0]] for row in expected if row[3]])
 
 
 def test_odd_rows(odd_docs, no_docs):
