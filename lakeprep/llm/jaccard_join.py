@@ -4,6 +4,10 @@ Documents with the same size and the same shared shingles behave alike, so they
 one weighted node. That covers exact copies and near copies that differ only in words of their own.
 Nodes meet in the blocks of their rarest shingles. A large block is cut into tiles, and each task
 joins the trees of two tiles and reports counts and a spanning forest, never the pairs themselves.
+
+Counting the links of a large group of distinct near copies takes every pair of its tiles. Where
+only the groups are wanted, neighbouring tiles are joined first, and nodes that this has already
+connected are not compared with each other.
 """
 
 from fractions import Fraction
@@ -11,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.llm.arrays import from_binary, owners
@@ -34,6 +38,8 @@ TILE_NODES = 768
 # A node with more shared shingles than this takes up the room of several in a tile.
 _SHINGLES_PER_NODE = 256
 
+_NODE_COLUMNS = ("node", "weight", "n_shingles", "shared", "blocks")
+
 
 def _join_tiles(block: int, within_one: bool, nodes: pa.Table, threshold: Fraction) -> pa.Table:
     """For each linked node, a ``root`` that it is connected to and its ``n_links`` here."""
@@ -59,22 +65,37 @@ def _join_tiles(block: int, within_one: bool, nodes: pa.Table, threshold: Fracti
     return found.filter(links > 0)
 
 
-def _node_links(nodes: DataFrame, threshold: Fraction, tile_nodes: int) -> DataFrame:
-    columns = ["node", "weight", "n_shingles", "shared", "blocks"]
-    members = nodes.select(*columns, "n_shared", F.explode("blocks").alias("block"))
-    room = F.sum(F.greatest(F.col("n_shared") / _SHINGLES_PER_NODE, F.lit(1)))
-    tiles = F.least(F.ceil(room / tile_nodes), F.count("*"))
-    contested = materialize(
-        members.groupBy("block")
-        .agg(F.count("*").alias("members"), tiles.alias("tiles"))
-        .where(F.col("members") > 1)
+def _tile_counts(members: DataFrame, tile_nodes: int) -> DataFrame:
+    """For each block with something to compare, the tiles for its open and its settled members."""
+    room = F.greatest(F.col("n_shared") / _SHINGLES_PER_NODE, F.lit(1))
+
+    def tiles(among: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(among, room)) / tile_nodes), F.count_if(among))
+
+    counted = members.groupBy("block").agg(
+        F.count("*").alias("members"),
+        tiles(~F.col("is_settled")).alias("open_tiles"),
+        tiles(F.col("is_settled")).alias("settled_tiles"),
     )
-    own = F.pmod(F.xxhash64("node"), "tiles")
+    return materialize(counted.where("members > 1 AND open_tiles > 0"))
+
+
+def _tile_links(
+    members: DataFrame, tiles: DataFrame, threshold: Fraction, neighbours_only: bool = False
+) -> DataFrame:
+    """Join each open tile of a block with all of its tiles, or just with itself and the next."""
+    own, opened, settled = F.col("own"), F.col("open_tiles"), F.col("settled_tiles")
+    first, last = F.lit(0), opened - 1 + F.when(own < opened, settled).otherwise(0)
+    if neighbours_only:
+        first, last = F.greatest(first, own - 1), F.least(last, own + 1)
+    draw = F.xxhash64("node")
+    tile = F.when(F.col("is_settled"), opened + F.pmod(draw, settled))
     paired = (
-        salted_join(members, contested, ["block"], rows_per_share=16 * tile_nodes)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        salted_join(members, tiles, ["block"], rows_per_share=16 * TILE_NODES)
+        .withColumn("own", tile.otherwise(F.pmod(draw, opened)))
+        .withColumn("other", F.explode(F.sequence(first, last)))
         .select(
-            *columns,
+            *_NODE_COLUMNS,
             "block",
             F.least(own, "other").alias("low"),
             F.greatest(own, "other").alias("high"),
@@ -87,11 +108,39 @@ def _node_links(nodes: DataFrame, threshold: Fraction, tile_nodes: int) -> DataF
         return _join_tiles(block, low == high, tile_pair, threshold)
 
     tile_pairs = paired.groupBy("block", "low", "high")
-    return tile_pairs.applyInArrow(join, "node bigint, root bigint, n_links bigint")
+    return materialize(tile_pairs.applyInArrow(join, "node bigint, root bigint, n_links bigint"))
+
+
+def _leaders(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node != root").select("node", "root").toDF("a", "b"))
+
+
+def _links(nodes: DataFrame, threshold: Fraction, tile_nodes: int, count_all: bool) -> DataFrame:
+    """Links that connect the nodes as all links would. They are all links if ``count_all``."""
+    members = nodes.select(*_NODE_COLUMNS, "n_shared", F.explode("blocks").alias("block"))
+    members = members.withColumn("is_settled", F.lit(False))
+    tiles = _tile_counts(members, tile_nodes)
+    links = _tile_links(members, tiles, threshold, neighbours_only=not count_all)
+    unfinished = tiles.where(F.col("open_tiles") > 2).select("block")
+    if count_all or unfinished.isEmpty():
+        return links
+
+    crowded = salted_join(members, unfinished, ["block"]).join(_leaders(links), "node", "left")
+    crowded = materialize(crowded.withColumn("leader", F.coalesce("leader", "node")))
+    sizes = crowded.groupBy("block", "leader").count()
+    main = sizes.groupBy("block").agg(F.max(F.struct("count", "leader"))["leader"].alias("main"))
+    members = salted_join(crowded, materialize(main), ["block"])
+    members = members.withColumn("is_settled", F.col("leader") == F.col("main"))
+    return links.union(_tile_links(members, _tile_counts(members, tile_nodes), threshold))
 
 
 def _linked_rows(
-    docs: DataFrame, words: int, similarity: float, chunk_bytes: int, tile_nodes: int
+    docs: DataFrame,
+    words: int,
+    similarity: float,
+    chunk_bytes: int,
+    tile_nodes: int,
+    count_all: bool,
 ) -> DataFrame:
     """The join's result, with each row's ``key`` and the ``first_key`` of its component."""
     if words < 1 or not 0 < similarity <= 1:
@@ -110,15 +159,14 @@ def _linked_rows(
         .withColumn("n_shared", F.shiftright(F.length("shared"), 3).cast("bigint"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = materialize(_node_links(nodes, threshold, tile_nodes))
-    leaders = connected_components(links.where("node != root").select("node", "root").toDF("a", "b"))
+    links = _links(nodes, threshold, tile_nodes, count_all)
 
     overlap, union = F.col("n_shared"), 2 * F.col("n_shingles") - F.col("n_shared")
     linked_within = overlap * threshold.denominator >= union * threshold.numerator
     links_within = F.when(linked_within, F.col("weight") - 1).otherwise(0)
     linked = materialize(
         nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("outside")), "node", "left")
-        .join(leaders, "node", "left")
+        .join(_leaders(links), "node", "left")
         .select(
             "profile",
             "component_id",
@@ -164,7 +212,7 @@ def jaccard_components(
     none of those rows has one. Rows are linked by text alone, so repeated rows link to each other.
     """
     with scratch_scope() as keep:
-        rows = _linked_rows(docs, words, similarity, chunk_bytes, tile_nodes)
+        rows = _linked_rows(docs, words, similarity, chunk_bytes, tile_nodes, count_all=True)
         return keep(rows.drop("key", "first_key"))
 
 
@@ -180,7 +228,7 @@ def drop_near_duplicates(
     Texts without words all stay. Of rows equal in id and text, one stays.
     """
     with scratch_scope() as keep:
-        rows = _linked_rows(docs, words, similarity, chunk_bytes, tile_nodes)
+        rows = _linked_rows(docs, words, similarity, chunk_bytes, tile_nodes, count_all=False)
         losers = keep(rows.where(F.col("key") != F.col("first_key")).select("key"))
     winners = keyed_rows(docs).join(losers, "key", "left_anti")
     return first_per_group(winners, ["key"], ["key"]).select("row.*")

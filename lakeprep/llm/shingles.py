@@ -10,7 +10,7 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ from lakeprep.llm.arrays import (
     from_binary,
     hash_spans,
     hash_windows,
-    mix,
     offsets_of,
     owners,
     ranges,
@@ -41,8 +40,9 @@ CHUNK_BYTES = 2 << 20
 _CHUNKS_PER_BUCKET = 4
 _SLOT_BITS = 10
 _SLOT_MASK = np.uint64((1 << _SLOT_BITS) - 1)
-# A chunk sends only this many holders of a shingle, so no bucket gets all holders of a common one.
-_HOLDERS_SENT = 8
+# Of a common shingle's holders, a chunk sends only so many and a bucket keeps only so many.
+_HOLDERS_SENT, _HOLDERS_KEPT = 8, 4_096
+_ENTRIES_BEFORE_THINNING = 3_000_000
 _LEADER_BITS = 58
 
 _DOCUMENT = f"doc_id bigint, key {KEY_TYPE}, n_shingles bigint"
@@ -92,34 +92,57 @@ def _send(rows: pa.RecordBatch, chunk: int, words: int, buckets: int) -> pa.Reco
     )
 
 
-def _count(bucket: pa.Table) -> pa.Table:
-    """Answer each chunk with its shared entries and their ranks; pass its documents on.
+def _ranked(entries: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's rank, 0 if its shingle is not shared, and whether it is a surplus holder.
 
-    A rank orders shingles from rare to common, and ends in a hash of one holder, the leader.
+    A rank orders shingles from rare to common, and then by their first holder, the leader.
+    It does not change once a shingle has a surplus.
     """
-    has_documents = pc.list_value_length(bucket["documents"]).to_numpy() > 0
-    bucket = bucket.drop_columns("bucket")
-    passing, cells = bucket.filter(has_documents), bucket.filter(~has_documents)
-    entries, offsets = from_binary(cells["entries"])
-
-    order = np.argsort(entries)
+    order = np.argsort(entries >> _SLOT_BITS, kind="stable")
     holders = np.diff(run_offsets(entries[order] >> _SLOT_BITS))
     shared, holders = order[np.repeat(holders > 1, holders)], holders[holders > 1]
-    chunks = np.repeat(cells["chunk"].to_numpy(), np.diff(offsets)).view(np.uint64)
-    holder_hashes = mix(chunks[shared] << _SLOT_BITS | entries[shared] & _SLOT_MASK)
-    leaders = np.minimum.reduceat(holder_hashes, offsets_of(holders)[:-1])
-    ranks = np.log2(holders).astype(np.uint64) << _LEADER_BITS | leaders >> 64 - _LEADER_BITS
-
-    by_cell = np.argsort(shared)
-    shared, ranks = shared[by_cell], np.repeat(ranks, holders)[by_cell]
-    offsets = shared.searchsorted(offsets)
-    answers = [cells["chunk"], as_binary(entries[shared], offsets), cells["documents"]]
-    names = ["chunk", "entries", "documents", "ranks"]
-    return pa.concat_tables(
-        [
-            pa.table([*answers, as_binary(ranks, offsets)], names).filter(np.diff(offsets) > 0),
-            pa.table([*passing.columns, pa.nulls(len(passing), pa.binary())], names),
-        ]
+    first = shared[offsets_of(holders)[:-1]]
+    leaders = chunks[first].view(np.uint64) << _SLOT_BITS | entries[first] & _SLOT_MASK
+    commonness = np.log2(np.minimum(holders, _HOLDERS_KEPT)).astype(np.uint64)
+
+    ranks, surplus = np.zeros_like(entries), np.zeros(len(entries), bool)
+    ranks[shared] = np.repeat(commonness << _LEADER_BITS | leaders, holders)
+    surplus[shared] = ranges(0, holders) >= _HOLDERS_KEPT
+    return ranks, surplus
+
+
+def _count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each chunk with its shared entries and their ranks; pass its documents on."""
+    waiting, size, limit = [], 0, _ENTRIES_BEFORE_THINNING
+    for batch, following in pairwise(chain(bucket, [None])):
+        has_documents = pc.list_value_length(batch["documents"]).to_numpy() > 0
+        passing, cells = batch.filter(has_documents), batch.filter(~has_documents)
+        no_ranks = pa.nulls(len(passing), pa.binary())
+        yield passing.drop_columns("bucket").append_column("ranks", no_ranks)
+
+        entries, offsets = from_binary(cells["entries"])
+        waiting.append((entries, np.repeat(cells["chunk"].to_numpy(), np.diff(offsets))))
+        size += len(entries)
+        if following is None or size > limit:
+            entries, chunks = map(np.concatenate, zip(*waiting))
+            ranks, surplus = _ranked(entries, chunks)
+            due = ranks > 0 if following is None else surplus
+            yield _answers(entries[due], chunks[due], ranks[due], batch["documents"].type)
+            waiting, size = [(entries[~due], chunks[~due])], np.count_nonzero(~due)
+            limit = max(limit, 2 * size)
+
+
+def _answers(
+    entries: np.ndarray, chunks: np.ndarray, ranks: np.ndarray, documents: pa.DataType
+) -> pa.RecordBatch:
+    cells = run_offsets(chunks)
+    return pa.record_batch(
+        {
+            "chunk": chunks[cells[:-1]],
+            "entries": as_binary(entries, cells),
+            "documents": pa.nulls(len(cells) - 1, documents),
+            "ranks": as_binary(ranks, cells),
+        }
     )
 
 
@@ -176,8 +199,9 @@ def shared_shingles(
     def receive(chunk: pa.Table) -> pa.Table:
         return _receive(chunk, threshold)
 
-    # Sorted, so that a task that is run again forms the very same chunks.
+    # Sorted, so that a task that is run again forms the same chunks and picks the same leaders.
     sent = texts.sortWithinPartitions("key").mapInArrow(send, f"{_MESSAGE}, bucket bigint")
+    sent = sent.repartition("bucket").sortWithinPartitions("bucket", "chunk")
     answered = sent.groupBy("bucket").applyInArrow(_count, f"{_MESSAGE}, ranks binary")
     columns = f"{_DOCUMENT}, shared binary, profile binary, blocks array<bigint>"
     return answered.groupBy("chunk").applyInArrow(receive, columns)

@@ -3,12 +3,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeprep.llm import signature_tree
-from lakeprep.llm.arrays import owners
+from lakeprep.llm import jaccard_join, shingles, signature_tree
+from lakeprep.llm.arrays import from_binary, owners
 from lakeprep.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from lakeprep.llm.queries import similar_documents
 from lakeprep.llm.signature_tree import SignatureTree, bitmaps_of, similar_pairs, tree_height
@@ -27,7 +28,8 @@ def expected_components(rows, words, percent):
             holders[shingle].append(number)
 
     groups, links = [{number} for number in range(len(rows))], Counter()
-    for a, b in {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for group in sharing for pair in combinations(group, 2)}:
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             links.update([a, b])
             for member in (merged := groups[a] | groups[b]):
@@ -39,7 +41,8 @@ def expected_components(rows, words, percent):
 
 def tree_over(sets, members):
     sizes = np.array([len(tokens) for tokens in sets])
-    bitmaps = bitmaps_of(np.concatenate([list(tokens) for tokens in sets]), owners(sizes), len(sets))
+    tokens = np.concatenate(list(map(list, sets)))
+    bitmaps = bitmaps_of(tokens, owners(sizes), len(sets))
     return SignatureTree(bitmaps, sizes, np.array(members, int), tree_height(len(sets)))
 
 
@@ -54,7 +57,8 @@ def test_traversal_finds_exactly_the_similar_pairs(sets, threshold):
 
     pairs = combinations(enumerate(sets), 2)
     expected = [(a, b) for (a, x), (b, y) in pairs if len(x & y) >= threshold * len(x | y)]
-    whole, even, odd = (tree_over(sets, range(n, len(sets), k)) for n, k in [(0, 1), (0, 2), (1, 2)])
+    numbers = range(len(sets))
+    whole, even, odd = (tree_over(sets, some) for some in (numbers, numbers[::2], numbers[1::2]))
     assert found(whole, whole) == expected
     assert found(even, odd) == [(a, b) for a, b in expected if (a + b) % 2]
 
@@ -80,7 +84,8 @@ def test_small_chunks_and_tiles_lose_no_link(spark, dice, many_tasks, words, per
         chain.append(edited(dice, chain[-1], 1))
     texts = [edited(dice, hot, dice.randint(0, 3)) for _ in range(90)] + chain
     texts += [f"{hot[:80]} {prose(dice, dice.randint(0, 40))}" for _ in range(100)]
-    texts += ["One two", "one\tTWO ", "one two three", "É", "é", "x\x0by\x0cz\r", "x y z", "x\xa0y z"]
+    texts += ["One two", "one\tTWO ", "one two three", "É", "é"]
+    texts += ["x\x0by\x0cz\r", "x y z", "x\xa0y z"]
     dice.shuffle(texts)
     rows = list(enumerate(texts))
     docs, expected = documents(spark, rows), list(expected_components(rows, words, percent))
@@ -91,9 +96,42 @@ def test_small_chunks_and_tiles_lose_no_link(spark, dice, many_tasks, words, per
     assert_rows(drop_near_duplicates(docs, **options), firsts)
 
 
+def test_a_connected_group_is_not_compared_all_with_all(spark, dice, monkeypatch):
+    open_tiles, count_tiles, words = [], jaccard_join._tile_counts, prose(dice, 250).split()
+
+    def counting(members, tile_nodes):
+        tiles = count_tiles(members, tile_nodes)
+        open_tiles.append(max((row.open_tiles for row in tiles.collect()), default=0))
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tile_counts", counting)
+    rows = [(gap, " ".join(words[:gap] + words[gap + 1 :])) for gap in range(200)]
+    assert_rows(drop_near_duplicates(documents(spark, rows), tile_nodes=16), rows[:1])
+    assert open_tiles[0] > 10 and open_tiles[1] <= 1
+
+
+def test_a_bucket_answers_surplus_holders_early_and_alike(monkeypatch):
+    def sent(chunk):
+        texts = [f"common pair{chunk // 2} own{chunk}".encode(), b"common"]
+        return shingles._send(pa.record_batch({"data": texts}), chunk, words=1, buckets=1)
+
+    def answers():
+        batches = list(shingles._count(map(sent, range(60))))
+        rows = [row for batch in batches for row in batch.to_pylist() if row["ranks"]]
+        unpacked = [[from_binary(pa.array([r[n]]))[0] for n in ("entries", "ranks")] for r in rows]
+        ranked = [(row["chunk"], *each) for row, both in zip(rows, unpacked) for each in zip(*both)]
+        return len(batches), sorted(ranked)
+
+    monkeypatch.setattr(shingles, "_HOLDERS_KEPT", 4)
+    batches_at_once, at_once = answers()
+    monkeypatch.setattr(shingles, "_ENTRIES_BEFORE_THINNING", 10)
+    batches_thinned, thinned = answers()
+    assert thinned == at_once and len(at_once) == 180 and batches_thinned > batches_at_once
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
-    def text(prefix, shingles):
-        return " ".join(f"{prefix}{n}" for n in range(shingles + 3))
+    def text(prefix, size):
+        return " ".join(f"{prefix}{n}" for n in range(size + 3))
 
     rows = list(enumerate([text("a", 17), text("a", 20), text("b", 84), text("b", 99)]))
     result = jaccard_components(documents(spark, rows), words=4, similarity=0.85)
