@@ -18,6 +18,8 @@ from lakeprep.functions.expressions import column, let
 _NUMBER_MARK = "\ufdd0"
 
 _MAY_BE_ROUNDED = r"[0-9](?:[0-9.]{38}|[0-9.]{16}[eE]|[eE][+-]?+[0-9]{3})"
+# Nearly all texts have no such number, which this shows in one quick pass.
+_ONLY_SHORT_NUMBERS = r"\A(?:[^0-9]*+[0-9.]{0,38}+(?![0-9.eE]))*+\z"
 _STRICT_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+(?:[,\]}]|\z))"
 _LONG_NUMBER = rf"(?=[-0-9.]*?{_MAY_BE_ROUNDED}){_STRICT_NUMBER}"
 _OTHER_TOKENS = rf'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[-+0-9.eE]++)*+'
@@ -26,7 +28,8 @@ _OTHER_TOKENS = rf'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[-+0-9.e
 def _with_long_numbers_marked(text: Column) -> Column:
     pattern = rf"\G({_OTHER_TOKENS})({_LONG_NUMBER})"
     marked = F.regexp_replace(text, pattern, f'$1"{_NUMBER_MARK}$2"')
-    return F.when(text.rlike(_MAY_BE_ROUNDED), marked).otherwise(text)
+    may_have_one = ~text.rlike(_ONLY_SHORT_NUMBERS) & text.rlike(_MAY_BE_ROUNDED)
+    return F.when(may_have_one, marked).otherwise(text)
 
 
 def parse_document(text: Column | str) -> Column:

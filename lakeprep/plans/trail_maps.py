@@ -1,5 +1,7 @@
 """Trails that come as GeoJSON files, alone and together with the recorded ones."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +45,19 @@ def _trail_shape(feature: Column) -> Column:
     return let(value_at(feature, "$.geometry"), lambda own: geo.from_geometry(own, _TRAIL_KINDS))
 
 
-def _first_features(landing: Folder, **taken: Column) -> DataFrame:
-    files = _collections(landing, feature=value_at("value", "$.features[0]"), **taken)
-    first = files.withColumn("feature", F.col("feature")[0])
-    return (
-        with_computed(first, "shape", _trail_shape(F.col("feature")))
-        .withColumn("feature_name", string_at("feature", "$.properties.Name"))
-        .withColumn("trail_length", geo.length("shape"))
-    )
+def _first_features(
+    landing: Folder, describe: Callable[[Column, Column], list[Column]], **taken: Column
+) -> DataFrame:
+    """``_collections`` with the name, the length and the description of the first feature."""
+    feature = value_at("value", "$.features[0]")
+
+    def facts(shape: Column) -> Column:
+        name = string_at(feature, "$.properties.Name").alias("feature_name")
+        return F.struct(name, *describe(feature, shape), geo.length(shape).alias("trail_length"))
+
+    first = F.when(F.col("record_number") == 1, let(_trail_shape(feature), facts))
+    files = _collections(landing, first=first, **taken).withColumn("first", F.col("first")[0])
+    return files.select("relative_path", "first.*", *taken)
 
 
 def _whole_object(parts: Column) -> Column:
@@ -65,14 +72,21 @@ def _whole_object(parts: Column) -> Column:
 
 
 def _trails(landing: Folder, **taken: Column) -> DataFrame:
+    def as_texts(feature: Column, _shape: Column) -> list[Column]:
+        return [
+            json_text_at(feature, "$.geometry.coordinates").alias("feature_coordinates"),
+            json_text_at(feature, "$.geometry").alias("geometry"),
+            json_text_at(feature, "$.properties").alias("feature_properties"),
+        ]
+
     specs = string_at("value", "$.crs.properties.name")
-    return _first_features(landing, specs=specs, **taken).select(
+    return _first_features(landing, as_texts, specs=specs, **taken).select(
         "relative_path",
         "feature_name",
-        json_text_at("feature", "$.geometry.coordinates").alias("feature_coordinates"),
-        json_text_at("feature", "$.geometry").alias("geometry"),
+        "feature_coordinates",
+        "geometry",
         "trail_length",
-        json_text_at("feature", "$.properties").alias("feature_properties"),
+        "feature_properties",
         F.element_at("specs", -1).alias("specs"),
         *taken,
     )
@@ -133,13 +147,13 @@ def document_shapes(landing: Folder) -> DataFrame:
 
 def all_trails(landing: Folder, recorded: DataFrame) -> DataFrame:
     """Trails of both origins with line, bounds and length, published as ``trail_boundaries``."""
-    mapped = _first_features(landing).select(
-        F.lit("geojson").alias("origin"),
-        "feature_name",
-        geo.to_wkt("shape").alias("my_linestring"),
-        *(bound.alias(name) for bound, name in zip(geo.bounds("shape"), BOUNDS)),
-        "trail_length",
-    )
+
+    def line_and_bounds(_feature: Column, shape: Column) -> list[Column]:
+        sides = (bound.alias(name) for bound, name in zip(geo.bounds(shape), BOUNDS))
+        return [geo.to_wkt(shape).alias("my_linestring"), *sides]
+
+    mapped = _first_features(landing, line_and_bounds).drop("relative_path")
+    mapped = mapped.select(F.lit("geojson").alias("origin"), "*")
     is_line = F.col("num_points") > 1
     assembled = wkt_trails(recorded).select(
         F.lit("points"),
