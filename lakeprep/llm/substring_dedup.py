@@ -38,6 +38,8 @@ from lakeprep.scratch import materialize, release, scratch_scope
 
 SHARD_BYTES = 1 << 20
 
+# Shards are this full on average, which leaves room for large routes and suits the CPU's cache.
+_FILL = 0.4
 _WINDOWS_PER_STEP = 1 << 16
 _STRETCH_BITS = 13
 _FEW_OCCURRENCES = 48
@@ -150,8 +152,8 @@ def _search_shards(distinct: DataFrame, length: int, shard_bytes: int) -> DataFr
         return found.group_by(found_columns, use_threads=False).aggregate([])
 
     found_columns = ["key", "start", "stop"]
-    total = distinct.agg(F.sum("bytes")).first()[0] or 1
-    sharded = distinct.withColumn("shard", F.pmod("route", F.lit(math.ceil(total / shard_bytes))))
+    shards = math.ceil((distinct.agg(F.sum("bytes")).first()[0] or 1) / (_FILL * shard_bytes))
+    sharded = distinct.withColumn("shard", F.pmod("route", F.lit(shards)))
     return sharded.groupBy("shard").applyInArrow(search, "key binary, start bigint, stop bigint")
 
 

@@ -6,10 +6,10 @@ Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (both
 
 import numpy as np
 
-from lakeprep.llm.arrays import eight_bytes, offsets_of, run_offsets
+from lakeprep.llm.arrays import eight_bytes, offsets_of, ranges, run_offsets, true_runs
 
 _PENDING = -1
-_LOOK_AHEAD = 2_048
+_SHORTEST_STEP, _LOOK_AHEAD, _LONGEST_STEP = 96, 2_048, 16_384
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -21,22 +21,37 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of a text whose last symbol is smaller than all others."""
-    runs = run_offsets(text)
-    symbols = text[runs[:-1]]
-    smaller = np.repeat(np.append(symbols[:-1] < symbols[1:], True), np.diff(runs))
+    smaller = _is_smaller(text)
     leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    seeds = np.flatnonzero(leftmost)
+    seeds, buckets = np.flatnonzero(leftmost), _Buckets(text, smaller)
 
-    by_substring = _induce(text, smaller, seeds[np.argsort(text[seeds])])
-    ordered = by_substring[leftmost[by_substring]]
-    ordinals = offsets_of(leftmost)[ordered]
-    lengths = np.append(np.diff(seeds) + 1, 1)[ordinals]
+    by_substring = buckets.induce(seeds[_stable_order(text[seeds])[1]])
+    ordered = by_substring.compress(leftmost.take(by_substring))
+    ordinals = np.cumsum(leftmost, dtype=np.int32).take(ordered) - 1
+    lengths = np.append(np.diff(seeds) + 1, 1).take(ordinals)
     names = offsets_of(~_equals_next(text, ordered, lengths))
     if names[-1] + 1 < len(seeds):
         reduced = np.empty(len(seeds), np.int32)
         reduced[ordinals] = names
-        ordered = seeds[_sorted_suffixes(reduced)]
-    return _induce(text, smaller, ordered)
+        ordered = seeds.take(_sorted_suffixes(reduced))
+    return buckets.induce(ordered)
+
+
+def _is_smaller(text: np.ndarray) -> np.ndarray:
+    """Whether each suffix is smaller than the next. In a run of one symbol its end decides."""
+    smaller = np.append(text[:-1] < text[1:], True)
+    starts, ties = true_runs(text[:-1] == text[1:])
+    rising = smaller[starts + ties]
+    smaller[ranges(starts[rising], ties[rising])] = True
+    return smaller
+
+
+def _stable_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols sorted, and where each stood, equal ones in their old order."""
+    packed = np.left_shift(symbols, 32, dtype=np.int64)
+    packed |= np.arange(len(symbols))
+    packed.sort()
+    return packed >> 32, packed & 0xFFFFFFFF
 
 
 def _equals_next(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -44,54 +59,78 @@ def _equals_next(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     equal = lengths[:-1] == lengths[1:]
     undecided, step = np.flatnonzero(equal), 0
     while len(undecided):
-        same = text[starts[undecided] + step] == text[starts[undecided + 1] + step]
-        equal[undecided[~same]] = False
+        own, following = (text[step:].take(side.take(undecided)) for side in (starts, starts[1:]))
+        same = equal[undecided] = own == following
         step += 1
-        undecided = undecided[same & (lengths[undecided] > step)]
+        undecided = undecided.compress(same & (lengths.take(undecided) > step))
     return equal
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Order all suffixes from the leftmost-smaller ones: first the larger, then the smaller."""
-    alphabet = int(text.max()) + 1
-    kind_counts = np.bincount(2 * text + smaller, minlength=2 * alphabet)
-    bounds = offsets_of(kind_counts)[::2]
-    for_smaller = np.repeat(np.tile([False, True], alphabet), kind_counts)
-    before, before_is_smaller = np.append(np.int32(-1), text[:-1]), np.append(False, smaller[:-1])
+class _Buckets:
+    """The layout of a suffix array: by first symbol, and within that the larger suffixes first."""
 
-    # Suffix 0 has no predecessor, so it can stand for a slot that stays empty.
-    slots = np.where(for_smaller, np.int32(0), np.int32(_PENDING))
-    seeds_through = np.cumsum(np.bincount(text[seeds], minlength=alphabet))
-    slots[(bounds[1:] - seeds_through)[text[seeds]] + np.arange(len(seeds))] = seeds
-    _scan(slots, np.where(before_is_smaller, -1, before), bounds[:-1].copy())
+    def __init__(self, text: np.ndarray, smaller: np.ndarray):
+        alphabet = int(text.max()) + 1
+        kind_counts = np.bincount(2 * text + smaller, minlength=2 * alphabet)
+        self.text, self.bounds = text, offsets_of(kind_counts)[::2]
+        self.larger_pending = np.repeat(np.tile(np.int32([_PENDING, 0]), alphabet), kind_counts)
 
-    mirrored = np.where(for_smaller, _PENDING, slots)[::-1].copy()
-    mirrored[-1] = len(text) - 1
-    _scan(mirrored, np.where(before_is_smaller, before, -1), len(text) - bounds[1:])
-    return mirrored[::-1]
+        # For each suffix, the bucket of its predecessor if that is of the kind, and otherwise -1.
+        all_bits_if_smaller = -smaller[:-1].astype(np.int32)
+        self.larger_before = np.append(np.int32(-1), text[:-1] | all_bits_if_smaller)
+        self.smaller_before = np.append(np.int32(-1), text[:-1] | ~all_bits_if_smaller)
+
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """Order all suffixes from the leftmost-smaller ones: first the larger, then the smaller."""
+        # Suffix 0 has no predecessor, so it can stand for a slot that stays empty.
+        slots, symbols = self.larger_pending.copy(), self.text.take(seeds)
+        seeds_through = np.cumsum(np.bincount(symbols, minlength=len(self.bounds) - 1))
+        slots[(self.bounds[1:] - seeds_through).take(symbols) + np.arange(len(seeds))] = seeds
+        _scan(slots, self.larger_before, self.bounds[:-1].copy())
+
+        mirrored = (slots | ~self.larger_pending)[::-1].copy()
+        mirrored[-1] = len(slots) - 1
+        _scan(mirrored, self.smaller_before, len(slots) - self.bounds[1:])
+        return mirrored[::-1]
 
 
 def _scan(slots: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray) -> None:
     """From left to right, let each suffix put its predecessor at the head of that one's bucket.
 
-    All slots up to the next pending one are known, so they are handled in one step.
+    All slots up to the next pending one are known, so they are handled in one step. Where those are
+    few, as in periodic text, a plain loop is faster.
     """
     done, reach = 0, _LOOK_AHEAD
     while done < len(slots):
         known = slots[done : done + reach]
         if known[gap := known.argmin()] == _PENDING:
             known = known[:gap]
-        done, reach = done + len(known), 2 * len(known) + _LOOK_AHEAD
-
-        buckets = bucket_before.take(known)
-        inducing = (buckets >= 0).nonzero()[0]
-        if len(inducing):
-            stable = buckets[inducing].astype(np.int64) << 32 | inducing
-            stable.sort()
-            buckets = stable >> 32
-            places = heads[buckets] + np.arange(len(buckets)) - buckets.searchsorted(buckets)
-            slots[places] = known[stable & 0xFFFFFFFF] - 1
-            heads[buckets] = places + 1
+        if len(known) < _SHORTEST_STEP:
+            known = slots[done : done + _SHORTEST_STEP]
+            _place_in_turn(*map(memoryview, (known, slots, bucket_before, heads)))
+        else:
+            _place_together(known, slots, bucket_before, heads)
+        done, reach = done + len(known), min(2 * len(known) + _LOOK_AHEAD, _LONGEST_STEP)
+
+
+def _place_in_turn(
+    suffixes: memoryview, slots: memoryview, bucket_before: memoryview, heads: memoryview
+) -> None:
+    for suffix in suffixes:
+        if (bucket := bucket_before[suffix]) >= 0:
+            slots[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
+
+def _place_together(
+    suffixes: np.ndarray, slots: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray
+) -> None:
+    buckets = bucket_before.take(suffixes)
+    inducing = (buckets >= 0).nonzero()[0]
+    buckets, order = _stable_order(buckets[inducing])
+    places = heads[buckets] + np.arange(len(order)) - buckets.searchsorted(buckets)
+    slots[places] = suffixes[inducing[order]] - 1
+    heads[buckets] = places + 1
 
 
 def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -100,13 +139,13 @@ def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarr
     Where a suffix and its neighbour follow equal bytes, the value is the previous one less 1. Only
     the others are compared, eight bytes at a time.
     """
-    size, positions = len(data), np.arange(len(data))
-    neighbour = np.empty(size, np.int64)
-    neighbour[suffixes] = np.append(size, suffixes)[:size]
+    size = len(data)
+    neighbour = np.empty(size, np.int32)
+    neighbour[suffixes] = np.append(np.int32(size), suffixes)[:size]
     before = np.concatenate([[-1], data[:-1], [-2]], dtype=np.int16)
-    open_at = np.flatnonzero(before[:size] != before[neighbour])
+    open_at = np.flatnonzero(before[:size] != before.take(neighbour))
 
-    blocks, match_ends, matched = eight_bytes(data), np.zeros(size, np.int64), 0
+    blocks, match_ends, matched = eight_bytes(data), np.zeros(size, np.int32), 0
     while len(open_at):
         # The fewer matches are still open, the further each is followed in one step.
         steps = matched + 8 * np.arange(_LOOK_AHEAD // len(open_at) + 1)[:, None]
@@ -116,15 +155,19 @@ def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarr
         equal_bytes = np.minimum(equal_bytes, size - np.maximum(own, other))
         match_ends[open_at] = np.where(equal_bytes < 8, own + equal_bytes, size + 1).min(axis=0)
         open_at, matched = open_at[match_ends[open_at] > size], matched + 8 * len(steps)
-    return np.maximum.accumulate(match_ends) - positions
+    return np.maximum.accumulate(match_ends) - np.arange(size, dtype=np.int32)
 
 
 def repeated_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     """By position, whether ``length`` bytes of one text start there and somewhere else as well."""
     suffixes = suffix_array(data)
-    same_window = np.cumsum(permuted_common_prefixes(data, suffixes)[suffixes] < length)
-    fits = np.arange(len(data)) + length <= np.repeat(offsets[1:], np.diff(offsets))
-    suffixes, same_window = suffixes[fits[suffixes]], same_window[fits[suffixes]]
+    opens_group = (permuted_common_prefixes(data, suffixes) < length).take(suffixes)
+    windows = np.maximum(np.diff(offsets) - length + 1, 0)
+    stretches = np.column_stack([windows, np.diff(offsets) - windows]).ravel()
+    fits = np.tile([True, False], len(windows)).repeat(stretches).take(suffixes)
+
+    starts, groups = suffixes.compress(fits), np.cumsum(opens_group, dtype=np.int32).compress(fits)
+    as_before = np.diff(groups, prepend=np.int32(-1), append=np.int32(-1)) == 0
     repeated = np.zeros(len(data), bool)
-    repeated[suffixes] = np.bincount(same_window)[same_window] > 1
+    repeated[starts] = as_before[:-1] | as_before[1:]
     return repeated
