@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Denver",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
