@@ -37,6 +37,8 @@ TILE_NODES = 768
 
 # A node with more shared shingles than this takes up the room of several in a tile.
 _SHINGLES_PER_NODE = 256
+_FEWEST_TILE_NODES = 32
+_PAIRS_PER_TASK = 8
 
 _NODE_COLUMNS = ("node", "weight", "n_shingles", "shared", "blocks")
 
@@ -66,11 +68,20 @@ def _join_tiles(block: int, within_one: bool, nodes: pa.Table, threshold: Fracti
 
 
 def _tile_counts(members: DataFrame, tile_nodes: int) -> DataFrame:
-    """For each block with something to compare, the tiles for its open and its settled members."""
+    """For each block with something to compare, the tiles for its open and its settled members.
+
+    Tiles are made smaller than they must be only for a block with a large share of all members,
+    so that its pairs of tiles keep the same share of all tasks busy.
+    """
     room = F.greatest(F.col("n_shared") / _SHINGLES_PER_NODE, F.lit(1))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs_per_member = _PAIRS_PER_TASK * tasks / max(members.count(), 1)
 
     def tiles(among: Column) -> Column:
-        return F.least(F.ceil(F.sum(F.when(among, room)) / tile_nodes), F.count_if(among))
+        count = F.count_if(among)
+        to_fit = F.sum(F.when(among, room)) / tile_nodes
+        to_spread = F.least(F.sqrt(2 * pairs_per_member * count), count / _FEWEST_TILE_NODES)
+        return F.least(F.ceil(F.greatest(to_fit, to_spread)), count)
 
     counted = members.groupBy("block").agg(
         F.count("*").alias("members"),
