@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, DecimalType, IntegralType, StringType
 
 from lakeprep.operators.frames import input_bytes
+from lakeprep.scratch import materialize
 
 HOT_KEY_ROWS = 100_000
 
 # A key that is not among the hottest this many holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
+# A join with more hot keys than that looks them up in a broadcast of at most this many rows.
+_MOST_TABLED_KEYS = 1_000_000
 _MOST_SALTS = 2_000
 _SIGHTINGS_PER_HOT_KEY = 200
 # Files too small to hold a hot key's rows, even at this density, are not searched for one.
@@ -56,21 +59,25 @@ def _listed(numbers: Iterable[int]) -> str:
     return ", ".join(f"{number}L" for number in numbers)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], above: int = HOT_KEY_ROWS) -> HotKeys:
-    """Estimate which keys have more than ``above`` rows, shuffling only a sliver of the keys."""
-    if input_bytes(rows) < above * _LEAST_BYTES_PER_ROW:
-        return HotKeys({})
+def _hottest(rows: DataFrame, key: Sequence[str], above: int, most: int) -> DataFrame:
+    """The ``_key_hash`` and the estimated ``_rows`` of the hottest keys."""
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / above)
-    hottest = (
+    return (
         rows.select(*key)
         .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*key).alias("key_hash"))
-        .count()
-        .where(F.col("count") > above * fraction)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_KEYS)
+        .groupBy(F.xxhash64(*key).alias("_key_hash"))
+        .agg(F.floor(F.count("*") / fraction).alias("_rows"))
+        .where(F.col("_rows") > above)
+        .orderBy(F.desc("_rows"))
+        .limit(most)
     )
-    return HotKeys({key_hash: int(count / fraction) for key_hash, count in hottest.collect()})
+
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str], above: int = HOT_KEY_ROWS) -> HotKeys:
+    """Estimate which keys have more than ``above`` rows, shuffling only a sliver of the keys."""
+    if input_bytes(rows) < above * _LEAST_BYTES_PER_ROW:
+        return HotKeys({})
+    return HotKeys(dict(_hottest(rows, key, above, _MOST_HOT_KEYS).collect()))
 
 
 def row_salt(rows: DataFrame, shares: Column | int) -> Column:
@@ -106,7 +113,16 @@ def salted_join(
             left.withColumns(widened), right.withColumns(widened), key, how, rows_per_share
         )
 
-    shares = hot.shares(key, rows_per_share)
+    if len(hot.rows) < _MOST_HOT_KEYS:
+        shares = hot.shares(key, rows_per_share)
+    else:
+        table = F.broadcast(materialize(_hottest(left, key, rows_per_share, _MOST_TABLED_KEYS)))
+        left, right = (
+            side.withColumn("_key_hash", F.xxhash64(*key)).join(table, "_key_hash", "left")
+            for side in (left, right)
+        )
+        needed = F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_share)
+        shares = F.least(needed, F.lit(_MOST_SALTS))
     divided = left.withColumn("_salt", row_salt(left, shares))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return divided.join(repeated, [*key, "_salt"], how).drop("_salt")
+    return divided.join(repeated, [*key, "_salt"], how).drop("_salt", "_key_hash", "_rows")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeprep.functions import geography
-from lakeprep.operators import ordering, proximity
+from lakeprep.operators import ordering, proximity, skew
 from lakeprep.operators.components import connected_components, groups_by_sharing
 from lakeprep.operators.joins import range_join, with_each_option
 from lakeprep.operators.skew import find_hot_keys, salted_join
@@ -64,6 +64,18 @@ def test_range_join_equals_comparing_all_pairs(spark, broadcast_bytes, values, r
     assert_rows(joined, expected)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_hot_keys_beyond_the_listed_ones_are_salted_too(spark, many_tasks, monkeypatch, how):
+    monkeypatch.setattr(skew, "_MOST_HOT_KEYS", 2)
+    keys = [0, 1, 2, 3, 4, None] * 200 + list(range(5, 30))
+    left = frame(spark, list(enumerate(keys)), "n int, k int")
+    right = frame(spark, [(k, v) for k in range(2, 9) for v in "ab"], "k int, v string")
+    joined = salted_join(left, right, ["k"], how, rows_per_share=20)
+    assert_rows(joined, left.join(right, "k", how))
+    placed = joined.withColumn("task", F.spark_partition_id()).where("k < 5")
+    assert all(tasks > 1 for _, tasks in rows_of(placed.groupBy("k").agg(F.count_distinct("task"))))
+
+
 def test_range_join_broadcasts_only_below_its_limit(spark):
     points, ranges = spark.range(10), frame(spark, [(0, 5000)], "lo bigint, hi bigint")
     assert "BroadcastHashJoin" in plan_of(range_join(points, "id", ranges, "lo", "hi"))
