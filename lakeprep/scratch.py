@@ -36,12 +36,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    # Of threads that share a session, only one that turned it on turns it off again.
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+    if not was_on:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
