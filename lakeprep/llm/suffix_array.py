@@ -6,7 +6,7 @@ Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array" (both
 
 import numpy as np
 
-from lakeprep.llm.arrays import eight_bytes, offsets_of, ranges, run_offsets, true_runs
+from lakeprep.llm.arrays import eight_bytes, offsets_of, ranges, true_runs
 
 _PENDING = -1
 _SHORTEST_STEP, _LOOK_AHEAD, _LONGEST_STEP = 96, 2_048, 16_384
