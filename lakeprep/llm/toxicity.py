@@ -13,7 +13,6 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -173,14 +172,9 @@ class SubwordModel:
         return per_text(self.predict, "double", 16 * _STEP_BYTES)
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 5_000, max_bytes: int = 16 << 20
-) -> SubwordModel:
-    """Fit a model to the documents that ``labels`` marks in its column ``toxic``.
-
-    The sample that it is fitted on has at most ``max_rows`` whole texts of each class, and at
-    most ``max_bytes`` of them. Copies of a text count once.
-    """
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> tuple[pa.Array, np.ndarray]:
     texts = docs.select(doc_id(), "text")
     classes, draw = (F.col("label") == 0, F.col("label") == 1), F.xxhash64("doc_id")
     with scratch_scope():
@@ -189,7 +183,21 @@ def train_toxicity(
         labelled = materialize(texts.join(F.broadcast(DataFrame.union(*drawn)), "doc_id"))
         samples = [sample_texts(labelled.where(each), max_rows, max_bytes) for each in classes]
     sample = pa.concat_tables(samples)
-    return SubwordModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+
+
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 5_000, max_bytes: int = 16 << 20
+) -> SubwordModel:
+    """Fit a model to the documents that ``labels`` marks in its column ``toxic``.
+
+    The sample that it is fitted on has at most ``max_rows`` whole texts of each class, and at
+    most ``max_bytes`` of them. Copies of a text count once.
+    """
+    model = SubwordModel.fit(*_training_sample(docs, labels, max_rows, max_bytes))
+    # Arrow would otherwise keep the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
