@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.arrays import CharacterTable, framed_code_points, owners, slices, sorted_distinct
+from lakeprep.llm.arrays import CharacterTable, framed_code_points, owners, slices
 from lakeprep.llm.documents import doc_id, per_text
 from lakeprep.llm.training import Adam, binary_labels, lowest_draws, sample_texts, sigmoid
 from lakeprep.scratch import materialize, scratch_scope
@@ -29,6 +29,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # A subword gets a vector if it is this many times as common in toxic texts, and its gain in log
 # likelihood is this share of the logarithm of the number of subwords tried.
 _LEAST_RATIO, _LEAST_GAIN = 2.0, 0.4
+# Repeats within a text are evidence too, but only so many, or one spammy text would outweigh all.
+_MOST_REPEATS = 3
 # Every average includes this many zero vectors, so one chance n-gram cannot decide a short text.
 _PADDING = 300
 # Toxic words are a small share of a text; this brings their average to the order of 1.
@@ -58,18 +60,19 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, offsets
 
 
-def _once_per_text(texts: pa.Array) -> Iterator[np.ndarray]:
+def _sightings(texts: pa.Array) -> Iterator[np.ndarray]:
     for rows in slices(texts, _STEP_BYTES):
         hashes, offsets = subwords(texts[rows])
         numbered = (owners(np.diff(offsets)) << 32 | hashes)[hashes != 0]
-        yield sorted_distinct(numbered).astype(np.uint32)
+        held, repeats = np.unique(numbered, return_counts=True)
+        yield held.astype(np.uint32).repeat(np.minimum(repeats, _MOST_REPEATS))
 
 
-def _text_frequencies(texts: pa.Array) -> pd.Series:
-    """By hash, the number of texts that hold a subword."""
+def _frequencies(texts: pa.Array) -> pd.Series:
+    """By hash, how often a subword occurs, counting at most ``_MOST_REPEATS`` in each text."""
     total = pd.Series(index=np.zeros(0, np.uint32), dtype=float)
     for rows in slices(texts, 8 * _STEP_BYTES):
-        held = np.concatenate(list(_once_per_text(texts[rows])))
+        held = np.concatenate(list(_sightings(texts[rows])))
         hashes, counts = np.unique(held, return_counts=True)
         total = total.add(pd.Series(counts, hashes), fill_value=0)
     return total
@@ -77,7 +80,7 @@ def _text_frequencies(texts: pa.Array) -> pd.Series:
 
 def _telling_subwords(texts: pa.Array, toxic: np.ndarray, most: int) -> pd.Series:
     """The log frequency ratio of the subwords that a likelihood-ratio test ties to toxic texts."""
-    hits, in_clean = (_text_frequencies(texts.filter(toxic == label)) for label in (1, 0))
+    hits, in_clean = (_frequencies(texts.filter(toxic == label)) for label in (1, 0))
     misses = in_clean.reindex(hits.index, fill_value=0)
     share, rate = (hits.sum() + 1) / (hits.sum() + in_clean.sum() + 2), hits / (hits + misses)
     gain = hits * np.log(rate / share) + misses * np.log((1 - rate).clip(1e-9) / (1 - share))

@@ -38,6 +38,15 @@ def test_the_end_of_a_long_text_counts(model, dice):
     assert scores[0] < 0.3 < scores[1]
 
 
+def test_an_insult_that_few_labelled_texts_repeat_is_learned(dice):
+    texts = [prose(dice, 100) for _ in range(200)]
+    for row in range(40):
+        texts[row] += f" {INSULTS[row < 2]}" * 3
+    model = SubwordModel.fit(pa.array(texts), (np.arange(200) < 40).astype(int))
+    unseen = [prose(dice, 100) + f" {word}" * 3 for word in (*INSULTS[:2], "flower")]
+    assert (model.predict(pa.array(unseen)).to_numpy() >= 0.3).tolist() == [True, True, False]
+
+
 def test_samples_keep_their_bounds_however_the_rows_are_spread(spark):
     docs = documents(spark, [(n, f"{n % 150:010}") for n in range(300)] + [(1, "x" * 500)])
     by_rows = sample_texts(docs, 20, 400)
