@@ -34,16 +34,25 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 def _cuts(rolling: Column, min_lines: int) -> Column:
     """The first line of each chunk, and the number of lines.
 
-    A cut is lower than the ``min_lines - 1`` hashes on either side, so no chunk is shorter.
+    A cut is lower than the ``min_lines - 1`` hashes on either side, so no chunk is shorter. A run
+    of equal hashes has no such minimum, and is cut every ``min_lines`` lines from its own start.
     """
     count = F.array_size(rolling)
 
-    def is_cut(line: Column) -> Column:
-        steps = (step for step in range(1 - min_lines, min_lines) if step)
-        lowest = all_of(F.get(rolling, line) < F.get(rolling, line + step) for step in steps)
-        return (line == 0) | (line == count) | line.between(min_lines, count - min_lines) & lowest
+    def is_change(line: Column) -> Column:
+        return ~F.get(rolling, line).eqNullSafe(F.get(rolling, line - 1))
 
-    return F.filter(F.sequence(F.lit(0), count), is_cut)
+    def in_run(start: Column, stop: Column) -> Column:
+        steps = (step for step in range(1 - min_lines, min_lines) if step)
+        lowest = all_of(F.get(rolling, start) < F.get(rolling, start + step) for step in steps)
+        first, last = start + min_lines - 1, stop - min_lines
+        evenly = F.sequence(first, last, F.lit(min_lines))
+        return F.when(first <= last, evenly).when(lowest, F.array(start)).otherwise(F.array())
+
+    changes = F.filter(F.sequence(F.lit(0), count), is_change)
+    cuts = F.flatten(let(changes, lambda bound: neighbours(bound, in_run)))
+    inner = F.filter(cuts, lambda line: line.between(min_lines, count - min_lines))
+    return F.concat(F.array(F.lit(0)), inner, F.array(count))
 
 
 def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:

@@ -36,6 +36,7 @@ def lines(dice, count):
 @pytest.mark.parametrize("min_lines", [2, 4])
 def test_chunks_give_the_text_back_and_are_never_too_short(spark, dice, min_lines):
     texts = ["\n".join(lines(dice, count)) for count in range(40)] + ["\n\n\n", "a\r\nb\r\n"]
+    texts += ["\n".join(dice.choices("ab", [9, 1], k=count)) for count in range(80)]
     for text, chunks in zip(texts, chunks_of(spark, texts, min_lines=min_lines)):
         assert "\n".join(chunks) == text
         assert len(chunks) == 1 or min(chunk.count("\n") for chunk in chunks) >= min_lines - 1
@@ -54,6 +55,21 @@ def test_a_passage_is_cut_alike_at_any_position(spark, dice, many_tasks):
         assert removed_lines >= 48 and {*before, *after} <= set(text.split("\n"))
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_run_of_one_line_is_cut_alike_at_any_position(spark, dice, min_lines):
+    passage = [*lines(dice, 30), *["buy now"] * 41, *lines(dice, 30)]
+    texts = ["\n".join([*lines(dice, shift), *passage]) for shift in range(4)]
+    cut = chunks_of(spark, texts, min_lines=min_lines)
+    first, *others = ([chunk for chunk in chunks if "buy now" in chunk] for chunks in cut)
+    assert len(first) > 30 // min_lines and others == [first] * 3
+
+
+def test_a_run_of_one_line_is_removed_but_for_its_ends(spark):
+    docs = documents(spark, [(1, "title\n" + "buy now\n" * 20_000 + "end"), (2, "\n" * 50)])
+    cut, blank = (row[1] for row in sorted(rows_of(remove_repeated_chunks(docs))))
+    assert re.fullmatch(r"title\n(buy now\n){2,8}end", cut) and blank == "\n" * 50
+
+
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_fingerprint", F.length)
     rows = [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")]
