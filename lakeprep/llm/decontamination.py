@@ -3,6 +3,7 @@
 Both sides are cut into windows of words, each hashed as spelled and as a template, and joined on
 the hash. Matches at one offset between document and item form an alignment. Its template matches
 count only if the slots are consistent: what is one value in the item is one value in the document.
+A value is one slot however many words it has, so "Ann" may become "Mary Jane".
 A Bloom filter of bounded size keeps nearly all other windows of the corpus out of the join.
 """
 
@@ -27,8 +28,8 @@ _FILTER_BITS = 16, 22
 _PROBE_SHIFTS = 0, 6, 12
 
 _WINDOW = f"""
-    key {KEY_TYPE}, hash bigint, position bigint, width bigint, n_words bigint,
-    start bigint, stop bigint, slots array<bigint>"""
+    key {KEY_TYPE}, hash bigint, position bigint, is_whole_text boolean, n_words bigint,
+    start bigint, stop bigint, places array<bigint>, slots array<bigint>"""
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -52,33 +53,40 @@ def _passing(hashes: np.ndarray, bloom: np.ndarray | None) -> np.ndarray:
     return at
 
 
+def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = offsets_of(lengths).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values[ranges(starts, lengths)])
+
+
 def _windows_of(
-    keys: pa.Array, words: Words, width: int, bloom: np.ndarray | None
+    keys: pa.Array, spelled: Words, widths: Sequence[int], bloom: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
     """The windows as spelled, then as templates those with slots and at least half fixed words."""
-    is_slot = words.kinds != LITERAL
-    slots_before, values = offsets_of(is_slot), words.spellings[is_slot].view(np.int64)
-    for as_template in (False, True):
-        hashes = hash_windows(words.template() if as_template else words.spellings, width)
-        at = _passing(hashes, bloom)
-        text = words.offsets.searchsorted(at, "right") - 1
-        slots = (slots_before[at + width] - slots_before[at]) * as_template
-        wanted = (at + width <= words.offsets[text + 1]) & (slots >= as_template)
-        wanted &= width - slots >= max(width / 2, SHORTEST_ITEM)
-        at, text, slots = at[wanted], text[wanted], slots[wanted]
-        filling = values[ranges(slots_before[at], slots)]
-        yield pa.record_batch(
-            {
-                "key": keys.take(text),
-                "hash": hashes[at].view(np.int64),
-                "position": at - words.offsets[text],
-                "width": np.full(len(at), width),
-                "n_words": np.diff(words.offsets)[text],
-                "start": words.starts[at],
-                "stop": words.stops[at + width - 1],
-                "slots": pa.ListArray.from_arrays(offsets_of(slots).astype(np.int32), filling),
-            }
-        )
+    for as_template, words in ((False, spelled), (True, spelled.joined())):
+        is_slot = (words.kinds != LITERAL) & as_template
+        slots_before, values = offsets_of(is_slot), words.spellings[is_slot].view(np.int64)
+        terms = words.template() if as_template else words.spellings
+        for width in widths:
+            hashes = hash_windows(terms, width)
+            at = _passing(hashes, bloom)
+            text = words.offsets.searchsorted(at, "right") - 1
+            slots = slots_before[at + width] - slots_before[at]
+            wanted = (at + width <= words.offsets[text + 1]) & (slots >= as_template)
+            wanted &= width - slots >= max(width / 2, SHORTEST_ITEM)
+            at, text, slots = at[wanted], text[wanted], slots[wanted]
+            yield pa.record_batch(
+                {
+                    "key": keys.take(text),
+                    "hash": hashes[at].view(np.int64),
+                    "position": at - words.offsets[text],
+                    "is_whole_text": np.diff(words.offsets)[text] == width,
+                    "n_words": np.diff(spelled.offsets)[text],
+                    "start": words.starts[at],
+                    "stop": words.stops[at + width - 1],
+                    "places": _lists(words.places, at, np.full(len(at), width)),
+                    "slots": _lists(values, slots_before[at], slots),
+                }
+            )
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], bloom: np.ndarray | None = None) -> DataFrame:
@@ -86,8 +94,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], bloom: np.ndarray | None =
         for batch in batches:
             for rows in slices(batch["text"], _STEP_BYTES):
                 words = typed_words(batch["text"][rows])
-                for width in widths:
-                    yield from filter(len, _windows_of(batch["key"][rows], words, width, bloom))
+                yield from filter(len, _windows_of(batch["key"][rows], words, widths, bloom))
 
     return texts.select(row_key(), readable_text().alias("text")).mapInArrow(cut, _WINDOW)
 
@@ -98,9 +105,9 @@ def _union(arrays: Column) -> Column:
 
 def _alignments(found: DataFrame, wanted: DataFrame, min_consistency: float) -> DataFrame:
     """For each document, item and offset between them, the item's words that it ``covered``."""
-    item = F.struct("key", "position", "width", "n_words", "slots").alias("item")
+    item = F.struct("key", "position", "places", "n_words", "slots").alias("item")
     matches = salted_join(found, wanted.select("hash", item), ["hash"])
-    places = F.sequence(F.col("item.position"), F.col("item.position") + F.col("item.width") - 1)
+    places = F.col("item.places")
     swaps = F.zip_with("item.slots", "slots", lambda a, b: F.struct(a.alias("old"), b.alias("new")))
     aligned = matches.groupBy(
         "key",
@@ -133,17 +140,20 @@ def find_leaks(
 
     The other columns are ``item_id, matched_words, item_words, reparameterised, start, stop``, the
     last two being the characters between which the matches lie. An item has leaked if windows cover
-    ``min_words`` of its words or ``min_share`` of them. An item shorter than a window must occur
-    whole, and one of fewer than ``SHORTEST_ITEM`` words, or without text, matches nothing.
+    ``min_words`` of its words or ``min_share`` of them; a value that was replaced covers one word.
+    An item shorter than a window must occur whole, and one of fewer than ``SHORTEST_ITEM`` words,
+    or without text, matches nothing.
     """
     if window < SHORTEST_ITEM:
         raise ValueError(f"a window has at least {SHORTEST_ITEM} words")
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     with scratch_scope() as keep:
+        width = F.array_size("places")
         wanted = _windows(items, range(SHORTEST_ITEM, window + 1))
-        wanted = materialize(wanted.where(F.col("width") == F.least("n_words", F.lit(window))))
-        widths = wanted.agg(F.collect_set("width")).first()[0]
-        found = materialize(_windows(docs, widths, _bloom_filter(wanted)))
+        wanted = materialize(wanted.where((width == window) | F.col("is_whole_text")))
+        widths = wanted.agg(F.collect_set(width)).first()[0]
+        found = _windows(docs, widths, _bloom_filter(wanted))
+        found = materialize(found.drop("is_whole_text", "n_words", "places"))
 
         matched = F.col("matched_words")
         leaks = (

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lakeprep.llm.arrays import CharacterTable, framed_code_points, hash_spans, mix, run_offsets
+from lakeprep.llm.arrays import (
+    CharacterTable,
+    framed_code_points,
+    hash_spans,
+    mix,
+    ranges,
+    run_offsets,
+)
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
@@ -41,14 +48,33 @@ _folded_of = CharacterTable(_folded, np.int32)
 
 
 class Words(NamedTuple):
-    """The words of some texts end to end. ``starts`` and ``stops`` count characters per text."""
+    """The words of some texts end to end.
+
+    Within each text, ``places`` count words, and ``starts`` and ``stops`` count characters.
+    """
 
     offsets: np.ndarray
+    places: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
     spellings: np.ndarray
     kinds: np.ndarray
 
+    def joined(self) -> "Words":
+        """With a value of several words, such as "Mary Jane" or "twenty-one", as one word."""
+        goes_on = np.append((self.kinds != LITERAL) & (self.places > 0), False)
+        goes_on[1:-1] &= (np.diff(self.kinds) == 0) & (self.starts[1:] == self.stops[:-1] + 1)
+        edges = np.flatnonzero(~goes_on)
+        first, last = edges[:-1], edges[1:] - 1
+        return Words(
+            edges.searchsorted(self.offsets),
+            self.places[first],
+            self.starts[first],
+            self.stops[last],
+            np.add.reduceat(self.spellings, first),
+            self.kinds[first],
+        )
+
     def template(self) -> np.ndarray:
         """The hash of each word, or of the placeholder that stands for it."""
         placeholders = mix(np.arange(NAME + 1, dtype=np.uint64))
@@ -70,7 +96,8 @@ def _spelled_words(texts: pa.Array) -> Words:
     spellings = hash_spans(_folded_of(codes).astype(np.uint16), starts, stops - starts)
     offsets = starts.searchsorted(text_offsets)
     origins = np.repeat(text_offsets[:-1] + 1, np.diff(offsets))
-    return Words(offsets, starts - origins, stops - origins, spellings, kinds)
+    places = ranges(0, np.diff(offsets))
+    return Words(offsets, places, starts - origins, stops - origins, spellings, kinds)
 
 
 _NUMERALS = pa.array(_spelled_words(pa.array([_NUMBER_WORDS])).spellings)

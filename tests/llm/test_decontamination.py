@@ -48,6 +48,33 @@ def test_copies_and_consistent_variants_are_caught(spark, dice, many_tasks):
     assert rows[3][1][leak.start : leak.stop] == RENAMED.removesuffix("?")
 
 
+def test_a_name_or_number_of_several_words_is_one_slot():
+    words = typed_words(pa.array(["Mary Jane has twenty-one, 4 by Al", "Bo", ""])).joined()
+    assert words.kinds.tolist() == [NAME, LITERAL, NUMBER, NUMBER, LITERAL, NAME, NAME]
+    assert words.places.tolist() == [0, 2, 3, 5, 6, 7, 0] and words.offsets.tolist() == [0, 6, 7, 7]
+    assert (words.starts[2], words.stops[2]) == (14, 24)
+
+
+def test_values_may_differ_in_their_number_of_words(spark, dice):
+    # A question made up for the test.
+    sale = "{0} buys {2} pears from {1} and then gives {3} back to {1} so that {0} keeps how many?"
+    short = sale.format("Ann", "Bob", 9, 4)
+    long = sale.format("Mary Jane Hill", "Jean-Luc", "two hundred", "twenty-one")
+    for item, variant in [(short, long), (long, short)]:
+        text = f"{prose(dice, 30)} {variant} {prose(dice, 30)}"
+        docs, items = documents(spark, [(1, text)]), frame(spark, [(7, item)], ITEMS)
+        (leak,) = find_leaks(docs, items).collect()
+        assert leak.reparameterised and leak.matched_words == len(short.split())
+        assert text[leak.start : leak.stop] == variant.removesuffix("?")
+
+
+def test_a_long_name_does_not_make_a_common_phrase_a_leak(spark, dice):
+    phrase = "as it was in {} at the time"
+    item = f"{prose(dice, 20)} {phrase.format('Upper West Side New York City')} {prose(dice, 20)}"
+    docs = documents(spark, [(1, f"{prose(dice, 20)} {phrase.format('Rome')} {prose(dice, 20)}")])
+    assert find_leaks(docs, frame(spark, [(7, item)], ITEMS)).isEmpty()
+
+
 def test_short_items_must_occur_whole(spark):
     items = frame(spark, [(1, "name the tallest living tree"), (2, "yes or no")], ITEMS)
     texts = ["Now name the tallest living tree.", "name the tallest living", "tree", "yes or no"]
