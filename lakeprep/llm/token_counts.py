@@ -3,6 +3,7 @@
 The distinct pre-tokens of a few megabytes of text are held as one ragged array of symbols. In each
 step every pre-token merges all occurrences of its own lowest-ranked pair, and those that have no
 pair left drop out. What survives is counted; no token list is ever built.
+A long pre-token would need a step for nearly every rank, so it is merged as many short pieces.
 """
 
 import json
@@ -37,6 +38,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _NO_MERGE = np.iinfo(np.uint32).max
 _STEP_BYTES = 2 << 20
+_LONG_BYTES, _PIECE_BYTES = 256, 32
 
 
 def _character_class(character: str) -> int:
@@ -88,9 +90,10 @@ def _byte_spellings() -> list[str]:
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary: the symbol of each byte, and by rank each merge's pair and result."""
+    """A vocabulary: each byte's symbol, each symbol's width, and each merge's pair and result."""
 
     byte_symbols: np.ndarray
+    widths: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
     added_tokens: tuple[str, ...]
@@ -105,8 +108,11 @@ class ByteBpe:
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
         left, right, merged = np.array(triples, np.int32).reshape(-1, 3).T
+        widths = np.zeros(max(ids.values()) + 1, np.int32)
+        widths[list(ids.values())] = list(map(len, ids))
         return cls(
             np.array([ids[spelling] for spelling in _byte_spellings()], np.int32),
+            widths,
             pd.Index(_pair_keys(left, right)),
             merged.copy(),
             tuple(token["content"] for token in described["added_tokens"]),
@@ -115,16 +121,21 @@ class ByteBpe:
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.pairs.get_indexer(_pair_keys(left, right)).astype(np.uint32)
 
-    def surviving_symbols(self, pre_tokens: pa.Array) -> np.ndarray:
-        """How many symbols are left of each pre-token when no merge applies any more."""
-        data, offsets = flat_bytes(pre_tokens)
-        counts, active = np.diff(offsets), np.arange(len(pre_tokens))
-        # Each pre-token ends in a symbol that merges with nothing.
+    def _merge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of each sequence of bytes: how many symbols survive, the first of them and the last."""
+        counts, active = np.diff(offsets), np.arange(len(offsets) - 1)
+        first, last = np.zeros((2, len(counts)), np.int32)
+        # Each sequence ends in a symbol that merges with nothing.
         symbols = np.insert(self.byte_symbols[data], offsets[1:], -1)
         ranks = self._ranks(symbols, np.roll(symbols, -1))
         while len(active):
             lengths = counts[active] + 1
-            lowest = np.minimum.reduceat(ranks, offsets_of(lengths)[:-1])
+            edges = offsets_of(lengths)
+            lowest = np.minimum.reduceat(ranks, edges[:-1])
+            done = np.flatnonzero(lowest == _NO_MERGE)
+            first[active[done]] = symbols[edges[done]]
+            last[active[done]] = symbols[edges[done + 1] - 2]
+
             due = np.repeat(lowest, lengths)
             stays = due != _NO_MERGE
             at = _without_overlaps(np.flatnonzero((ranks == due) & stays))
@@ -140,6 +151,35 @@ class ByteBpe:
 
             active = active[lowest != _NO_MERGE]
             counts[active] = np.diff(np.flatnonzero(symbols < 0), prepend=-1) - 1
+        return counts, first, last
+
+    def _count_in_pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The counts of ``_merge``, exactly, from pieces between cuts that no merge would cross.
+
+        A cut holds if the two symbols beside it stay apart when their bytes are merged alone.
+        Cuts that fail are given up, and the pieces merged again, until all that are left hold.
+        """
+        cuts, reach = np.setdiff1d(np.arange(0, len(data), _PIECE_BYTES), offsets), 1
+        while True:
+            edges = np.union1d(offsets, cuts)
+            counts, first, last = self._merge(data, edges)
+            after = edges.searchsorted(cuts)
+            left, right = last[after - 1], first[after]
+            widths = self.widths[left] + self.widths[right]
+            seams = data[ranges(cuts - self.widths[left], widths)]
+            fails = self._merge(seams, offsets_of(widths))[1] != left
+            if not fails.any():
+                return segment_sums(counts, edges.searchsorted(offsets))
+            # In periodic text one failure brings on the next, so ever more cuts go with each.
+            failed = np.cumsum(np.pad(fails, (reach, 0)))
+            cuts, reach = cuts[failed[reach:] == failed[:-reach]], min(8 * reach, len(cuts))
+
+    def surviving_symbols(self, pre_tokens: pa.Array) -> np.ndarray:
+        """How many symbols are left of each pre-token when no merge applies any more."""
+        is_long = pc.binary_length(pre_tokens).to_numpy() > _LONG_BYTES
+        counts = np.zeros(len(pre_tokens), np.int64)
+        counts[~is_long] = self._merge(*flat_bytes(pre_tokens.filter(~is_long)))[0]
+        counts[is_long] = self._count_in_pieces(*flat_bytes(pre_tokens.filter(is_long)))
         return counts
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:

@@ -29,6 +29,15 @@ def test_counts_equal_the_library(texts):
     assert VOCABULARY.count(pa.array(texts)).to_pylist() == list(map(library_count, texts))
 
 
+def test_long_words_are_cut_only_where_no_merge_crosses(dice):
+    known = sorted(token for token in LIBRARY.get_vocab() if token.isascii() and token.isalpha())
+    alphabets = [known, "ab", "ACGT", "0123456789", "0001", "-=*", " \n", "é中😀", "日本語"]
+    texts = ["".join(dice.choices(parts, k=size)) for parts in alphabets for size in (257, 9_000)]
+    for unit in ("a", "ab", "the", "0", "-", "=-", " ", "中"):
+        texts += [unit[-1] * shift + unit * (2_000 + shift) for shift in range(5)]
+    assert VOCABULARY.count(pa.array(texts)).to_pylist() == list(map(library_count, texts))
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe.load(str(FOLDER / "word_bpe_49k.json"))
