@@ -6,7 +6,9 @@ it stands. Chunks are matched by fingerprint, and a match is removed only if its
 of the first occurrence.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,28 +57,52 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
     return F.concat(F.array(F.lit(0)), inner, F.array(count))
 
 
+def _positions(items: Column) -> Column:
+    return F.transform(items, lambda _, at: at)
+
+
+class _Lines(NamedTuple):
+    """A text's lines, and the positions of the non-blank ones, which all spans are counted in."""
+
+    every: Column
+    filled: Column
+
+    def extent(self, start: Column, stop: Column) -> Column:
+        """The positions of a span's lines, with the blank ones that follow or open the text."""
+        first = F.when(start > 0, self.filled[start]).otherwise(0)
+        return F.sequence(first, F.coalesce(F.get(self.filled, stop), F.array_size(self.every)) - 1)
+
+    def text(self, positions: Column) -> Column:
+        # slice() would copy all lines of the text once for every span.
+        return F.array_join(F.transform(positions, lambda at: self.every[at]), "\n")
+
+
+def _with_lines(text: Column, body: Callable[[_Lines], Column]) -> Column:
+    def bound(every: Column) -> Column:
+        filled = F.filter(_positions(every), lambda at: F.btrim(every[at], F.lit(" \t\r")) != "")
+        return let(filled, lambda positions: body(_Lines(every, positions)))
+
+    return let(F.split(text, "\n"), bound)
+
+
 def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
-    """A text's chunks as ``(text, n_lines, n_filled)``; joined by line feeds they give it back."""
-
-    def chunk(lines: Column) -> Column:
-        filled = F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-        return F.struct(
-            F.array_join(lines, "\n").alias("text"),
-            F.array_size(lines).alias("n_lines"),
-            F.array_size(filled).alias("n_filled"),
-        )
+    """A text's chunks as ``(text, n_lines, n_filled)``; joined by line feeds they give it back.
+
+    Only non-blank lines are hashed and counted for a cut; a blank one goes with the line before it.
+    """
 
-    def chunks(lines: Column) -> Column:
+    def chunks(lines: _Lines) -> Column:
         def between(start: Column, stop: Column) -> Column:
-            # slice() would copy all lines of the text once for every chunk.
-            return let(F.transform(F.sequence(start, stop - 1), lambda line: lines[line]), chunk)
+            own = lines.text(lines.extent(start, stop)).alias("text")
+            n_lines = F.array_size(lines.extent(start, stop)).alias("n_lines")
+            return F.struct(own, n_lines, (stop - start).alias("n_filled"))
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        hashes = F.transform(lines.filled, lambda at: F.xxhash64(lines.every[at]))
         rolling = let(hashes, lambda bound: _rolling_hashes(bound, window))
         cuts = let(rolling, lambda bound: _cuts(bound, min_lines))
         return let(cuts, lambda bound: neighbours(bound, between))
 
-    return let(F.split(text, "\n"), chunks)
+    return _with_lines(text, chunks)
 
 
 def _fingerprint(text: Column) -> Column:

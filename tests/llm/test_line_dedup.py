@@ -70,6 +70,16 @@ def test_a_run_of_one_line_is_removed_but_for_its_ends(spark):
     assert re.fullmatch(r"title\n(buy now\n){2,8}end", cut) and blank == "\n" * 50
 
 
+def test_a_copy_with_blank_lines_between_paragraphs_is_emptied(spark, dice):
+    texts = [gap.join(lines(dice, 20)) for gap in ("\n\n", "\r\n\r\n", "\n \t\n\n")]
+    texts.append("\n\n" + "\n\n".join(lines(dice, 20)) + "\n\n")
+    rows = list(enumerate(texts * 2))
+    result = remove_repeated_chunks(documents(spark, rows)).drop("n_removed_chunks")
+    originals = [(n, text, 0) for n, text in rows[: len(texts)]]
+    copies = [(n, "", text.count("\n") + 1) for n, text in rows[len(texts) :]]
+    assert_rows(result, originals + copies)
+
+
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_fingerprint", F.length)
     rows = [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")]
