@@ -2,8 +2,9 @@
 
 A text is cut into chunks where a rolling hash of its line hashes has a local minimum. A cut thus
 depends on a few neighbouring lines and not on their position, so a passage is cut alike wherever
-it stands. Chunks are matched by fingerprint, and a match is removed only if its bytes equal those
-of the first occurrence.
+it stands. A short passage, or the edge of a long one, shares its chunks with the text around it, so
+the shortest run that counts as a repeat is also matched from every line. Both kinds of span are
+matched by fingerprint, and removed only if their bytes equal those of the first occurrence.
 """
 
 from collections.abc import Callable
@@ -61,6 +62,10 @@ def _positions(items: Column) -> Column:
     return F.transform(items, lambda _, at: at)
 
 
+def _covered(span: Column) -> Column:
+    return F.sequence(span.start, span.stop - 1)
+
+
 class _Lines(NamedTuple):
     """A text's lines, and the positions of the non-blank ones, which all spans are counted in."""
 
@@ -76,6 +81,10 @@ class _Lines(NamedTuple):
         # slice() would copy all lines of the text once for every span.
         return F.array_join(F.transform(positions, lambda at: self.every[at]), "\n")
 
+    def content(self, span: Column) -> Column:
+        """What a span is compared by: its non-blank lines."""
+        return self.text(F.transform(_covered(span), lambda at: self.filled[at]))
+
 
 def _with_lines(text: Column, body: Callable[[_Lines], Column]) -> Column:
     def bound(every: Column) -> Column:
@@ -86,16 +95,15 @@ def _with_lines(text: Column, body: Callable[[_Lines], Column]) -> Column:
 
 
 def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
-    """A text's chunks as ``(text, n_lines, n_filled)``; joined by line feeds they give it back.
+    """A text's chunks as ``(text, start, stop)``; joined by line feeds they give it back.
 
-    Only non-blank lines are hashed and counted for a cut; a blank one goes with the line before it.
+    Only non-blank lines are hashed and numbered; a blank one goes with the line before it.
     """
 
     def chunks(lines: _Lines) -> Column:
         def between(start: Column, stop: Column) -> Column:
             own = lines.text(lines.extent(start, stop)).alias("text")
-            n_lines = F.array_size(lines.extent(start, stop)).alias("n_lines")
-            return F.struct(own, n_lines, (stop - start).alias("n_filled"))
+            return F.struct(own, start.alias("start"), stop.alias("stop"))
 
         hashes = F.transform(lines.filled, lambda at: F.xxhash64(lines.every[at]))
         rolling = let(hashes, lambda bound: _rolling_hashes(bound, window))
@@ -109,35 +117,68 @@ def _fingerprint(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _spans(key: Column, text: Column, min_lines: int, window: int) -> Column:
+    """The chunks of a text and its runs of ``min_lines``: ``(start, stop, context, fingerprint)``.
+
+    Runs at the same place inside equal chunks share a ``context``. They need not be compared with
+    each other, since their chunks are. Every other span has a context of its own.
+    """
+
+    def spans(lines: _Lines) -> Column:
+        count = F.array_size(lines.filled)
+
+        def span(start: Column, stop: Column, context: Column) -> Column:
+            return F.struct(start.alias("start"), stop.alias("stop"), context.alias("context"))
+
+        def starting_in(chunk: Column) -> Column:
+            is_long = chunk.stop - chunk.start > min_lines
+
+            def run(start: Column, shared: Column) -> Column:
+                stop = start + min_lines
+                is_inside = is_long & (stop <= chunk.stop)
+                context = F.when(is_inside, F.xxhash64(shared, start - chunk.start))
+                return span(start, stop, context.otherwise(F.xxhash64(key, start)))
+
+            starts = F.sequence(chunk.start, F.least(chunk.stop - 1, count - min_lines))
+            runs = let(F.xxhash64(chunk.text), lambda h: F.transform(starts, lambda at: run(at, h)))
+            whole = span(chunk.start, chunk.stop, F.xxhash64(key, chunk.start))
+            return F.when(is_long, F.array_append(runs, whole)).otherwise(runs)
+
+        def fingerprinted(each: Column) -> Column:
+            return each.withField("fingerprint", _fingerprint(lines.content(each)))
+
+        found = F.flatten(F.transform(line_chunks(text, min_lines, window), starting_in))
+        return F.when(count >= min_lines, F.transform(found, fingerprinted))
+
+    return _with_lines(text, spans)
+
+
 def _suspected_copies(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
-    """By ``key``, the ``suspects``: a chunk's position and the earlier text it seems to repeat."""
+    """By ``key``, the ``suspects``: a span and the earlier ``text`` that it seems to repeat."""
     texts = docs.select(row_key(), whole_text().alias("text"))
-    chunks = F.posexplode(line_chunks(F.col("text"), min_lines, window)).alias("position", "chunk")
-    place = F.struct("key", "position")
+    spans = F.inline(_spans(F.col("key"), F.col("text"), min_lines, window))
+    first = F.min(F.struct("key", "start", "stop", "context")).alias("first")
     with scratch_scope() as keep:
-        occurrences = materialize(
-            texts.select("key", chunks)
-            .where(F.col("chunk.n_filled") >= min_lines)
-            .select("key", "position", _fingerprint(F.col("chunk.text")).alias("fingerprint"))
-        )
+        occurrences = materialize(texts.select("key", spans))
         first_places = materialize(
             occurrences.groupBy("fingerprint")
-            .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-            .where(F.col("first") != F.col("last"))
+            .agg(first, (F.min("context") != F.max("context")).alias("is_repeated"))
+            .where("is_repeated")
             .groupBy(F.col("first.key").alias("key"))
             .agg(F.collect_list(F.struct("first", "fingerprint")).alias("wanted"))
         )
 
-        def wanted_chunks(own: Column) -> Column:
-            return F.transform("wanted", lambda w: w.withField("text", own[w.first.position].text))
+        def wanted_spans(lines: _Lines) -> Column:
+            return F.transform("wanted", lambda w: w.withField("text", lines.content(w.first)))
 
-        picked = let(line_chunks(F.col("text"), min_lines, window), wanted_chunks)
+        picked = _with_lines(F.col("text"), wanted_spans)
         originals = materialize(texts.join(first_places, "key").select(F.inline(picked)).distinct())
+        overlaps = (F.col("key") == F.col("first.key")) & (F.col("start") < F.col("first.stop"))
         return keep(
             salted_join(occurrences, originals, ["fingerprint"])
-            .where(place != F.col("first"))
+            .where((F.col("context") != F.col("first.context")) & ~overlaps)
             .groupBy("key")
-            .agg(F.collect_set(F.struct("position", "text")).alias("suspects"))
+            .agg(F.collect_set(F.struct("start", "stop", "text")).alias("suspects"))
         )
 
 
@@ -150,22 +191,28 @@ def _cut_rows(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
         raise ValueError("a chunk has at least two lines and a window at least one")
     rows = keyed_rows(docs).join(_suspected_copies(docs, min_lines, window), "key", "left")
 
-    def without(chunks: Column, removed: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.array_size(chunks) - 1), removed)
-        lines = F.aggregate(removed, F.lit(0), lambda total, at: total + chunks[at].n_lines)
+    text = F.col("row.text").cast("string")
+
+    def numbered(chunk: Column, number: Column) -> Column:
+        return F.array_repeat(number, chunk.stop - chunk.start)
+
+    def without(lines: _Lines, spans: Column) -> Column:
+        lost = F.flatten(F.transform(spans, lambda span: lines.extent(span.start, span.stop)))
+        filled = F.flatten(F.transform(spans, _covered))
+        chunk_of = F.flatten(F.transform(line_chunks(text, min_lines, window), numbered))
+        chunks = let(chunk_of, lambda bound: F.transform(filled, lambda at: bound[at]))
         cut = F.struct(
-            F.array_join(F.transform(kept, lambda at: chunks[at].text), "\n").alias("text"),
-            F.array_size(removed).alias("chunks"),
-            lines.alias("lines"),
+            lines.text(F.array_except(_positions(lines.every), lost)).alias("text"),
+            F.array_size(F.array_distinct(chunks)).alias("chunks"),
+            F.array_size(F.array_distinct(lost)).alias("lines"),
         )
-        return F.when(F.array_size(removed) > 0, cut)
+        return F.when(F.array_size(spans) > 0, cut)
 
-    def cleaned(chunks: Column) -> Column:
-        same = F.filter("suspects", lambda suspect: chunks[suspect.position].text == suspect.text)
-        return let(same.position, lambda removed: without(chunks, removed))
+    def cleaned(lines: _Lines) -> Column:
+        same = F.filter("suspects", lambda suspect: lines.content(suspect) == suspect.text)
+        return let(same, lambda spans: without(lines, spans))
 
-    chunks = line_chunks(F.col("row.text").cast("string"), min_lines, window)
-    return rows.withColumn("cut", F.when(F.col("suspects").isNotNull(), let(chunks, cleaned)))
+    return rows.withColumn("cut", F.when(F.col("suspects").isNotNull(), _with_lines(text, cleaned)))
 
 
 def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
@@ -176,12 +223,15 @@ def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Every row, with repeated chunks cut from ``text``, ``n_removed_chunks``, ``n_removed_lines``.
+    """Every row, with repeated lines cut from ``text``, ``n_removed_chunks``, ``n_removed_lines``.
+
+    Any run of at least ``min_lines`` non-blank lines stays only where it first occurs, by id (null
+    last) and then by position, also within one document; a run does not repeat one that it
+    overlaps. Lines end at line feeds and compare byte by byte. Blank lines are not compared, and
+    go with the line before them, or with the first. A chunk counts if it loses any of its lines.
 
-    A chunk of at least ``min_lines`` non-blank lines stays only where it first occurs, by id (null
-    last) and then by position, also within one document. Lines end at line feeds and compare byte
-    by byte. A text with nothing to remove, a null one included, is returned as it is; one that
-    loses everything becomes empty. Rows equal in id and text count as one and get the same result.
+    A text with nothing to remove, a null one included, is returned as it is; one that loses
+    everything becomes empty. Rows equal in id and text count as one and get the same result.
     """
     chunks, lines = (F.zeroifnull(f"cut.{unit}").cast("bigint") for unit in ("chunks", "lines"))
     columns = _columns(docs, n_removed_chunks=chunks, n_removed_lines=lines)

@@ -1,4 +1,5 @@
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,17 +16,21 @@ def chunks_of(spark, texts, **options):
 
 
 def expected_texts(spark, rows):
-    """Walks through the corpus in order, remembering every chunk."""
+    """Walks through the corpus in order, remembering every pair of non-blank lines."""
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
-    seen, results = set(), {}
+    seen, results = {}, {}
     for row, chunks in zip(distinct, chunks_of(spark, [text or "" for _, text in distinct])):
-        kept, removed = [], []
-        for chunk in chunks:
-            filled = sum(bool(line.strip(" \t\r")) for line in chunk.split("\n"))
-            (removed if filled > 1 and chunk in seen else kept).append(chunk)
-            seen.add(chunk)
-        lines = sum(chunk.count("\n") + 1 for chunk in removed)
-        results[row] = (row[0], "\n".join(kept) if removed else row[1], len(removed), lines)
+        every = (row[1] or "").split("\n")
+        filled = [at for at, line in enumerate(every) if line.strip(" \t\r")]
+        edges, removed = [0, *filled[1:], len(every)], set()
+        for n, pair in enumerate(pairwise(every[at] for at in filled)):
+            first_row, first = seen.setdefault(pair, (row, n))
+            if first_row is not row or n >= first + 2:
+                removed.update(range(edges[n], edges[n + 2]))
+        chunk_of = [n for n, chunk in enumerate(chunks) for _ in chunk.split("\n")]
+        kept = "\n".join(line for at, line in enumerate(every) if at not in removed)
+        counts = len({chunk_of[at] for at in removed}), len(removed)
+        results[row] = (row[0], kept if removed else row[1], *counts)
     return [results[row] for row in rows]
 
 
@@ -70,6 +75,26 @@ def test_a_run_of_one_line_is_removed_but_for_its_ends(spark):
     assert re.fullmatch(r"title\n(buy now\n){2,8}end", cut) and blank == "\n" * 50
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_passages_go_whole_between_any_neighbours(spark, dice, min_lines):
+    rows, expected = [], []
+    for size in [1, 2, 3, 4, 5, 6] * 10:
+        passage = lines(dice, size)
+        for copy, gap in enumerate(["\n", "\n", "\n\n"]):
+            before, after = lines(dice, dice.randint(0, 4)), lines(dice, dice.randint(1, 4))
+            kept = [] if copy and size >= min_lines else passage
+            expected.append((len(rows), gap.join([*before, *kept, *after])))
+            rows.append((len(rows), gap.join([*before, *passage, *after])))
+    result = remove_repeated_chunks(documents(spark, rows), min_lines)
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
+def test_texts_of_few_distinct_lines_match_a_walk_through_them(spark, dice):
+    pool = [*lines(dice, 25), "", " "]
+    rows = [(n, "\n".join(dice.choices(pool, k=dice.randint(0, 15)))) for n in range(400)]
+    assert_rows(remove_repeated_chunks(documents(spark, rows)), expected_texts(spark, rows))
+
+
 def test_a_copy_with_blank_lines_between_paragraphs_is_emptied(spark, dice):
     texts = [gap.join(lines(dice, 20)) for gap in ("\n\n", "\r\n\r\n", "\n \t\n\n")]
     texts.append("\n\n" + "\n\n".join(lines(dice, 20)) + "\n\n")
