@@ -130,6 +130,14 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(windows)
 
 
+def span_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes runs of these hashes by start and stop, each in constant time."""
+    inverse = np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64))
+    powers, inverses = (np.full(len(hashes), base).cumprod() for base in (GOLDEN_RATIO, inverse))
+    sums = np.append(np.uint64(0), (hashes * powers).cumsum())
+    return lambda starts, stops: mix((sums[stops] - sums[starts]) * inverses[starts])
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of valid strings without nulls, and the offsets of the strings."""
     codes = np.frombuffer(str(flat_bytes(texts)[0].data, "utf-8").encode("utf-32-le"), np.int32)

@@ -4,6 +4,7 @@ Both sides are cut into windows of words, each hashed as spelled and as a templa
 the hash. Matches at one offset between document and item form an alignment. Its template matches
 count only if the slots are consistent: what is one value in the item is one value in the document.
 A value is one slot however many words it has, so "Ann" may become "Mary Jane".
+A template window with too few fixed words to tell an item by is widened until it has enough.
 A Bloom filter of bounded size keeps nearly all other windows of the corpus out of the join.
 """
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.arrays import hash_windows, offsets_of, ranges, slices
+from lakeprep.llm.arrays import hash_windows, offsets_of, ranges, slices, span_hasher
 from lakeprep.llm.documents import KEY_TYPE, doc_id, keyed_rows, readable_text, row_key
 from lakeprep.llm.templates import LITERAL, Words, typed_words
 from lakeprep.operators.skew import salted_join
@@ -58,43 +59,116 @@ def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Ar
     return pa.ListArray.from_arrays(offsets, values[ranges(starts, lengths)])
 
 
+def _fixed_needed(width: int) -> int:
+    return max((width + 1) // 2, SHORTEST_ITEM)
+
+
+def _text_of(words: Words, at: np.ndarray) -> np.ndarray:
+    return words.offsets.searchsorted(at, "right") - 1
+
+
+def _wide_spans(
+    words: Words, window: int, widths: Sequence[int] | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and stops of the templates that stand in for windows with too few fixed words.
+
+    Such a window is widened to the right, and to the left, until it has enough; an item that has
+    too few altogether is taken whole. Documents give every such span of the items' ``widths``.
+    Items, which come without ``widths``, are covered by those from a fixed word or either end.
+    """
+    needed, is_fixed = _fixed_needed(window), words.kinds == LITERAL
+    before = offsets_of(is_fixed)
+    at = np.flatnonzero(before[window:] - before[:-window] < needed)
+    at = at[at + window <= words.offsets[_text_of(words, at) + 1]]
+    text, stop = _text_of(words, at), at + window
+    first, end = words.offsets[text], words.offsets[text + 1]
+
+    # Running out of fixed words leads to a position outside every text.
+    fixed = np.pad(np.flatnonzero(is_fixed), needed, constant_values=(-1, len(is_fixed)))
+    left, right = fixed[before[stop]], fixed[before[at] + 2 * needed - 1] + 1
+    for starts, stops, is_anchored in (
+        (at, right, is_fixed[at] | (at == first)),
+        (left, stop, is_fixed[stop - 1] | (stop == end)),
+    ):
+        wanted = is_anchored if widths is None else np.isin(stops - starts, widths)
+        wanted &= (first <= starts) & (stops <= end)
+        yield starts[wanted], stops[wanted]
+
+    for width in [end - first] if widths is None else (n for n in widths if n >= window):
+        fits = at + width <= end
+        starts, stops = at[fits], (at + width)[fits]
+        count = before[stops] - before[starts]
+        wanted = (count > 0) & (count < needed)
+        yield starts[wanted], stops[wanted]
+
+
+def _hashed_spans(
+    words: Words,
+    as_template: bool,
+    window: int,
+    widths: Sequence[int] | None,
+    bloom: np.ndarray | None,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Starts, stops and hashes of all windows, or of templates with enough fixed words."""
+    slots_before = offsets_of((words.kinds != LITERAL) & as_template)
+    terms = words.template() if as_template else words.spellings
+    for width in range(SHORTEST_ITEM, window + 1):
+        if widths is None or width in widths:
+            hashes = hash_windows(terms, width)
+            at = _passing(hashes, bloom)
+            slots = slots_before[at + width] - slots_before[at]
+            wanted = at + width <= words.offsets[_text_of(words, at) + 1]
+            at = at[wanted & (slots >= as_template) & (width - slots >= _fixed_needed(width))]
+            yield at, at + width, hashes[at]
+    if as_template:
+        hash_of = span_hasher(terms)
+        for starts, stops in _wide_spans(words, window, widths):
+            hashes = hash_of(starts, stops)
+            passing = _passing(hashes, bloom)
+            yield starts[passing], stops[passing], hashes[passing]
+
+
 def _windows_of(
-    keys: pa.Array, spelled: Words, widths: Sequence[int], bloom: np.ndarray | None
+    keys: pa.Array,
+    spelled: Words,
+    window: int,
+    widths: Sequence[int] | None,
+    bloom: np.ndarray | None,
 ) -> Iterator[pa.RecordBatch]:
-    """The windows as spelled, then as templates those with slots and at least half fixed words."""
+    """The windows as spelled, then as templates."""
     for as_template, words in ((False, spelled), (True, spelled.joined())):
         is_slot = (words.kinds != LITERAL) & as_template
         slots_before, values = offsets_of(is_slot), words.spellings[is_slot].view(np.int64)
-        terms = words.template() if as_template else words.spellings
-        for width in widths:
-            hashes = hash_windows(terms, width)
-            at = _passing(hashes, bloom)
-            text = words.offsets.searchsorted(at, "right") - 1
-            slots = slots_before[at + width] - slots_before[at]
-            wanted = (at + width <= words.offsets[text + 1]) & (slots >= as_template)
-            wanted &= width - slots >= max(width / 2, SHORTEST_ITEM)
-            at, text, slots = at[wanted], text[wanted], slots[wanted]
+        for at, stops, hashes in _hashed_spans(words, as_template, window, widths, bloom):
+            text, slots = _text_of(words, at), slots_before[stops] - slots_before[at]
             yield pa.record_batch(
                 {
                     "key": keys.take(text),
-                    "hash": hashes[at].view(np.int64),
+                    "hash": hashes.view(np.int64),
                     "position": at - words.offsets[text],
-                    "is_whole_text": np.diff(words.offsets)[text] == width,
+                    "is_whole_text": np.diff(words.offsets)[text] == stops - at,
                     "n_words": np.diff(spelled.offsets)[text],
                     "start": words.starts[at],
-                    "stop": words.stops[at + width - 1],
-                    "places": _lists(words.places, at, np.full(len(at), width)),
+                    "stop": words.stops[stops - 1],
+                    "places": _lists(words.places, at, stops - at),
                     "slots": _lists(values, slots_before[at], slots),
                 }
             )
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], bloom: np.ndarray | None = None) -> DataFrame:
+def _windows(
+    texts: DataFrame,
+    window: int,
+    widths: Sequence[int] | None = None,
+    bloom: np.ndarray | None = None,
+) -> DataFrame:
+    """The windows of items or, given the ``widths`` and the filter of those, of documents."""
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], _STEP_BYTES):
-                words = typed_words(batch["text"][rows])
-                yield from filter(len, _windows_of(batch["key"][rows], words, widths, bloom))
+                keys, words = batch["key"][rows], typed_words(batch["text"][rows])
+                yield from filter(len, _windows_of(keys, words, window, widths, bloom))
 
     return texts.select(row_key(), readable_text().alias("text")).mapInArrow(cut, _WINDOW)
 
@@ -143,16 +217,21 @@ def find_leaks(
     ``min_words`` of its words or ``min_share`` of them; a value that was replaced covers one word.
     An item shorter than a window must occur whole, and one of fewer than ``SHORTEST_ITEM`` words,
     or without text, matches nothing.
+
+    With other values, a match needs ``SHORTEST_ITEM`` fixed words, or half a window if that is
+    more; capitalised words are not fixed. An item with fewer must occur whole. If it has none, or
+    its template is also shorter than a window, that would fit unrelated text ("Rome is in Italy"),
+    so it is found only with its own values.
     """
     if window < SHORTEST_ITEM:
         raise ValueError(f"a window has at least {SHORTEST_ITEM} words")
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     with scratch_scope() as keep:
         width = F.array_size("places")
-        wanted = _windows(items, range(SHORTEST_ITEM, window + 1))
-        wanted = materialize(wanted.where((width == window) | F.col("is_whole_text")))
+        wanted = _windows(items, window)
+        wanted = materialize(wanted.where((width >= window) | F.col("is_whole_text")))
         widths = wanted.agg(F.collect_set(width)).first()[0]
-        found = _windows(docs, widths, _bloom_filter(wanted))
+        found = _windows(docs, window, widths, _bloom_filter(wanted))
         found = materialize(found.drop("is_whole_text", "n_words", "places"))
 
         matched = F.col("matched_words")

@@ -75,6 +75,31 @@ def test_a_long_name_does_not_make_a_common_phrase_a_leak(spark, dice):
     assert find_leaks(docs, frame(spark, [(7, item)], ITEMS)).isEmpty()
 
 
+def test_items_dense_in_values_are_caught_with_other_values(spark, dice):
+    # Questions made up for the test.
+    forms = [
+        "{0} has {3} {6}, {1} {4} {6} and {2} {5} {6}. Who has most?",
+        "{0} {3} {6}, {1} {4} {6}, {2} {5} {6}. Who wins?",
+        "{3}, {4}, {5}, {0}, {1}, {2} were all we saw of it: {0} {3} {6}, {1} {4} {6}, {2} {5} {6}",
+    ]
+    own = [form.format("Ann", "Bob", "Cy", 3, 5, 7, "kg") for form in forms]
+    renamed = [form.format("Mary Jane", "Li", "Ed", 12, "two", 9.5, "lbs") for form in forms]
+    scrambled = [form.format("Di", "Di", "Di", 4, 4, 4, "lbs") for form in forms]
+    texts = [f"{prose(dice, 30)} {text} {prose(dice, 30)}" for text in renamed + scrambled]
+    items = frame(spark, list(enumerate(own)), ITEMS)
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), items)
+    expected = [(n, n, len(text.split()), True) for n, text in enumerate(own)]
+    assert_rows(leaks.select("key.id", "item_id", "matched_words", "reparameterised"), expected)
+
+
+def test_a_template_that_tells_nothing_needs_its_own_values(spark):
+    own = ["Rome is in Italy", "1, 2, 3, 5, 8, 13, 21, 34, 55"]
+    texts = [*own, "Ann is in Denver", "9, 8, 7, 6, 5, 4, 3, 2, 1"]
+    items = frame(spark, list(enumerate(own)), ITEMS)
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), items)
+    assert_rows(leaks.select("key.id", "item_id"), [(0, 0), (1, 1)])
+
+
 def test_short_items_must_occur_whole(spark):
     items = frame(spark, [(1, "name the tallest living tree"), (2, "yes or no")], ITEMS)
     texts = ["Now name the tallest living tree.", "name the tallest living", "tree", "yes or no"]
