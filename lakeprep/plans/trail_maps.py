@@ -2,15 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions import geography as geo
 from lakeprep.functions.documents import elements_at, json_text_at, members_at, string_at, value_at
 from lakeprep.functions.expressions import array_sum, let
 from lakeprep.operators.frames import publish_view
-from lakeprep.plans.maps import shape_summary
 from lakeprep.plans.trails import wkt_trails
+from lakeprep.scratch import materialize
 from lakeprep.sources.folders import Folder, fails_if_too_large
 from lakeprep.sources.formats import JsonObject
 from lakeprep.sources.loads import document_load
@@ -19,15 +19,20 @@ TRAIL_FILES = document_load("trails.geojson_parts", "trails/", "part", JsonObjec
 BOUNDS = ("min_eastwest", "max_eastwest", "min_northsouth", "max_northsouth")
 
 _TRAIL_KINDS = ("POINT", "LINESTRING", "MULTILINESTRING")
+_CORNERS = ("min_lng", "max_lng", "min_lat", "max_lat")
+_PART_KEY = ["relative_path", "record_number"]
 
 
-def _collections(landing: Folder, **taken: Column) -> DataFrame:
+def _parts(landing: Folder) -> DataFrame:
+    return landing.records(TRAIL_FILES.file_format, TRAIL_FILES.path)
+
+
+def _collections(parts: DataFrame, **taken: Column) -> DataFrame:
     """The readable GeoJSON files. The others are published as ``unreadable_trail_files``.
 
     A large file is parsed in parts by many tasks. Each column in ``taken`` is computed from a part,
-    ``value``, and comes back as the array of its results for the file's parts, in order.
+    and comes back as the array of its results for the file's parts, in order.
     """
-    parts = landing.records(TRAIL_FILES.file_format, TRAIL_FILES.path)
     number = F.zeroifnull("record_number").cast("int").alias("number")
     results = F.struct(number, *(value.alias(name) for name, value in taken.items()))
     in_order = F.array_sort(F.collect_list("results"), lambda a, b: a.number - b.number)
@@ -56,8 +61,8 @@ def _first_features(
         return F.struct(name, *describe(feature, shape), geo.length(shape).alias("trail_length"))
 
     first = F.when(F.col("record_number") == 1, let(_trail_shape(feature), facts))
-    files = _collections(landing, first=first, **taken).withColumn("first", F.col("first")[0])
-    return files.select("relative_path", "first.*", *taken)
+    files = _collections(_parts(landing), first=first, **taken)
+    return files.withColumn("first", F.col("first")[0]).select("relative_path", "first.*", *taken)
 
 
 def _whole_object(parts: Column) -> Column:
@@ -110,39 +115,105 @@ def collection_lengths(landing: Folder) -> DataFrame:
     per_feature = F.transform(
         elements_at("value", "$.features"), lambda feature: let(_trail_shape(feature), geo.length)
     )
-    lengths = F.flatten("lengths")
-    count = F.coalesce(F.array_size(lengths), F.lit(0))
-    return _collections(landing, lengths=per_feature).select(
+
+    def totals(lengths: Column) -> Column:
+        count, first = F.array_size(lengths).alias("count"), F.get(lengths, 0).alias("first")
+        return F.struct(count, first, array_sum(lengths).alias("length"))
+
+    count = _count_sum(F.col("totals.count"))
+    return _collections(_parts(landing), totals=let(per_feature, totals)).select(
         "relative_path",
         count.alias("feature_count"),
-        F.when(count > 0, array_sum(lengths)).alias("wo_length"),
-        F.get(lengths, 0).alias("geom_length"),
+        F.when(count > 0, array_sum(F.col("totals.length"))).alias("wo_length"),
+        F.get("totals.first", 0).alias("geom_length"),
+    )
+
+
+def _count_sum(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + F.zeroifnull(count))
+
+
+def _measures(document: Column) -> Column:
+    """The kind, vertex count, bounds, length and WKT of a GeoJSON value; null if it is invalid."""
+
+    def measured(shape: Column) -> Column:
+        measures = F.struct(
+            shape["kind"].alias("kind"),
+            geo.vertex_count(shape).alias("num_points"),
+            *(bound.alias(name) for bound, name in zip(geo.bounds(shape), _CORNERS)),
+            geo.length(shape).alias("length_m"),
+            geo.to_wkt(shape).alias("wkt"),
+        )
+        return F.when(shape.isNotNull(), measures)
+
+    return let(geo.from_geojson(document), measured)
+
+
+def _together(members: Column) -> Column:
+    """The ``_measures`` of a collection from those of its members, whose WKT is only listed."""
+    outermost = zip((F.array_min, F.array_max) * 2, _CORNERS)
+    measures = F.struct(
+        F.lit(geo.COLLECTION).alias("kind"),
+        _count_sum(members["num_points"]).alias("num_points"),
+        *(pick(members[name]).alias(name) for pick, name in outermost),
+        array_sum(members["length_m"]).alias("length_m"),
+        F.array_join(members["wkt"], ",").alias("wkt"),
     )
+    is_whole = (F.array_size(members) > 0) & F.forall(members, lambda member: member.isNotNull())
+    return F.when(is_whole, measures)
+
+
+def _whole_shapes(parts: DataFrame) -> DataFrame:
+    """The ``measures`` of each file, from one subtotal for each of its parts."""
+    members = F.transform("features", lambda each: F.when(each["type"] == "Feature", each.measures))
+    taken = {name: F.col(name) for name in ("is_collection", "own")}
+    files = _collections(parts, subtotals=let(members, _together), **taken)
+
+    def enclosed(total: Column) -> Column:
+        return total.withField("wkt", F.concat(total.kind, F.lit("("), total.wkt, F.lit(")")))
+
+    collected = let(let(F.col("subtotals"), _together), enclosed)
+    whole = F.when(F.element_at("is_collection", -1), collected).otherwise(F.element_at("own", -1))
+    return files.select("relative_path", F.lit(0).alias("feature_number"), whole.alias("measures"))
+
+
+def _feature_shapes(parts: DataFrame) -> DataFrame:
+    """The ``measures`` of the readable files' features, numbered by the counts of earlier parts."""
+    file = Window.partitionBy("relative_path")
+    before = file.orderBy("record_number").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *_PART_KEY,
+        F.zeroifnull(F.sum("count").over(before)).alias("earlier"),
+        (F.count("error").over(file) == 0).alias("is_sound"),
+    )
+    placed = parts.join(offsets.where("is_sound"), _PART_KEY)
+    each = placed.select("relative_path", "earlier", F.posexplode("features").alias("at", "each"))
+    number = (F.col("earlier") + F.col("at") + 1).cast("int").alias("feature_number")
+    return each.select("relative_path", number, "each.measures")
 
 
 def document_shapes(landing: Folder) -> DataFrame:
-    """Each GeoJSON file as geography, as ``feature_number`` 0, and each of its features from 1."""
+    """Each GeoJSON file as geography, as ``feature_number`` 0, and each of its features from 1.
+
+    Features are measured by the tasks that parse them. One task per file only adds up the
+    subtotals of its parts and glues their WKT.
+    """
 
     def read(element: Column) -> Column:
-        shape = geo.from_geojson(element)
-        return F.struct(string_at(element, "$.type").alias("type"), shape.alias("shape"))
+        kind = string_at(element, "$.type").alias("type")
+        return F.struct(kind, _measures(element).alias("measures"))
 
     is_collection = string_at("value", "$.type").eqNullSafe("FeatureCollection")
-    files = _collections(
-        landing,
-        is_collection=is_collection,
-        own=F.when(~is_collection, geo.from_geojson("value")),
-        elements=F.coalesce(F.transform(elements_at("value", "$.features"), read), F.array()),
-    ).withColumn("elements", F.flatten("elements"))
-
-    members = F.transform("elements", lambda each: F.when(each["type"] == "Feature", each.shape))
-    collected = F.when(F.element_at("is_collection", -1), let(members, geo.collection))
-    shapes = F.array_prepend("elements.shape", collected.otherwise(F.element_at("own", -1)))
-    *measures, wkt = shape_summary("shape")
-    each = files.select("relative_path", F.posexplode(shapes).alias("feature_number", "shape"))
-    return each.select(
-        "relative_path", "feature_number", *measures, geo.length("shape").alias("length_m"), wkt
+    measured = _parts(landing).select(
+        *_PART_KEY,
+        "error",
+        is_collection.alias("is_collection"),
+        F.when(~is_collection, _measures(F.col("value"))).alias("own"),
+        F.transform(elements_at("value", "$.features"), read).alias("features"),
     )
+    parts = materialize(measured.withColumn("count", F.array_size("features")))
+    shapes = _whole_shapes(parts).union(_feature_shapes(parts))
+    return shapes.select("relative_path", "feature_number", "measures.*")
 
 
 def all_trails(landing: Folder, recorded: DataFrame) -> DataFrame:

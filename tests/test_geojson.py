@@ -92,6 +92,21 @@ def test_a_file_reads_the_same_however_many_parts_it_takes(spark, land, block_by
     assert_rows(trail_maps.document_shapes(folder), expected)
 
 
+@pytest.mark.parametrize("job", [trail_maps.collection_lengths, trail_maps.document_shapes])
+def test_a_file_gathers_subtotals_and_not_its_features(land, monkeypatch, job):
+    def values_in(value):
+        return sum(map(values_in, value)) if isinstance(value, list | tuple) else 1
+
+    def watched(*args, **taken):
+        gathered.append(gather(*args, **taken))
+        return gathered[-1]
+
+    gather, gathered = trail_maps._collections, []
+    monkeypatch.setattr(trail_maps, "_collections", watched)
+    job(land({"trails/long": json.dumps(collection(*[feature(LINE)] * 1000))}, block_bytes=30_000))
+    assert 0 < values_in([files.collect() for files in gathered]) < 200
+
+
 def test_an_export_is_bounded_collections_of_one_layer_each(spark, data_dir, tmp_path):
     map_exports.write_geojson(maps.features(spark, data_dir), str(tmp_path / "map"), 50_000)
     exported = []
